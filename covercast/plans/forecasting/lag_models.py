@@ -1,0 +1,187 @@
+"""Models that predict a store's next count from its previous observation."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from covercast.conventions import DATE, STORE, STORE_DAY, VISITORS
+from covercast.functions.metrics import rmse, rmsle
+from covercast.functions.numbers import log_target, unlog_target
+from covercast.models.batches import roll_forward
+from covercast.models.network import RecurrentNetwork
+from covercast.models.regression import PREDICTED, Learner
+from covercast.models.scaled import ScaledLogModel
+from covercast.operators.framing import next_step_frame
+from covercast.operators.splits import Split, ordered_split
+from covercast.plans.features.sides import both_sides, history_side, is_history
+from covercast.plans.features.store_days import (
+    FEATURES_WITHOUT_HOLIDAYS,
+    INPUTS_WITHOUT_HOLIDAYS,
+    describe_days,
+    fit_categories,
+    with_fitted_profile,
+)
+from covercast.plans.forecasting.shared import deliver, finite_features, request_id, with_overall
+from covercast.session import concurrently
+from covercast.sources.catalog import Catalog, load_catalog
+from covercast.sources.scratch import materialize
+
+TARGET = "target"
+PREVIOUS_TARGET = f"prev_{TARGET}"
+SMALL_NETWORK = RecurrentNetwork(units=4, epochs=3, batch_size=100)
+
+_ALL_INPUTS = [*(f"prev_{name}" for name in FEATURES_WITHOUT_HOLIDAYS), PREVIOUS_TARGET]
+
+
+def lag_samples(days: DataFrame, features: Sequence[str] = ()) -> DataFrame:
+    """Pair each day's log count, the ``target``, with the store's previous count and features."""
+    framed = next_step_frame(days, [*features, VISITORS], [STORE], [DATE])
+    targets = {PREVIOUS_TARGET: log_target(f"prev_{VISITORS}"), TARGET: log_target(VISITORS)}
+    return framed.withColumns(targets)
+
+
+def linear_lag_model(spark: SparkSession, data_dir: str, train_fraction: float = 0.8) -> DataFrame:
+    """The least-squares line from a store's previous log count to its next, and its test RMSLE."""
+    samples = _samples_within_split(Catalog(spark, data_dir), train_fraction)
+    is_train = F.col("is_train")
+    x, y = F.when(is_train, F.col(PREVIOUS_TARGET)), F.col(TARGET)
+    fitted = F.struct(F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"))
+    line = samples.agg(F.when(F.min(x) < F.max(x), fitted)).scalar()
+    samples = samples.withColumns({"slope": line["slope"], "intercept": line["intercept"]})
+    on_line = F.col("intercept") + F.col("slope") * F.col(PREVIOUS_TARGET)
+    return samples.agg(
+        F.count_if(is_train).alias("train_samples"),
+        F.count_if(~is_train).alias("test_samples"),
+        F.first("slope").alias("slope"),
+        F.first("intercept").alias("intercept"),
+        rmse(F.when(~is_train, y), on_line).alias("test_rmsle"),
+    )
+
+
+def univariate_lag_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    learner: Learner = SMALL_NETWORK,
+    train_fraction: float = 0.8,
+) -> DataFrame:
+    """Predict the latest observations from their store's previous count alone; give the RMSLE."""
+    samples = _samples_within_split(Catalog(spark, data_dir), train_fraction)
+    return backtest(samples, [PREVIOUS_TARGET], learner)
+
+
+def multivariate_lag_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    learner: Learner = SMALL_NETWORK,
+    train_fraction: float = 0.7,
+) -> DataFrame:
+    """Predict the latest observations from the previous one's count and features; give the RMSLE.
+
+    The weekday statistics, the scaling and the model are fitted without any tested count.
+    """
+    catalog = load_catalog(spark, data_dir, INPUTS_WITHOUT_HOLIDAYS)
+    split, categories = concurrently(
+        spark, [lambda: _split_targets(catalog, train_fraction), lambda: fit_categories(catalog)]
+    )
+    history = history_side(catalog.observations())
+    # One shuffle by store serves both the weekday statistics and the lags.
+    described = describe_days(history, catalog, categories, holidays=False).repartition(STORE)
+    features = finite_features(with_fitted_profile(described, fit_on=split.is_train))
+    samples = lag_samples(features, FEATURES_WITHOUT_HOLIDAYS)
+    return backtest(samples.withColumn("is_train", split.is_train), _ALL_INPUTS, learner)
+
+
+def backtest(samples: DataFrame, inputs: Sequence[str], learner: Learner) -> DataFrame:
+    """Train on the samples marked ``is_train``; return the others with predictions and the RMSLE."""
+    previous = F.col(f"prev_{VISITORS}").alias("previous_visitors")
+    samples = materialize(
+        samples.select(*STORE_DAY, previous, VISITORS, "is_train", *inputs, TARGET), "samples"
+    )
+    model = ScaledLogModel.fit(learner, samples.where("is_train"), inputs, TARGET)
+    tested = model.predict(samples.where(~F.col("is_train"))).drop("is_train")
+    return with_overall(tested, {"rmsle": rmsle(VISITORS, PREDICTED)})
+
+
+def lag_model_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    network: RecurrentNetwork = SMALL_NETWORK,
+) -> DataFrame:
+    """Write a forecast by the multivariate lag model, feeding each prediction into the next day.
+
+    A store's first request follows from its last observation. A store without any gets the mean of
+    all observations.
+    """
+    catalog = load_catalog(spark, data_dir, INPUTS_WITHOUT_HOLIDAYS)
+    days = both_sides(catalog.observations(), catalog.requests())
+    described = describe_days(days, catalog, fit_categories(catalog), holidays=False)
+    features = finite_features(with_fitted_profile(described.repartition(STORE)))
+    following = F.lead(VISITORS).over(Window.partitionBy(STORE, "side").orderBy(DATE))
+    counts = {"level": log_target(VISITORS), TARGET: log_target(following)}
+    days = materialize(features.withColumns(counts), "samples")
+
+    inputs = [*FEATURES_WITHOUT_HOLIDAYS, "level"]
+    fitted = ScaledLogModel.fit(network, days.dropna(subset=TARGET), inputs, TARGET, fed_back="level")
+
+    # The rows without a following count are each store's last observation and its requests.
+    open_ended = fitted.bounds.transform(days.where(F.isnull(TARGET)))
+    rolled = roll_forward(
+        open_ended.select(*STORE_DAY, (~is_history()).alias("is_request"), *inputs),
+        fitted.model.loader(),
+        FEATURES_WITHOUT_HOLIDAYS,
+        "level",
+        STORE,
+        ["is_request", DATE],
+    )
+    overall_mean = days.agg(F.zeroifnull(F.avg(VISITORS))).scalar()
+    guests = F.coalesce(fitted.in_guests(F.col("level")), overall_mean)
+    forecast = rolled.where("is_request").select(request_id(), guests.alias(VISITORS))
+    return deliver(forecast, catalog, output_dir)
+
+
+def recursive_lag_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each request with its own store's first-order autoregression on log counts.
+
+    The store's last deviation from its mean shrinks by the factor ``slope`` each day. Feeding it
+    forward ``days_ahead`` times is a power of that factor, so no loop over the days is needed.
+    """
+    catalog = Catalog(spark, data_dir)
+    store, deviation, earlier = Window.partitionBy(STORE), F.col("deviation"), F.col("earlier")
+    whole_series = store.orderBy(DATE).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    steps = (
+        catalog.observations()
+        .withColumn(TARGET, log_target(VISITORS))
+        .withColumn("mean", F.avg(TARGET).over(whole_series))
+        .withColumn("deviation", F.col(TARGET) - F.col("mean"))
+        .withColumn("earlier", F.lag(deviation).over(store.orderBy(DATE)))
+    )
+    ratio = F.try_divide(F.sum(earlier * deviation), F.sum(earlier * earlier))
+    slope = F.least(F.greatest(F.when(F.min(VISITORS) < F.max(VISITORS), ratio), F.lit(0.0)), F.lit(1.0))
+    models = steps.groupBy(STORE).agg(
+        F.first("mean").alias("mean"),
+        slope.alias("slope"),
+        F.max(DATE).alias("last_date"),
+        F.max_by(deviation, DATE).alias("last_deviation"),
+    )
+    days_ahead = F.datediff(DATE, "last_date")
+    level = F.col("mean") + F.col("last_deviation") * F.pow("slope", days_ahead)
+    guests = F.when(days_ahead >= 1, unlog_target(level))
+    requests = catalog.requests().join(models, STORE, "left")
+    return requests.select("id", "slope", days_ahead.alias("days_ahead"), guests.alias(VISITORS))
+
+
+def _samples_within_split(catalog: Catalog, train_fraction: float) -> DataFrame:
+    """Split the observations in time, and keep the samples that have both days on one side."""
+    split = ordered_split(catalog.valid_visits(), DATE, STORE, train_fraction)
+    history = catalog.observations().withColumn("is_train", split.is_train)
+    return lag_samples(history, ["is_train"]).where(F.col("prev_is_train") == F.col("is_train"))
+
+
+def _split_targets(catalog: Catalog, train_fraction: float) -> Split:
+    """Split the samples in time. Every observation but a store's first is the target of one."""
+    visits = catalog.valid_visits()
+    first_days = visits.groupBy(STORE).agg(F.min(DATE).alias(DATE))
+    targets = catalog.observations().join(first_days, STORE_DAY, "left_anti")
+    return ordered_split(targets, DATE, STORE, train_fraction)
