@@ -39,17 +39,12 @@ def peak_gap(actual: ColumnOrName, predicted: ColumnOrName) -> Column:
     return F.max(F.when(paired, actual)) - F.max(F.when(paired, predicted))
 
 
-def correlation_from_moments(covariance: Column, variance_x: Column, variance_y: Column) -> Column:
-    """Pearson's r from second moments, kept within -1 and 1 against rounding."""
-    r = F.try_divide(covariance, F.sqrt(variance_x * variance_y))
-    return F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
-
-
 def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
     """Pearson's r of two columns without nulls. Null if either is constant.
 
-    Constancy is read from the extremes, because rounding can leave a constant a tiny variance.
+    Constancy is read from the extremes, because rounding can leave a constant a tiny variance. For
+    the same reason r is held within -1 and 1.
     """
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    r = correlation_from_moments(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y))
-    return F.when(both_vary, r)
+    r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    return F.when(both_vary, F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))

@@ -7,20 +7,22 @@ from covercast.functions import ColumnOrName, as_column
 from covercast.functions.dates import DATE_SHAPE
 
 
-def split_forecast_id(forecast_id: ColumnOrName) -> tuple[Column, Column]:
-    """The store and date in an id such as ``air_00ab_2025-04-23``.
+def date_of_id(forecast_id: ColumnOrName) -> Column:
+    """The date in an id such as ``air_00ab_2025-04-23``, or null if the id is malformed.
 
-    A well-formed id has three ``_``-separated tokens, the last a real date. Any other id gives two
-    nulls.
+    A well-formed id has three ``_``-separated tokens, the last a real date.
     """
-    forecast_id = as_column(forecast_id)
-    has_shape = forecast_id.rlike(rf"\A[^_]*_[^_]*_{DATE_SHAPE}\z")
-    date = F.when(has_shape, F.substring_index(forecast_id, "_", -1).try_cast("date"))
-    return F.when(date.isNotNull(), F.substring_index(forecast_id, "_", 2)), date
+    has_shape = as_column(forecast_id).rlike(rf"\A[^_]*+_[^_]*+_{DATE_SHAPE}\z")
+    return F.when(has_shape, F.substring_index(forecast_id, "_", -1).try_cast("date"))
+
+
+def store_of_id(forecast_id: ColumnOrName) -> Column:
+    """The store in a well-formed id: its first two tokens."""
+    return F.substring_index(forecast_id, "_", 2)
 
 
 def make_forecast_id(store: ColumnOrName, date: ColumnOrName) -> Column:
-    """The id of a store and date: the inverse of :func:`split_forecast_id`."""
+    """The id of a store and date."""
     return F.concat(store, F.lit("_"), as_column(date).cast("string"))
 
 

@@ -17,11 +17,6 @@ BatchModel = Callable[[np.ndarray], np.ndarray]
 ModelLoader = Callable[[], BatchModel]
 
 
-def to_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
-    """The named columns of an Arrow batch side by side, with NaN for null."""
-    return np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in columns])
-
-
 def score_batches(
     flat: Column,
     load_model: ModelLoader,
@@ -70,8 +65,9 @@ def roll_forward(
     def predict_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, last_row = load_model(), np.full(len(inputs), np.nan)
         for batch in batches:
+            columns = [batch[name].to_numpy(zero_copy_only=False) for name in inputs]
             # With the last row of the batch before on top, row i precedes the batch's row i.
-            rows = np.vstack([last_row, to_matrix(batch, inputs)])
+            rows = np.vstack([last_row, np.column_stack(columns)])
             steps = batch["_step"].to_numpy()
             for step in np.unique(steps[steps > 1]):
                 due = np.flatnonzero(steps == step)

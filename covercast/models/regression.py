@@ -6,15 +6,20 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.ml import PredictionModel, Predictor
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from covercast.functions.numbers import feature_array
+
 logger = logging.getLogger(__name__)
 
 PREDICTED = "predicted"
 _VECTOR = "_features"
 
+# With fewer rows, a training task costs more to start than to run, and learns little by itself.
+_LEAST_ROWS_PER_TASK = 60_000
+
 
 class Model(Protocol):
     """A fitted model. It finds its features by name, so the order of columns never matters."""
@@ -32,9 +37,14 @@ class Learner(Protocol):
         """Learn ``label`` from ``features``. All of them must be finite numbers."""
 
 
+def training_tasks(rows: int) -> int:
+    """The most tasks that so many training rows should be spread over."""
+    return max(1, rows // _LEAST_ROWS_PER_TASK)
+
+
 def assemble_features(df: DataFrame, features: Sequence[str], output: str = _VECTOR) -> DataFrame:
     """Add the features, in the given order, as one MLlib vector."""
-    return VectorAssembler(inputCols=list(features), outputCol=output).transform(df)
+    return df.withColumn(output, array_to_vector(feature_array(features, "double")))
 
 
 @dataclass(frozen=True)
@@ -58,9 +68,12 @@ class MLlibLearner:
     def fit(self, train: DataFrame, features: Sequence[str], label: str) -> MLlibModel:
         """Learn ``label`` from ``features``. Without training rows the model predicts 0."""
         train = train.select(*features, label)
-        if train.isEmpty():
+        rows = train.count()
+        train = train.coalesce(training_tasks(rows))
+        if rows == 0:
             logger.warning("there are no training rows, so every prediction will be 0")
-            train = train.sparkSession.range(1).withColumns(dict.fromkeys(train.columns, F.lit(0.0)))
+            zeros = dict.fromkeys(train.columns, F.lit(0.0))
+            train = train.sparkSession.range(1).withColumns(zeros)
         regressor = self.regressor.copy()
         regressor.setFeaturesCol(_VECTOR).setLabelCol(label).setPredictionCol(PREDICTED)
         return MLlibModel(tuple(features), regressor.fit(assemble_features(train, features)))

@@ -1,14 +1,15 @@
 """Pearson correlations between columns, skipping missing values pair by pair."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from covercast.functions.metrics import correlation_from_moments
+from covercast.functions.metrics import pearson
 from covercast.functions.numbers import finite_or_null
+from covercast.sources.scratch import small_table
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -17,56 +18,26 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> D
     ``pairs`` counts the rows where both values are finite. ``r`` is null where either column is
     constant over those rows.
 
-    One pass finds the moments of each group of rows that miss the same columns. A pair then pools
-    the few groups that have both of its columns, by the law of total covariance.
+    Each row feeds the cells of the upper triangle straight into one narrow aggregate, so a task
+    shuffles one row per cell. An aggregate with all cells side by side would be too wide for Spark
+    to compile.
     """
     if columns is None:
         columns = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
-    width, cell = len(columns), F.col("cell")
-    a, b = F.expr(f"int(cell div {width})"), cell % width
-
-    every_cell = F.explode(F.sequence(F.lit(0), F.lit(width * width - 1)))
-    cells = _moments_by_missing_columns(df, columns).withColumn("cell", every_cell)
-    mean, rows = F.col("mean"), F.col("rows")
-    complete = cells.where(mean[a].isNotNull() & mean[b].isNotNull())
-
-    def off_centre(side: Column) -> Column:
-        pair = Window.partitionBy("cell")
-        return mean[side] - F.sum(rows * mean[side]).over(pair) / F.sum(rows).over(pair)
-
-    def pooled(x: Column, y: Column, off_x: str, off_y: str) -> Column:
-        within = F.col("covariance")[F.least(x, y) * width + F.greatest(x, y)]
-        return F.sum(rows * (within + F.col(off_x) * F.col(off_y)))
-
-    def varies(side: Column) -> Column:
-        return F.min(F.col("least")[side]) < F.max(F.col("greatest")[side])
-
-    r = correlation_from_moments(
-        pooled(a, b, "off_a", "off_b"), pooled(a, a, "off_a", "off_a"), pooled(b, b, "off_b", "off_b")
-    )
+    width = len(columns)
+    matrix = [
+        (columns[a], columns[b], min(a, b) * width + max(a, b))
+        for a, b in product(range(width), repeat=2)
+    ]
+    row = F.array([finite_or_null(F.col(name).cast("double")) for name in columns])
+    triangle = F.lit(sorted({cell for _, _, cell in matrix}))
+    cells = df.select(row.alias("row")).withColumn("cell", F.explode(triangle))
+    x, y = F.get("row", F.expr(f"int(cell div {width})")), F.get("row", F.col("cell") % width)
     found = (
-        complete.withColumns({"off_a": off_centre(a), "off_b": off_centre(b)})
+        cells.select("cell", x.alias("x"), y.alias("y"))
+        .dropna()
         .groupBy("cell")
-        .agg(F.sum(rows).alias("pairs"), F.when(varies(a) & varies(b), r).alias("r"))
-    )
-    names = F.lit(list(columns))
-    matrix = df.sparkSession.range(1, numPartitions=1).select(every_cell.alias("cell"))
-    return matrix.join(F.broadcast(found), "cell", "left").select(
-        names[a].alias("col_a"), names[b].alias("col_b"), F.zeroifnull("pairs").alias("pairs"), "r"
-    )
-
-
-def _moments_by_missing_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per group: its size, arrays of means and extremes, and covariances keyed by matrix cell."""
-    values = df.select([finite_or_null(F.col(name).cast("double")).alias(name) for name in columns])
-    covariances = []
-    for (i, x), (j, y) in combinations_with_replacement(enumerate(columns), 2):
-        covariances += [F.lit(i * len(columns) + j), F.var_pop(x) if i == j else F.covar_pop(x, y)]
-    missing = [F.col(name).isNull().alias(f"_lacks_{name}") for name in columns]
-    return values.groupBy(missing).agg(
-        F.count("*").alias("rows"),
-        F.array(*map(F.avg, columns)).alias("mean"),
-        F.array(*map(F.min, columns)).alias("least"),
-        F.array(*map(F.max, columns)).alias("greatest"),
-        F.create_map(covariances).alias("covariance"),
+        .agg(F.count("*").alias("pairs"), pearson("x", "y").alias("r"))
     )
+    names = small_table(df.sparkSession, matrix, "col_a string, col_b string, cell int")
+    return names.join(F.broadcast(found), "cell", "left").drop("cell").fillna(0, ["pairs"])

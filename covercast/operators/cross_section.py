@@ -32,7 +32,7 @@ def bottom_entity(entity: str, value: Column) -> Column:
 
 
 def cross_section_stats(df: DataFrame, by: Sequence[str], entity: str, value: str) -> DataFrame:
-    """Per group: the number of ``entities``, their :func:`spread`, and the ``top`` and ``bottom``."""
+    """Per group: the number of ``entities``, their :func:`spread`, ``top`` and ``bottom``."""
     return df.groupBy(*by).agg(
         F.count(value).alias("entities"),
         *named({f"{name}_{value}": statistic for name, statistic in spread(value).items()}),
@@ -63,17 +63,24 @@ def highest_peaks(df: DataFrame, entity: str, value: str, count: int) -> list[st
 
 
 def pivot_by_entity(
-    df: DataFrame, index: Sequence[str], entity: str, value: str, columns: Mapping[str, str | None]
+    df: DataFrame,
+    index: Sequence[str],
+    entity: str,
+    value: str,
+    columns: Mapping[str, str | None],
+    order_by: str | None = None,
 ) -> DataFrame:
     """One row per ``index``, with the value of each chosen entity in a column of its own.
 
-    ``columns`` maps output names to entities. An entity has at most one value per index.
+    ``columns`` maps output names to entities. Where a cell has several non-null values it takes the
+    first by ``order_by``, or else the smallest.
     """
-    cells = {
-        name: F.max(F.when(F.col(entity) == F.lit(chosen), F.col(value)))
-        for name, chosen in columns.items()
-    }
-    return df.groupBy(*index).agg(*named(cells))
+
+    def cell(chosen: str | None) -> Column:
+        own = F.when(F.col(entity) == F.lit(chosen), F.col(value))
+        return F.min_by(own, F.when(own.isNotNull(), F.col(order_by))) if order_by else F.min(own)
+
+    return df.groupBy(*index).agg(*[cell(chosen).alias(name) for name, chosen in columns.items()])
 
 
 def dense_matrix(df: DataFrame, group: str, date: str, entity: str, value: str) -> DataFrame:

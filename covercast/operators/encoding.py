@@ -6,7 +6,6 @@ genres. Text is ranked in code-point order and numbers by value. Nulls get no co
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +13,6 @@ from pyspark.sql import functions as F
 from covercast.operators.joins import join_attributes
 from covercast.operators.ordering import POSITION, row_ordinal
 
-OnUnseen = Literal["null", "error"]
-
 
 def fit_dictionary(*sources: tuple[DataFrame, Sequence[str]]) -> DataFrame:
     """The ``field, label, code, row_count`` of columns of one type, from one or more tables.
@@ -30,45 +27,29 @@ def fit_dictionary(*sources: tuple[DataFrame, Sequence[str]]) -> DataFrame:
 
 
 def apply_dictionary(
-    df: DataFrame, dictionary: DataFrame, outputs: Mapping[str, str], on_unseen: OnUnseen = "null"
+    df: DataFrame, dictionary: DataFrame, outputs: Mapping[str, str], strict: bool = False
 ) -> DataFrame:
     """For each column in ``outputs``, add its code under the name that it maps to.
 
-    A label that the dictionary lacks gets null, or fails the job with ``on_unseen="error"``.
+    One dictionary gives a label the same code in every table that it is applied to. A label that it
+    lacks gets null, or fails the job if ``strict``.
     """
-    if on_unseen not in ("null", "error"):
-        raise ValueError(f"on_unseen must be 'null' or 'error', not {on_unseen!r}")
     for field, output in outputs.items():
         entries = dictionary.where(F.col("field") == field)
         codes = entries.select(F.col("label").alias(field), F.col("code").alias("_code"))
         code = F.col("_code")
-        if on_unseen == "error":
-            failure = F.raise_error(F.concat(F.lit(f"unknown {field}: "), F.col(field).cast("string")))
-            code = F.when(F.col(field).isNotNull(), F.coalesce(code, failure))
-        joined = join_attributes(df, codes, field, "left").select(*df.columns, "_code")
-        df = joined.withColumn(output, code).drop("_code")
+        if strict:
+            message = F.concat(F.lit(f"unknown {field}: "), F.col(field).cast("string"))
+            code = F.when(F.isnotnull(field), F.coalesce(code, F.raise_error(message)))
+        joined = join_attributes(df, codes, field, "left").withColumn(output, code)
+        df = joined.select(*dict.fromkeys([*df.columns, output]))
     return df
 
 
 def label_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace the labels in the columns, of any types, by their codes."""
-    for data_type in dict.fromkeys(df.schema[name].dataType for name in columns):
+    encoded = df
+    for data_type in {df.schema[name].dataType for name in columns}:
         alike = [name for name in columns if df.schema[name].dataType == data_type]
-        columns = [name for name in columns if name not in alike]
-        df = apply_dictionary(df, fit_dictionary((df, alike)), dict(zip(alike, alike)))
-    return df
-
-
-def shared_encode(
-    fit_on: DataFrame,
-    tables: Mapping[str, DataFrame],
-    column: str,
-    output: str,
-    on_unseen: OnUnseen = "error",
-) -> dict[str, DataFrame]:
-    """Code ``column`` in every table with the one dictionary fitted on ``fit_on``."""
-    dictionary = fit_dictionary((fit_on, [column]))
-    return {
-        name: apply_dictionary(table, dictionary, {column: output}, on_unseen)
-        for name, table in tables.items()
-    }
+        encoded = apply_dictionary(encoded, fit_dictionary((df, alike)), dict(zip(alike, alike)))
+    return encoded

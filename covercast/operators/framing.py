@@ -1,11 +1,7 @@
-"""Series turned into samples for supervised learning.
-
-A step is one row, whatever the gap in days. With ``partition_by``, every entity is a series of its
-own and all shifts share one window; an entity has at most one row per day, so the calendar bounds
-that window. With an empty ``partition_by`` the whole table is one series, processed in blocks.
-"""
+"""Series turned into samples for supervised learning. A step is one row, whatever the gap."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,17 +15,32 @@ Shifts = Mapping[str, tuple[Column, int]]
 _BLOCK_ROWS = 16_384
 
 
-def shift_columns(
-    df: DataFrame, shifts: Shifts, partition_by: Sequence[str], order_by: Sequence[str]
-) -> DataFrame:
-    """Add values from earlier and later rows of the series, null beyond its ends."""
-    if partition_by:
-        return _shift(df, shifts, Window.partitionBy(*partition_by).orderBy(*order_by))
-    return shift_by_position(row_ordinal(df, order_by).rows, shifts).drop(POSITION)
+@dataclass(frozen=True)
+class Series:
+    """How rows form series: one for each value of ``by``, in an order without ties.
+
+    Where an entity has at most one row per day, the calendar bounds its series, and one window
+    serves all shifts. Set ``unbounded`` where a series can grow with the data; it is then split
+    over many tasks. With an empty ``by`` the whole table is one such series.
+    """
+
+    by: Sequence[str]
+    order_by: Sequence[str]
+    unbounded: bool = False
 
 
-def shift_by_position(df: DataFrame, shifts: Shifts, block_rows: int = _BLOCK_ROWS) -> DataFrame:
-    """Shift along one long series whose rows carry their ``position``.
+def shift_columns(df: DataFrame, series: Series, shifts: Shifts) -> DataFrame:
+    """Add lags and leads: values from earlier and later rows, null beyond the ends of a series."""
+    if series.by and not series.unbounded:
+        return _shift(df, shifts, Window.partitionBy(*series.by).orderBy(*series.order_by))
+    numbered = row_ordinal(df, [*series.by, *series.order_by]).rows
+    return shift_by_position(numbered, shifts, series.by).drop(POSITION)
+
+
+def shift_by_position(
+    df: DataFrame, shifts: Shifts, by: Sequence[str] = (), block_rows: int = _BLOCK_ROWS
+) -> DataFrame:
+    """Shift along series of any length, whose rows carry their ``position`` in the table.
 
     Each block of positions is a window of its own. Rows near an edge are also lent to the
     neighbouring block, which reads their values and then drops them.
@@ -41,24 +52,14 @@ def shift_by_position(df: DataFrame, shifts: Shifts, block_rows: int = _BLOCK_RO
 
     readers = F.sequence(block_at(-max(steps)), block_at(-min(steps)))
     lent = df.withColumn("_block", F.explode(readers))
-    shifted = _shift(lent, shifts, Window.partitionBy("_block").orderBy(POSITION))
+    shifted = _shift(lent, shifts, Window.partitionBy("_block", *by).orderBy(POSITION))
     return shifted.where(F.col("_block") == block_at(0)).drop("_block")
 
 
-def _shift(df: DataFrame, shifts: Shifts, series: WindowSpec) -> DataFrame:
-    def shifted(value: Column, step: int) -> Column:
-        if step == 0:
-            return value
-        return (F.lag(value, -step) if step < 0 else F.lead(value, step)).over(series)
-
-    return df.withColumns({name: shifted(*shift) for name, shift in shifts.items()})
-
-
 def supervised_frame(
     df: DataFrame,
+    series: Series,
     columns: Sequence[str],
-    partition_by: Sequence[str],
-    order_by: Sequence[str],
     n_in: int = 1,
     n_out: int = 1,
     drop_nulls: bool = True,
@@ -66,64 +67,58 @@ def supervised_frame(
     """Samples of ``n_in`` earlier steps as input, and ``n_out`` steps from the row's own as output.
 
     Each of the ``columns`` is replaced by one column per step, in time order. Their names end in
-    ``_prev2``, ``_prev``, ``_now``, ``_next``, ``_next2`` and so on. Incomplete samples are dropped,
-    so a series without missing values loses ``n_in + n_out - 1`` rows.
+    ``_prev2``, ``_prev``, ``_now``, ``_next``, ``_next2`` and so on. Incomplete samples are
+    dropped, so a series without missing values loses ``n_in + n_out - 1`` rows.
     """
     shifts = {
         f"{name}_{_step_name(step)}": (F.col(name), step)
         for step in range(-n_in, n_out)
         for name in columns
     }
-    framed = shift_columns(df, shifts, partition_by, order_by).drop(*columns)
+    framed = shift_columns(df, series, shifts).drop(*columns)
     return framed.dropna(subset=list(shifts)) if drop_nulls else framed
 
 
-def _step_name(step: int) -> str:
-    direction = "now" if step == 0 else "prev" if step < 0 else "next"
-    return direction if abs(step) <= 1 else f"{direction}{abs(step)}"
-
-
-def next_step_frame(
-    df: DataFrame, columns: Sequence[str], partition_by: Sequence[str], order_by: Sequence[str]
-) -> DataFrame:
+def next_step_frame(df: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """Add the previous row's columns as ``prev_<column>``, and drop the first row of a series."""
     shifts = {f"prev_{name}": (F.col(name), -1) for name in columns}
-    return _with_full_past(df, shifts, 1, partition_by, order_by)
+    return _with_full_past(df, series, shifts, depth=1)
 
 
 def lookback_windows(
-    df: DataFrame,
-    value: Column,
-    output: str,
-    partition_by: Sequence[str],
-    order_by: Sequence[str],
-    look_back: int = 1,
+    df: DataFrame, series: Series, value: Column, output: str, look_back: int = 1
 ) -> DataFrame:
     """Add the array of the ``look_back`` previous values, oldest first, to rows with that many."""
     if look_back < 1:
         raise ValueError(f"look_back must be at least 1, not {look_back}")
     shifts = {f"_past_{-step}": (F.col("_value"), step) for step in range(-look_back, 0)}
-    valued = df.withColumn("_value", value)
-    framed = _with_full_past(valued, shifts, look_back, partition_by, order_by)
+    framed = _with_full_past(df.withColumn("_value", value), series, shifts, look_back)
     return framed.select(*df.columns, F.array(*shifts).alias(output))
 
 
 def sequence_tensor(
-    df: DataFrame,
-    features: Sequence[Column],
-    partition_by: Sequence[str],
-    order_by: Sequence[str],
-    timesteps: int = 1,
+    df: DataFrame, series: Series, features: Sequence[Column], timesteps: int = 1
 ) -> DataFrame:
-    """Add the previous rows' features as ``tensor``, steps by features, and end to end as ``flat``."""
-    step = feature_array(features)
-    framed = lookback_windows(df, step, "tensor", partition_by, order_by, timesteps)
+    """Add the previous rows' features as a ``tensor`` of steps by features, and as one ``flat``."""
+    framed = lookback_windows(df, series, feature_array(features), "tensor", timesteps)
     return framed.withColumn("flat", F.flatten("tensor"))
 
 
-def _with_full_past(
-    df: DataFrame, shifts: Shifts, depth: int, partition_by: Sequence[str], order_by: Sequence[str]
-) -> DataFrame:
+def _shift(df: DataFrame, shifts: Shifts, window: WindowSpec) -> DataFrame:
+    def shifted(value: Column, step: int) -> Column:
+        if step == 0:
+            return value
+        return (F.lag(value, -step) if step < 0 else F.lead(value, step)).over(window)
+
+    return df.withColumns({name: shifted(*shift) for name, shift in shifts.items()})
+
+
+def _with_full_past(df: DataFrame, series: Series, shifts: Shifts, depth: int) -> DataFrame:
     """Shift, and keep the rows that have ``depth`` earlier ones, even if their values are null."""
     probed = {**shifts, "_has_past": (F.lit(True), -depth)}
-    return shift_columns(df, probed, partition_by, order_by).where("_has_past").drop("_has_past")
+    return shift_columns(df, series, probed).where("_has_past").drop("_has_past")
+
+
+def _step_name(step: int) -> str:
+    direction = "now" if step == 0 else "prev" if step < 0 else "next"
+    return direction if abs(step) <= 1 else f"{direction}{abs(step)}"

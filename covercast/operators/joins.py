@@ -39,7 +39,8 @@ def remap_keys(df: DataFrame, relation: DataFrame, source: str, target: str) ->
     """
     links = F.count("*").over(Window.partitionBy(source))
     failure = F.raise_error(F.concat(F.lit(f"{source} is linked more than once: "), source))
-    checked = relation.select(source, F.when(links > 1, failure).otherwise(F.col(target)).alias(target))
+    only_link = F.when(links > 1, failure).otherwise(F.col(target))
+    checked = relation.select(source, only_link.alias(target))
     columns = [target if name == source else name for name in df.columns]
     return join_attributes(df, checked, source).select(columns)
 

@@ -15,7 +15,7 @@ from covercast.sources.scratch import materialize
 POSITION = "position"
 
 # The most rows that an operator may hand to one task. Beyond it they are sorted by range.
-ONE_TASK_ROWS = 1_000_000
+ONE_TASK_ROWS = 50_000
 
 # ``monotonically_increasing_id`` holds the partition above this bit and the row number below it.
 _ROW_BITS = 33

@@ -36,9 +36,13 @@ def statistics_of_array(name: str, ascending: Column) -> dict[str, Column]:
 def weekday_profile(
     df: DataFrame, entity: str, date: str, value: str, rank_error: float | None = None
 ) -> DataFrame:
-    """One row per entity and weekday that occurs. With a ``rank_error`` the median is estimated."""
-    statistics = _statistics(value, F.col(value), rank_error)
-    return df.groupBy(entity, F.weekday(date).alias(DOW)).agg(*named(statistics))
+    """One row per entity and weekday that occurs. With a ``rank_error`` the median is estimated.
+
+    The few values of a group lie scattered over as many tasks, so partial medians would be larger
+    than the rows themselves. The rows are therefore brought together first.
+    """
+    grouped = df.select(entity, F.weekday(date).alias(DOW), value).repartition(entity, DOW)
+    return grouped.groupBy(entity, DOW).agg(*named(_statistics(value, F.col(value), rank_error)))
 
 
 def entity_weekday_grid(df: DataFrame, entity: str) -> DataFrame:

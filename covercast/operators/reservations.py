@@ -21,7 +21,7 @@ def _with_visit_date(bookings: DataFrame) -> DataFrame:
 
 
 def reservation_rollup(bookings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key and visit date: the number of ``bookings``, their ``lead_days`` and ``reserved`` guests.
+    """Per key and visit date: ``bookings``, their ``lead_days`` and ``reserved`` guests.
 
     Each sum skips its own nulls. Bookings without a visit time belong to no day and are left out.
     """
@@ -39,7 +39,8 @@ def reservation_rollup(bookings: DataFrame, keys: Sequence[str]) -> DataFrame:
 def add_rollups(first: DataFrame, second: DataFrame) -> DataFrame:
     """The rollup of two sets of bookings, from the rollup of each."""
     keys = [name for name in first.columns if name not in TOTALS]
-    return first.unionByName(second).groupBy(keys).agg(*[F.sum(name).alias(name) for name in TOTALS])
+    sums = [F.sum(name).alias(name) for name in TOTALS]
+    return first.unionByName(second).groupBy(keys).agg(*sums)
 
 
 def latest_booking(bookings: DataFrame, keys: Sequence[str]) -> DataFrame:

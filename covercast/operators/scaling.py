@@ -39,4 +39,5 @@ class MinMaxBounds:
 
     def inverse(self, df: DataFrame) -> DataFrame:
         """Unscale, in place, those fitted columns that ``df`` has."""
-        return df.withColumns({name: self.unscale(name) for name in self.ranges if name in df.columns})
+        present = [name for name in self.ranges if name in df.columns]
+        return df.withColumns({name: self.unscale(name) for name in present})

@@ -7,13 +7,14 @@ from covercast.conventions import DATE, PARTY_SIZE, STORE, STORE_DAY, VISITORS
 from covercast.functions.metrics import pearson
 from covercast.operators.calendars import with_day_kind
 from covercast.operators.joins import attach_prefixed
-from covercast.plans.bookings.systems import BookingSystems, stack_systems
+from covercast.operators.unions import stack
+from covercast.plans.bookings.systems import BookingSystems
 from covercast.sources.catalog import Catalog
 
 
 def reservation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system, air store and visit date: bookings, their summed lead days and booked guests."""
-    return stack_systems(BookingSystems.of(Catalog(spark, data_dir)).totals())
+    return stack(BookingSystems.of(Catalog(spark, data_dir)).totals(), "source")
 
 
 def latest_booking_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def walk_ins_by_day_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_booking_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per store, Pearson's r between booked and real guests: how far its bookings can be trusted."""
+    """Per store, Pearson's r between booked and real guests: how much its bookings tell."""
     days = _with_booked_guests(Catalog(spark, data_dir))
     return days.groupBy(STORE).agg(
         F.count("*").alias("days"),
@@ -51,8 +52,7 @@ def store_booking_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_booked_guests(catalog: Catalog) -> DataFrame:
     """The observations with the guests ``booked`` in both systems. Only positive sizes count."""
-    systems, has_guests = BookingSystems.of(catalog), F.col(PARTY_SIZE) > 0
-    real = BookingSystems(systems.air.where(has_guests), systems.hpg.where(has_guests), systems.links)
+    real = BookingSystems.of(catalog).where(F.col(PARTY_SIZE) > 0)
     days = attach_prefixed(catalog.observations(), real.totals(), STORE_DAY)
     booked = F.zeroifnull("air_reserved") + F.zeroifnull("hpg_reserved")
     return days.select(*STORE_DAY, VISITORS, booked.alias("booked"))

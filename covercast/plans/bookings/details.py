@@ -7,7 +7,8 @@ from covercast.conventions import DATE, HPG_STORE, MADE_AT, PARTY_SIZE, STORE, V
 from covercast.functions.dates import lead_days, lead_hours, timestamp_parts, truncate_to_date
 from covercast.operators.joins import join_attributes, remap_keys
 from covercast.operators.outliers import quartiles
-from covercast.plans.bookings.systems import stack_systems, under_own_ids
+from covercast.operators.unions import stack
+from covercast.plans.bookings.systems import under_own_ids
 from covercast.sources.catalog import Catalog
 
 
@@ -22,7 +23,7 @@ def booking_lead_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every booking of an air store, from either system, with the days from booking to visit."""
     catalog = Catalog(spark, data_dir)
     linked = join_attributes(catalog["hpg_reserve"], catalog["store_id_relation"], HPG_STORE)
-    return stack_systems({"air": catalog["air_reserve"], "hpg": linked.drop(HPG_STORE)}).select(
+    return stack({"air": catalog["air_reserve"], "hpg": linked.drop(HPG_STORE)}, "source").select(
         "source",
         STORE,
         truncate_to_date(VISIT_AT).alias(DATE),
@@ -50,9 +51,11 @@ def approx_booking_lead_quartiles(
     )
     leads = timed.withColumn("hours", lead_hours(VISIT_AT, MADE_AT))
     found = quartiles("hours", rank_error)
-    return leads.groupBy("source", "store_id").agg(
+    # Spark sorts by these keys, which is much faster when the first tells most rows apart.
+    stores = leads.groupBy("store_id", "source").agg(
         F.count("*").alias("bookings"),
         found[0].alias("q1_hours"),
         found[1].alias("median_hours"),
         found[2].alias("q3_hours"),
     )
+    return stores.select("source", "store_id", *stores.columns[2:])

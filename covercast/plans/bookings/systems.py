@@ -1,15 +1,15 @@
 """The bookings of the air and hpg systems, reduced to store-days under one kind of store id."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covercast.conventions import HPG_STORE, STORE
 from covercast.operators.joins import fits_in_broadcast
 from covercast.operators.reservations import latest_booking, reservation_rollup
+from covercast.operators.unions import stack
 from covercast.sources.catalog import Catalog
 
 
@@ -26,6 +26,10 @@ class BookingSystems:
         """The booking tables of a catalog."""
         return cls(catalog["air_reserve"], catalog["hpg_reserve"], catalog["store_id_relation"])
 
+    def where(self, condition: Column) -> "BookingSystems":
+        """The bookings of both systems that meet a condition."""
+        return replace(self, air=self.air.where(condition), hpg=self.hpg.where(condition))
+
     def totals(self) -> dict[str, DataFrame]:
         """Per system: bookings, lead days and booked guests of each air store and visit date."""
         return self._reduce(reservation_rollup)
@@ -53,17 +57,8 @@ class BookingSystems:
         return {"air": air, "hpg": hpg.select(air.columns)}
 
 
-def stack_systems(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One table per system as a single table, each row labelled with its ``source``."""
-    labelled = [rows.select(F.lit(source).alias("source"), "*") for source, rows in tables.items()]
-    return reduce(DataFrame.unionByName, labelled)
-
-
 def under_own_ids(air: DataFrame, hpg: DataFrame) -> DataFrame:
     """All bookings, linked or not, with their ``source`` and their system's ``store_id``."""
-    return stack_systems(
-        {
-            "air": air.withColumnRenamed(STORE, "store_id"),
-            "hpg": hpg.withColumnRenamed(HPG_STORE, "store_id"),
-        }
-    )
+    own_id = {STORE: "store_id", HPG_STORE: "store_id"}
+    systems = {"air": air.withColumnsRenamed(own_id), "hpg": hpg.withColumnsRenamed(own_id)}
+    return stack(systems, "source")

@@ -5,9 +5,11 @@ WITH days AS (
 air_codes AS (
     SELECT air_store_id, row_number() OVER (ORDER BY air_store_id) - 1 AS store_code,
            CASE WHEN air_genre_name IS NOT NULL
-                THEN dense_rank() OVER (ORDER BY air_genre_name NULLS LAST) - 1 END AS air_genre_code,
+                THEN dense_rank() OVER (ORDER BY air_genre_name NULLS LAST) - 1
+           END AS air_genre_code,
            CASE WHEN air_area_name IS NOT NULL
-                THEN dense_rank() OVER (ORDER BY air_area_name NULLS LAST) - 1 END AS air_area_code,
+                THEN dense_rank() OVER (ORDER BY air_area_name NULLS LAST) - 1
+           END AS air_area_code,
            latitude AS air_latitude, longitude AS air_longitude
     FROM air_stores
 ),

@@ -1,4 +1,4 @@
-"""The stores' series as samples for sequence models. A step is one row, whatever the gap in days."""
+"""The stores' series as samples for sequence models. A step is one row, whatever the gap."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,34 +12,41 @@ from covercast.operators.reservations import reservation_rollup
 from covercast.sources.catalog import Catalog
 from covercast.sources.visits import has_valid_count
 
+# Once copies are removed a store has one row per day, however many rows it had before.
+STORE_SERIES = framing.Series(by=[STORE], order_by=[DATE])
 
-def lag_lead_columns(spark: SparkSession, data_dir: str, back: int = 3, ahead: int = 2) -> DataFrame:
+_PREVIOUS = "previous_visitors"
+
+
+def lag_lead_columns(
+    spark: SparkSession, data_dir: str, back: int = 3, ahead: int = 2
+) -> DataFrame:
     """Every count between its store's earlier counts, ``lag_<k>``, and later ones, ``lead_<k>``."""
     lags = {f"lag_{steps}": (F.col(VISITORS), -steps) for steps in range(back, 0, -1)}
     leads = {f"lead_{steps}": (F.col(VISITORS), steps) for steps in range(1, ahead + 1)}
     history = Catalog(spark, data_dir).observations()
-    shifted = framing.shift_columns(history, lags | leads, [STORE], [DATE])
+    shifted = framing.shift_columns(history, STORE_SERIES, lags | leads)
     return shifted.select(*STORE_DAY, *lags, VISITORS, *leads)
 
 
-def supervised_frame(spark: SparkSession, data_dir: str, n_in: int = 1, n_out: int = 2) -> DataFrame:
+def supervised_frame(
+    spark: SparkSession, data_dir: str, n_in: int = 1, n_out: int = 2
+) -> DataFrame:
     """Complete samples of weekday and count over ``n_in`` input steps and ``n_out`` output steps.
 
     A day reported without a valid count keeps its place in the series, so no sample bridges it.
     """
     reports = Catalog(spark, data_dir)["air_visit_data"].distinct()
     variables = {"dow": F.weekday(DATE), VISITORS: F.when(has_valid_count(), F.col(VISITORS))}
-    series = reports.withColumns(variables)
-    return framing.supervised_frame(series, list(variables), [STORE], [DATE], n_in, n_out)
+    days = reports.withColumns(variables)
+    return framing.supervised_frame(days, STORE_SERIES, list(variables), n_in, n_out)
 
 
 def lookback_windows(spark: SparkSession, data_dir: str, look_back: int = 7) -> DataFrame:
     """Samples of a store's previous counts, oldest first, and the count that followed them."""
     history = Catalog(spark, data_dir).observations()
-    framed = framing.lookback_windows(
-        history, F.col(VISITORS), "previous_visitors", [STORE], [DATE], look_back
-    )
-    return framed.select(*STORE_DAY, "previous_visitors", VISITORS)
+    framed = framing.lookback_windows(history, STORE_SERIES, F.col(VISITORS), _PREVIOUS, look_back)
+    return framed.select(*STORE_DAY, _PREVIOUS, VISITORS)
 
 
 def next_step_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +55,14 @@ def next_step_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     booked = reservation_rollup(catalog["air_reserve"], [STORE])
     days = catalog.observations().join(booked, STORE_DAY, "left").fillna(MISSING, ["reserved"])
     days = days.withColumns({"date": F.col(DATE), "target": log_target(VISITORS)})
-    framed = framing.next_step_frame(days, ["date", "reserved", "target"], [STORE], [DATE])
-    calendar = [field.alias(f"prev_{name}") for name, field in calendar_features("prev_date").items()]
-    return framed.select(*STORE_DAY, "prev_date", *calendar, "prev_reserved", "prev_target", "target")
+    return framing.next_step_frame(days, STORE_SERIES, ["date", "reserved", "target"]).select(
+        *STORE_DAY,
+        "prev_date",
+        *[field.alias(f"prev_{name}") for name, field in calendar_features("prev_date").items()],
+        "prev_reserved",
+        "prev_target",
+        "target",
+    )
 
 
 def pooled_series_frame(
@@ -62,17 +74,16 @@ def pooled_series_frame(
     """
     history = row_ordinal(Catalog(spark, data_dir).observations(), TIME_ORDER)
     first_test = int(history.size * train_fraction)
-    framed = framing.shift_by_position(history.rows, {"previous_visitors": (F.col(VISITORS), -1)})
+    framed = framing.shift_by_position(history.rows, {_PREVIOUS: (F.col(VISITORS), -1)})
     role = F.when(F.col(POSITION) < first_test, "train").otherwise("test")
-    return framed.where(~F.col(POSITION).isin(0, first_test)).select(
-        *STORE_DAY, POSITION, role.alias("role"), "previous_visitors", VISITORS
-    )
+    samples = framed.where(~F.col(POSITION).isin(0, first_test))
+    return samples.select(*STORE_DAY, POSITION, role.alias("role"), _PREVIOUS, VISITORS)
 
 
 def sequence_tensors(spark: SparkSession, data_dir: str, timesteps: int = 4) -> DataFrame:
     """Samples shaped for a sequence model: time steps of weekday, month and log count."""
     history = Catalog(spark, data_dir).observations()
     features = [F.weekday(DATE), F.month(DATE), log_target(VISITORS)]
-    return framing.sequence_tensor(history, features, [STORE], [DATE], timesteps).select(
+    return framing.sequence_tensor(history, STORE_SERIES, features, timesteps).select(
         *STORE_DAY, "tensor", "flat", log_target(VISITORS).cast("float").alias("target")
     )

@@ -18,8 +18,12 @@ def horizon_side(requests: DataFrame) -> DataFrame:
 
 
 def both_sides(observations: DataFrame, requests: DataFrame) -> DataFrame:
-    """Observed and requested store-days, told apart by ``side``."""
-    return history_side(observations).union(horizon_side(requests))
+    """Observed and requested store-days, told apart by ``side``.
+
+    The few requests are partitioned like the many observations, so that the union can be joined on
+    store and day without being shuffled again.
+    """
+    return history_side(observations).union(horizon_side(requests).repartition(*STORE_DAY))
 
 
 def is_history() -> Column:

@@ -11,7 +11,10 @@ from covercast.operators.joins import attach_prefixed
 from covercast.operators.profiles import attach_profile, statistic_names, with_weekday_profile
 from covercast.plans.bookings.systems import BookingSystems
 from covercast.plans.features.sides import both_sides
+from covercast.session import concurrently
 from covercast.sources.catalog import Catalog, load_catalog
+from covercast.sources.reports import publish_report
+from covercast.sources.scratch import scratch_folder
 
 INPUTS_WITHOUT_HOLIDAYS = [
     "air_visit_data",
@@ -42,14 +45,23 @@ FEATURES = [*FEATURES_WITHOUT_HOLIDAYS, "holiday_flg"]
 _CODES = {"air_genre_name": "genre_code", "air_area_name": "area_code"}
 
 
-def store_day_features(spark: SparkSession, data_dir: str, holidays: bool = True) -> DataFrame:
+def store_day_features(
+    spark: SparkSession, data_dir: str, report_dir: str | None = None, holidays: bool = True
+) -> DataFrame:
     """The main model's features for every observation and every well-formed request.
 
     Weekday statistics and store attributes exist only for requested stores. What is missing is -1.
+    Malformed request ids are set aside in ``report_dir``.
     """
     catalog = load_catalog(spark, data_dir, INPUTS if holidays else INPUTS_WITHOUT_HOLIDAYS)
+    folder = report_dir or scratch_folder(spark, "report")
+    steps = [
+        lambda: fit_categories(catalog),
+        lambda: publish_report(catalog.malformed_requests(), folder, "malformed request ids"),
+    ]
+    categories, _ = concurrently(spark, steps)
     days = both_sides(catalog.observations(), catalog.requests())
-    return with_fitted_profile(describe_days(days, catalog, fit_categories(catalog), holidays))
+    return with_fitted_profile(describe_days(days, catalog, categories, holidays))
 
 
 def fit_categories(catalog: Catalog) -> DataFrame:
@@ -62,9 +74,8 @@ def describe_days(
 ) -> DataFrame:
     """Add the features that owe nothing to guest counts, and so are the same for any split."""
     stores = apply_dictionary(_requested_stores(catalog), categories, _CODES).drop(*_CODES)
-    totals = {name: rows.drop("bookings") for name, rows in BookingSystems.of(catalog).totals().items()}
     described = (
-        attach_prefixed(days, totals, STORE_DAY)
+        attach_prefixed(days, BookingSystems.of(catalog).totals(), STORE_DAY)
         .join(stores.withColumn("requested", F.lit(True)), STORE, "left")
         .withColumns(calendar_features(DATE))
     )
@@ -88,4 +99,5 @@ def _finish(rows: DataFrame) -> DataFrame:
 
 
 def _requested_stores(catalog: Catalog) -> DataFrame:
-    return catalog.requests().select(STORE).distinct().join(catalog["air_store_info"], STORE, "left")
+    requested = catalog.requests().select(STORE).distinct()
+    return requested.join(catalog["air_store_info"], STORE, "left")

@@ -23,11 +23,12 @@ def minmax_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     variables = calendar_features(DATE) | {"target": log_target(VISITORS)}
     fitted = MinMaxBounds.fit(catalog.valid_visits().withColumns(variables), list(variables))
     scaled = [
-        fitted.scale(name, variables[name]).alias(f"scaled_{name}", metadata={"min": low, "max": high})
+        fitted.scale(name).alias(f"scaled_{name}", metadata={"min": low, "max": high})
         for name, (low, high) in fitted.ranges.items()
     ]
+    rows = catalog.observations().withColumns(variables).select(*STORE_DAY, *scaled)
     restored = unlog_target(fitted.unscale("target", F.col("scaled_target")))
-    return catalog.observations().select(*STORE_DAY, *scaled).withColumn("restored_visitors", restored)
+    return rows.withColumn("restored_visitors", restored)
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ models AS (
     SELECT air_store_id, any_value(m) AS m, max(visit_date) AS last_date,
            arg_max(later, visit_date) AS last_deviation,
            CASE WHEN count(DISTINCT visitors) = 1 THEN 0
-                ELSE least(1, greatest(0, sum(earlier * later) / sum(earlier * earlier))) END AS slope
+                ELSE least(1, greatest(0, sum(earlier * later) / sum(earlier * earlier)))
+           END AS slope
     FROM deviations GROUP BY air_store_id
 )
 SELECT id, slope, (visit_date - last_date)::INTEGER AS days_ahead,

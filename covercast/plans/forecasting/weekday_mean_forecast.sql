@@ -1,4 +1,5 @@
-SELECT id, coalesce(mean_visitors, genre_mean, (SELECT avg(visitors) FROM observations)) AS visitors,
+SELECT id,
+       coalesce(mean_visitors, genre_mean, (SELECT avg(visitors) FROM observations)) AS visitors,
        CASE WHEN mean_visitors IS NOT NULL THEN 'store_weekday'
             WHEN genre_mean IS NOT NULL THEN 'genre_weekday'
             ELSE 'overall' END AS basis

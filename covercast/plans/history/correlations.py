@@ -26,7 +26,9 @@ _VARIABLES = [
 ]
 
 
-def enrich(history: DataFrame, catalog: Catalog, weekend_days: Sequence[int] = WEEKEND) -> DataFrame:
+def enrich(
+    history: DataFrame, catalog: Catalog, weekend_days: Sequence[int] = WEEKEND
+) -> DataFrame:
     """Add store attributes and day flags. Unlisted stores and dates off the calendar drop out."""
     days = join_calendar(history.join(air_stores(catalog), STORE), catalog["date_info"], DATE)
     weekend = weekend_flag(F.weekday(DATE), weekend_days)

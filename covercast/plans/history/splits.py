@@ -40,7 +40,7 @@ def random_holdout(
 def ordered_split(
     spark: SparkSession, data_dir: str, fractions: Sequence[float] = (0.7, 0.8)
 ) -> DataFrame:
-    """Every observation as ``train`` or ``test`` when the history is cut in time at each fraction."""
+    """Every observation as ``train`` or ``test`` for a cut in time at each fraction."""
     history = Catalog(spark, data_dir).observations()
     cuts = splits.ordered_splits(splits.RowOrder.by_time(history, DATE, STORE), fractions)
     return history.withColumns(

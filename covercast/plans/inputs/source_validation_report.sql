@@ -15,7 +15,8 @@ faults AS (
         CASE WHEN table_name = 'hpg_reserve'
               AND store_id NOT IN (SELECT hpg_store_id FROM hpg_store_info)
                OR table_name <> 'hpg_reserve'
-              AND store_id NOT IN (SELECT air_store_id FROM air_store_info) THEN 'unknown_store' END,
+              AND store_id NOT IN (SELECT air_store_id FROM air_store_info)
+             THEN 'unknown_store' END,
         CASE WHEN due IS NOT NULL
               AND due::DATE NOT IN (SELECT calendar_date FROM date_info) THEN 'off_calendar' END,
         CASE WHEN made > due THEN 'booked_after_visit' END,
@@ -23,7 +24,8 @@ faults AS (
              THEN 'unlinked_store' END
     ]) AS fault
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY table_name, store_id, due, made, guests) AS nth_copy
+        SELECT *,
+               row_number() OVER (PARTITION BY table_name, store_id, due, made, guests) AS nth_copy
         FROM facts
     )
     UNION ALL

@@ -3,13 +3,14 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covercast.conventions import DATE, HPG_STORE, MADE_AT, PARTY_SIZE, STORE, VISIT_AT, VISITORS
+from covercast.conventions import HPG_STORE, MADE_AT, STORE, VISIT_AT
 from covercast.functions import named
 from covercast.functions.dates import truncate_to_date
 from covercast.operators.calendars import attach_holidays
+from covercast.operators.unions import stack
 from covercast.sources.catalog import Catalog, load_catalog
 from covercast.sources.forecasts import decode_ids
 from covercast.sources.schemas import FORECAST_INPUTS, InputError
@@ -27,83 +28,85 @@ _ROWS = "total_rows"
 
 
 def describe_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the eight inputs as views, and give each column's type, rows, nulls and distinct values."""
+    """Load the eight inputs as views; give each column's type, rows, nulls and distinct values."""
     catalog = load_catalog(spark, data_dir)
     catalog.create_views()
-    return reduce(DataFrame.union, [_describe(name, catalog[name]) for name in FORECAST_INPUTS])
-
-
-def _describe(name: str, table: DataFrame) -> DataFrame:
-    columns = [
-        F.struct(
-            F.lit(name).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(column)).alias("null_count"),
-            F.count_distinct(column).alias("distinct_count"),
-        )
-        for column, data_type in table.dtypes
-    ]
-    return table.agg(F.array(columns).alias("columns")).select(F.inline("columns"))
-
-
-def require_unique_keys(catalog: Catalog) -> None:
-    """Fail with an :class:`InputError` if a store, a link or a calendar day is listed twice."""
-    keys = [
-        catalog[table].select(F.lit(f"{table}.{column}"), F.col(column).cast("string"))
-        for table, column in _UNIQUE_KEYS
-    ]
-    counted = reduce(DataFrame.union, keys).toDF("key", "value").groupBy("key", "value").count()
-    if repeat := counted.where(F.col("count") > 1).first():
-        raise InputError(f"{repeat.key} must be unique, but has {repeat.value!r} {repeat['count']} times")
+    return stack({name: _describe(catalog[name]) for name in FORECAST_INPUTS}, "table_name")
 
 
 def source_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and kind of fault, how many of the table's rows have it.
 
     A wrong schema or a repeated key makes every result unreliable, so those fail the job instead.
+    Rows are counted per store before any store list is joined, so a busy store causes no skew.
     """
     catalog = load_catalog(spark, data_dir)
     require_unique_keys(catalog)
-    air, hpg = catalog["air_store_info"], catalog["hpg_store_info"]
-    booked_late = {"booked_after_visit": F.col(MADE_AT) > F.col(VISIT_AT)}
-
-    visits = _faults_by_store(catalog, "air_visit_data", STORE, DATE, VISITORS, {})
-    air_bookings = _faults_by_store(catalog, "air_reserve", STORE, VISIT_AT, PARTY_SIZE, booked_late)
-    hpg_bookings = _faults_by_store(catalog, "hpg_reserve", HPG_STORE, VISIT_AT, PARTY_SIZE, booked_late)
+    visits, air_bookings, hpg_bookings = (
+        _faults_by_store(catalog[name], catalog["date_info"])
+        for name in ("air_visit_data", "air_reserve", "hpg_reserve")
+    )
     hpg_bookings = _count_absent(hpg_bookings, catalog["store_id_relation"], "unlinked_store")
     by_store = {
-        "air_visit_data": _count_absent(visits, air, "unknown_store"),
-        "air_reserve": _count_absent(air_bookings, air, "unknown_store"),
-        "hpg_reserve": _count_absent(hpg_bookings, hpg, "unknown_store"),
+        "air_visit_data": _count_absent(visits, catalog["air_store_info"], "unknown_store"),
+        "air_reserve": _count_absent(air_bookings, catalog["air_store_info"], "unknown_store"),
+        "hpg_reserve": _count_absent(hpg_bookings, catalog["hpg_store_info"], "unknown_store"),
         "sample_submission": _request_faults_by_store(catalog),
     }
-    return reduce(DataFrame.union, [_total(name, counts) for name, counts in by_store.items()])
+    return stack({name: _total(counts) for name, counts in by_store.items()}, "table_name")
 
 
-def _faults_by_store(
-    catalog: Catalog, name: str, store: str, visit_time: str, size: str, more: dict[str, Column]
-) -> DataFrame:
-    """Per store, its rows and those with each fault. Store lists are joined to this small result."""
-    table = catalog[name]
-    distinct = table.groupBy(table.columns).agg(F.count("*").alias("copies"))
-    dated = distinct.withColumn("day", truncate_to_date(visit_time))
+def require_unique_keys(catalog: Catalog) -> None:
+    """Fail with an :class:`InputError` if a store, a link or a calendar day is listed twice."""
+    keys = {
+        f"{table}.{column}": catalog[table].select(F.col(column).cast("string").alias("value"))
+        for table, column in _UNIQUE_KEYS
+    }
+    if repeat := stack(keys, "key").groupBy("key", "value").count().where("count > 1").first():
+        key, value, times = repeat
+        raise InputError(f"{key} must be unique, but has {value!r} {times} times")
+
+
+def _describe(table: DataFrame) -> DataFrame:
+    columns = [
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(column)).alias("null_count"),
+            F.count_distinct(column).alias("distinct_count"),
+        )
+        for column, data_type in table.dtypes
+    ]
+    return table.agg(F.array(columns).alias("columns")).select(F.inline("columns"))
+
+
+def _faults_by_store(table: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per store of a visit or booking table: its rows, and those with each fault."""
+    store, visit_time, *_, guests = table.columns
     faults = {
         "null_value": reduce(or_, map(F.isnull, table.columns)),
-        "negative_count": F.col(size) < 0,
-        "off_calendar": F.col("day").isNotNull() & F.col("holiday_flg").isNull(),
-        **more,
+        "negative_count": F.col(guests) < 0,
+        "off_calendar": F.isnotnull("day") & F.isnull("holiday_flg"),
     }
+    if MADE_AT in table.columns:
+        faults["booked_after_visit"] = F.col(MADE_AT) > F.col(VISIT_AT)
     counts = {fault: F.sum(F.when(found, F.col("copies"))) for fault, found in faults.items()}
     counts["repeated_row"] = F.sum(F.col("copies") - 1)
-    by_store = attach_holidays(dated, catalog["date_info"], "day").groupBy(store)
+
+    distinct = table.groupBy(table.columns).agg(F.count("*").alias("copies"))
+    dated = distinct.withColumn("day", truncate_to_date(visit_time))
+    by_store = attach_holidays(dated, calendar, "day").groupBy(store)
     return by_store.agg(F.sum("copies").alias(_ROWS), *named(counts))
 
 
 def _request_faults_by_store(catalog: Catalog) -> DataFrame:
-    by_store = decode_ids(catalog["sample_submission"]).groupBy(STORE).agg(F.count("*").alias(_ROWS))
-    by_store = by_store.withColumn("malformed_id", F.when(F.isnull(STORE), F.col(_ROWS)))
+    by_store = (
+        decode_ids(catalog["sample_submission"])
+        .groupBy(STORE)
+        .agg(F.count("*").alias(_ROWS))
+        .withColumn("malformed_id", F.when(F.isnull(STORE), F.col(_ROWS)))
+    )
     return _count_absent(by_store, catalog.valid_visits().select(STORE).distinct(), "no_history")
 
 
@@ -111,13 +114,12 @@ def _count_absent(by_store: DataFrame, listed: DataFrame, fault: str) -> DataFra
     """Count all rows of a store, named in the first column, as faulty if ``listed`` lacks it."""
     store = by_store.columns[0]
     marked = by_store.join(listed.select(store, F.lit(True).alias("listed")), store, "left")
-    absent = F.col(store).isNotNull() & F.col("listed").isNull()
+    absent = F.isnotnull(store) & F.isnull("listed")
     return marked.withColumn(fault, F.when(absent, F.col(_ROWS))).drop("listed")
 
 
-def _total(name: str, by_store: DataFrame) -> DataFrame:
+def _total(by_store: DataFrame) -> DataFrame:
     counts = by_store.columns[1:]
     totals = by_store.agg(*[F.zeroifnull(F.sum(count)).alias(count) for count in counts])
-    return totals.unpivot(_ROWS, None, "check_name", "bad_rows").select(
-        F.lit(name).alias("table_name"), "check_name", "bad_rows", _ROWS
-    )
+    faults = totals.unpivot(_ROWS, None, "check_name", "bad_rows")
+    return faults.select("check_name", "bad_rows", _ROWS)

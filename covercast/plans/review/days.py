@@ -8,12 +8,22 @@ from pyspark.sql import functions as F
 from covercast.conventions import DATE, STORE, STORE_DAY, VISITORS
 from covercast.operators import calendars, cross_section
 from covercast.sources.catalog import RUNS, Catalog
+from covercast.sources.forecasts import unusable
+from covercast.sources.reports import publish_report
 
 
-def forecast_diagnostics(spark: SparkSession, data_dir: str, runs: Sequence[str] = RUNS) -> DataFrame:
-    """Per run and day: level and spread across stores, the busiest and quietest, the kind of day."""
+def forecast_diagnostics(
+    spark: SparkSession, data_dir: str, report_dir: str | None = None, runs: Sequence[str] = RUNS
+) -> DataFrame:
+    """Per run and day: level and spread across stores, the busiest and quietest, the kind of day.
+
+    Malformed ids and missing values are set aside, and listed in ``report_dir`` if one is given.
+    """
     catalog = Catalog(spark, data_dir)
-    days = cross_section.cross_section_stats(catalog.forecasts(runs), ["run", DATE], STORE, VISITORS)
+    if report_dir:
+        publish_report(unusable(catalog.forecast_rows(runs)), report_dir, "unusable forecasts")
+    forecasts = catalog.forecasts(runs)
+    days = cross_section.cross_section_stats(forecasts, ["run", DATE], STORE, VISITORS)
     days = days.withColumnsRenamed(
         {"entities": "stores", "top": "top_store", "bottom": "bottom_store"}
     )
@@ -42,7 +52,8 @@ def compare_forecast_runs(
 
 def runs_side_by_side(forecasts: DataFrame, runs: Sequence[str]) -> DataFrame:
     """One row per store and date, with each run's forecast in a column named after the run."""
-    return cross_section.pivot_by_entity(forecasts, STORE_DAY, "run", VISITORS, dict(zip(runs, runs)))
+    columns = {run: run for run in runs}
+    return cross_section.pivot_by_entity(forecasts, STORE_DAY, "run", VISITORS, columns)
 
 
 def daily_leaders(spark: SparkSession, data_dir: str, runs: Sequence[str] = RUNS) -> DataFrame:

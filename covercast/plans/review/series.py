@@ -55,8 +55,24 @@ def store_series(
     return with_day_kind(chosen.select("run", *STORE_DAY, VISITORS), catalog["date_info"], DATE)
 
 
-def top_store_pivot(spark: SparkSession, data_dir: str, run: str = "b", stores: int = 5) -> DataFrame:
-    """The stores with the highest forecast peaks side by side: a row per date, a column per rank."""
+def leader_series(
+    spark: SparkSession, data_dir: str, leading_in: str = "a", runs: Sequence[str] = RUNS
+) -> DataFrame:
+    """Every run's series of the stores that head one run on some day, with the kind of day.
+
+    It shows whether a store that stands out in one forecast does so in the others as well.
+    """
+    catalog = Catalog(spark, data_dir)
+    top = cross_section.top_entity(STORE, F.col(VISITORS)).alias(STORE)
+    one_per_day = F.broadcast(catalog.forecasts([leading_in]).groupBy(DATE).agg(top).drop(DATE))
+    series = catalog.forecasts(runs).join(one_per_day, STORE, "semi")
+    return with_day_kind(series.select("run", *STORE_DAY, VISITORS), catalog["date_info"], DATE)
+
+
+def top_store_pivot(
+    spark: SparkSession, data_dir: str, run: str = "b", stores: int = 5
+) -> DataFrame:
+    """The stores with the highest peaks side by side: a row per date, a column per rank."""
     forecasts = Catalog(spark, data_dir).forecasts([run])
     chosen = cross_section.highest_peaks(forecasts, STORE, VISITORS, stores)
     columns = dict(zip_longest([f"store_{rank + 1}" for rank in range(stores)], chosen))
@@ -64,7 +80,9 @@ def top_store_pivot(spark: SparkSession, data_dir: str, run: str = "b", stores:
     return pivot.withColumn("store_ids", F.lit(chosen).cast("array<string>"))
 
 
-def date_by_store_matrix(spark: SparkSession, data_dir: str, runs: Sequence[str] = RUNS) -> DataFrame:
+def date_by_store_matrix(
+    spark: SparkSession, data_dir: str, runs: Sequence[str] = RUNS
+) -> DataFrame:
     """Every cell of each run's matrix of dates by stores, so that gaps show as nulls."""
     forecasts = Catalog(spark, data_dir).forecasts(runs)
     return cross_section.dense_matrix(forecasts, "run", DATE, STORE, VISITORS)

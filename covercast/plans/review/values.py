@@ -1,4 +1,4 @@
-"""The distribution of forecast values, and the removal of negative ones."""
+"""The values in a forecast: unusable ones, negative ones and their distribution."""
 
 from collections.abc import Sequence
 
@@ -10,12 +10,18 @@ from covercast.functions.numbers import clip_at_zero
 from covercast.operators.outliers import Fences, quartiles
 from covercast.operators.predictions import shift_to_zero
 from covercast.sources.catalog import RUNS, Catalog
+from covercast.sources.forecasts import unusable
+
+
+def unusable_forecasts(spark: SparkSession, data_dir: str, runs: Sequence[str] = RUNS) -> DataFrame:
+    """The rows that every review sets aside, each as ``malformed_id`` or ``missing_value``."""
+    return unusable(Catalog(spark, data_dir).forecast_rows(runs)).select("run", "id", "reason")
 
 
 def non_negative_forecasts(
     spark: SparkSession, data_dir: str, runs: Sequence[str] = RUNS
 ) -> DataFrame:
-    """Every forecast ``clipped`` at zero, and ``shifted`` so that its run's smallest value is zero."""
+    """Every forecast ``clipped`` at zero, and ``shifted`` so that its run's minimum is zero."""
     forecasts = Catalog(spark, data_dir).forecasts(runs)
     clipped = forecasts.select("run", "id", VISITORS, clip_at_zero(VISITORS).alias("clipped"))
     return shift_to_zero(clipped, VISITORS, "shifted", within="run")

@@ -29,7 +29,8 @@ fences AS (
 trimmed AS (
     SELECT * FROM observations
     WHERE visitors = 0
-       OR visitors > (SELECT lower_fence FROM fences) AND visitors < (SELECT upper_fence FROM fences)
+       OR visitors > (SELECT lower_fence FROM fences)
+      AND visitors < (SELECT upper_fence FROM fences)
 ),
 -- Requests and forecasts with the store and date of their id, both null if it is malformed.
 decoded AS (

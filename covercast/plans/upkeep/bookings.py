@@ -27,8 +27,12 @@ class BookingImports:
             "reserve_visitors bigint"
         )
         self._spark = spark
-        self.bookings = StoredTable(spark, f"{folder}/bookings", f"{line}, {booking}", month_key(VISIT_AT))
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", f"{line}, status string, line_text string")
+        self.bookings = StoredTable(
+            spark, f"{folder}/bookings", f"{line}, {booking}", month_key(VISIT_AT)
+        )
+        self.quarantine = StoredTable(
+            spark, f"{folder}/quarantine", f"{line}, status string, line_text string"
+        )
 
     def ingest(self, lines: DataFrame) -> None:
         """Store the lines that are new. A file can be sent again, whole or in part, at no harm."""
@@ -47,7 +51,9 @@ class BookingImports:
         return lines.select(*LINE_KEY, "status", *FIELDS)
 
 
-def booking_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def booking_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Parse raw booking export lines, store the good ones and quarantine the rest with a reason."""
     imports = BookingImports(spark, output_dir or scratch_folder(spark, "booking-imports"))
     imports.ingest(Catalog(spark, data_dir)["reserve_csv_lines"])

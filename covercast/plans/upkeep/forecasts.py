@@ -1,9 +1,8 @@
 """Handing forecasts over: as files, and as one table of the newest value per store and day."""
 
-import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covercast.conventions import DATE, STORE_DAY, VISITORS
@@ -13,8 +12,6 @@ from covercast.sources.forecasts import read_forecast, unusable, usable, write_f
 from covercast.sources.scratch import scratch_folder
 from covercast.sources.tables import Load, StoredTable
 
-logger = logging.getLogger(__name__)
-
 
 def forecast_file_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run: str = "a"
@@ -25,10 +22,7 @@ def forecast_file_export(
     """
     rows = Catalog(spark, data_dir).forecast_rows([run])
     folder = output_dir or scratch_folder(spark, "export")
-    left_out = Observation()
-    set_aside = unusable(rows).observe(left_out, F.count("*").alias("rows"))
-    path = write_forecast(usable(rows), folder, set_aside)
-    logger.info("exported run %s to %s, leaving out %d rows", run, path, left_out.get["rows"])
+    write_forecast(usable(rows), folder, set_aside=unusable(rows))
     return read_forecast(spark, folder)
 
 

@@ -84,7 +84,8 @@ class StoredProfile:
     """Guest statistics per store and weekday, stored by weekday, that follow corrections."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, folder, f"{PROFILE_COLUMNS}, refreshed boolean", F.col(DOW))
+        columns = f"{PROFILE_COLUMNS}, refreshed boolean"
+        self._table = StoredTable(spark, folder, columns, F.col(DOW))
 
     def start(self, observations: DataFrame) -> None:
         """Write the statistics of the uncorrected history. Does nothing if they exist."""

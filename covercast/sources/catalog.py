@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from covercast.conventions import STORE_DAY
+from covercast.operators.unions import stack
 from covercast.session import concurrently
 from covercast.sources import forecasts, visits
 from covercast.sources.csv_files import read_csv
@@ -36,6 +37,12 @@ class Catalog:
                 self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(path)
         return self._tables[name]
 
+    def replacing(self, **tables: DataFrame) -> "Catalog":
+        """A catalog in which the given frames stand in for the tables of those names."""
+        other = Catalog(self.spark, self.folder)
+        other._tables = self._tables | tables
+        return other
+
     def check(self, names: Sequence[str]) -> None:
         """Fail with an :class:`InputError` on a missing table, missing column or wrong type."""
         concurrently(self.spark, [partial(self._check, name) for name in names])
@@ -63,7 +70,7 @@ class Catalog:
 
     def forecast_rows(self, runs: Sequence[str] = RUNS) -> DataFrame:
         """Every row of the given forecast runs, labelled by run."""
-        return forecasts.stack_runs({run: self[f"forecast_run_{run}"] for run in runs})
+        return stack({run: self[f"forecast_run_{run}"] for run in runs}, "run")
 
     def forecasts(self, runs: Sequence[str] = RUNS) -> DataFrame:
         """The usable forecasts of the given runs, with store and date."""

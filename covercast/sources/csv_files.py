@@ -25,10 +25,13 @@ _DIALECT = {
     "timestampNTZFormat": TIMESTAMP_FORMAT,
 }
 
+# A file whose values may hold line breaks cannot be split between tasks, so files are kept short.
+_ROWS_PER_FILE = 200_000
+
 
 def write_csv(df: DataFrame, folder: str) -> None:
-    """Write the rows to a new folder, one file per task. Nulls become empty fields."""
-    df.write.options(**_DIALECT).csv(folder)
+    """Write the rows to a new folder. Nulls become empty fields."""
+    df.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
 
 
 def read_csv(
@@ -46,11 +49,10 @@ def read_csv(
         schema = infer_csv_schema(spark, path, line_breaks=line_breaks)
     header = _reader(spark, line_breaks).csv(path).columns
     require_columns(path, header, schema)
-    in_file_order = StructType(
-        [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-    )
+    types = {field.name: field.dataType for field in schema}
+    as_stored = StructType([StructField(name, types.get(name, StringType())) for name in header])
     rows = _reader(spark, line_breaks).csv(
-        path, schema=in_file_order, mode="FAILFAST", enforceSchema=False
+        path, schema=as_stored, mode="FAILFAST", enforceSchema=False
     )
     doubles = [field.name for field in schema if field.dataType == DoubleType()]
     return rows.select(schema.names).withColumns({name: nan_to_null(name) for name in doubles})

@@ -2,6 +2,7 @@
 
 from contextlib import closing
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -10,8 +11,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path(path)
+        self._path = self._hadoop("fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -37,13 +37,13 @@ class Location:
 
     def move_to(self, target: str) -> None:
         """Rename this file or folder."""
-        if not self._files.rename(self._path, self._hadoop.fs.Path(target)):
+        if not self._files.rename(self._path, self._hadoop("fs.Path")(target)):
             raise OSError(f"could not move {self._path.toString()} to {target}")
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._files.open(self._path)) as stream:
-            return bytes(self._hadoop.io.IOUtils.readFullyToByteArray(stream)).decode()
+            return bytes(self._hadoop("io.IOUtils").readFullyToByteArray(stream)).decode()
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file. It appears whole or not at all."""
@@ -51,3 +51,6 @@ class Location:
         with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
         Location(self._spark, draft.toString()).move_to(self._path.toString())
+
+    def _hadoop(self, class_name: str) -> JavaClass:
+        return getattr(self._spark._jvm, f"org.apache.hadoop.{class_name}")

@@ -1,7 +1,7 @@
 """Forecast files: CSV with the header ``id,visitors``, where an id names a store and a day."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +9,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from covercast.conventions import DATE, STORE, VISITORS
 from covercast.functions.numbers import finite_or_null, is_finite
-from covercast.functions.text import split_forecast_id
+from covercast.functions.text import date_of_id, store_of_id
+from covercast.operators.unions import stack
 from covercast.session import concurrently
 from covercast.sources.csv_files import read_csv, write_csv
+from covercast.sources.reports import write_report
 from covercast.sources.schemas import FORECAST, InputError
 from covercast.sources.versions import VersionedFolder
 
@@ -22,8 +24,10 @@ _SET_ASIDE_SCHEMA = StructType([*FORECAST, StructField("reason", StringType())])
 
 def decode_ids(rows: DataFrame) -> DataFrame:
     """Add the store and date of each ``id``; both are null where it is malformed."""
-    store, date = split_forecast_id("id")
-    return rows.withColumns({STORE: store, DATE: date})
+    # Behind a generator the id is parsed once, and not again in every filter on store or date.
+    dated = rows.withColumn(DATE, F.explode(F.array(date_of_id("id"))))
+    store = F.when(F.col(DATE).isNotNull(), store_of_id("id"))
+    return dated.select(*rows.columns, store.alias(STORE), DATE)
 
 
 def well_formed(rows: DataFrame) -> DataFrame:
@@ -44,17 +48,11 @@ def usable(rows: DataFrame) -> DataFrame:
 
 def unusable(rows: DataFrame) -> DataFrame:
     """The rows that :func:`usable` leaves out, each with the ``reason``."""
-    _, date = split_forecast_id("id")
-    reason = F.when(date.isNull(), "malformed_id").when(~is_finite(VISITORS), "missing_value")
+    has_bad_id, has_no_value = date_of_id("id").isNull(), ~is_finite(VISITORS)
+    reason = F.when(has_bad_id, "malformed_id").when(has_no_value, "missing_value")
     return rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def stack_runs(runs: Mapping[str, DataFrame]) -> DataFrame:
-    """Several forecasts as one table, each labelled with its name in ``run``."""
-    labelled = [rows.select(F.lit(run).alias("run"), "*") for run, rows in runs.items()]
-    return reduce(DataFrame.unionByName, labelled)
-
-
 def write_forecast(
     forecast: DataFrame,
     folder: str,
@@ -69,7 +67,8 @@ def write_forecast(
     with VersionedFolder(forecast.sparkSession, folder).new_version() as version:
         write_csv(forecast.select(FORECAST.names), version.path)
         if set_aside is not None:
-            write_csv(set_aside.select(_SET_ASIDE_SCHEMA.names), f"{version.path}/{_SET_ASIDE}")
+            rows = set_aside.select(_SET_ASIDE_SCHEMA.names)
+            write_report(rows, f"{version.path}/{_SET_ASIDE}", "rows left out of the forecast")
         version.notes.update(notes or {})
     return version.path
 
@@ -93,7 +92,7 @@ def read_set_aside(spark: SparkSession, folder: str) -> DataFrame:
 def read_forecasts(spark: SparkSession, paths_by_run: Mapping[str, str]) -> DataFrame:
     """Every row of several forecast files, labelled by run, with store and date decoded."""
     reads = [partial(read_forecast, spark, path) for path in paths_by_run.values()]
-    runs = stack_runs(dict(zip(paths_by_run, concurrently(spark, reads))))
+    runs = stack(dict(zip(paths_by_run, concurrently(spark, reads))), "run")
     return decode_ids(runs).select("run", "id", STORE, DATE, VISITORS)
 
 

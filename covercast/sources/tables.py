@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from covercast.sources.filesystem import Location
-from covercast.sources.scratch import cached
+from covercast.sources.scratch import cached, small_table
 from covercast.sources.versions import VersionedFolder
 
 _PART = "part"
@@ -60,10 +60,6 @@ class StoredTable:
         """Whether any change has been completed."""
         return self._versions.latest() is not None
 
-    def has_load(self, load: Load) -> bool:
-        """Whether the load is already part of the table."""
-        return self._contents().include(load)
-
     def read(self) -> DataFrame:
         """The current rows. Later changes to the table don't affect the returned frame."""
         return self._scan(self._contents().folders)
@@ -78,6 +74,10 @@ class StoredTable:
         if not contents.include(load):
             self._publish(rows, contents, load)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the whole table."""
+        self._publish(rows, _Contents(loads=self._contents().loads), None)
+
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys are not stored yet."""
         self.append(rows.join(self.read_partitions_of(rows), list(keys), "left_anti"))
@@ -85,10 +85,10 @@ class StoredTable:
     def upsert(self, rows: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
         """Add the rows, in place of any stored rows with the same keys."""
 
-        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
+        def displace(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.join(new, list(keys), "left_anti").unionByName(new)
 
-        self.merge(rows, replace, load)
+        self.merge(rows, displace, load)
 
     def merge(
         self,
@@ -105,6 +105,23 @@ class StoredTable:
             kept = _Contents(sorted(set(contents.folders) - set(touched)), contents.loads)
             self._publish(combine(self._scan(touched), changes), kept, load)
 
+    def superseded_folders(self) -> list[str]:
+        """The partition folders of earlier versions that the table no longer uses.
+
+        They are never removed here. A retention job can expire them once no reader needs them.
+        """
+        current = self._versions.latest()
+        if current is None:
+            return []
+        earlier = [name for name in self._versions.names() if name < current.name]
+        found = {folder for name in earlier for folder in self._folders_in(name)}
+        unused = found - set(_Contents(**current.notes).folders)
+        return [f"{self._versions.root}/{folder}" for folder in sorted(unused)]
+
+    def _folders_in(self, version: str) -> list[str]:
+        names = Location(self._spark, f"{self._versions.root}/{version}").children()
+        return [f"{version}/{name}" for name in names if name.startswith(f"{_PART}=")]
+
     def _contents(self) -> _Contents:
         version = self._versions.latest()
         return _Contents(**version.notes) if version else _Contents()
@@ -118,8 +135,7 @@ class StoredTable:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self._schema]
-            return self._spark.range(0).select(nulls).where(F.lit(False))
+            return small_table(self._spark, [], self._schema.toDDL())
         paths = [f"{self._versions.root}/{folder}" for folder in folders]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
@@ -131,10 +147,6 @@ class StoredTable:
             rows = rows.hint("rebalance", _PART)
         with self._versions.new_version() as version:
             rows.write.partitionBy(_PART).parquet(version.path)
-            written = [
-                f"{version.name}/{name}"
-                for name in Location(self._spark, version.path).children()
-                if name.startswith(f"{_PART}=")
-            ]
+            folders = kept.folders + self._folders_in(version.name)
             loads = kept.loads | ({load.name: load.number} if load else {})
-            version.notes.update(asdict(_Contents(kept.folders + written, loads)))
+            version.notes.update(asdict(_Contents(folders, loads)))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covercast.conventions import STORE_DAY, VISITORS
+from covercast.conventions import DATE, STORE, STORE_DAY, VISITORS
 
 
 def has_valid_count() -> Column:
@@ -18,5 +18,6 @@ def observations(visits: DataFrame) -> DataFrame:
     are, and the result is partitioned for joins on store and day. From here on a store holds at
     most one row per calendar day, which is what bounds every per-store group and window.
     """
-    valid = visits.where(has_valid_count())
+    # Joins would add these null checks to some uses only, which could then not share one shuffle.
+    valid = visits.where(has_valid_count() & F.isnotnull(STORE) & F.isnotnull(DATE))
     return valid.groupBy(STORE_DAY).agg(F.max(VISITORS).alias(VISITORS))

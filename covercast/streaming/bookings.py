@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from covercast.conventions import DATE, HPG_STORE, STORE
 from covercast.functions.dates import month_key
 from covercast.operators.reservations import add_rollups
-from covercast.plans.bookings.systems import BookingSystems, stack_systems, under_own_ids
+from covercast.operators.unions import stack
+from covercast.plans.bookings.systems import BookingSystems, under_own_ids
 from covercast.plans.upkeep.bookings import TOTALS_COLUMNS
 from covercast.sources.tables import Load, StoredTable
 from covercast.streaming.jobs import StreamingJob
@@ -31,7 +32,7 @@ class BookingTotalsJob(StreamingJob):
                 return batch.where(F.col("source") == source).withColumnRenamed("store_id", store)
 
             systems = BookingSystems(of_system("air", STORE), of_system("hpg", HPG_STORE), links)
-            self._totals.merge(stack_systems(systems.totals()), add_rollups, load)
+            self._totals.merge(stack(systems.totals(), "source"), add_rollups, load)
 
         return self._start_loading(under_own_ids(air, hpg), add)
 

@@ -1,9 +1,8 @@
 """Weekday statistics, model inputs and forecast errors from the stream of daily counts."""
 
-from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,25 +13,13 @@ from covercast.operators.profiles import DOW, statistics_of_array
 from covercast.plans.review.accuracy import ACTUAL, forecast_errors
 from covercast.plans.upkeep.history import PROFILE_COLUMNS
 from covercast.sources.tables import Load, StoredTable
-from covercast.sources.visits import has_valid_count
+from covercast.sources.visits import has_valid_count, observations
 from covercast.streaming.jobs import StreamingJob
 
 # The dated counts behind a stored row, oldest first. A set of them absorbs repeats and late rows.
 _DAYS_COLUMN = "days array<struct<visit_date: date, visitors: bigint>>"
 
 
-def _collect_days(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the set of valid dated counts: at most one entry per calendar day."""
-    valid = visits.where(has_valid_count())
-    return valid.groupBy(*keys).agg(F.collect_set(F.struct(DATE, VISITORS)).alias("new_days"))
-
-
-def _add_days(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
-    both = stored.select(*keys, "days").join(arrived, list(keys), "full")
-    united = F.coalesce(F.array_union("days", "new_days"), "days", "new_days")
-    return both.select(*keys, F.sort_array(united).alias("days"))
-
-
 class WeekdayProfileJob(StreamingJob):
     """Keeps the guest statistics of each store and weekday, with an exact median.
 
@@ -47,16 +34,11 @@ class WeekdayProfileJob(StreamingJob):
 
     def start(self, visits: DataFrame) -> StreamingQuery:
         """Follow a stream of daily counts."""
-        keys = [STORE, DOW]
-
-        def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            rows = _add_days(stored, arrived, keys)
-            rows = rows.withColumn("counts", F.sort_array(F.col("days")[VISITORS]))
-            return rows.withColumns(statistics_of_array(VISITORS, F.col("counts")))
 
         def add(batch: DataFrame, load: Load) -> None:
-            arrived = _collect_days(batch.withColumn(DOW, F.weekday(DATE)), keys)
-            self._profile.merge(arrived, combine, load)
+            cells = batch.where(has_valid_count()).groupBy(STORE, F.weekday(DATE).alias(DOW))
+            arrived = cells.agg(F.collect_set(F.struct(DATE, VISITORS)).alias("new_days"))
+            self._profile.merge(arrived, _extend_profile, load)
 
         return self._start_loading(visits, add)
 
@@ -65,6 +47,19 @@ class WeekdayProfileJob(StreamingJob):
         return self._profile.read().drop("days")
 
 
+def _extend_profile(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    together = F.coalesce(F.concat("days", "new_days"), "days", "new_days")
+    # Dropping equal neighbours takes linear time, where ``array_union`` of structs is quadratic.
+    distinct = F.filter("days", lambda entry, at: ~entry.eqNullSafe(F.get("days", at - 1)))
+    return (
+        stored.join(arrived, [STORE, DOW], "full")
+        .withColumn("days", F.sort_array(together))
+        .withColumn("days", distinct)
+        .withColumn("counts", F.sort_array(F.col("days")[VISITORS]))
+        .withColumns(statistics_of_array(VISITORS, F.col("counts")))
+    )
+
+
 class LatestCountsJob(StreamingJob):
     """Keeps each store's most recent counts, ready as the input of its next lag forecast."""
 
@@ -75,12 +70,15 @@ class LatestCountsJob(StreamingJob):
     def start(self, visits: DataFrame, look_back: int = 7) -> StreamingQuery:
         """Follow a stream of daily counts, keeping ``look_back`` of them per store."""
 
-        def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            kept = F.least(F.size("days"), F.lit(look_back))
-            return _add_days(stored, arrived, [STORE]).withColumn("days", F.slice("days", -kept, kept))
+        def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+            known = observations(stored.select(STORE, F.inline("days")).unionByName(arrived))
+            age = F.row_number().over(Window.partitionBy(STORE).orderBy(F.desc(DATE)))
+            latest = known.withColumn("age", age).where(F.col("age") <= look_back)
+            days = F.sort_array(F.collect_list(F.struct(DATE, VISITORS)))
+            return latest.groupBy(STORE).agg(days.alias("days"))
 
         def add(batch: DataFrame, load: Load) -> None:
-            self._latest.merge(_collect_days(batch, [STORE]), combine, load)
+            self._latest.merge(batch, keep_latest, load)
 
         return self._start_loading(visits, add)
 
@@ -98,8 +96,8 @@ class LatestCountsJob(StreamingJob):
 class ForecastErrorJob(StreamingJob):
     """Keeps the error of each forecast run per day, as the real counts arrive.
 
-    This job does use Spark's state. Only counts that meet a forecast enter it, so it is never larger
-    than the forecasts, however long the stream runs.
+    This job does use Spark's state. Only counts that meet a forecast enter it, so it is never
+    larger than the forecasts, however long the stream runs.
     """
 
     @cached_property
@@ -109,18 +107,17 @@ class ForecastErrorJob(StreamingJob):
 
     def start(self, visits: DataFrame, forecasts: DataFrame) -> StreamingQuery:
         """Follow a stream of daily counts. ``forecasts`` are static, by run, store and date."""
-        keys = ["run", DATE]
         actuals = within_span_of(visits.where(has_valid_count()), forecasts, DATE)
         errors = (
             actuals.withColumnRenamed(VISITORS, ACTUAL)
             .join(forecasts.select("run", *STORE_DAY, VISITORS), STORE_DAY)
             .dropDuplicates(["run", *STORE_DAY])
-            .groupBy(keys)
+            .groupBy("run", DATE)
             .agg(F.count("*").alias("pairs"), *named(forecast_errors()))
         )
-        # A replayed batch carries the same totals, so writing them again is harmless.
-        writer = self._writer(errors).outputMode("update")
-        return writer.foreachBatch(lambda changed, _: self._errors.upsert(changed, keys)).start()
+        # The result has one row per run and day. A replayed batch just writes the same rows again.
+        writer = self._writer(errors).outputMode("complete")
+        return writer.foreachBatch(lambda current, _: self._errors.replace(current)).start()
 
     def read(self) -> DataFrame:
         """The errors so far."""

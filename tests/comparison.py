@@ -51,7 +51,7 @@ def _assert_same_column(name: str, actual: pa.Array, expected: pa.Array) -> None
         _assert_same_column(name, actual.flatten(), expected.flatten())
         return
     assert actual.type == expected.type, f"{name} is {actual.type}, not {expected.type}"
-    left, right = (column.drop_null().to_numpy(zero_copy_only=False) for column in (actual, expected))
+    left, right = (side.drop_null().to_numpy(zero_copy_only=False) for side in (actual, expected))
     if _is_exact(actual.type):
         np.testing.assert_array_equal(left, right, err_msg=name)
     else:

@@ -1,10 +1,13 @@
 """The Spark session and the input folders that the tests share."""
 
 import os
+from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
 from covercast import build_session
+from covercast.sources.filesystem import Location
 from tests.sample_data import messy_tables, planted_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -47,6 +50,27 @@ def nothing_is_small(set_conf, monkeypatch):
     monkeypatch.setattr("covercast.operators.splits.ONE_TASK_ROWS", 0)
 
 
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Within the block, the n-th version to be written fails just before it is marked complete."""
+    write_text = Location.write_text
+
+    @contextmanager
+    def stopping(number):
+        attempts = count(1)
+
+        def write_or_stop(location, text):
+            if next(attempts) == number:
+                raise OSError("stopped by the test")
+            write_text(location, text)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Location, "write_text", write_or_stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session")
 def supplied():
     """Realistic tables of about 200 restaurants."""

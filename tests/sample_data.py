@@ -131,7 +131,7 @@ def _bookings(chance: random.Random, stores: list[str]) -> list[tuple]:
 
 def _stores(ids: list[str]) -> list[tuple]:
     genres = ["Grill", "grill", None, "", 'Stew, "Soup"', "＊Fish", "🍜Fish", "Grill", " Tea "]
-    areas = ["North Town 1", "North City", " Bay", "Cape", None, "", "Hill\r\nTop \\", "Ri　ver\rEnd"]
+    areas = ["North Town", "North End", " Bay", "Cape", None, "", "Hill\r\nTop \\", "Ri　ver\rEnd"]
     latitudes = [35.1, 35.1, 36.7, math.nan, 33.3, None, 41.9, math.inf]
     return [
         (store, genres[n % 9], areas[n % 8], latitudes[n % 8], None if n == 4 else 139.1 + n % 3)
