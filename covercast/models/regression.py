@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covercast.functions.numbers import feature_array
+from covercast.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
 PREDICTED = "predicted"
+WEIGHT = "_weight"
 _VECTOR = "_features"
 
 # With fewer rows, a training task costs more to start than to run, and learns little by itself.
@@ -61,19 +63,34 @@ class MLlibModel:
 
 @dataclass(frozen=True)
 class MLlibLearner:
-    """Any MLlib regressor, such as ``LinearRegression()``, as a :class:`Learner`."""
+    """Any MLlib regressor, such as ``LinearRegression()``, as a :class:`Learner`.
+
+    With ``merge_equal_rows``, rows with the same features become one weighted row that holds their
+    mean label. That changes the squared error only by a constant, and shortens every pass.
+    """
 
     regressor: Predictor
+    merge_equal_rows: bool = False
 
     def fit(self, train: DataFrame, features: Sequence[str], label: str) -> MLlibModel:
         """Learn ``label`` from ``features``. Without training rows the model predicts 0."""
-        train = train.select(*features, label)
-        rows = train.count()
-        train = train.coalesce(training_tasks(rows))
-        if rows == 0:
+        size = train.count()
+        if size == 0:
             logger.warning("there are no training rows, so every prediction will be 0")
-            zeros = dict.fromkeys(train.columns, F.lit(0.0))
+            zeros = dict.fromkeys([*features, label], F.lit(0.0))
             train = train.sparkSession.range(1).withColumns(zeros)
         regressor = self.regressor.copy()
         regressor.setFeaturesCol(_VECTOR).setLabelCol(label).setPredictionCol(PREDICTED)
-        return MLlibModel(tuple(features), regressor.fit(assemble_features(train, features)))
+
+        def fit_on(arrays: DataFrame) -> MLlibModel:
+            vectors = arrays.withColumn(_VECTOR, array_to_vector(_VECTOR))
+            fitted = regressor.fit(vectors.coalesce(training_tasks(size)))
+            return MLlibModel(tuple(features), fitted)
+
+        rows = train.select(feature_array(features, "double").alias(_VECTOR), label)
+        if not self.merge_equal_rows:
+            return fit_on(rows)
+        regressor.setWeightCol(WEIGHT)
+        merged = rows.groupBy(_VECTOR).agg(F.avg(label).alias(label), F.count("*").alias(WEIGHT))
+        with cached(merged):
+            return fit_on(merged)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covercast.conventions import SEED
@@ -84,10 +84,17 @@ def preview(
         leading = order_by[0]
         first_values = df.select(leading).distinct().orderBy(leading).limit(reach)
         early = df.where(F.col(leading) <= first_values.agg(F.max(leading)).scalar())
-        position = F.row_number().over(Window.orderBy(*order_by)).cast("bigint") - 1
-        rows = early.orderBy(*order_by).limit(reach).withColumn(POSITION, position)
+        rows = _number_few(early.orderBy(*order_by).limit(reach), order_by)
     else:
         rows = row_ordinal(df, order_by).rows
     page = F.explode(F.lit(list(offsets)).cast("array<bigint>")).alias("page_offset")
     paged = rows.select(page, POSITION, *df.columns)
     return paged.where((F.col(POSITION) - F.col("page_offset")).between(0, size - 1))
+
+
+def _number_few(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Add the ``position`` to rows that are few enough to be sorted as one array."""
+    entry = F.struct(F.struct(*order_by).alias("key"), F.struct(*df.columns).alias("row"))
+    in_order = df.agg(F.sort_array(F.collect_list(entry))["row"].alias("rows"))
+    numbered = in_order.select(F.posexplode("rows").alias(POSITION, "row"))
+    return numbered.select("row.*", F.col(POSITION).cast("bigint"))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covercast.conventions import SEED
@@ -63,25 +63,28 @@ class RowOrder:
             for position in positions
         ]
 
-    def _keys_at(self, positions: set[int]) -> dict[int, Row]:
+    def _keys_at(self, positions: set[int]) -> dict[int, list]:
+        """The keys of the rows at these positions, found by ranking just their blocks."""
         if not positions:
             return {}
-        block_of = {position: bisect_right(self._starts, position) - 1 for position in positions}
-        skipped, candidates = {}, 0
-        for index in sorted(set(block_of.values())):
-            skipped[index] = self._starts[index] - candidates
-            candidates += self._starts[index + 1] - self._starts[index]
-        wanted = {position - skipped[index]: position for position, index in block_of.items()}
+        wanted, largest = {}, 0
+        for position in positions:
+            index = bisect_right(self._starts, position) - 1
+            start, end = self._starts[index : index + 2]
+            wanted[self._blocks[index], position - start] = position
+            largest = max(largest, end - start)
+        blocks, ranks = zip(*wanted)
 
         names = [f"key_{number}" for number in range(len(self._keys))]
-        in_blocks = self._df.where(self._block.isin([self._blocks[index] for index in skipped]))
-        keys = in_blocks.select(self._keys).toDF(*names).distinct()
-        if candidates <= ONE_TASK_ROWS:
-            ranked = keys.withColumn(POSITION, F.row_number().over(Window.orderBy(*names)) - 1)
+        rows = self._df.where(self._block.isin(*blocks)).select(self._block, *self._keys)
+        keys = rows.toDF("block", *names).distinct()
+        if largest <= ONE_TASK_ROWS:
+            in_block = Window.partitionBy("block").orderBy(*names)
+            ranked = keys.withColumn(POSITION, F.row_number().over(in_block) - 1)
         else:
-            ranked = row_ordinal(keys, names).rows
-        cuts = ranked.where(F.col(POSITION).isin(list(wanted))).collect()
-        return {wanted[cut[POSITION]]: cut[: len(names)] for cut in cuts}
+            ranked = row_ordinal(keys, names, within="block").rows
+        found = ranked.where(F.col(POSITION).isin(*ranks)).collect()
+        return {wanted[block, rank]: key for block, *key, rank in found if (block, rank) in wanted}
 
 
 def _precedes(keys: Sequence[Column], values: Sequence[object]) -> Column:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from covercast.conventions import DATE, STORE, STORE_DAY, VISITORS
 from covercast.functions.dates import month_key
-from covercast.operators.joins import greatest_per_key
+from covercast.operators.joins import greatest_per_key, join_attributes
 from covercast.operators.profiles import DOW, weekday_profile
 from covercast.session import concurrently
 from covercast.sources.catalog import Catalog
 from covercast.sources.schemas import SCHEMAS
-from covercast.sources.scratch import cached, scratch_folder
+from covercast.sources.scratch import scratch_folder
 from covercast.sources.tables import Load, StoredTable
 from covercast.sources.visits import has_valid_count
 
@@ -93,19 +93,25 @@ class StoredProfile:
             profile = weekday_profile(observations, STORE, DATE, VISITORS)
             self._table.append(profile.withColumn("refreshed", F.lit(False)))
 
-    def refresh(self, observations: DataFrame, updates: DataFrame) -> None:
+    def refresh(self, visits: DataFrame, updates: DataFrame) -> None:
         """Recompute just the store-weekdays that the updates touch, and mark them ``refreshed``.
 
-        They are computed from their counts again, since a minimum or median cannot be adjusted.
-        ``observations`` is the history before the updates, or after them: both give the same.
+        A minimum or median cannot be adjusted, so their counts are fetched from ``visits``; the
+        rest of it is dropped in the scan. ``visits`` must hold all earlier corrections, and may
+        hold copies of rows and these updates too.
         """
-        cell, weekday = [STORE, DOW], F.weekday(DATE)
-        valid = updates.where(has_valid_count()).withColumn(DOW, weekday)
-        touched = valid.select(cell).distinct()
-        earlier = observations.select(*STORE_DAY, VISITORS, weekday.alias(DOW)).join(touched, cell)
+        valid = updates.where(has_valid_count())
+        weekdays = F.collect_set(F.weekday(DATE)).alias("weekdays")
+        touched = valid.groupBy(STORE).agg(weekdays)
+        earlier = (
+            join_attributes(visits, touched, STORE)
+            .where(F.array_contains("weekdays", F.weekday(DATE)))
+            .select(*STORE_DAY, VISITORS)
+        )
+        # A count from the history has no time of receipt, and so loses to any update.
         corrected = winning_updates(earlier.unionByName(valid, allowMissingColumns=True))
         profile = weekday_profile(corrected, STORE, DATE, VISITORS)
-        self._table.upsert(profile.withColumn("refreshed", F.lit(True)), cell)
+        self._table.upsert(profile.withColumn("refreshed", F.lit(True)), [STORE, DOW])
 
     def read(self) -> DataFrame:
         """The current statistics."""
@@ -132,7 +138,6 @@ def weekday_profile_refresh(
     """Store the weekday statistics and refresh those that the corrections touch."""
     catalog = Catalog(spark, data_dir)
     profile = StoredProfile(spark, output_dir or scratch_folder(spark, "weekday-profile"))
-    with cached(catalog.observations()) as history:
-        profile.start(history)
-        profile.refresh(history, catalog["visit_updates"])
+    profile.start(catalog.observations())
+    profile.refresh(catalog["air_visit_data"], catalog["visit_updates"])
     return profile.read()

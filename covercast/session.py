@@ -17,6 +17,8 @@ _SETTINGS = {
     # These tables compress to a few bytes per row, so default splits would hold too many rows.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
+    # The jobs share many stages, and a single feature table needs more than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -11,12 +11,12 @@ from covercast.session import concurrently
 from covercast.sources import forecasts, visits
 from covercast.sources.csv_files import read_csv
 from covercast.sources.filesystem import Location
-from covercast.sources.schemas import FORECAST_INPUTS, SCHEMAS, InputError, require_schema
+from covercast.sources.schemas import FORECAST_INPUTS, InputError, require_schema, schema_of
 
 # Where tables are looked for, in this order: side by side, or sorted by source system.
 _SUB_FOLDERS = ("", "air/", "hpg/", "data/", "data/air/", "data/hpg/")
 
-# The forecasts handed in for review, stored as ``forecast_run_<run>``.
+# The runs that are reviewed unless others are named. Each is stored as ``forecast_run_<run>``.
 RUNS = ("a", "b")
 
 
@@ -32,9 +32,9 @@ class Catalog:
         if name not in self._tables:
             path = self._locate(name)
             if path.endswith(".csv"):
-                self._tables[name] = read_csv(self.spark, path, SCHEMAS[name])
+                self._tables[name] = read_csv(self.spark, path, schema_of(name))
             else:
-                self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+                self._tables[name] = self.spark.read.schema(schema_of(name)).parquet(path)
         return self._tables[name]
 
     def replacing(self, **tables: DataFrame) -> "Catalog":
@@ -87,7 +87,7 @@ class Catalog:
     def _check(self, name: str) -> None:
         path = self._locate(name)
         stored = self[name] if path.endswith(".csv") else self.spark.read.parquet(path)
-        require_schema(name, stored.schema, SCHEMAS[name])
+        require_schema(name, stored.schema, schema_of(name))
 
 
 def load_catalog(

@@ -23,6 +23,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": DATE_FORMAT,
     "timestampNTZFormat": TIMESTAMP_FORMAT,
+    # Python's spellings. Java's "NaN" and "Infinity" are understood as well.
+    "nanValue": "nan",
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
 }
 
 # A file whose values may hold line breaks cannot be split between tasks, so files are kept short.

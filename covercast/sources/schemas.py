@@ -83,6 +83,11 @@ _READABLE_AS = {
 }
 
 
+def schema_of(name: str) -> StructType:
+    """The declared schema of a table. Any ``forecast_run_<run>`` is a forecast."""
+    return FORECAST if name.startswith("forecast_run_") else SCHEMAS[name]
+
+
 def require_columns(source: str, found: Sequence[str], declared: StructType) -> None:
     """Fail, naming the source and the columns, unless every declared column was found."""
     missing = [name for name in declared.names if name not in found]

@@ -1,5 +1,7 @@
-"""Running SQL in DuckDB, and comparing a job's result with it."""
+"""Running jobs on Spark and SQL in DuckDB, and comparing their results."""
 
+from collections.abc import Callable, Hashable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,15 @@ from covercast.plans.definitions import with_terms
 from covercast.sources.schemas import SCHEMAS
 
 
+def run_together(action: Callable, cases: Iterable[Hashable]) -> dict[Hashable, Future]:
+    """Apply ``action`` to all cases at once, since one job on small tables leaves most cores idle.
+
+    A failure stays in its case's future, and so fails only the test that asks for that result.
+    """
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(action, case) for case in cases}
+
+
 def run_sql(folder: str | Path, statement: str, **tables: pa.Table) -> pa.Table:
     """Run a complete statement over the tables in ``folder`` and any further ``tables``."""
     with duckdb.connect() as database:
@@ -28,9 +39,9 @@ def ask(folder: str | Path, statement: str, **tables: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.columns)))
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order of rows. Reals may differ by rounding."""
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     exact = [field.name for field in actual.schema if _is_exact(field.type)]

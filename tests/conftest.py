@@ -19,6 +19,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -19,8 +19,9 @@ from covercast.plans.forecasting import boosted, boosted_log, lag_backtests, net
 from covercast.plans.forecasting.horizon import METHODS, horizon_backtest
 from covercast.plans.forecasting.lag_forecasts import lag_model_forecast
 from covercast.sources.forecasts import read_set_aside
-from tests.comparison import ask
-from tests.sample_data import MALFORMED_IDS, NEVER_OPEN, day, planted_tables
+from covercast.sources.versions import VersionedFolder
+from tests.comparison import ask, run_together
+from tests.sample_data import MALFORMED_IDS, NEVER_OPEN, day, planted_tables, write_tables
 
 TWO_TREES = BoostedTrees(rounds=2)
 
@@ -92,6 +93,17 @@ def test_trees_respect_the_leaf_limit_and_the_learning_rate(spark):
     assert predicted == pytest.approx([5 - 0.3 * 5, 5 + 0.3 * 5, 105 - 0.3 * 5, 105 + 0.3 * 5])
 
 
+def test_merging_equal_rows_leaves_the_fit_as_it_is(spark):
+    rows = spark.range(500).selectExpr("int(sqrt(id)) AS x", "id + id % 7 AS y")
+    plain, merged = (
+        MLlibLearner(LinearRegression(), merge).fit(rows, ["x"], "y").fitted
+        for merge in (False, True)
+    )
+    assert [merged.intercept, *merged.coefficients] == pytest.approx(
+        [plain.intercept, *plain.coefficients]
+    )
+
+
 @pytest.mark.parametrize("family", ["network", "line", "trees"])
 def test_any_learner_finds_the_planted_signal_from_one_lag(spark, planted, learners, family):
     result = lag_backtests.univariate_lag_backtest(spark, planted, learners[family]).toPandas()
@@ -129,48 +141,77 @@ def test_tested_counts_change_no_prediction(spark, planted, folder_with, learner
     np.testing.assert_allclose(changed.predicted, original.predicted, rtol=1e-6)
 
 
-@pytest.mark.parametrize(
-    "job, model",
-    [
-        (boosted.boosted_forecast, TWO_TREES),
-        (boosted_log.boosted_log_forecast, TWO_TREES),
-        (lag_model_forecast, SMALL_NETWORK),
-    ],
-    ids=["trees", "log-trees", "lag"],
-)
-class TestForecastJobs:
-    def test_every_well_formed_request_is_answered(self, spark, messy, tmp_path, job, model):
-        forecast = job(spark, messy, str(tmp_path), model).collect()
-        assert sorted(row[:1] for row in forecast) == sorted(ask(messy, "SELECT id FROM requests"))
-        assert all(math.isfinite(row.visitors) and row.visitors >= 0 for row in forecast)
-        set_aside = [row.id or "" for row in read_set_aside(spark, str(tmp_path)).collect()]
-        assert sorted(set_aside) == sorted(MALFORMED_IDS)
+# Each forecast job, with a quick model for it and the metrics that it must store.
+FORECAST_JOBS = {
+    boosted.boosted_forecast: (TWO_TREES, {"validation_rmse", "validation_peak_gap"}),
+    boosted_log.boosted_log_forecast: (TWO_TREES, {"train_rmse", "validation_rmse"}),
+    lag_model_forecast: (SMALL_NETWORK, set()),
+}
 
-    def test_requests_are_answered_without_any_history(self, spark, folder_with, job, model):
-        folder = folder_with(sample_submission=[("air_a_2024-01-01", 9.0)])
-        assert job(spark, folder, None, model).collect() == [("air_a_2024-01-01", 0)]
+# What the other jobs return for one request and no history: nothing, or a row per step or request.
+ROWS_WITHOUT_HISTORY = {
+    boosted.boosted_grid_search: 0,
+    boosted.boosted_holdout_evaluation: 0,
+    boosted_log.boosted_learning_curve: 10,
+    lag_backtests.multivariate_lag_backtest: 0,
+    lag_backtests.univariate_lag_backtest: 0,
+    networks.recurrent_network_training: 3,
+    saved.resume_forecast_run: 1,
+}
 
 
-@pytest.mark.parametrize(
-    "job, rows",
-    [
-        (boosted.boosted_grid_search, 0),
-        (boosted.boosted_holdout_evaluation, 0),
-        (boosted_log.boosted_learning_curve, 10),
-        (lag_backtests.multivariate_lag_backtest, 0),
-        (lag_backtests.univariate_lag_backtest, 0),
-        (networks.recurrent_network_training, 3),
-        (saved.resume_forecast_run, 0),
-    ],
-)
-def test_evaluations_of_empty_tables_do_not_fail(spark, empty, job, rows):
-    assert job(spark, empty).count() == rows
+@pytest.fixture(scope="module")
+def delivered(spark, messy, tmp_path_factory):
+    """For each forecast job, the rows that it returns for the messy tables and its folder."""
+    root = tmp_path_factory.mktemp("forecasts")
 
+    def run(job):
+        folder = f"{root}/{job.__name__}"
+        return job(spark, messy, folder, FORECAST_JOBS[job][0]).collect(), folder
 
-def test_lag_forecast_gives_a_new_store_the_overall_mean(spark, messy):
-    forecast = lag_model_forecast(spark, messy).where(F.col("id").startswith(NEVER_OPEN))
+    return run_together(run, FORECAST_JOBS)
+
+
+@pytest.fixture(scope="module")
+def without_history(spark, tmp_path_factory):
+    """For each job, its rows when there is one request and nothing else."""
+    tables = {"sample_submission": [("air_a_2024-01-01", 9.0)]}
+    folder = write_tables(tmp_path_factory.mktemp("one-request"), tables)
+    jobs = [*FORECAST_JOBS, *ROWS_WITHOUT_HISTORY]
+    return run_together(lambda job: job(spark, folder).collect(), jobs)
+
+
+@pytest.mark.parametrize("job", FORECAST_JOBS)
+def test_every_well_formed_request_is_answered(messy, delivered, job):
+    forecast, _ = delivered[job].result()
+    assert sorted(row[:1] for row in forecast) == sorted(ask(messy, "SELECT id FROM requests"))
+    assert all(math.isfinite(row.visitors) and row.visitors >= 0 for row in forecast)
+
+
+@pytest.mark.parametrize("job", FORECAST_JOBS)
+def test_a_forecast_is_stored_with_its_metrics_and_the_malformed_requests(spark, delivered, job):
+    _, folder = delivered[job].result()
+    set_aside = [row.id or "" for row in read_set_aside(spark, folder).collect()]
+    assert sorted(set_aside) == sorted(MALFORMED_IDS)
+    metrics = VersionedFolder(spark, folder).latest().notes
+    assert set(metrics) == FORECAST_JOBS[job][1] and all(map(math.isfinite, metrics.values()))
+
+
+def test_lag_forecast_gives_a_new_store_the_overall_mean(messy, delivered):
+    forecast, _ = delivered[lag_model_forecast].result()
     [(mean,)] = ask(messy, "SELECT avg(visitors) FROM observations")
-    assert [row.visitors for row in forecast.collect()] == pytest.approx([mean] * 11)
+    of_new_store = [row.visitors for row in forecast if row.id.startswith(NEVER_OPEN)]
+    assert of_new_store == pytest.approx([mean] * 11)
+
+
+@pytest.mark.parametrize("job", FORECAST_JOBS)
+def test_requests_are_answered_without_any_history(without_history, job):
+    assert without_history[job].result() == [("air_a_2024-01-01", 0)]
+
+
+@pytest.mark.parametrize("job", ROWS_WITHOUT_HISTORY)
+def test_evaluations_do_not_fail_without_any_history(without_history, job):
+    assert len(without_history[job].result()) == ROWS_WITHOUT_HISTORY[job]
 
 
 def test_pooled_backtest_predicts_from_the_row_before_in_time(spark, planted):

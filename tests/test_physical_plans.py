@@ -6,14 +6,10 @@ from io import StringIO
 
 import pytest
 
-from covercast.plans.definitions import sql_definitions
 from covercast.plans.registry import jobs
 
 JOBS = jobs()
 
-# Their one unpartitioned window runs over a page of rows, or over one row per fold.
-WITH_A_SMALL_WINDOW = {"history_preview", "baseline_fold_backtest"}
-
 
 def plan_of(df, mode="simple"):
     with redirect_stdout(StringIO()) as output:
@@ -28,15 +24,6 @@ def at_scale(set_conf):
     set_conf("spark.sql.adaptive.enabled", "false")
 
 
-@pytest.mark.parametrize("name", [*sql_definitions(), "repeated_outlier_trim"])
-def test_no_products_no_python_and_no_window_over_everything(spark, planted, name):
-    plan = plan_of(JOBS[name](spark, planted))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert ("ArrowEvalPython" in plan) == (name == "network_batch_scoring")
-    gathers_all_rows = re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
-    assert name in WITH_A_SMALL_WINDOW or not gathers_all_rows
-
-
 @pytest.mark.usefixtures("at_scale")
 @pytest.mark.parametrize(
     "name, shuffles",

@@ -51,6 +51,13 @@ def test_csv_from_other_tools_is_found_and_read_by_its_header(spark, tmp_path):
     assert Catalog(spark, tmp_path)["air_visit_data"].collect() == [("air_a", date(2024, 1, 2), 5)]
 
 
+def test_numbers_that_are_not_finite_may_be_spelled_as_in_python_or_java(spark, tmp_path):
+    file = tmp_path / "forecast.csv"
+    file.write_text("id,visitors\na,nan\nb,NaN\nc,inf\nd,-inf\ne,Infinity\n")
+    values = [row.visitors for row in read_csv(spark, str(file), FORECAST).collect()]
+    assert values == [None, None, math.inf, -math.inf, math.inf]
+
+
 def test_types_are_inferred_except_for_named_dates_and_times(spark, tmp_path):
     file = tmp_path / "bookings.csv"
     file.write_text("day,made,size,share\n2024-03-10,2024-03-10 02:30:00,4,0.5\n")
