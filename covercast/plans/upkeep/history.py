@@ -37,7 +37,6 @@ class VisitHistory:
     def __init__(self, spark: SparkSession, folder: str):
         report = SCHEMAS["visit_updates"].toDDL()
         self._spark = spark
-        self.folder = folder
         self._counts = StoredTable(
             spark, f"{folder}/history", f"{report}, first_count bigint", month_key(DATE)
         )
@@ -135,7 +134,10 @@ def visit_history_upsert(
 def weekday_profile_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the weekday statistics and refresh those that the corrections touch."""
+    """Store the weekday statistics and refresh those that the corrections touch.
+
+    On a later run with new corrections, ``air_visit_data`` must already hold the earlier ones.
+    """
     catalog = Catalog(spark, data_dir)
     profile = StoredProfile(spark, output_dir or scratch_folder(spark, "weekday-profile"))
     profile.start(catalog.observations())

@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 from functools import partial
+from operator import getitem
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from covercast.conventions import STORE_DAY
 from covercast.operators.unions import stack
@@ -21,7 +23,11 @@ RUNS = ("a", "b")
 
 
 class Catalog:
-    """Lazy scans of ``<name>.parquet`` or ``<name>.csv``, each a file or a folder of files."""
+    """Lazy scans of ``<name>.parquet`` or ``<name>.csv``, each a file or a folder of files.
+
+    A table is checked when it is first used. A missing table, a missing column or a wrong type
+    raises an :class:`InputError`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -31,10 +37,8 @@ class Catalog:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             path = self._locate(name)
-            if path.endswith(".csv"):
-                self._tables[name] = read_csv(self.spark, path, schema_of(name))
-            else:
-                self._tables[name] = self.spark.read.schema(schema_of(name)).parquet(path)
+            read = read_csv if path.endswith(".csv") else _read_parquet
+            self._tables[name] = read(self.spark, path, schema_of(name))
         return self._tables[name]
 
     def replacing(self, **tables: DataFrame) -> "Catalog":
@@ -43,10 +47,6 @@ class Catalog:
         other._tables = self._tables | tables
         return other
 
-    def check(self, names: Sequence[str]) -> None:
-        """Fail with an :class:`InputError` on a missing table, missing column or wrong type."""
-        concurrently(self.spark, [partial(self._check, name) for name in names])
-
     def create_views(self, names: Sequence[str] = FORECAST_INPUTS) -> None:
         """Make the tables available to ``spark.sql`` under their names."""
         for name in names:
@@ -84,16 +84,19 @@ class Catalog:
                     return path
         raise InputError(f"{self.folder} holds neither {name}.parquet nor {name}.csv")
 
-    def _check(self, name: str) -> None:
-        path = self._locate(name)
-        stored = self[name] if path.endswith(".csv") else self.spark.read.parquet(path)
-        require_schema(name, stored.schema, schema_of(name))
-
 
 def load_catalog(
     spark: SparkSession, folder: str, names: Sequence[str] = FORECAST_INPUTS
 ) -> Catalog:
     """Open a folder of inputs and check the named tables before any work is spent on them."""
     catalog = Catalog(spark, folder)
-    catalog.check(names)
+    concurrently(spark, [partial(getitem, catalog, name) for name in names])
     return catalog
+
+
+def _read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    stored = spark.read.parquet(path)
+    require_schema(path, stored.schema, declared)
+    if stored.schema == declared:
+        return stored
+    return spark.read.schema(declared).parquet(path).select(declared.names)

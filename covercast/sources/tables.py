@@ -74,10 +74,6 @@ class StoredTable:
         if not contents.include(load):
             self._publish(rows, contents, load)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._publish(rows, _Contents(loads=self._contents().loads), None)
-
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys are not stored yet."""
         self.append(rows.join(self.read_partitions_of(rows), list(keys), "left_anti"))
@@ -88,7 +84,8 @@ class StoredTable:
         def displace(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.join(new, list(keys), "left_anti").unionByName(new)
 
-        self.merge(rows, displace, load)
+        with cached(rows):
+            self.merge(rows, displace, load)
 
     def merge(
         self,
@@ -96,14 +93,16 @@ class StoredTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         load: Load | None = None,
     ) -> None:
-        """Replace the partitions that ``changes`` fall into by ``combine(their rows, changes)``."""
+        """Replace the partitions that ``changes`` fall into by ``combine(their rows, changes)``.
+
+        ``changes`` is read twice, first just for its partitions, so it must be deterministic.
+        """
         contents = self._contents()
         if contents.include(load):
             return
-        with cached(changes):
-            touched = self._folders_of(changes, contents)
-            kept = _Contents(sorted(set(contents.folders) - set(touched)), contents.loads)
-            self._publish(combine(self._scan(touched), changes), kept, load)
+        touched = self._folders_of(changes, contents)
+        kept = _Contents(sorted(set(contents.folders) - set(touched)), contents.loads)
+        self._publish(combine(self._scan(touched), changes), kept, load)
 
     def superseded_folders(self) -> list[str]:
         """The partition folders of earlier versions that the table no longer uses.

@@ -8,10 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from covercast.conventions import DATE, STORE, STORE_DAY, VISITORS
 from covercast.functions import named
+from covercast.functions.dates import month_key
 from covercast.operators.calendars import within_span_of
 from covercast.operators.profiles import DOW, statistics_of_array
 from covercast.plans.review.accuracy import ACTUAL, forecast_errors
 from covercast.plans.upkeep.history import PROFILE_COLUMNS
+from covercast.sources.scratch import cached
 from covercast.sources.tables import Load, StoredTable
 from covercast.sources.visits import has_valid_count, observations
 from covercast.streaming.jobs import StreamingJob
@@ -96,10 +98,15 @@ class LatestCountsJob(StreamingJob):
 class ForecastErrorJob(StreamingJob):
     """Keeps the error of each forecast run per day, as the real counts arrive.
 
-    This job does use Spark's state. Only counts that meet a forecast enter it, so it is never
-    larger than the forecasts, however long the stream runs.
+    Each forecast is stored once with its count, and the errors of a batch's months are recomputed
+    from those pairs. Both steps can be repeated without harm.
     """
 
+    @cached_property
+    def _pairs(self) -> StoredTable:
+        columns = "run string, air_store_id string, visit_date date, visitors double, actual bigint"
+        return StoredTable(self.spark, f"{self.folder}/pairs", columns, month_key(DATE))
+
     @cached_property
     def _errors(self) -> StoredTable:
         columns = "run string, visit_date date, pairs bigint, rmse double, rmsle double"
@@ -107,17 +114,17 @@ class ForecastErrorJob(StreamingJob):
 
     def start(self, visits: DataFrame, forecasts: DataFrame) -> StreamingQuery:
         """Follow a stream of daily counts. ``forecasts`` are static, by run, store and date."""
-        actuals = within_span_of(visits.where(has_valid_count()), forecasts, DATE)
-        errors = (
-            actuals.withColumnRenamed(VISITORS, ACTUAL)
-            .join(forecasts.select("run", *STORE_DAY, VISITORS), STORE_DAY)
-            .dropDuplicates(["run", *STORE_DAY])
-            .groupBy("run", DATE)
-            .agg(F.count("*").alias("pairs"), *named(forecast_errors()))
-        )
-        # The result has one row per run and day. A replayed batch just writes the same rows again.
-        writer = self._writer(errors).outputMode("complete")
-        return writer.foreachBatch(lambda current, _: self._errors.replace(current)).start()
+        forecasts = forecasts.select("run", *STORE_DAY, VISITORS)
+
+        def add(batch: DataFrame, load: Load) -> None:
+            actuals = observations(batch).withColumnRenamed(VISITORS, ACTUAL)
+            with cached(forecasts.join(actuals, STORE_DAY)) as arrived:
+                self._pairs.insert_new(arrived, ["run", *STORE_DAY])
+                days = self._pairs.read_partitions_of(arrived).groupBy("run", DATE)
+            errors = days.agg(F.count("*").alias("pairs"), *named(forecast_errors()))
+            self._errors.upsert(errors, ["run", DATE], load)
+
+        return self._start_loading(within_span_of(visits, forecasts, DATE), add)
 
     def read(self) -> DataFrame:
         """The errors so far."""

@@ -89,7 +89,13 @@ def test_a_missing_table_or_csv_column_is_named(spark, tmp_path):
 def test_a_wrong_parquet_schema_is_named(spark, tmp_path, columns, complaint):
     pq.write_table(pa.table(columns), tmp_path / "sample_submission.parquet")
     with pytest.raises(InputError, match=complaint):
-        load_catalog(spark, tmp_path, ["sample_submission"])
+        Catalog(spark, tmp_path).requests()
+
+
+def test_a_table_may_be_partitioned_by_one_of_its_columns(spark, planted, tmp_path):
+    visits = Catalog(spark, planted)["air_visit_data"].where("visit_date < '2023-12-28'")
+    visits.write.partitionBy("visit_date").parquet(f"{tmp_path}/air_visit_data.parquet")
+    assert sorted(Catalog(spark, tmp_path)["air_visit_data"].collect()) == sorted(visits.collect())
 
 
 def test_parquet_columns_may_be_narrower_and_in_any_order(spark, tmp_path):
