@@ -1,8 +1,6 @@
 """Positions of rows in a total order, without ever moving all rows to one task."""
 
-from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -42,23 +40,26 @@ def row_ordinal(
     keys = [within, *order_by] if within else list(order_by)
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     rows = materialize(ranged.withColumn("_id", F.monotonically_increasing_id()), "ordered")
+    position, size = _position_from_ids(rows, F.col(within) if within else F.lit("all"))
+    return Numbered(rows.select(*df.columns, position.alias(POSITION)), size)
+
 
-    group = F.col(within) if within else F.lit("all")
-    part = F.shiftright("_id", _ROW_BITS)
+def _position_from_ids(rows: DataFrame, group: Column) -> tuple[Column, int]:
+    """Close the gaps between the ``_id`` of one range and the next; also count the rows."""
+    part = F.shiftright("_id", _ROW_BITS).cast("int")
     pieces = rows.groupBy(group, part).agg(F.min("_id").alias("first"), F.count("*")).collect()
 
-    size, part_sizes, group_starts = 0, Counter(), {}
+    size, part_starts, group_starts = 0, [0], {}
     for group_value, part_number, _, count in sorted(pieces, key=lambda piece: piece.first):
+        part_starts += [size] * (part_number + 1 - len(part_starts))
         group_starts.setdefault(group_value, size)
-        part_sizes[part_number] += count
         size += count
 
-    sizes = [part_sizes[number] for number in range(max(part_sizes, default=0))]
-    part_starts = F.expr(f"array({', '.join(f'{n}L' for n in accumulate(sizes, initial=0))})")
-    position = part_starts[part.cast("int")] + F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)
+    part_start = F.expr(f"array({', '.join(map(str, part_starts))})")[part]
+    position = part_start + F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)
     for group_value, start in group_starts.items():
         position -= F.when(group.eqNullSafe(group_value), start).otherwise(0)
-    return Numbered(rows.select(*df.columns, position.alias(POSITION)), size)
+    return position, size
 
 
 def shuffle_key(keys: Sequence[str], seed: int = SEED) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covercast.functions import named
-from covercast.operators.outliers import quartiles
+from covercast.operators.quantiles import estimated_quartiles
 
 DOW = "dow"
 COUNT = "count_observations"
@@ -19,7 +19,7 @@ def statistic_names(value: str) -> list[str]:
 
 
 def _statistics(name: str, value: Column, rank_error: float | None = None) -> dict[str, Column]:
-    median = F.median(value) if rank_error is None else quartiles(value, rank_error)[1]
+    median = F.median(value) if rank_error is None else estimated_quartiles(value, rank_error)[1]
     aggregates = [F.min(value), F.avg(value), median, F.max(value), F.count(value)]
     return dict(zip(statistic_names(name), aggregates))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from covercast.conventions import DATE, HPG_STORE, MADE_AT, PARTY_SIZE, STORE, VISIT_AT
 from covercast.functions.dates import lead_days, lead_hours, timestamp_parts, truncate_to_date
 from covercast.operators.joins import join_attributes, remap_keys
-from covercast.operators.outliers import quartiles
+from covercast.operators.quantiles import estimated_quartiles
 from covercast.operators.unions import stack
 from covercast.plans.bookings.systems import under_own_ids
 from covercast.sources.catalog import Catalog
@@ -50,7 +50,7 @@ def approx_booking_lead_quartiles(
         subset=[VISIT_AT, MADE_AT]
     )
     leads = timed.withColumn("hours", lead_hours(VISIT_AT, MADE_AT))
-    found = quartiles("hours", rank_error)
+    found = estimated_quartiles("hours", rank_error)
     # Spark sorts by these keys, which is much faster when the first tells most rows apart.
     stores = leads.groupBy("store_id", "source").agg(
         F.count("*").alias("bookings"),

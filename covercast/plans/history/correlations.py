@@ -10,7 +10,7 @@ from covercast.functions.dates import WEEKEND, non_workday_flag, weekend_flag
 from covercast.functions.numbers import log_target
 from covercast.operators.calendars import join_calendar
 from covercast.operators.correlation import correlation_matrix
-from covercast.operators.outliers import remove_outliers
+from covercast.plans.history.outliers import trimmed_history
 from covercast.plans.inputs.stores import air_stores
 from covercast.sources.catalog import Catalog, load_catalog
 
@@ -65,5 +65,5 @@ def raw_correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same correlations on log counts without outliers, so that no extreme day dominates."""
     catalog = Catalog(spark, data_dir)
-    days = enrich(remove_outliers(catalog.observations(), VISITORS), catalog)
+    days = enrich(trimmed_history(catalog), catalog)
     return correlation_matrix(days.withColumn(VISITORS, F.col("log_visitors")), _VARIABLES)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from covercast.conventions import VISITORS
 from covercast.functions.numbers import clip_at_zero
-from covercast.operators.outliers import Fences, quartiles
+from covercast.operators.outliers import Fences
 from covercast.operators.predictions import shift_to_zero
+from covercast.operators.quantiles import estimated_quartiles
 from covercast.sources.catalog import RUNS, Catalog
 from covercast.sources.forecasts import unusable
 
@@ -31,7 +32,7 @@ def approx_forecast_quartiles(
     spark: SparkSession, data_dir: str, runs: Sequence[str] = RUNS, rank_error: float = 0.001
 ) -> DataFrame:
     """Per run, the estimated quartiles and outlier fences of its values, from a small sketch."""
-    found = quartiles(VISITORS, rank_error)
+    found = estimated_quartiles(VISITORS, rank_error)
     fences = Fences.around(found[0], found[2])
     by_run = Catalog(spark, data_dir).forecasts(runs).groupBy("run")
     return by_run.agg(

@@ -12,7 +12,7 @@ from covercast.sources.catalog import Catalog
 from covercast.sources.schemas import SCHEMAS
 from covercast.sources.scratch import scratch_folder
 from covercast.sources.tables import Load, StoredTable
-from covercast.sources.visits import has_valid_count
+from covercast.sources.visits import has_valid_count, observations
 
 PROFILE_COLUMNS = (
     "air_store_id string, dow int, min_visitors bigint, mean_visitors double, "
@@ -99,16 +99,11 @@ class StoredProfile:
         rest of it is dropped in the scan. ``visits`` must hold all earlier corrections, and may
         hold copies of rows and these updates too.
         """
-        valid = updates.where(has_valid_count())
-        weekdays = F.collect_set(F.weekday(DATE)).alias("weekdays")
-        touched = valid.groupBy(STORE).agg(weekdays)
-        earlier = (
-            join_attributes(visits, touched, STORE)
-            .where(F.array_contains("weekdays", F.weekday(DATE)))
-            .select(*STORE_DAY, VISITORS)
-        )
-        # A count from the history has no time of receipt, and so loses to any update.
-        corrected = winning_updates(earlier.unionByName(valid, allowMissingColumns=True))
+        winners = winning_updates(updates).drop(_RECEIVED)
+        touched = winners.groupBy(STORE).agg(F.collect_set(F.weekday(DATE)).alias("weekdays"))
+        of_stores = join_attributes(visits, touched, STORE)
+        earlier = observations(of_stores.where(F.array_contains("weekdays", F.weekday(DATE))))
+        corrected = earlier.join(winners, STORE_DAY, "anti").unionByName(winners)
         profile = weekday_profile(corrected, STORE, DATE, VISITORS)
         self._table.upsert(profile.withColumn("refreshed", F.lit(True)), [STORE, DOW])
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from covercast.conventions import VISITORS
-from covercast.operators.outliers import FENCE_WIDTH, Fences, fit_fences
+from covercast.operators.outliers import FENCE_WIDTH, Fences
+from covercast.operators.quantiles import exact_quartiles
 from covercast.plans.upkeep.history import VisitHistory
 from covercast.sources.schemas import SCHEMAS
 from covercast.sources.versions import VersionedFolder
@@ -44,8 +45,8 @@ class OutlierScreenJob(StreamingJob):
     ) -> StreamingQuery:
         """Follow a stream of reports.
 
-        The first start fits the fences on ``observations`` and stores them. Restarts use the stored
-        ones, so that a report's verdict never depends on when it was screened.
+        The first start stores the quartiles of ``observations``. Restarts use the stored ones, so
+        that a report's verdict never depends on when it was screened.
         """
         verdict = (
             F.when(~has_valid_count(), "invalid")
@@ -74,8 +75,9 @@ class OutlierScreenJob(StreamingJob):
         return self.spark.read.schema(columns).parquet(f"{self.folder}/reports")
 
     def _fences(self, observations: DataFrame, width: float) -> Fences:
-        stored = VersionedFolder(self.spark, f"{self.folder}/fences")
+        stored = VersionedFolder(self.spark, f"{self.folder}/quartiles")
         if (version := stored.latest()) is None:
             with stored.new_version() as version:
-                version.notes.update(fit_fences(observations, VISITORS, width).first().asDict())
-        return Fences(F.lit(version.notes["lower"]), F.lit(version.notes["upper"]))
+                version.notes.update(exact_quartiles(observations, VISITORS).first().asDict())
+        q1, q3 = (F.lit(version.notes[name]).cast("double") for name in ("q1", "q3"))
+        return Fences.around(q1, q3, width)

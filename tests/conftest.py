@@ -47,8 +47,8 @@ def set_conf(spark):
 def nothing_is_small(set_conf, monkeypatch):
     """Sends every size check down the path that it takes for large data."""
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr("covercast.operators.ordering.ONE_TASK_ROWS", 0)
-    monkeypatch.setattr("covercast.operators.splits.ONE_TASK_ROWS", 0)
+    for module in ("ordering", "quantiles", "splits"):
+        monkeypatch.setattr(f"covercast.operators.{module}.ONE_TASK_ROWS", 0)
 
 
 @pytest.fixture
