@@ -56,8 +56,11 @@ def timestamp_parts(time: ColumnOrName, prefix: str, iso_week: bool = False) ->
 
 
 def month_key(date: ColumnOrName) -> Column:
-    """Year and month as one number, such as 202504."""
-    return F.year(date) * 100 + F.month(date)
+    """The month within its decade, such as 504 for April 2025.
+
+    As a partition key it has at most 120 values, however far stray dates range.
+    """
+    return F.pmod(F.year(date), 10) * 100 + F.month(date)
 
 
 def day_name(dow: ColumnOrName) -> Column:

@@ -24,7 +24,7 @@ class BookingSystems:
     @classmethod
     def of(cls, catalog: Catalog) -> "BookingSystems":
         """The booking tables of a catalog."""
-        return cls(catalog["air_reserve"], catalog["hpg_reserve"], catalog["store_id_relation"])
+        return cls(*catalog.tables(["air_reserve", "hpg_reserve", "store_id_relation"]))
 
     def where(self, condition: Column) -> "BookingSystems":
         """The bookings of both systems that meet a condition."""

@@ -41,6 +41,12 @@ class Catalog:
             self._tables[name] = read(self.spark, path, schema_of(name))
         return self._tables[name]
 
+    def tables(self, names: Sequence[str]) -> list[DataFrame]:
+        """Several tables, opened and checked side by side."""
+        unopened = [name for name in names if name not in self._tables]
+        concurrently(self.spark, [partial(getitem, self, name) for name in unopened])
+        return [self[name] for name in names]
+
     def replacing(self, **tables: DataFrame) -> "Catalog":
         """A catalog in which the given frames stand in for the tables of those names."""
         other = Catalog(self.spark, self.folder)
@@ -70,7 +76,8 @@ class Catalog:
 
     def forecast_rows(self, runs: Sequence[str] = RUNS) -> DataFrame:
         """Every row of the given forecast runs, labelled by run."""
-        return stack({run: self[f"forecast_run_{run}"] for run in runs}, "run")
+        tables = self.tables([f"forecast_run_{run}" for run in runs])
+        return stack(dict(zip(runs, tables)), "run")
 
     def forecasts(self, runs: Sequence[str] = RUNS) -> DataFrame:
         """The usable forecasts of the given runs, with store and date."""
@@ -90,7 +97,7 @@ def load_catalog(
 ) -> Catalog:
     """Open a folder of inputs and check the named tables before any work is spent on them."""
     catalog = Catalog(spark, folder)
-    concurrently(spark, [partial(getitem, catalog, name) for name in names])
+    catalog.tables(names)
     return catalog
 
 

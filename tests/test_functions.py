@@ -61,6 +61,11 @@ def test_leads_follow_the_calendar_and_the_wall_clock(evaluate):
     assert hours == pytest.approx([2, 2.5, -48.0005], rel=1e-12)
 
 
+def test_month_keys_stay_few_over_any_range_of_dates(spark):
+    days = spark.range(0, 3_000_000, 9).select(F.date_add(F.lit("0001-01-01"), F.expr("int(id)")))
+    assert days.toDF("day").select(dates.month_key("day")).distinct().count() == 120
+
+
 def test_strict_parsing_names_the_bad_time(evaluate):
     strict = dates.parse_timestamp("text", strict=True)
     good = evaluate(strict, "text string", "2024-03-10 02:30:00", None)
