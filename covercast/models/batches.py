@@ -1,17 +1,12 @@
 """Scoring with any Python model that maps a batch of samples to one number each."""
 
-import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Tasks carry this module's code with them, so executors need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Takes an array of shape (samples, time steps, features) and returns one number per sample.
 BatchModel = Callable[[np.ndarray], np.ndarray]
 ModelLoader = Callable[[], BatchModel]
