@@ -64,13 +64,16 @@ Risk = Callable[[_Expansion, _Expansion, _Expansion, _Expansion], tuple[_Expansi
 
 @dataclass(frozen=True)
 class PositiveUnlabelled:
-    """Minimises the non-negative risk, plus ``penalty`` on the squared standardised weights.
+    """Minimises the non-negative risk, plus ``penalty`` on the squared weights.
+
+    The features should have comparable units. They are not standardised, because that would blow
+    up the chance differences among positives until the model took them for a negative class.
 
     Each of the two fits ends after ``max_passes`` over the rows, or when a pass gains less than
     ``tolerance``. A known ``prior`` saves the first of them.
     """
 
-    penalty: float = 0.003
+    penalty: float = 1e-4
     max_passes: int = 20
     tolerance: float = 1e-4
     prior: float | None = None
@@ -84,31 +87,32 @@ class PositiveUnlabelled:
         inputs = [feature.cast("double").alias(f"x{n}") for n, feature in enumerate(features)]
         table = rows.select(trusted.eqNullSafe(True).alias("trusted"), *inputs)
         table = store(table.hint("rebalance"), "features")
-        if table.where("trusted").isEmpty():
-            return LogisticModel((0.0,) * len(features), 0.0)
-        data = _TrainingRows(table, columns)
+        trusted_mean = table.where("trusted").agg(*map(F.avg, [*columns, F.lit(1.0)])).first()
+        prior, weights = self.prior, np.zeros(len(features) + 1)
+        if trusted_mean[0] is None:
+            return _model(weights)
+        losses = partial(_losses, table, np.array(trusted_mean))
 
         def trusted_against_all(penalty, as_positive, _as_negative, all_as_negative):
             return penalty.plus(as_positive), all_as_negative
 
-        prior, weights = self.prior, np.zeros(len(features) + 1)
         if prior is None:
-            weights = self._minimise(data, trusted_against_all, weights)
-            prior = estimate_prior(table, data.model(weights).score(columns), F.col("trusted"))
+            weights = self._minimise(losses, trusted_against_all, weights)
+            prior = estimate_prior(table, _model(weights).score(columns), F.col("trusted"))
 
         def non_negative(penalty, as_positive, as_negative, all_as_negative):
             return penalty.plus(as_positive, prior), all_as_negative.plus(as_negative, -prior)
 
-        return data.model(self._minimise(data, non_negative, weights), prior)
+        return _model(self._minimise(losses, non_negative, weights), prior)
 
-    def _minimise(self, data: "_TrainingRows", risk: Risk, weights: np.ndarray) -> np.ndarray:
+    def _minimise(self, losses: Callable, risk: Risk, weights: np.ndarray) -> np.ndarray:
         """Newton's method. With the logistic loss even the floored risk is convex."""
         ridge = np.diag([self.penalty] * (len(weights) - 1) + [1e-9])
         trials, lowest = weights[None], math.inf
         for _ in range(self.max_passes):
             parts = [
-                risk(_Expansion(trial @ ridge @ trial / 2, ridge @ trial, ridge), *losses)
-                for trial, losses in zip(trials, data.losses(trials))
+                risk(_Expansion(trial @ ridge @ trial / 2, ridge @ trial, ridge), *own)
+                for trial, own in zip(trials, losses(trials))
             ]
             values = [fixed.value + max(floored.value, 0) for fixed, floored in parts]
             best = int(np.argmin(values))
@@ -138,45 +142,34 @@ def estimate_prior(rows: DataFrame, score: Column, trusted: Column) -> float:
     return float(max(ratio - 2 * math.sqrt(ratio * (1 - ratio) / totals[1]), ratio / 2))
 
 
-class _TrainingRows:
-    """A stored table of ``trusted`` and the features, which it presents standardised."""
-
-    def __init__(self, table: DataFrame, columns: Sequence[Column]):
-        self._table = table
-        measures = (F.avg, F.stddev_pop, lambda column: F.avg(F.when(F.col("trusted"), column)))
-        summary = table.agg(*(F.array(*map(measure, columns)) for measure in measures)).first()
-        self._mean, deviation, trusted_mean = np.array(summary)
-        self._scale = np.where(deviation > 1e-12, deviation, 1)
-        self._trusted_mean = np.append((trusted_mean - self._mean) / self._scale, 1)
-
-    def model(self, weights: np.ndarray, prior: float | None = None) -> LogisticModel:
-        raw = weights[:-1] / self._scale
-        return LogisticModel(tuple(raw.tolist()), float(weights[-1] - raw @ self._mean), prior)
-
-    def losses(self, trials: np.ndarray) -> Iterator[tuple[_Expansion, ...]]:
-        """For each row of weights, the three losses that a risk is made of, from one pass."""
-        add_up = partial(_loss_sums, trials, self._mean, self._scale)
-        sums = self._table.mapInArrow(add_up, "place long, total double")
-        totals = sums.groupBy("place").sum("total").toArrow().sort_by("place")[1].to_numpy()
-        for trial, both in zip(trials, totals.reshape(len(trials), 2, -1)):
-            size = len(trial)
-            trusted, everything = (
-                _Expansion(means[0], means[1 : size + 1], means[size + 1 :].reshape(size, size))
-                for means in both[:, 1:] / both[:, :1]
-            )
-            margin = _Expansion(trial @ self._trusted_mean, self._trusted_mean, 0)
-            yield trusted.plus(margin, -1), trusted, everything
-
-
-def _loss_sums(
-    trials: np.ndarray, mean: np.ndarray, scale: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _model(weights: np.ndarray, prior: float | None = None) -> LogisticModel:
+    *slopes, intercept = weights.tolist()
+    return LogisticModel(tuple(slopes), intercept, prior)
+
+
+def _losses(
+    table: DataFrame, trusted_mean: np.ndarray, trials: np.ndarray
+) -> Iterator[tuple[_Expansion, ...]]:
+    """For each row of weights, the three losses that a risk is made of, from one pass."""
+    sums = table.mapInArrow(partial(_loss_sums, trials), "place long, total double")
+    totals = sums.groupBy("place").sum("total").toArrow().sort_by("place")[1].to_numpy()
+    for trial, both in zip(trials, totals.reshape(len(trials), 2, -1)):
+        size = len(trial)
+        trusted, everything = (
+            _Expansion(means[0], means[1 : size + 1], means[size + 1 :].reshape(size, size))
+            for means in both[:, 1:] / both[:, :1]
+        )
+        margin = _Expansion(trial @ trusted_mean, trusted_mean, 0)
+        yield trusted.plus(margin, -1), trusted, everything
+
+
+def _loss_sums(trials: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per trial, for the trusted and for all rows: count, loss as negatives, slope, curvature."""
     size = trials.shape[1]
     totals = np.zeros((len(trials), 2, 2 + size + size * size))
     for batch in batches:
         trusted, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-        inputs = np.column_stack([(np.column_stack(columns) - mean) / scale, np.ones(len(batch))])
+        inputs = np.column_stack([*columns, np.ones(len(batch))])
         for side, x in enumerate((inputs[trusted], inputs)):
             for trial, margin in enumerate(trials @ x.T):
                 loss = np.logaddexp(0, margin)
