@@ -73,8 +73,10 @@ class SequentialCovering:
     min_precision: float = 0.8
     max_examples: int = 100_000
 
-    def fit(self, examples: DataFrame, statistics: Mapping[str, Column], bad: Column) -> DecisionList:
-        """Learn to reject the rows where ``bad`` holds. Rows with a null in any input are skipped."""
+    def fit(
+        self, examples: DataFrame, statistics: Mapping[str, Column], bad: Column
+    ) -> DecisionList:
+        """Learn to reject the rows where ``bad`` holds. Rows with a null input are skipped."""
         values = [column.alias(name) for name, column in statistics.items()]
         lot = F.pmod(F.xxhash64(F.struct("*").cast("string")), F.lit(2**53)) / 2**53
         table = examples.select(*values, bad.alias("_bad"), lot.alias("_lot")).dropna()
@@ -91,7 +93,7 @@ class SequentialCovering:
             rule = self._grow(table[~pruning], bad[~pruning])
             if not rule:
                 break
-            rule = _prune(rule, table[pruning], bad[pruning])
+            rule = _prune(rule, table, bad, pruning)
             covered = _covers(rule, table).to_numpy()
             if bad[covered].sum() < self.min_support or bad[covered].mean() < self.min_precision:
                 break
@@ -162,7 +164,8 @@ def _best_cut(values: pd.Series, bad: np.ndarray, above: bool) -> tuple:
     gains = caught * np.log2(np.maximum(caught, 1) / (cuts + 1) / bad.mean())
     best = cuts[np.argmax(gains)]
     low, high = sorted(ranked[best : best + 2].tolist())
-    return gains.max(), (high - low) / ranked.std(), Condition(values.name, above, _between(low, high))
+    margin = (high - low) / ranked.std()
+    return gains.max(), margin, Condition(values.name, above, _between(low, high))
 
 
 def _between(low: float, high: float) -> float:
@@ -172,11 +175,19 @@ def _between(low: float, high: float) -> float:
     return next((value for value in rounded if abs(value - middle) < (high - low) / 4), low)
 
 
-def _prune(rule: Rule, table: pd.DataFrame, bad: np.ndarray) -> Rule:
-    """The shortest beginning of a rule that does best on examples it was not grown on."""
+def _prune(rule: Rule, table: pd.DataFrame, bad: np.ndarray, unseen: np.ndarray) -> Rule:
+    """Drop conditions one by one while that helps on the examples the rule was not grown on.
 
-    def worth(conditions: Rule) -> int:
-        covered = bad[_covers(conditions, table).to_numpy()]
-        return covered.sum() - (~covered).sum()
+    Where those can't tell, a condition stays only if it gets more than one other example right.
+    """
+
+    def worth(conditions: Rule) -> tuple[int, int]:
+        gains = np.where(bad, 1, -1) * _covers(conditions, table).to_numpy()
+        return gains[unseen].sum(), gains.sum() - len(conditions)
 
-    return max((rule[: length + 1] for length in range(len(rule))), key=worth)
+    while len(rule) > 1:
+        shorter = max((rule[:at] + rule[at + 1 :] for at in range(len(rule))), key=worth)
+        if worth(shorter) < worth(rule):
+            break
+        rule = shorter
+    return rule
