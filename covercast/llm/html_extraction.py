@@ -46,7 +46,7 @@ def consensus_paths(
     ranked = F.sort_array(F.collect_list(F.struct(votes, "path")), asc=False)
     return (
         tallies.where((votes >= min_votes) & (2 * votes > F.col("pages")))
-        .join(turnout, "host")
+        .join(store(turnout, "votes"), "host")
         .where(votes >= min_share * F.col("turnout"))
         .groupBy("host")
         .agg(ranked["path"].alias("paths"))

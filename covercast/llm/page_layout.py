@@ -53,6 +53,7 @@ _WORD_OF_NAME = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # The share of a container's score that the container around it inherits.
 _INHERITED = 0.6
 _PATH_STEPS = 5
+_LEAST_SIBLING_SHARE = 0.1
 _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.8
 
@@ -124,10 +125,15 @@ class PageLayout:
         return best.path if best.score else None
 
     def text_at(self, path: str | None) -> str:
-        """The blocks of all containers on a path, without the furniture inside them."""
+        """The blocks of the containers on a path, without the furniture inside them.
+
+        Where several share the path, those with next to none of its prose are something else.
+        """
+        on_path = [container for container in self.containers if container.path == path]
+        least = _LEAST_SIBLING_SHARE * max((container.prose for container in on_path), default=0)
         lines, done = [], 0
-        for container in self.containers:
-            if container.first_block >= done and container.path == path:
+        for container in on_path:
+            if container.first_block >= done and container.prose >= least:
                 blocks = self._blocks[container.first_block : container.end_block]
                 lines += [text for text, fence in blocks if fence is container.fence]
                 done = container.end_block
@@ -136,7 +142,7 @@ class PageLayout:
     def _add_text(self, text: str) -> None:
         element = self._current
         if not element.muted:
-            self._pending.append(unescape(text))
+            self._pending.append(_decode_references(text) if "&" in text else text)
             chars = len(text.strip())
             element.chars += chars
             if element.in_link:
@@ -164,7 +170,8 @@ class PageLayout:
         classes, words, hidden = _describe(attributes) if attributes else ("", frozenset(), False)
         page_header = not element.in_article and (tag == "header" or "header" in words)
         suspect = tag != "main" and not FURNITURE_WORDS.isdisjoint(words)
-        element.muted |= hidden or page_header or tag in FURNITURE_TAGS or (suspect and not is_block)
+        is_furniture = page_header or tag in FURNITURE_TAGS or (suspect and not is_block)
+        element.muted |= hidden or is_furniture
         if element.muted:
             element.block = element if is_block else element.block
             return
@@ -212,6 +219,11 @@ class PageLayout:
         self._blocks[menu.first_block :] = [(text, menu) for text, _ in blocks]
 
 
+def _decode_references(text: str) -> str:
+    """Decode character references, even those with more digits than ``int`` accepts."""
+    return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
+
+
 def _is_menu(element: Element) -> bool:
     return (
         element.links >= _MENU_LINKS
