@@ -103,7 +103,8 @@ class Shingles:
         entries, column = order[shared], np.cumsum(opens[shared]) - 1
         overlap = np.zeros((len(self.totals),) * 2)
         cuts = np.flatnonzero(run_starts(column // _COLUMNS_AT_ONCE))[1:]
-        for rows, columns in zip(np.split(entries, cuts), np.split(column % _COLUMNS_AT_ONCE, cuts)):
+        column %= _COLUMNS_AT_ONCE
+        for rows, columns in zip(np.split(entries, cuts), np.split(column, cuts)):
             part = np.zeros((len(self.totals), columns.max(initial=0) + 1))
             part[owner[rows], columns] = np.sqrt(added[rows])
             overlap += part @ part.T

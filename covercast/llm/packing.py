@@ -125,14 +125,14 @@ class Packer:
         It is padded to the capacity, unless its length is a power of two.
         """
         in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
-        tokens = F.col("n_tokens")
+        tokens, offsets = F.col("n_tokens"), F.col("pieces.offset").alias("offsets")
         padded = F.when(F.bit_count(tokens) == 1, tokens).otherwise(self.capacity)
         joined = F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
         ids = F.rpad(joined, (padded * ID_BYTES).cast("int"), F.lit(_packed(pad_id)))
         return (
             pieces.groupBy("sequence_id")
             .agg(in_order, F.sum("length").alias("n_tokens"))
-            .select("sequence_id", ids.alias("ids"), tokens, F.col("pieces.offset").alias("offsets"))
+            .select("sequence_id", ids.alias("ids"), tokens, offsets)
         )
 
     def _pieces(self, codec: Codec, batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:

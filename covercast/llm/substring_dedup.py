@@ -18,7 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -114,16 +114,15 @@ class RepeatedPassages:
         return b" ".join(kept).decode(errors="replace"), len(words), len(words) - len(kept), removed
 
 
-def _compare(rows: DataFrame, find: Finder, by: list[str]):
+def _compare(rows: DataFrame, find: Finder, by: list[str]) -> GroupedData:
     """The occurrences whose key is not unique, grouped by document."""
-    schema = StructType(rows.select(_DOCUMENT).schema.fields + StructType.fromDDL(_OCCURRENCE).fields)
+    schema = StructType([*rows.select(_DOCUMENT).schema, *StructType.fromDDL(_OCCURRENCE)])
     found = rows.mapInArrow(partial(_occurrences, find), schema)
     peers = Window.partitionBy(*by)
     met = F.count("*").over(peers) > 1
     differ = F.min("context").over(peers) != F.max("context").over(peers)
-    judged = found.withColumns(
-        {"repeats": F.col("repeats") | (met & ~differ), "forks": F.max("forks").over(peers) | differ}
-    )
+    repeats, forks = F.col("repeats") | (met & ~differ), F.max("forks").over(peers) | differ
+    judged = found.withColumns({"repeats": repeats, "forks": forks})
     return judged.where("repeats OR forks").groupBy(_DOCUMENT)
 
 
@@ -146,9 +145,9 @@ def _occurrences(find: Finder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def _compare_locally(found: pa.RecordBatch) -> list[pa.RecordBatch]:
     """Settle what these occurrences show about each other, and salt their repeated keys.
 
-    Only a key's first occurrence must meet those found elsewhere, and one occurrence can be
-    extended for all that have its context. So however frequent a passage is, no group after the
-    shuffle gets more than one row from here.
+    Only a key's first occurrence must meet those found elsewhere: the others either are known to
+    fork, or share its context and need no extension of their own. So however frequent a passage
+    is, no group after the shuffle gets more than one row from here.
     """
     found = found.take(np.argsort(found["key"].to_numpy()))
     key, context = found["key"].to_numpy(), found["context"].to_numpy()

@@ -22,7 +22,7 @@ _CHARACTERS = {
     "n_exclamations": b"!?",
     "n_stops": b".,;:",
 }
-_IS_COUNTED = np.array([[byte in kind for kind in _CHARACTERS.values()] for byte in range(256)], int)
+_IS_COUNTED = np.array([[byte in kind for kind in _CHARACTERS.values()] for byte in range(256)])
 
 COUNTS = (
     "n_words",

@@ -63,8 +63,8 @@ class BpeTokenizer:
 
     def decode(self, ids: Column | str) -> Column:
         """The text that ids stand for. Ids outside the vocabulary are passed over."""
-        codec = self.codec
-        return in_slices(lambda rows: codec.value.decode(rows), "string", F.coalesce(ids, F.lit(b"")))
+        codec, packed = self.codec, F.coalesce(ids, F.lit(b""))
+        return in_slices(lambda rows: codec.value.decode(rows), "string", packed)
 
     def round_trip(self, text: Column | str) -> Column:
         """A text's ``ids`` and what they are ``decoded`` to, in one trip to Python."""
@@ -88,7 +88,8 @@ class Codec:
         self._word_end = 256 if suffix else 0
         alphabet = sorted(_BYTE_OF, key=_BYTE_OF.get)
         letters = alphabet + [letter + suffix for letter in alphabet] if suffix else alphabet
-        automaton = TokenAutomaton([vocabulary[x] for x in letters], _merges(spec["model"], letters))
+        merges = _merges(spec["model"], letters)
+        automaton = TokenAutomaton([vocabulary[letter] for letter in letters], merges)
         self._table = TransitionTable(automaton)
         self._splitter = _WordSplitter(spec)
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -114,7 +115,8 @@ class Codec:
         labels = self._labels.take(ids)
         bounds = np.cumsum([0, *map(len, rows)]) // ID_BYTES
         bounds -= np.searchsorted(pc.indices_nonzero(labels.is_null()).to_numpy(), bounds)
-        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, labels.drop_null()), self._separator)
+        by_row = pa.ListArray.from_arrays(bounds, labels.drop_null())
+        texts = pc.binary_join(by_row, self._separator)
         return [text.decode(errors="replace") for text in texts.to_pylist()]
 
     def _encode_stretch(self, stretch: bytes) -> bytes:
@@ -168,7 +170,7 @@ class _WordSplitter:
 
 
 class _Memo(dict):
-    """Results by argument. When full it forgets the newest, as frequent words tend to come first."""
+    """Results by argument. When full it forgets the newest, as frequent words come early."""
 
     def __init__(self, compute: Callable[[bytes], bytes]):
         self._compute = compute

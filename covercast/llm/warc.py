@@ -120,7 +120,8 @@ class WarcWriter:
         for rows in slices(batches):
             for page, payload, original in zip(*rows.to_pydict().values()):
                 revisited = original and Capture(*original.values())
-                frames.append(compress(page_record(Capture(*page.values()), payload, date, revisited)))
+                record = page_record(Capture(*page.values()), payload, date, revisited)
+                frames.append(compress(record))
             yield pa.record_batch({"frames": [b"".join(frames)]})
             frames = []
 
