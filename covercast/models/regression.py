@@ -7,11 +7,12 @@ from typing import Protocol
 
 from pyspark.ml import PredictionModel, Predictor
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covercast.functions.numbers import feature_array
-from covercast.sources.scratch import cached
+from covercast.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -19,9 +20,6 @@ PREDICTED = "predicted"
 WEIGHT = "_weight"
 _VECTOR = "_features"
 
-# With fewer rows, a training task costs more to start than to run, and learns little by itself.
-_LEAST_ROWS_PER_TASK = 60_000
-
 
 class Model(Protocol):
     """A fitted model. It finds its features by name, so the order of columns never matters."""
@@ -39,11 +37,6 @@ class Learner(Protocol):
         """Learn ``label`` from ``features``. All of them must be finite numbers."""
 
 
-def training_tasks(rows: int) -> int:
-    """The most tasks that so many training rows should be spread over."""
-    return max(1, rows // _LEAST_ROWS_PER_TASK)
-
-
 def assemble_features(df: DataFrame, features: Sequence[str], output: str = _VECTOR) -> DataFrame:
     """Add the features, in the given order, as one MLlib vector."""
     return df.withColumn(output, array_to_vector(feature_array(features, "double")))
@@ -74,23 +67,28 @@ class MLlibLearner:
 
     def fit(self, train: DataFrame, features: Sequence[str], label: str) -> MLlibModel:
         """Learn ``label`` from ``features``. Without training rows the model predicts 0."""
-        size = train.count()
-        if size == 0:
+        if train.isEmpty():
             logger.warning("there are no training rows, so every prediction will be 0")
             zeros = dict.fromkeys([*features, label], F.lit(0.0))
             train = train.sparkSession.range(1).withColumns(zeros)
         regressor = self.regressor.copy()
         regressor.setFeaturesCol(_VECTOR).setLabelCol(label).setPredictionCol(PREDICTED)
+        rows = train.select(feature_array(features, "double").alias(_VECTOR), label)
+        if self.merge_equal_rows:
+            regressor.setWeightCol(WEIGHT)
+            merged = [F.avg(label).alias(label), F.count("*").alias(WEIGHT)]
+            rows = materialize(rows.groupBy(_VECTOR).agg(*merged), "samples")
+        fitted = regressor.fit(rows.withColumn(_VECTOR, array_to_vector(_VECTOR)))
+        return MLlibModel(tuple(features), fitted)
 
-        def fit_on(arrays: DataFrame) -> MLlibModel:
-            vectors = arrays.withColumn(_VECTOR, array_to_vector(_VECTOR))
-            fitted = regressor.fit(vectors.coalesce(training_tasks(size)))
-            return MLlibModel(tuple(features), fitted)
 
-        rows = train.select(feature_array(features, "double").alias(_VECTOR), label)
-        if not self.merge_equal_rows:
-            return fit_on(rows)
-        regressor.setWeightCol(WEIGHT)
-        merged = rows.groupBy(_VECTOR).agg(F.avg(label).alias(label), F.count("*").alias(WEIGHT))
-        with cached(merged):
-            return fit_on(merged)
+@dataclass(frozen=True)
+class LeastSquares:
+    """A learner of linear models, in one pass. ``penalty`` steadies features that move together."""
+
+    penalty: float = 1e-6
+
+    def fit(self, train: DataFrame, features: Sequence[str], label: str) -> MLlibModel:
+        """Learn ``label`` from ``features``."""
+        regressor = LinearRegression(regParam=self.penalty, solver="normal")
+        return MLlibLearner(regressor).fit(train, features, label)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from covercast.conventions import STORE_DAY, VISITORS
 from covercast.functions.metrics import rmse, rmsle
-from covercast.models.network import SMALL_NETWORK
-from covercast.models.regression import PREDICTED, Learner
+from covercast.models.regression import PREDICTED, Learner, LeastSquares
 from covercast.models.scaled import ScaledLogModel
 from covercast.plans.features.frames import pooled_series_frame
 from covercast.plans.features.store_days import INPUTS_WITHOUT_HOLIDAYS
@@ -47,7 +46,7 @@ def linear_lag_model(spark: SparkSession, data_dir: str, train_fraction: float =
 def univariate_lag_backtest(
     spark: SparkSession,
     data_dir: str,
-    learner: Learner = SMALL_NETWORK,
+    learner: Learner = LeastSquares(),
     train_fraction: float = 0.8,
 ) -> DataFrame:
     """Predict the latest observations from their store's previous count alone; give the RMSLE."""
@@ -58,7 +57,7 @@ def univariate_lag_backtest(
 def pooled_lag_backtest(
     spark: SparkSession,
     data_dir: str,
-    learner: Learner = SMALL_NETWORK,
+    learner: Learner = LeastSquares(),
     train_fraction: float = 0.8,
 ) -> DataFrame:
     """The one-lag backtest with all stores as a single series, ordered by date and store.
@@ -75,7 +74,7 @@ def pooled_lag_backtest(
 def multivariate_lag_backtest(
     spark: SparkSession,
     data_dir: str,
-    learner: Learner = SMALL_NETWORK,
+    learner: Learner = LeastSquares(),
     train_fraction: float = 0.7,
 ) -> DataFrame:
     """Predict the latest observations from the previous one's count and features; give the RMSLE.
