@@ -1,0 +1,140 @@
+"""Boosted trees that have exactly as many leaves as they are allowed.
+
+MLlib grows a tree level by level, so it can't tell a limit of 20 leaves from one of 30. But a
+node's best split doesn't depend on when it is made. So each round lets MLlib grow a deep tree, and
+keeps just the splits that growing by the most rewarding leaf would have chosen.
+"""
+
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import count
+from typing import NamedTuple
+
+from numpy.random import default_rng
+from py4j.java_gateway import JavaObject
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from covercast.models.boosting import BINS_PER_FEATURE, BoostedTrees
+from covercast.models.regression import PREDICTED, MLlibLearner
+
+_RESIDUAL = "_residual"
+
+
+class Leaf(NamedTuple):
+    """The rows above ``lower`` and up to ``upper`` in every feature, and what is added for them."""
+
+    lower: list[float | None]
+    upper: list[float | None]
+    value: float
+
+
+@dataclass
+class Tree:
+    """A leaf with its ``value``, or a split whose first branch has values up to a threshold."""
+
+    value: float
+    feature: str | None = None
+    threshold: float | None = None
+    branches: tuple["Tree", ...] = ()
+
+    def leaves(self, features: Sequence[str]) -> list[Leaf]:
+        """The leaves from left to right."""
+        if not self.branches:
+            return [Leaf([None] * len(features), [None] * len(features), self.value)]
+        low, high = (branch.leaves(features) for branch in self.branches)
+        at = features.index(self.feature)
+        for bounds in [leaf.upper for leaf in low] + [leaf.lower for leaf in high]:
+            if bounds[at] is None:
+                bounds[at] = self.threshold
+        return low + high
+
+    def as_sql(self, outcomes: Iterator[object]) -> str:
+        """An expression that gives each leaf's rows the next of the ``outcomes``."""
+        if not self.branches:
+            return str(next(outcomes))
+        low, high = (branch.as_sql(outcomes) for branch in self.branches)
+        return f"if(`{self.feature}` <= {self.threshold!r}D, {low}, {high})"
+
+
+@dataclass(frozen=True)
+class TreeSum:
+    """A model that adds up the leaf values of its trees, as a plain Spark expression."""
+
+    features: Sequence[str]
+    trees: Sequence[Tree]
+
+    def output(self) -> Column:
+        """The prediction for each row."""
+        terms = [
+            tree.as_sql(f"{leaf.value!r}D" for leaf in tree.leaves(self.features))
+            for tree in self.trees
+        ]
+        return F.expr(" + ".join(terms) or "0D")
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        """The rows of ``df`` with their ``predicted`` value."""
+        return df.withColumn(PREDICTED, self.output())
+
+    def leaf_sizes(self, df: DataFrame) -> Counter:
+        """How many rows each leaf holds, by the places of its tree and of itself."""
+        places = F.array([F.expr(tree.as_sql(count())) for tree in self.trees])
+        sizes = df.select(F.posexplode(places)).groupBy("pos", "col").count().collect()
+        return Counter({(tree, leaf): rows for tree, leaf, rows in sizes})
+
+
+@dataclass(frozen=True)
+class LeafwiseTrees(BoostedTrees):
+    """Like :class:`BoostedTrees`, but a tree may use its leaves at any depth up to ``max_depth``.
+
+    Each tree draws its own share of the features, and of the rows by their hash.
+    """
+
+    max_depth: int = 7
+
+    def effective(self) -> "LeafwiseTrees":
+        """The settings as they are really applied."""
+        leaves = min(self.max_leaves, 2**self.max_depth)
+        return replace(self, max_leaves=leaves, min_leaf_weight=self._least_rows())
+
+    def fit(self, train: DataFrame, features: Sequence[str], label: str) -> TreeSum:
+        """Learn ``label`` from ``features``."""
+        regressor = DecisionTreeRegressor(
+            maxDepth=self.max_depth,
+            maxBins=BINS_PER_FEATURE,
+            minInstancesPerNode=self._least_rows(),
+            seed=self.seed,
+        )
+        chance, model = default_rng(self.seed), TreeSum(tuple(features), ())
+        for number in range(self.rounds):
+            drawn = max(1, round(self.feature_share * len(features)))
+            used = chance.choice(features, drawn, replace=False).tolist()
+            lot = F.pmod(F.xxhash64(F.lit(self.seed + number), *train.columns), F.lit(2**20))
+            rows = train.where(lot < self.row_share * 2**20)
+            rows = rows.withColumn(_RESIDUAL, F.col(label) - model.output())
+            grown = MLlibLearner(regressor).fit(rows, used, _RESIDUAL).fitted._java_obj.rootNode()
+            tree = self._best_first(grown, used, self.learning_rate if number else 1.0)
+            model = replace(model, trees=(*model.trees, tree))
+        return model
+
+    def _best_first(self, grown: JavaObject, features: Sequence[str], rate: float) -> Tree:
+        """Copy a tree split by split, always taking the one that lowers the squared error most."""
+        splittable = []
+
+        def leaf_for(node: JavaObject) -> Tree:
+            leaf = Tree(rate * node.prediction())
+            if node.numDescendants():
+                splittable.append((node.gain() * node.impurityStats().count(), leaf, node))
+            return leaf
+
+        root = leaf_for(grown)
+        for _ in range(self.max_leaves - 1):
+            if splittable:
+                splittable.sort(key=lambda entry: entry[0])
+                _, tree, node = splittable.pop()
+                tree.feature = features[node.split().featureIndex()]
+                tree.threshold = node.split().threshold()
+                tree.branches = leaf_for(node.leftChild()), leaf_for(node.rightChild())
+        return root
