@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from covercast.functions import ColumnOrName, as_column
-from covercast.functions.numbers import log_target
+from covercast.functions.numbers import finite_or_null, is_finite, log_target
 
 
 def mse(actual: ColumnOrName, predicted: ColumnOrName) -> Column:
@@ -43,8 +43,10 @@ def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
     """Pearson's r of two columns without nulls. Null if either is constant.
 
     Constancy is read from the extremes, because rounding can leave a constant a tiny variance. For
-    the same reason r is held within -1 and 1.
+    the same reason r is held within -1 and 1. It is also null for values so large or so small that
+    a double can't hold their squares.
     """
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-    return F.when(both_vary, F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))
+    spreads = finite_or_null(F.stddev_pop(x) * F.stddev_pop(y))
+    r = F.try_divide(F.covar_pop(x, y), spreads)
+    return F.when(both_vary & is_finite(r), F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))

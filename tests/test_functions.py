@@ -109,3 +109,9 @@ def test_rmsle_refuses_negative_forecasts(evaluate):
 def test_a_constant_has_no_correlation_despite_rounding(evaluate):
     rows = [(0.1, float(number)) for number in range(100)]
     assert evaluate(metrics.pearson("x", "y"), "x double, y double", *rows) == [None]
+
+
+@pytest.mark.parametrize("scale, r", [(1e100, -1), (1e-100, -1), (1e200, None), (1e-200, None)])
+def test_opposed_columns_never_correlate_positively(evaluate, scale, r):
+    rows = [(number * scale, -number * scale) for number in range(1, 5)]
+    assert evaluate(metrics.pearson("x", "y"), "x double, y double", *rows) == pytest.approx([r])
