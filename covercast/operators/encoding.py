@@ -7,7 +7,7 @@ genres. Text is ranked in code-point order and numbers by value. Nulls get no co
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covercast.operators.joins import join_attributes
@@ -26,6 +26,18 @@ def fit_dictionary(*sources: tuple[DataFrame, Sequence[str]]) -> DataFrame:
     return ranked.select("field", "label", F.col(POSITION).alias("code"), "row_count")
 
 
+def codes_of(dictionary: DataFrame, field: str, output: str) -> DataFrame:
+    """The labels of one field under its name, with their codes as ``output``."""
+    entries = dictionary.where(F.col("field") == field)
+    return entries.select(F.col("label").alias(field), F.col("code").alias(output))
+
+
+def known_code(field: str, code: str) -> Column:
+    """The ``code`` column, which fails the job where ``field`` has a label but no code."""
+    message = F.concat(F.lit(f"unknown {field}: "), F.col(field).cast("string"))
+    return F.when(F.isnotnull(field), F.coalesce(code, F.raise_error(message)))
+
+
 def apply_dictionary(
     df: DataFrame, dictionary: DataFrame, outputs: Mapping[str, str], strict: bool = False
 ) -> DataFrame:
@@ -35,13 +47,8 @@ def apply_dictionary(
     lacks gets null, or fails the job if ``strict``.
     """
     for field, output in outputs.items():
-        entries = dictionary.where(F.col("field") == field)
-        codes = entries.select(F.col("label").alias(field), F.col("code").alias("_code"))
-        code = F.col("_code")
-        if strict:
-            message = F.concat(F.lit(f"unknown {field}: "), F.col(field).cast("string"))
-            code = F.when(F.isnotnull(field), F.coalesce(code, F.raise_error(message)))
-        joined = join_attributes(df, codes, field, "left").withColumn(output, code)
+        joined = join_attributes(df, codes_of(dictionary, field, "_code"), field, "left")
+        joined = joined.withColumn(output, known_code(field, "_code") if strict else F.col("_code"))
         df = joined.select(*dict.fromkeys([*df.columns, output]))
     return df
 

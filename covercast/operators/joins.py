@@ -6,8 +6,8 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key counts as hot from this share of the rows, so there are at most a thousand of them.
-HOT_KEY_SHARE = 0.001
+# The rows of one key are dealt over this many tasks. Adaptive execution can split them further.
+SALTS = 32
 
 
 def fits_in_broadcast(df: DataFrame) -> bool:
@@ -21,15 +21,15 @@ def join_attributes(
 ) -> DataFrame:
     """Join facts, however skewed in ``key``, to a dimension that has one row per key.
 
-    A small dimension is broadcast. Of a large one only the rows of the hot keys are, so that those
-    facts stay where they were read, and the evenly spread rest is shuffled.
+    A small dimension is broadcast. A large one is repeated once per salt, and each fact meets one
+    of the repeats. Either way the facts are read once. A salt comes from the row's values and its
+    partition, so that copies of a row spread out and a retried task deals its rows as before.
     """
     if fits_in_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    (frequent,) = facts.where(F.col(key).isNotNull()).freqItems([key], HOT_KEY_SHARE).first()
-    is_hot = F.col(key).isNull() | F.col(key).isin(frequent)
-    hot = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, how)
-    return facts.where(~is_hot).join(dimension, key, how).unionByName(hot)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(SALTS))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return facts.withColumn("_salt", salt).join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def remap_keys(df: DataFrame, relation: DataFrame, source: str, target: str) -> DataFrame:

@@ -5,7 +5,10 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
+from pyspark.sql import functions as F
 
+from covercast import Catalog
+from covercast.plans.inputs.stores import coded_tables
 from covercast.plans.registry import jobs
 
 JOBS = jobs()
@@ -52,6 +55,29 @@ def test_bookings_are_totalled_before_they_meet_large_links(spark, planted):
     assert re.search(r"HashAggregate\(keys=\[hpg_store_id#\d+, visit_date#\d+\].*partial_sum", plan)
 
 
+def scans_of(table, df):
+    return len(re.findall(rf"Location: .*/{table}\.parquet", plan_of(df, "formatted")))
+
+
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize(
+    "name, most", [("booking_lead_days", 3), ("remap_hpg_bookings", 2), ("booking_features", 8)]
+)
+def test_bookings_are_read_once_however_large_the_store_tables(spark, planted, name, most):
+    result = JOBS[name](spark, planted)
+    assert scans_of("hpg_reserve", result) == 1
+    assert plan_of(result).count("FileScan") <= most
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_coding_a_table_takes_one_scan_of_it_and_none_beforehand(spark, planted):
+    catalog = Catalog(spark, planted)
+    large = ["air_visit_data", "air_reserve", "hpg_reserve"]
+    unreadable = {name: catalog[name].where(F.raise_error("read early").isNull()) for name in large}
+    coded = coded_tables(catalog.replacing(**unreadable))
+    assert [scans_of(name, table) for name, table in coded.items()] == [1] * 6
+
+
 def test_scans_read_only_the_needed_columns_and_dates(spark, messy):
     plan = plan_of(JOBS["forecast_error_by_segment"](spark, messy), "formatted")
     assert "ReadSchema: struct<air_store_id:string,air_genre_name:string>" in plan
