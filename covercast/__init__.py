@@ -5,10 +5,10 @@ import sys
 from pyspark import cloudpickle
 
 from covercast.session import build_session
-from covercast.sources.catalog import Catalog, load_catalog
+from covercast.sources.catalog import Catalog, InputFolder, load_catalog
 from covercast.sources.schemas import InputError
 
-__all__ = ["Catalog", "InputError", "build_session", "load_catalog"]
+__all__ = ["Catalog", "InputError", "InputFolder", "build_session", "load_catalog"]
 
 # Tasks carry the code that they run with them, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from covercast.plans.registry import jobs
 from covercast.session import build_session
+from covercast.sources.catalog import InputFolder
 from covercast.sources.schemas import InputError
 
 
@@ -20,6 +21,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     given = vars(parser.parse_args(arguments))
     job, result_dir = given.pop("job"), given.pop("result_dir")
+    forecasts = dict(given.pop("forecast"))
+    given["data_dir"] = InputFolder(given["data_dir"], given.pop("single_line"), forecasts)
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("covercast").setLevel(logging.INFO)
@@ -41,21 +44,41 @@ def _parser() -> argparse.ArgumentParser:
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder of input tables, as Parquet or CSV")
-        command.add_argument("--master", help="the Spark master, if spark-submit has not set one")
-        command.add_argument("--result-dir", help="store the result in this new folder, as Parquet")
+        _add_common_options(command)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter.name, parameter.default)
     return parser
 
 
+def _add_common_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("data_dir", help="the folder of input tables, as Parquet or CSV")
+    command.add_argument("--master", help="the Spark master, if spark-submit has not set one")
+    command.add_argument("--result-dir", help="store the result in this new folder, as Parquet")
+    command.add_argument(
+        "--single-line",
+        action="append",
+        default=[],
+        metavar="TABLE",
+        help="a CSV table without line breaks in its values, so that its files can be split",
+    )
+    command.add_argument(
+        "--forecast",
+        action="append",
+        default=[],
+        nargs=2,
+        metavar=("RUN", "PATH"),
+        help="read this run from a CSV file, or from a folder that a forecast was delivered to",
+    )
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, default: Any) -> None:
     """Offer a parameter as an option, and a model's settings as one option each."""
     if dataclasses.is_dataclass(default):
         for setting, value in dataclasses.asdict(default).items():
             _add_option(command, f"{name}.{setting}", value)
         return
-    required = default is inspect.Parameter.empty
+    # Left to its default, a job's output would vanish when the command ends.
+    required = default is inspect.Parameter.empty or name == "output_dir"
     is_text = isinstance(default, str) or name.endswith(("_dir", "_name"))
     command.add_argument(
         f"--{name.replace('_', '-')}",

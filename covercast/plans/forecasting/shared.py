@@ -51,5 +51,6 @@ def deliver(
     """Write a forecast with its metrics and the malformed requests; return it as it was written."""
     folder = output_dir or scratch_folder(catalog.spark, "forecast")
     path = write_forecast(forecast, folder, catalog.malformed_requests(), metrics)
-    logger.info("wrote a forecast to %s with the metrics %s", path, dict(metrics or {}))
+    kind = "forecast" if output_dir else "temporary forecast"
+    logger.info("wrote a %s to %s with the metrics %s", kind, path, dict(metrics or {}))
     return read_forecast(catalog.spark, folder)

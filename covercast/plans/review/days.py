@@ -10,6 +10,7 @@ from covercast.operators import calendars, cross_section
 from covercast.sources.catalog import RUNS, Catalog
 from covercast.sources.forecasts import unusable
 from covercast.sources.reports import publish_report
+from covercast.sources.scratch import scratch_folder
 
 
 def forecast_diagnostics(
@@ -17,11 +18,11 @@ def forecast_diagnostics(
 ) -> DataFrame:
     """Per run and day: level and spread across stores, the busiest and quietest, the kind of day.
 
-    Malformed ids and missing values are set aside, and listed in ``report_dir`` if one is given.
+    Malformed ids and missing values are set aside, and listed in ``report_dir``.
     """
     catalog = Catalog(spark, data_dir)
-    if report_dir:
-        publish_report(unusable(catalog.forecast_rows(runs)), report_dir, "unusable forecasts")
+    folder = report_dir or scratch_folder(spark, "report")
+    publish_report(unusable(catalog.forecast_rows(runs)), folder, "unusable forecasts")
     forecasts = catalog.forecasts(runs)
     days = cross_section.cross_section_stats(forecasts, ["run", DATE], STORE, VISITORS)
     days = days.withColumnsRenamed(

@@ -1,5 +1,6 @@
 """Forecasts laid out by store and date, ready to be charted."""
 
+import logging
 from collections.abc import Sequence
 from itertools import zip_longest
 
@@ -9,8 +10,11 @@ from pyspark.sql import functions as F
 from covercast.conventions import DATE, STORE, STORE_DAY, VISITORS
 from covercast.operators import cross_section
 from covercast.operators.calendars import date_slice, with_day_kind
+from covercast.operators.ordering import POSITION, row_ordinal
 from covercast.sources.catalog import RUNS, Catalog
 
+logger = logging.getLogger(__name__)
+
 
 def forecast_week_slice(
     spark: SparkSession, data_dir: str, run: str = "b", first_day: int = -7, last_day: int = -1
@@ -47,12 +51,31 @@ def extreme_store_series(
 
 
 def store_series(
-    spark: SparkSession, data_dir: str, stores: Sequence[str], runs: Sequence[str] = RUNS
+    spark: SparkSession, data_dir: str, stores: Sequence[str] | None = None, run: str = "b"
 ) -> DataFrame:
-    """The whole series of the named stores in each run, with the kind of day."""
+    """The series of the named stores over all dates of a run, with gaps as nulls and kinds of day.
+
+    Ids must match exactly; those that the run lacks are logged. Without any, the first, the middle
+    and the last store by id are shown as a spot check.
+    """
     catalog = Catalog(spark, data_dir)
-    chosen = catalog.forecasts(runs).where(F.col(STORE).isin(list(stores)))
-    return with_day_kind(chosen.select("run", *STORE_DAY, VISITORS), catalog["date_info"], DATE)
+    forecasts = catalog.forecasts([run]).select(*STORE_DAY, VISITORS)
+    named = sorted(set(_first_middle_and_last(forecasts) if stores is None else stores))
+    chosen = forecasts.where(F.col(STORE).isin(named))
+    if stores:
+        found = {store for (store,) in chosen.select(STORE).distinct().collect()}
+        if lacking := sorted(set(named) - found):
+            logger.warning("run %s has no forecast for the stores %s", run, lacking)
+    each_store = F.explode(F.lit(named).cast("array<string>")).alias(STORE)
+    cells = forecasts.select(DATE).distinct().select(each_store, DATE)
+    return with_day_kind(cells.join(chosen, STORE_DAY, "left"), catalog["date_info"], DATE)
+
+
+def _first_middle_and_last(forecasts: DataFrame) -> list[str]:
+    stores = row_ordinal(forecasts.select(STORE).distinct(), [STORE]).rows
+    count = stores.count()
+    picked = stores.where(F.col(POSITION).isin(0, count // 2, count - 1))
+    return [row[STORE] for row in picked.collect()]
 
 
 def leader_series(

@@ -1,6 +1,6 @@
 """The input tables of a folder, under their names and with their declared types."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from operator import getitem
 
@@ -22,6 +22,31 @@ _SUB_FOLDERS = ("", "air/", "hpg/", "data/", "data/air/", "data/hpg/")
 RUNS = ("a", "b")
 
 
+class InputFolder(str):
+    """The path of an input folder, with choices about reading it. Any job takes one as its folder.
+
+    ``single_line`` names the CSV tables in which no value has a line break. Only those can be split
+    over several tasks per file. ``forecasts`` gives the runs that lie outside the folder, each as a
+    CSV file or a folder that a forecast job has delivered to.
+    """
+
+    def __new__(
+        cls,
+        path: str,
+        single_line: Collection[str] = (),
+        forecasts: Mapping[str, str] | None = None,
+    ) -> "InputFolder":
+        folder = super().__new__(cls, str(path).rstrip("/"))
+        folder.single_line = frozenset(single_line)
+        folder.forecasts = {run_table(run): place for run, place in (forecasts or {}).items()}
+        return folder
+
+
+def run_table(run: str) -> str:
+    """The name of a forecast run's table."""
+    return f"forecast_run_{run}"
+
+
 class Catalog:
     """Lazy scans of ``<name>.parquet`` or ``<name>.csv``, each a file or a folder of files.
 
@@ -31,14 +56,12 @@ class Catalog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = folder if isinstance(folder, InputFolder) else InputFolder(folder)
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            path = self._locate(name)
-            read = read_csv if path.endswith(".csv") else _read_parquet
-            self._tables[name] = read(self.spark, path, schema_of(name))
+            self._tables[name] = self._open(name)
         return self._tables[name]
 
     def tables(self, names: Sequence[str]) -> list[DataFrame]:
@@ -76,13 +99,22 @@ class Catalog:
 
     def forecast_rows(self, runs: Sequence[str] = RUNS) -> DataFrame:
         """Every row of the given forecast runs, labelled by run."""
-        tables = self.tables([f"forecast_run_{run}" for run in runs])
+        tables = self.tables([run_table(run) for run in runs])
         return stack(dict(zip(runs, tables)), "run")
 
     def forecasts(self, runs: Sequence[str] = RUNS) -> DataFrame:
         """The usable forecasts of the given runs, with store and date."""
         return forecasts.usable(self.forecast_rows(runs))
 
+    def _open(self, name: str) -> DataFrame:
+        line_breaks = name not in self.folder.single_line
+        if name in self.folder.forecasts:
+            return forecasts.read_forecast(self.spark, self.folder.forecasts[name], line_breaks)
+        path = self._locate(name)
+        if path.endswith(".csv"):
+            return read_csv(self.spark, path, schema_of(name), line_breaks)
+        return _read_parquet(self.spark, path, schema_of(name))
+
     def _locate(self, name: str) -> str:
         for sub_folder in _SUB_FOLDERS:
             for extension in ("parquet", "csv"):

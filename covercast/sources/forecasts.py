@@ -73,12 +73,13 @@ def write_forecast(
     return version.path
 
 
-def read_forecast(spark: SparkSession, path: str) -> DataFrame:
+def read_forecast(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read the latest delivery to a folder, or plain CSV made elsewhere.
 
-    NaN and infinite values become null.
+    NaN and infinite values become null. If no id has ``line_breaks``, say so to have a large file
+    read by several tasks.
     """
-    rows = read_csv(spark, _current_files(spark, path), FORECAST)
+    rows = read_csv(spark, _current_files(spark, path), FORECAST, line_breaks)
     return rows.select(
         F.coalesce("id", F.lit("")).alias("id"), finite_or_null(VISITORS).alias(VISITORS)
     )
@@ -89,9 +90,11 @@ def read_set_aside(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, f"{_current_files(spark, folder)}/{_SET_ASIDE}", _SET_ASIDE_SCHEMA)
 
 
-def read_forecasts(spark: SparkSession, paths_by_run: Mapping[str, str]) -> DataFrame:
+def read_forecasts(
+    spark: SparkSession, paths_by_run: Mapping[str, str], line_breaks: bool = True
+) -> DataFrame:
     """Every row of several forecast files, labelled by run, with store and date decoded."""
-    reads = [partial(read_forecast, spark, path) for path in paths_by_run.values()]
+    reads = [partial(read_forecast, spark, path, line_breaks) for path in paths_by_run.values()]
     runs = stack(dict(zip(paths_by_run, concurrently(spark, reads))), "run")
     return decode_ids(runs).select("run", "id", STORE, DATE, VISITORS)
 

@@ -75,6 +75,8 @@ def stop_at(monkeypatch):
 @pytest.fixture(scope="session")
 def supplied():
     """Realistic tables of about 200 restaurants."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

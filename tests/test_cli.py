@@ -28,13 +28,37 @@ def test_a_model_is_trained_with_given_settings_and_used_later(spark, planted, t
     assert read_forecast(spark, f"{tmp_path}/forecast").count() == 12 * 14
 
 
-def test_a_result_can_be_stored(spark, messy, tmp_path):
-    main(["store_series", messy, "--stores", "['air_g']", "--result-dir", f"{tmp_path}/series"])
+def test_a_result_can_be_stored(spark, messy, tmp_path, caplog):
+    choice = ["--run", "a", "--stores", "['air_g', 'air_G', 'air_g']"]
+    main(["store_series", messy, *choice, "--result-dir", f"{tmp_path}/out"])
     series = """
-        SELECT run, air_store_id, visit_date, visitors, day_kind
-        FROM forecasts JOIN day_kinds USING (visit_date) WHERE air_store_id = 'air_g'
+        SELECT air_store_id, visit_date, visitors, day_kind
+        FROM (
+            SELECT DISTINCT run, unnest(['air_g', 'air_G']) AS air_store_id, visit_date
+            FROM forecasts WHERE run = 'a'
+        )
+        LEFT JOIN forecasts USING (run, air_store_id, visit_date) JOIN day_kinds USING (visit_date)
     """
-    assert sorted(spark.read.parquet(f"{tmp_path}/series").collect()) == sorted(ask(messy, series))
+    assert sorted(spark.read.parquet(f"{tmp_path}/out").collect()) == sorted(ask(messy, series))
+    assert "no forecast for the stores ['air_G']" in caplog.text
+
+
+def test_delivered_forecasts_are_reviewed_where_they_lie(spark, planted, tmp_path):
+    runs = []
+    for run, job in {"a": "mean_baseline_forecast", "b": "weekday_mean_forecast"}.items():
+        main([job, planted, "--output-dir", f"{tmp_path}/{job}"])
+        runs += ["--forecast", run, f"{tmp_path}/{job}", "--single-line", f"forecast_run_{run}"]
+    main(["compare_forecast_runs", planted, *runs, "--result-dir", f"{tmp_path}/review"])
+
+    days = spark.read.parquet(f"{tmp_path}/review").collect()
+    assert len(days) == 14
+    assert all(row.shared_stores == 12 and row.range_a == 0 < row.range_b for row in days)
+
+
+def test_a_job_that_writes_must_be_told_where(planted, capsys):
+    with pytest.raises(SystemExit):
+        main(["boosted_forecast", planted])
+    assert "required: --output-dir" in capsys.readouterr().err
 
 
 def test_a_missing_input_ends_with_a_plain_message(tmp_path, capsys):

@@ -9,16 +9,20 @@ import pytest
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from covercast import InputError
+from covercast import InputError, load_catalog
 from covercast.models import memory_cell
 from covercast.models.batches import roll_forward, score_batches
 from covercast.models.boosting import BoostedTrees
+from covercast.models.leafwise import LeafwiseTrees
 from covercast.models.network import SMALL_NETWORK, RecurrentNetwork
 from covercast.models.regression import MLlibLearner
+from covercast.plans.features.store_days import FEATURES
 from covercast.plans.forecasting import boosted, boosted_log, lag_backtests, networks, saved
 from covercast.plans.forecasting.horizon import METHODS, horizon_backtest
 from covercast.plans.forecasting.lag_forecasts import lag_model_forecast
-from covercast.sources.forecasts import read_set_aside
+from covercast.plans.forecasting.reviewed import forecast_and_review
+from covercast.sources.forecasts import read_forecast, read_set_aside, write_forecast
+from covercast.sources.schemas import FORECAST
 from covercast.sources.versions import VersionedFolder
 from tests.comparison import ask, run_together
 from tests.sample_data import MALFORMED_IDS, NEVER_OPEN, day, planted_tables, write_tables
@@ -47,7 +51,7 @@ def test_network_gradient_matches_finite_differences(units, width):
     np.testing.assert_allclose(memory_cell.gradient(weights, inputs, targets), slopes, atol=1e-8)
 
 
-def test_network_averaged_over_tasks_learns_a_curve_better_than_any_line(spark):
+def test_network_trained_over_many_tasks_learns_a_curve_better_than_any_line(spark):
     rows = spark.range(480_000, numPartitions=8).select(F.rand(1).alias("x"))
     model = RecurrentNetwork().fit(rows.withColumn("y", F.col("x") ** 2), ["x"], "y")
     error = model.predict(rows).agg(F.avg((F.col("predicted") - F.col("x") ** 2) ** 2)).first()[0]
@@ -55,6 +59,21 @@ def test_network_averaged_over_tasks_learns_a_curve_better_than_any_line(spark):
     assert error < error_of_best_line / 10
 
 
+def test_network_weights_owe_nothing_to_the_partitions_and_use_every_row(spark):
+    rows = spark.range(3000).selectExpr("id", "id % 64 / 64 AS x", "id % 61 / 64 AS y")
+    network = RecurrentNetwork(epochs=2, batches=2)
+    batch = F.pmod(F.xxhash64(F.lit(network.seed), *rows.columns), F.lit(2))
+    samples = rows.withColumn("batch", batch).toPandas()
+    expected = memory_cell.initial_weights(4, 1, network.seed)
+    for _, chosen in 2 * list(samples.groupby("batch")):
+        sums = memory_cell.batch_sums(expected, chosen[["x"]].to_numpy(), chosen.y.to_numpy())
+        expected = expected + network.step_size * memory_cell.descent(sums, 4, 1, network.damping)
+
+    fitted = run_together(lambda n: network.fit(rows.repartition(n), ["x"], "y"), [1, 4, 32])
+    for model in fitted.values():
+        np.testing.assert_allclose(model.result().weights, expected, atol=1e-9)
+
+
 @pytest.mark.parametrize("batch_size", [1, 7, 1000])
 def test_any_batch_model_scores_each_row_in_its_shape(spark, batch_size):
     def load_model():
@@ -256,6 +275,18 @@ def test_horizon_backtest_scores_every_method_on_the_hidden_days(spark, planted)
     assert scores["boosted_log"].rmsle < scores["overall_mean"].rmsle / 2
 
 
+def test_all_methods_are_scored_on_a_store_that_opens_inside_the_horizon(spark, folder_with):
+    tables = planted_tables()
+    tables["air_visit_data"] += [("air_late", day(number), 20) for number in range(135, 140)]
+    methods = ["overall_mean", "weekday_mean", "store_autoregression"]
+    scores = horizon_backtest(spark, folder_with(**tables), 14, methods).collect()
+    assert {row.method: (row.pairs, row.fallbacks) for row in scores} == {
+        "overall_mean": (173, 0),
+        "weekday_mean": (173, 0),
+        "store_autoregression": (173, 5),
+    }
+
+
 def test_horizon_backtest_hides_later_counts_and_bookings(spark, messy, monkeypatch):
     def latest_known(catalog):
         seen.append(catalog["air_visit_data"].selectExpr("max(visit_date)").first()[0])
@@ -276,6 +307,48 @@ def test_a_grid_may_span_several_settings(spark, planted):
     assert result.where("best").select(*grid).distinct().collect() == [(32, 0.001, 0.9)]
 
 
+def test_a_grid_fits_each_distinct_model_once(spark, planted, monkeypatch):
+    fit, fitted = BoostedTrees.fit, []
+    monkeypatch.setattr(BoostedTrees, "fit", lambda *given: fitted.append(given[0]) or fit(*given))
+    grid = {"max_leaves": [20, 25, 30, 35]}
+    result = boosted.boosted_grid_search(spark, planted, grid, TWO_TREES, n_splits=1)
+
+    assert sorted(trees.max_leaves for trees in fitted) == [16, 32]
+    used = dict(result.select("max_leaves", "leaves_used").collect())
+    assert used == {20: 16, 25: 16, 30: 16, 35: 32}
+
+
+def test_leaves_divide_the_rows_and_add_up_to_the_reported_error(spark, planted):
+    trees = LeafwiseTrees(rounds=3)
+    leaves = boosted.boosted_leaf_limits(spark, planted, [5, 11], trees).toPandas()
+    features, _, split = boosted.split_features(load_catalog(spark, planted))
+    rows = features.where("side = 'history'").withColumn("trains", split.is_train).toPandas()
+    inputs = rows[FEATURES].to_numpy(float)
+
+    for limit, own in leaves.groupby("max_leaves"):
+        lower, upper = (np.array(list(own[f"{end}_bounds"]), float) for end in ("lower", "upper"))
+        inside = ~((inputs[:, None] <= lower) | (inputs[:, None] > upper)).any(axis=2)
+        errors = (inside @ own.leaf_value.to_numpy() - rows.visitors)[~rows.trains]
+
+        assert own.groupby("boosting_round").size().tolist() == [limit] * 3
+        assert (inside.sum(axis=1) == 3).all()
+        assert inside[rows.trains].sum(axis=0).tolist() == own.train_rows.tolist()
+        np.testing.assert_allclose(own.validation_mse, (errors**2).mean())
+        assert (errors**2).mean() < 0.2 * rows.visitors.var()
+
+
+def test_the_review_judges_the_newest_delivered_forecasts(spark, planted, tmp_path):
+    write_forecast(spark.createDataFrame([("air_old_2020-01-01", 1.0)], FORECAST), f"{tmp_path}/a")
+    result = forecast_and_review(spark, planted, str(tmp_path), TWO_TREES, TWO_TREES).toPandas()
+
+    for run, own in result.groupby("run"):
+        delivered = read_forecast(spark, f"{tmp_path}/{run}").toPandas()
+        assert sorted(own.visitors) == sorted(delivered.visitors)
+    of_day = result.groupby(["run", "visit_date"]).visitors
+    assert len(result) == 2 * 12 * 14 and (result.stores == 12).all()
+    np.testing.assert_allclose(result.mean_visitors, of_day.transform("mean"))
+
+
 def test_a_saved_model_needs_neither_visits_nor_the_same_column_order(spark, messy, tmp_path):
     before = saved.train_and_save_model(spark, messy, f"{tmp_path}/model", TWO_TREES)
     inputs = tmp_path / "inputs"

@@ -12,7 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from covercast import Catalog, InputError, load_catalog
+from covercast import Catalog, InputError, InputFolder, load_catalog
 from covercast.plans.inputs.stores import shared_store_codes
 from covercast.plans.inputs.validation import describe_inputs, source_validation_report
 from covercast.plans.upkeep.forecasts import forecast_file_export
@@ -51,6 +51,19 @@ def test_csv_from_other_tools_is_found_and_read_by_its_header(spark, tmp_path):
     assert Catalog(spark, tmp_path)["air_visit_data"].collect() == [("air_a", date(2024, 1, 2), 5)]
 
 
+def test_one_large_file_is_split_once_it_is_known_to_have_no_line_breaks(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "100k")
+    lines = [f"air_{number},2024-01-02,{number}" for number in range(20_000)]
+    text = "\n".join(["air_store_id,visit_date,visitors", *lines])
+    (tmp_path / "air_visit_data.csv").write_text(text)
+    whole, split = (
+        Catalog(spark, InputFolder(tmp_path, single_line))["air_visit_data"]
+        for single_line in ([], ["air_visit_data"])
+    )
+    assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+    assert sorted(split.collect()) == sorted(whole.collect())
+
+
 def test_numbers_that_are_not_finite_may_be_spelled_as_in_python_or_java(spark, tmp_path):
     file = tmp_path / "forecast.csv"
     file.write_text("id,visitors\na,nan\nb,NaN\nc,inf\nd,-inf\ne,Infinity\n")
@@ -186,3 +199,9 @@ def test_a_cluster_must_name_a_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
+def test_a_local_session_falls_back_on_its_warehouse():
+    machine = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": "file:/tables"}
+    assert shared_folder(SimpleNamespace(sparkContext=machine, conf=settings)) == "file:/tables"
