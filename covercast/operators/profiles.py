@@ -24,15 +24,6 @@ def _statistics(name: str, value: Column, rank_error: float | None = None) -> di
     return dict(zip(statistic_names(name), aggregates))
 
 
-def statistics_of_array(name: str, ascending: Column) -> dict[str, Column]:
-    """The same five statistics from a sorted array that holds at least one value."""
-    size = F.size(ascending)
-    mean = F.aggregate(ascending, F.lit(0.0), lambda total, value: total + value) / size
-    median = ascending[F.floor((size - 1) / 2)] / 2 + ascending[F.floor(size / 2)] / 2
-    values = [ascending[0], mean, median, ascending[size - 1], size.cast("bigint")]
-    return dict(zip(statistic_names(name), values))
-
-
 def weekday_profile(
     df: DataFrame, entity: str, date: str, value: str, rank_error: float | None = None
 ) -> DataFrame:

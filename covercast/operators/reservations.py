@@ -36,13 +36,6 @@ def reservation_rollup(bookings: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def add_rollups(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The rollup of two sets of bookings, from the rollup of each."""
-    keys = [name for name in first.columns if name not in TOTALS]
-    sums = [F.sum(name).alias(name) for name in TOTALS]
-    return first.unionByName(second).groupBy(keys).agg(*sums)
-
-
 def latest_booking(bookings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and visit date: ``made_at``, ``visit_at`` and ``size`` of the booking made last.
 

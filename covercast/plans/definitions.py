@@ -2,8 +2,10 @@
 
 A job's statement lies beside its code as ``<job>.sql``, in DuckDB's dialect, over the input tables.
 The terms that many statements use, such as ``observations``, are defined once in ``terms.sql``.
+A job's name in braces stands for that job's whole statement.
 """
 
+import re
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent
@@ -16,4 +18,5 @@ def with_terms(statement: str) -> str:
 
 def sql_definitions() -> dict[str, str]:
     """The runnable statement of every job that has one, by the job's name."""
-    return {path.stem: with_terms(path.read_text()) for path in sorted(_FOLDER.glob("*/*.sql"))}
+    texts = {path.stem: with_terms(path.read_text()) for path in sorted(_FOLDER.glob("*/*.sql"))}
+    return {job: re.sub("{([a-z_]+)}", lambda name: texts[name[1]], texts[job]) for job in texts}

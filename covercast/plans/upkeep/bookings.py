@@ -1,21 +1,18 @@
 """Booking exports loaded into typed tables, and daily totals kept current load by load."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covercast.conventions import DATE, HPG_STORE, VISIT_AT
-from covercast.functions.dates import month_key
-from covercast.operators.reservations import add_rollups, reservation_rollup
+from covercast.operators.reservations import TOTALS, reservation_rollup
 from covercast.session import concurrently
 from covercast.sources.booking_lines import FIELDS, LINE_KEY, parse_booking_lines
 from covercast.sources.catalog import Catalog
 from covercast.sources.scratch import cached, scratch_folder
 from covercast.sources.tables import Load, StoredTable
 
-TOTALS_COLUMNS = "visit_date date, bookings bigint, lead_days bigint, reserved bigint"
-
 
 class BookingImports:
     """The bookings read from export files, stored by month of visit, and the faulty lines."""
@@ -28,7 +25,7 @@ class BookingImports:
         )
         self._spark = spark
         self.bookings = StoredTable(
-            spark, f"{folder}/bookings", f"{line}, {booking}", month_key(VISIT_AT)
+            spark, f"{folder}/bookings", f"{line}, {booking}", partition_by=VISIT_AT
         )
         self.quarantine = StoredTable(
             spark, f"{folder}/quarantine", f"{line}, status string, line_text string"
@@ -36,11 +33,15 @@ class BookingImports:
 
     def ingest(self, lines: DataFrame) -> None:
         """Store the lines that are new. A file can be sent again, whole or in part, at no harm."""
+
+        def add_new(table: StoredTable, rows: DataFrame, identity: Sequence[str]) -> None:
+            table.add(rows.join(table.read(among=rows.select(*identity)), LINE_KEY, "anti"))
+
         is_good = F.col("status") == "ok"
         with cached(parse_booking_lines(lines)) as parsed:
             steps = [
-                lambda: self.bookings.insert_new(parsed.where(is_good), LINE_KEY),
-                lambda: self.quarantine.insert_new(parsed.where(~is_good), LINE_KEY),
+                lambda: add_new(self.bookings, parsed.where(is_good), [*LINE_KEY, VISIT_AT]),
+                lambda: add_new(self.quarantine, parsed.where(~is_good), LINE_KEY),
             ]
             concurrently(self._spark, steps)
 
@@ -60,6 +61,13 @@ def booking_csv_ingest(
     return imports.read()
 
 
+def stored_totals(spark: SparkSession, folder: str, keys: Sequence[str]) -> StoredTable:
+    """Booking totals per visit date and the given text keys. What is added to them adds up."""
+    columns = [*(f"{key} string" for key in keys), f"{DATE} date", *(f"{n} bigint" for n in TOTALS)]
+    sums = {name: F.sum(name) for name in TOTALS}
+    return StoredTable(spark, folder, ", ".join(columns), [*keys, DATE], sums, partition_by=DATE)
+
+
 def apply_booking_loads(
     spark: SparkSession, folder: str, loads: Mapping[str, DataFrame]
 ) -> DataFrame:
@@ -68,7 +76,7 @@ def apply_booking_loads(
     A load that the table already holds is passed over unread. After a stop, offer all loads again:
     the job carries on with the first one that is missing.
     """
-    totals = StoredTable(spark, folder, f"{HPG_STORE} string, {TOTALS_COLUMNS}", month_key(DATE))
+    totals = stored_totals(spark, folder, [HPG_STORE])
     for name, bookings in loads.items():
-        totals.merge(reservation_rollup(bookings, [HPG_STORE]), add_rollups, Load(name))
+        totals.add(reservation_rollup(bookings, [HPG_STORE]), Load(name))
     return totals.read()

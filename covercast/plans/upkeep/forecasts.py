@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covercast.conventions import DATE, STORE_DAY, VISITORS
-from covercast.functions.dates import month_key
 from covercast.sources.catalog import RUNS, Catalog
 from covercast.sources.forecasts import read_forecast, unusable, usable, write_forecast
-from covercast.sources.scratch import scratch_folder
-from covercast.sources.tables import Load, StoredTable
+from covercast.sources.scratch import cached, scratch_folder
+from covercast.sources.tables import StoredTable
 
 
 def forecast_file_export(
@@ -34,25 +33,19 @@ class PublishedForecasts:
             "air_store_id string, visit_date date, visitors double, run string, "
             "replaced_visitors double"
         )
-        self._table = StoredTable(spark, folder, columns, month_key(DATE))
+        self._table = StoredTable(spark, folder, columns, keys=STORE_DAY, partition_by=DATE)
 
     def publish(self, run: str, forecasts: DataFrame) -> None:
-        """Let a run's forecasts replace or add to the stored ones. A run is published only once."""
-        new = forecasts.select(*STORE_DAY, F.col(VISITORS).alias("new"))
-
-        def replace(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            is_new = F.col("new").isNotNull()
-            return stored.join(changes, STORE_DAY, "full").withColumns(
-                {
-                    VISITORS: F.coalesce("new", VISITORS),
-                    "run": F.when(is_new, run).otherwise(F.col("run")),
-                    "replaced_visitors": F.when(is_new, F.col(VISITORS)).otherwise(
-                        F.col("replaced_visitors")
-                    ),
-                }
-            )
-
-        self._table.merge(new, replace, Load(run))
+        """Let a run's forecasts replace or add to the stored ones.
+
+        A row that already has this run and value is left as it is. So publishing a run again
+        changes nothing, while a revised run under the same label takes effect.
+        """
+        with cached(forecasts.select(*STORE_DAY, F.col(VISITORS).alias("new"))) as new:
+            both = new.join(self._table.read(among=new.select(STORE_DAY)), STORE_DAY, "left")
+            is_stored = F.col("run").eqNullSafe(run) & F.col(VISITORS).eqNullSafe(F.col("new"))
+            changed = both.where(~is_stored).withColumn("replaced_visitors", F.col(VISITORS))
+            self._table.add(changed.withColumns({VISITORS: F.col("new"), "run": F.lit(run)}))
 
     def read(self) -> DataFrame:
         """Each current value, its ``run``, and the value that it replaced."""

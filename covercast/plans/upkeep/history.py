@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covercast.conventions import DATE, STORE, STORE_DAY, VISITORS
-from covercast.functions.dates import month_key
-from covercast.operators.joins import greatest_per_key, join_attributes
+from covercast.operators.joins import greatest_per_key
 from covercast.operators.profiles import DOW, weekday_profile
 from covercast.session import concurrently
 from covercast.sources.catalog import Catalog
 from covercast.sources.schemas import SCHEMAS
 from covercast.sources.scratch import scratch_folder
 from covercast.sources.tables import Load, StoredTable
-from covercast.sources.visits import has_valid_count, observations
+from covercast.sources.visits import has_valid_count
 
 PROFILE_COLUMNS = (
     "air_store_id string, dow int, min_visitors bigint, mean_visitors double, "
@@ -35,77 +34,90 @@ class VisitHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        report = SCHEMAS["visit_updates"].toDDL()
         self._spark = spark
         self._counts = StoredTable(
-            spark, f"{folder}/history", f"{report}, first_count bigint", month_key(DATE)
+            spark,
+            f"{folder}/history",
+            "air_store_id string, visit_date date, first_count bigint, "
+            "report struct<received_at: timestamp_ntz, visitors: bigint>",
+            keys=STORE_DAY,
+            combine={name: F.max(name) for name in ("first_count", "report")},
+            partition_by=DATE,
         )
-        self._rejected = StoredTable(spark, f"{folder}/rejected", report)
+        reports = SCHEMAS["visit_updates"].toDDL()
+        self._rejected = StoredTable(spark, f"{folder}/rejected", reports, partition_by=DATE)
 
     def start(self, observations: DataFrame) -> None:
         """Write the history that reports are applied to. Does nothing if there already is one."""
         if not self._counts.exists():
-            unreported = {_RECEIVED: F.lit(None), "first_count": F.col(VISITORS)}
-            self._counts.append(observations.withColumns(unreported))
+            unreported = {"first_count": F.col(VISITORS), "report": F.lit(None)}
+            self._counts.add(observations.withColumns(unreported))
 
     def apply(self, updates: DataFrame, load: Load | None = None) -> None:
-        """Merge the valid reports into their months, and quarantine the others."""
+        """Store the valid reports and quarantine the others, without reading the history.
+
+        A named load is taken once and whole. Of an unnamed one, the quarantine takes only the
+        reports that it lacks, so that offering it again changes nothing either.
+        """
+        rejected = updates.where(~has_valid_count()).select(SCHEMAS["visit_updates"].names)
+        if load is None:
+            rejected = rejected.exceptAll(self._rejected.read(among=rejected.select(STORE_DAY)))
+        reported = {"first_count": F.lit(None), "report": F.struct(_RECEIVED, VISITORS)}
+        winners = winning_updates(updates).withColumns(reported)
         steps = [
-            lambda: self._counts.merge(winning_updates(updates), _keep_newer, load),
-            lambda: self._rejected.append(updates.where(~has_valid_count()), load),
+            lambda: self._counts.add(winners, load),
+            lambda: self._rejected.add(rejected, load),
         ]
         concurrently(self._spark, steps)
 
-    def read(self) -> DataFrame:
-        """The history, with each day's ``outcome``: ``inserted``, ``updated`` or ``unchanged``."""
+    def read(self, stores: DataFrame | None = None) -> DataFrame:
+        """The days of all or some stores, each ``inserted``, ``updated`` or ``unchanged``."""
+        report, first_count = F.col("report"), F.col("first_count")
         outcome = (
-            F.when(F.isnull("first_count"), "inserted")
-            .when(F.col("first_count") != F.col(VISITORS), "updated")
+            F.when(first_count.isNull(), "inserted")
+            .when(first_count != report[VISITORS], "updated")
             .otherwise("unchanged")
         )
-        return self._counts.read().withColumn("outcome", outcome).drop("first_count")
+        return self._counts.read(among=stores).select(
+            *STORE_DAY,
+            F.coalesce(report[VISITORS], first_count).alias(VISITORS),
+            report[_RECEIVED].alias(_RECEIVED),
+            outcome.alias("outcome"),
+        )
 
     def rejected(self) -> DataFrame:
         """The reports that had a null or negative count."""
         return self._rejected.read()
 
 
-def _keep_newer(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    report = F.struct(_RECEIVED, VISITORS)
-    both = stored.select(*STORE_DAY, "first_count", report.alias("old")).join(
-        winners.select(*STORE_DAY, report.alias("new")), STORE_DAY, "full"
-    )
-    newer = both.withColumn("newer", F.greatest("old", "new"))
-    return newer.select(*STORE_DAY, "first_count", "newer.*")
-
-
 class StoredProfile:
-    """Guest statistics per store and weekday, stored by weekday, that follow corrections."""
+    """Guest statistics per store and weekday, with the corrected history that they follow."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._history = VisitHistory(spark, folder)
         columns = f"{PROFILE_COLUMNS}, refreshed boolean"
-        self._table = StoredTable(spark, folder, columns, F.col(DOW))
+        self._table = StoredTable(spark, f"{folder}/profile", columns, keys=[STORE, DOW])
 
     def start(self, observations: DataFrame) -> None:
-        """Write the statistics of the uncorrected history. Does nothing if they exist."""
+        """Write the uncorrected history and its statistics, unless they exist."""
+        self._history.start(observations)
         if not self._table.exists():
-            profile = weekday_profile(observations, STORE, DATE, VISITORS)
-            self._table.append(profile.withColumn("refreshed", F.lit(False)))
+            profile = weekday_profile(self._history.read(), STORE, DATE, VISITORS)
+            self._table.add(profile.withColumn("refreshed", F.lit(False)))
 
-    def refresh(self, visits: DataFrame, updates: DataFrame) -> None:
-        """Recompute just the store-weekdays that the updates touch, and mark them ``refreshed``.
+    def refresh(self, updates: DataFrame) -> None:
+        """Correct the history; recompute the store-weekdays touched and mark them ``refreshed``.
 
-        A minimum or median cannot be adjusted, so their counts are fetched from ``visits``; the
-        rest of it is dropped in the scan. ``visits`` must hold all earlier corrections, and may
-        hold copies of rows and these updates too.
+        A minimum or median cannot be adjusted, so their counts are fetched from the history,
+        which holds the corrections of earlier refreshes too.
         """
-        winners = winning_updates(updates).drop(_RECEIVED)
-        touched = winners.groupBy(STORE).agg(F.collect_set(F.weekday(DATE)).alias("weekdays"))
-        of_stores = join_attributes(visits, touched, STORE)
-        earlier = observations(of_stores.where(F.array_contains("weekdays", F.weekday(DATE))))
-        corrected = earlier.join(winners, STORE_DAY, "anti").unionByName(winners)
-        profile = weekday_profile(corrected, STORE, DATE, VISITORS)
-        self._table.upsert(profile.withColumn("refreshed", F.lit(True)), [STORE, DOW])
+        self._history.apply(updates)
+        valid = updates.where(has_valid_count())
+        touched = valid.select(STORE, F.weekday(DATE).alias(DOW)).distinct()
+        days = self._history.read(touched.select(STORE)).withColumn(DOW, F.weekday(DATE))
+        profile = weekday_profile(days.join(touched, [STORE, DOW], "semi"), STORE, DATE, VISITORS)
+        self._table.add(profile.withColumn("refreshed", F.lit(True)))
 
     def read(self) -> DataFrame:
         """The current statistics."""
@@ -131,10 +143,10 @@ def weekday_profile_refresh(
 ) -> DataFrame:
     """Store the weekday statistics and refresh those that the corrections touch.
 
-    On a later run with new corrections, ``air_visit_data`` must already hold the earlier ones.
+    A later run on the same folder adds its corrections to those of the earlier ones.
     """
     catalog = Catalog(spark, data_dir)
     profile = StoredProfile(spark, output_dir or scratch_folder(spark, "weekday-profile"))
     profile.start(catalog.observations())
-    profile.refresh(catalog["air_visit_data"], catalog["visit_updates"])
+    profile.refresh(catalog["visit_updates"])
     return profile.read()

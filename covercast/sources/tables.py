@@ -1,18 +1,24 @@
 """Parquet tables that jobs keep up to date, one load after another."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
+from covercast.functions import named
+from covercast.functions.dates import month_key
 from covercast.sources.filesystem import Location
-from covercast.sources.scratch import cached, small_table
+from covercast.sources.scratch import small_table
 from covercast.sources.versions import VersionedFolder
 
+# From this many segments on, the newest ones are combined.
+MAX_SEGMENTS = 8
+
 _PART = "part"
+_WRITTEN_IN = "_written_in"
 
 
 class Load(NamedTuple):
@@ -27,125 +33,123 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class _Contents:
-    """The partition folders that make up a version, and the last load number seen per name."""
+    """A version's segments with their sizes, oldest first, and the last load number per name."""
 
-    folders: list[str] = field(default_factory=list)
+    segments: dict[str, int] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
 
-    def include(self, load: Load | None) -> bool:
-        return load is not None and self.loads.get(load.name, -1) >= load.number
-
 
 class StoredTable:
-    """A partitioned table in a :class:`VersionedFolder`.
+    """A table in a :class:`VersionedFolder`, at which a change costs only as much as its rows.
 
-    A change reads and writes only the partitions that its rows fall into; the new version points
-    to the earlier files for the rest. The rows and the record of their load become visible in one
-    step, so a stop at any moment leaves a complete table and a retry counts nothing twice.
+    Each change is written as a segment of its own. Its rows and the record of its load become
+    visible in one step, so a stop at any moment leaves a complete table and a retry counts nothing
+    twice.
 
-    ``partition`` is a whole number with few distinct values, such as the month of a date. Rows
-    that are merged with each other must agree in it.
+    With ``keys``, a change has one row per key, and reading leaves one: the newest, or the result
+    of the aggregates in ``combine``, which must not mind being applied in stages. Segments are
+    partitioned by the month of ``partition_by``, or by its value if it is a small number.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, columns: str, partition: Column | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        columns: str,
+        keys: Sequence[str] = (),
+        combine: Mapping[str, Column] | None = None,
+        partition_by: str | None = None,
     ):
         self._spark = spark
         self._versions = VersionedFolder(spark, root)
         self._schema = StructType.fromDDL(columns)
-        self._partitioned = partition is not None
-        self._partition = F.coalesce(partition, F.lit(0)) if self._partitioned else F.lit(0)
+        self._keys, self._partition_by = list(keys), partition_by
+        values = [name for name in self._schema.names if name not in keys]
+        self._combine = combine or {name: F.max_by(name, _WRITTEN_IN) for name in values}
 
     def exists(self) -> bool:
         """Whether any change has been completed."""
         return self._versions.latest() is not None
 
-    def read(self) -> DataFrame:
-        """The current rows. Later changes to the table don't affect the returned frame."""
-        return self._scan(self._contents().folders)
-
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the partitions that ``rows`` fall into."""
-        return self._scan(self._folders_of(rows, self._contents()))
-
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add the rows without reading the stored ones."""
-        contents = self._contents()
-        if not contents.include(load):
-            self._publish(rows, contents, load)
-
-    def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose keys are not stored yet."""
-        self.append(rows.join(self.read_partitions_of(rows), list(keys), "left_anti"))
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], load: Load | None = None) -> None:
-        """Add the rows, in place of any stored rows with the same keys."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or just those that agree with a row of ``among`` in all its columns.
 
-        def displace(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, list(keys), "left_anti").unionByName(new)
-
-        with cached(rows):
-            self.merge(rows, displace, load)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        load: Load | None = None,
-    ) -> None:
-        """Replace the partitions that ``changes`` fall into by ``combine(their rows, changes)``.
-
-        ``changes`` is read twice, first just for its partitions, so it must be deterministic.
+        These must be among the keys, if there are any. If one is ``partition_by``, other
+        partitions are not opened. Later changes to the table don't affect the returned frame.
         """
+        return self._read(list(self._contents().segments), among)
+
+    def add(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Store a change, unless its load is already there."""
         contents = self._contents()
-        if contents.include(load):
+        if load and contents.loads.get(load.name, -1) >= load.number:
             return
-        touched = self._folders_of(changes, contents)
-        kept = _Contents(sorted(set(contents.folders) - set(touched)), contents.loads)
-        self._publish(combine(self._scan(touched), changes), kept, load)
+        if len(contents.segments) >= MAX_SEGMENTS:
+            contents = self._compact(contents)
+        loads = contents.loads | ({load.name: load.number} if load else {})
+        self._publish(rows, _Contents(contents.segments, loads))
 
     def superseded_folders(self) -> list[str]:
-        """The partition folders of earlier versions that the table no longer uses.
+        """The folders of earlier versions that the table no longer uses.
 
         They are never removed here. A retention job can expire them once no reader needs them.
         """
-        current = self._versions.latest()
-        if current is None:
-            return []
-        earlier = [name for name in self._versions.names() if name < current.name]
-        found = {folder for name in earlier for folder in self._folders_in(name)}
-        unused = found - set(_Contents(**current.notes).folders)
-        return [f"{self._versions.root}/{folder}" for folder in sorted(unused)]
-
-    def _folders_in(self, version: str) -> list[str]:
-        names = Location(self._spark, f"{self._versions.root}/{version}").children()
-        return [f"{version}/{name}" for name in names if name.startswith(f"{_PART}=")]
+        used = self._contents().segments
+        earlier = [name for name in self._versions.names() if name < max(used, default="")]
+        return [f"{self._versions.root}/{name}" for name in earlier if name not in used]
 
     def _contents(self) -> _Contents:
         version = self._versions.latest()
         return _Contents(**version.notes) if version else _Contents()
 
-    def _folders_of(self, rows: DataFrame, contents: _Contents) -> list[str]:
-        if not (self._partitioned and contents.folders):
-            return contents.folders
-        values = rows.select(self._partition).distinct().collect()
-        endings = tuple(f"/{_PART}={value}" for (value,) in values)
-        return [folder for folder in contents.folders if folder.endswith(endings)]
+    def _compact(self, contents: _Contents) -> _Contents:
+        """Combine the segments from the oldest one that those after it have outgrown.
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+        A row is thus rewritten only when the data behind it has doubled.
+        """
+        names, sizes = list(contents.segments), list(contents.segments.values())
+        outgrown = (at for at in range(len(sizes) - 1) if sizes[at] <= sum(sizes[at + 1 :]))
+        first = next(outgrown, None)
+        if first is None:
+            return contents
+        kept = _Contents(dict(zip(names[:first], sizes)), contents.loads)
+        return self._publish(self._read(names[first:]), kept)
+
+    def _partition(self) -> Column:
+        if self._partition_by is None:
+            return F.lit(0)
+        is_number = isinstance(self._schema[self._partition_by].dataType, IntegralType)
+        return F.zeroifnull(self._partition_by if is_number else month_key(self._partition_by))
+
+    def _read(self, segments: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+        roots = [f"{self._versions.root}/{segment}" for segment in segments]
+        parts = [(root, name) for root in roots for name in Location(self._spark, root).children()]
+        wanted = {name for _, name in parts if name.startswith(f"{_PART}=")}
+        if wanted and among is not None and self._partition_by in among.columns:
+            values = among.select(self._partition()).distinct().collect()
+            wanted = {f"{_PART}={value}" for (value,) in values}
+        paths = [f"{root}/{name}" for root, name in parts if name in wanted]
+        if not paths:
             return small_table(self._spark, [], self._schema.toDDL())
-        paths = [f"{self._versions.root}/{folder}" for folder in folders]
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _publish(self, rows: DataFrame, kept: _Contents, load: Load | None) -> None:
+        rows = self._spark.read.schema(f"{self._schema.toDDL()}, {_WRITTEN_IN} int").parquet(*paths)
+        if among is not None:
+            others = among.toDF(*(f"_{name}" for name in among.columns))
+            agree = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in among.columns]
+            rows = rows.join(others, agree, "left_semi")
+        if self._keys and len(segments) > 1:
+            rows = rows.groupBy(self._keys).agg(*named(self._combine))
+        return rows.select(self._schema.names)
+
+    def _publish(self, rows: DataFrame, kept: _Contents) -> _Contents:
         rows = rows.select([F.col(column.name).cast(column.dataType) for column in self._schema])
-        rows = rows.withColumn(_PART, self._partition)
-        if self._partitioned:
+        rows = rows.withColumn(_PART, self._partition())
+        if self._partition_by:
             # Few files per partition, while adaptive execution splits a large one over many tasks.
             rows = rows.hint("rebalance", _PART)
         with self._versions.new_version() as version:
+            rows = rows.withColumn(_WRITTEN_IN, F.lit(int(version.name[1:])))
             rows.write.partitionBy(_PART).parquet(version.path)
-            folders = kept.folders + self._folders_in(version.name)
-            loads = kept.loads | ({load.name: load.number} if load else {})
-            version.notes.update(asdict(_Contents(folders, loads)))
+            size = Location(self._spark, version.path).size()
+            contents = _Contents(kept.segments | {version.name: size}, kept.loads)
+            version.notes.update(asdict(contents))
+        return contents

@@ -1,7 +1,7 @@
 """Results that stay current as visits, bookings and corrections arrive.
 
 Late rows must always count, so no job can use a watermark, and without one Spark's state would grow
-for ever on the executors. The stored table is the state instead. Each batch is merged into the
-partitions that it touches, and the table records the batch's number along with its rows. A job that
-is started again on the same folder resumes where it stopped.
+for ever on the executors. The stored table is the state instead. Each batch adds only the rows that
+it changes, and the table records the batch's number along with them. A job that is started again on
+the same folder resumes where it stopped.
 """

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from covercast.conventions import DATE, HPG_STORE, STORE
-from covercast.functions.dates import month_key
-from covercast.operators.reservations import add_rollups
+from covercast.conventions import HPG_STORE, STORE
 from covercast.operators.unions import stack
 from covercast.plans.bookings.systems import BookingSystems, under_own_ids
-from covercast.plans.upkeep.bookings import TOTALS_COLUMNS
+from covercast.plans.upkeep.bookings import stored_totals
 from covercast.sources.tables import Load, StoredTable
 from covercast.streaming.jobs import StreamingJob
 
@@ -21,8 +19,7 @@ class BookingTotalsJob(StreamingJob):
 
     @cached_property
     def _totals(self) -> StoredTable:
-        columns = f"source string, {STORE} string, {TOTALS_COLUMNS}"
-        return StoredTable(self.spark, f"{self.folder}/totals", columns, month_key(DATE))
+        return stored_totals(self.spark, f"{self.folder}/totals", ["source", STORE])
 
     def start(self, air: DataFrame, hpg: DataFrame, links: DataFrame) -> StreamingQuery:
         """Follow the two booking streams. ``links`` is the static table of linked store ids."""
@@ -32,7 +29,7 @@ class BookingTotalsJob(StreamingJob):
                 return batch.where(F.col("source") == source).withColumnRenamed("store_id", store)
 
             systems = BookingSystems(of_system("air", STORE), of_system("hpg", HPG_STORE), links)
-            self._totals.merge(stack(systems.totals(), "source"), add_rollups, load)
+            self._totals.add(stack(systems.totals(), "source"), load)
 
         return self._start_loading(under_own_ids(air, hpg), add)
 

@@ -8,79 +8,70 @@ from pyspark.sql.streaming import StreamingQuery
 
 from covercast.conventions import DATE, STORE, STORE_DAY, VISITORS
 from covercast.functions import named
-from covercast.functions.dates import month_key
 from covercast.operators.calendars import within_span_of
-from covercast.operators.profiles import DOW, statistics_of_array
+from covercast.operators.profiles import DOW, weekday_profile
 from covercast.plans.review.accuracy import ACTUAL, forecast_errors
 from covercast.plans.upkeep.history import PROFILE_COLUMNS
-from covercast.sources.scratch import cached
 from covercast.sources.tables import Load, StoredTable
-from covercast.sources.visits import has_valid_count, observations
+from covercast.sources.visits import observations
 from covercast.streaming.jobs import StreamingJob
 
-# The dated counts behind a stored row, oldest first. A set of them absorbs repeats and late rows.
-_DAYS_COLUMN = "days array<struct<visit_date: date, visitors: bigint>>"
+_OBSERVATION_COLUMNS = "air_store_id string, visit_date date, visitors bigint"
 
 
 class WeekdayProfileJob(StreamingJob):
     """Keeps the guest statistics of each store and weekday, with an exact median.
 
-    A row carries its counts, one per week. The table is partitioned by weekday, so a batch of one
-    day's counts leaves six sevenths of it alone.
+    A batch stores its counts and the statistics of the store-weekdays that it touches. The median
+    needs their earlier counts, so those are kept by weekday: one day's batch reads a seventh.
     """
 
+    @cached_property
+    def _counts(self) -> StoredTable:
+        columns, keys = f"{_OBSERVATION_COLUMNS}, dow int", [STORE, DOW, DATE]
+        return StoredTable(self.spark, f"{self.folder}/counts", columns, keys, partition_by=DOW)
+
     @cached_property
     def _profile(self) -> StoredTable:
-        columns = f"{PROFILE_COLUMNS}, {_DAYS_COLUMN}"
-        return StoredTable(self.spark, f"{self.folder}/profile", columns, F.col(DOW))
+        return StoredTable(self.spark, f"{self.folder}/profile", PROFILE_COLUMNS, [STORE, DOW])
 
     def start(self, visits: DataFrame) -> StreamingQuery:
         """Follow a stream of daily counts."""
 
         def add(batch: DataFrame, load: Load) -> None:
-            cells = batch.where(has_valid_count()).groupBy(STORE, F.weekday(DATE).alias(DOW))
-            arrived = cells.agg(F.collect_set(F.struct(DATE, VISITORS)).alias("new_days"))
-            self._profile.merge(arrived, _extend_profile, load)
+            self._counts.add(observations(batch).withColumn(DOW, F.weekday(DATE)), load)
+            touched = batch.select(STORE, F.weekday(DATE).alias(DOW)).distinct()
+            counts = self._counts.read(among=touched)
+            self._profile.add(weekday_profile(counts, STORE, DATE, VISITORS), load)
 
         return self._start_loading(visits, add)
 
     def read(self) -> DataFrame:
         """The statistics so far."""
-        return self._profile.read().drop("days")
-
-
-def _extend_profile(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    together = F.coalesce(F.concat("days", "new_days"), "days", "new_days")
-    # Dropping equal neighbours takes linear time, where ``array_union`` of structs is quadratic.
-    distinct = F.filter("days", lambda entry, at: ~entry.eqNullSafe(F.get("days", at - 1)))
-    return (
-        stored.join(arrived, [STORE, DOW], "full")
-        .withColumn("days", F.sort_array(together))
-        .withColumn("days", distinct)
-        .withColumn("counts", F.sort_array(F.col("days")[VISITORS]))
-        .withColumns(statistics_of_array(VISITORS, F.col("counts")))
-    )
+        return self._profile.read()
 
 
 class LatestCountsJob(StreamingJob):
-    """Keeps each store's most recent counts, ready as the input of its next lag forecast."""
+    """Keeps each store's most recent counts, ready as the input of its next lag forecast.
+
+    A batch writes one row for each store that it has news of.
+    """
 
     @cached_property
     def _latest(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/latest", f"{STORE} string, {_DAYS_COLUMN}")
+        columns = f"{STORE} string, days array<struct<visit_date: date, visitors: bigint>>"
+        return StoredTable(self.spark, f"{self.folder}/latest", columns, [STORE])
 
     def start(self, visits: DataFrame, look_back: int = 7) -> StreamingQuery:
         """Follow a stream of daily counts, keeping ``look_back`` of them per store."""
 
-        def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            known = observations(stored.select(STORE, F.inline("days")).unionByName(arrived))
+        def add(batch: DataFrame, load: Load) -> None:
+            stored = self._latest.read(among=batch.select(STORE).distinct())
+            known = observations(stored.select(STORE, F.inline("days")).unionByName(batch))
             age = F.row_number().over(Window.partitionBy(STORE).orderBy(F.desc(DATE)))
             latest = known.withColumn("age", age).where(F.col("age") <= look_back)
             days = F.sort_array(F.collect_list(F.struct(DATE, VISITORS)))
-            return latest.groupBy(STORE).agg(days.alias("days"))
-
-        def add(batch: DataFrame, load: Load) -> None:
-            self._latest.merge(batch, keep_latest, load)
+            self._latest.add(latest.groupBy(STORE).agg(days.alias("days")), load)
 
         return self._start_loading(visits, add)
 
@@ -98,33 +89,39 @@ class LatestCountsJob(StreamingJob):
 class ForecastErrorJob(StreamingJob):
     """Keeps the error of each forecast run per day, as the real counts arrive.
 
-    Each forecast is stored once with its count, and the errors of a batch's months are recomputed
-    from those pairs. Both steps can be repeated without harm.
+    Each forecast is stored with its count, and the errors of a batch's dates are recomputed from
+    those pairs. Both steps can be repeated without harm.
     """
 
-    @cached_property
-    def _pairs(self) -> StoredTable:
-        columns = "run string, air_store_id string, visit_date date, visitors double, actual bigint"
-        return StoredTable(self.spark, f"{self.folder}/pairs", columns, month_key(DATE))
+    def _by_run_and_day(self, name: str, values: str) -> StoredTable:
+        columns = f"run string, air_store_id string, visit_date date, {values}"
+        folder = f"{self.folder}/{name}"
+        return StoredTable(self.spark, folder, columns, ["run", *STORE_DAY], partition_by=DATE)
 
     @cached_property
     def _errors(self) -> StoredTable:
         columns = "run string, visit_date date, pairs bigint, rmse double, rmsle double"
-        return StoredTable(self.spark, f"{self.folder}/errors", columns)
+        return StoredTable(self.spark, f"{self.folder}/errors", columns, ["run", DATE])
 
     def start(self, visits: DataFrame, forecasts: DataFrame) -> StreamingQuery:
-        """Follow a stream of daily counts. ``forecasts`` are static, by run, store and date."""
-        forecasts = forecasts.select("run", *STORE_DAY, VISITORS)
+        """Follow a stream of daily counts.
+
+        ``forecasts`` are by run, store and date. The first start stores them by month, so that no
+        batch has to parse their files again.
+        """
+        published = self._by_run_and_day("forecasts", "visitors double")
+        pairs = self._by_run_and_day("pairs", "visitors double, actual bigint")
+        if not published.exists():
+            published.add(forecasts)
 
         def add(batch: DataFrame, load: Load) -> None:
+            dates = batch.select(DATE).distinct()
             actuals = observations(batch).withColumnRenamed(VISITORS, ACTUAL)
-            with cached(forecasts.join(actuals, STORE_DAY)) as arrived:
-                self._pairs.insert_new(arrived, ["run", *STORE_DAY])
-                days = self._pairs.read_partitions_of(arrived).groupBy("run", DATE)
-            errors = days.agg(F.count("*").alias("pairs"), *named(forecast_errors()))
-            self._errors.upsert(errors, ["run", DATE], load)
+            pairs.add(published.read(among=dates).join(actuals, STORE_DAY), load)
+            days = pairs.read(among=dates).groupBy("run", DATE)
+            self._errors.add(days.agg(F.count("*").alias("pairs"), *named(forecast_errors())), load)
 
-        return self._start_loading(within_span_of(visits, forecasts, DATE), add)
+        return self._start_loading(within_span_of(visits, published.read(), DATE), add)
 
     def read(self) -> DataFrame:
         """The errors so far."""

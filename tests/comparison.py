@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from covercast.plans.definitions import with_terms
@@ -39,6 +40,11 @@ def ask(folder: str | Path, statement: str, **tables: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.columns)))
 
 
+def rows_stored_in(folder: Path) -> int:
+    """The rows of all Parquet files under a folder, whether or not they are still in use."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
 def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order of rows. Reals may differ by rounding."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result

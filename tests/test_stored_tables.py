@@ -11,10 +11,12 @@ from covercast.operators.reservations import reservation_rollup
 from covercast.plans.definitions import sql_definitions
 from covercast.plans.registry import jobs
 from covercast.plans.upkeep.bookings import BookingImports, apply_booking_loads
-from covercast.plans.upkeep.history import VisitHistory
+from covercast.plans.upkeep.features import StoredFeatures
+from covercast.plans.upkeep.forecasts import PublishedForecasts
+from covercast.plans.upkeep.history import StoredProfile, VisitHistory, visit_history_upsert
 from covercast.sources.schemas import SCHEMAS
-from covercast.sources.tables import Load, StoredTable
-from tests.comparison import assert_same_table, run_sql
+from covercast.sources.tables import MAX_SEGMENTS, Load, StoredTable
+from tests.comparison import assert_same_table, rows_stored_in, run_sql
 from tests.sample_data import EXPORT_LINES, day
 
 
@@ -25,46 +27,66 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, rows, tmp_path):
-    """A table with the keys 1 and 2 in one partition, and 11 in another."""
-    stored = StoredTable(spark, str(tmp_path), "key int, amount bigint", F.expr("key div 10"))
-    stored.append(rows((1, 1), (2, 1), (11, 1)))
+    """A table of sums with the keys 1, 2 and 11, each in its own partition."""
+    sums = {"amount": F.sum("amount")}
+    stored = StoredTable(spark, str(tmp_path), "key int, amount bigint", ["key"], sums, "key")
+    stored.add(rows((1, 1), (2, 1), (11, 1)))
     return stored
 
 
-def add(stored, changes):
-    return stored.union(changes).groupBy("key").agg(F.sum("amount").alias("amount"))
+def reports(spark, *entries):
+    """Reports of one store, each as the number of its day, its guests and its time."""
+    rows = [("a", day(number), guests, datetime(2024, 1, at)) for number, guests, at in entries]
+    return spark.createDataFrame(rows, SCHEMAS["visit_updates"])
 
 
-def test_a_merge_leaves_other_partitions_and_earlier_readers_alone(table, rows):
+def test_a_change_writes_only_its_own_rows_and_leaves_earlier_readers_alone(table, rows, tmp_path):
     before = table.read()
-    table.merge(rows((1, 5), (3, 5)), add)
+    table.add(rows((1, 5), (3, 5)))
 
     assert dict(table.read().collect()) == {1: 6, 2: 1, 3: 5, 11: 1}
     assert dict(before.collect()) == {1: 1, 2: 1, 11: 1}
-    shared = set(before.inputFiles()) & set(table.read().inputFiles())
-    assert shared and all("/part=1/" in file for file in shared)
+    assert rows_stored_in(tmp_path) == 3 + 2
 
 
-def test_superseded_folders_can_be_expired(table, rows, tmp_path):
-    table.upsert(rows((1, 5)), ["key"])
-    assert table.superseded_folders() == [f"{tmp_path}/v00000001/part=0"]
-    shutil.rmtree(tmp_path / "v00000001" / "part=0")
-    assert dict(table.read().collect()) == {1: 5, 2: 1, 11: 1}
+def test_a_lookup_opens_only_its_partitions(table, rows):
+    found = table.read(among=rows((2, 0), (5, 0)).select("key"))
+    assert found.collect() == [(2, 1)]
+    assert all("/part=2/" in file for file in found.inputFiles())
 
 
-def test_a_stop_before_completion_changes_nothing_and_the_retry_counts_once(table, rows, stop_at):
-    with stop_at(1), pytest.raises(OSError, match="stopped"):
-        table.merge(rows((1, 5), (11, 5)), add, Load("monday"))
-    assert dict(table.read().collect()) == {1: 1, 2: 1, 11: 1}
+def test_small_changes_are_combined_without_rewriting_the_bulk(spark, rows, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "key int, amount bigint", ["key"])
+    table.add(spark.range(50_000).selectExpr("id AS key", "id AS amount"))
+    for amount in range(MAX_SEGMENTS + 1):
+        table.add(rows((1, amount), (100 + amount, None)))
+
+    assert rows_stored_in(tmp_path) < 50_000 + 40
+    assert len(table.superseded_folders()) == MAX_SEGMENTS - 1
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder)
+    changed = dict(table.read().where("NOT key <=> amount").collect())
+    assert changed == {1: MAX_SEGMENTS} | dict.fromkeys(range(100, 101 + MAX_SEGMENTS))
+
+
+@pytest.mark.parametrize("segments, failing", [(8, 1), (2, 1), (2, 2)])
+def test_a_stop_before_completion_changes_nothing_and_the_retry_counts_once(
+    table, rows, stop_at, monkeypatch, segments, failing
+):
+    table.add(rows((1, 0), (2, 0), (3, 0), (11, 0)))
+    monkeypatch.setattr("covercast.sources.tables.MAX_SEGMENTS", segments)
+    with stop_at(failing), pytest.raises(OSError, match="stopped"):
+        table.add(rows((1, 5), (11, 5)), Load("monday"))
+    assert dict(table.read().collect()) == {1: 1, 2: 1, 3: 0, 11: 1}
 
     for _ in range(2):
-        table.merge(rows((1, 5), (11, 5)), add, Load("monday"))
-    assert dict(table.read().collect()) == {1: 6, 2: 1, 11: 6}
+        table.add(rows((1, 5), (11, 5)), Load("monday"))
+    assert dict(table.read().collect()) == {1: 6, 2: 1, 3: 0, 11: 6}
 
 
 def test_numbered_loads_are_taken_only_in_rising_order(table, rows):
     for number in (0, 1, 1, 0, 2):
-        table.append(rows((20 + number, 1)), Load("feed", number))
+        table.add(rows((20 + number, 1)), Load("feed", number))
     assert sorted(row.key for row in table.read().collect()) == [1, 2, 11, 20, 21, 22]
 
 
@@ -72,6 +94,7 @@ def test_numbered_loads_are_taken_only_in_rising_order(table, rows):
     "name",
     [
         "booking_csv_ingest",
+        "feature_table_refresh",
         "forecast_file_export",
         "forecast_table_upsert",
         "visit_history_upsert",
@@ -85,19 +108,66 @@ def test_running_a_job_twice_on_one_folder_equals_running_it_once(spark, messy,
 
 
 def test_an_older_report_never_displaces_a_newer_one(spark, tmp_path):
-    def reports(*entries):
-        rows = [("a", day(0), guests, datetime(2024, 1, hour)) for guests, hour in entries]
-        return spark.createDataFrame(rows, SCHEMAS["visit_updates"])
-
     history = VisitHistory(spark, str(tmp_path))
     history.start(spark.createDataFrame([("a", day(0), 9)], SCHEMAS["air_visit_data"]))
-    history.apply(reports((4, 5), (None, 6)))
-    history.apply(reports((70, 2), (3, 5), (-1, 7)))
+    history.apply(reports(spark, (0, 4, 5), (0, None, 6)))
+    history.apply(reports(spark, (0, 70, 2), (0, 3, 5), (0, -1, 7)))
 
     assert history.read().collect() == [("a", day(0), 4, datetime(2024, 1, 5), "updated")]
     assert {row.visitors for row in history.rejected().collect()} == {None, -1}
 
 
+def test_the_quarantine_stays_the_same_after_a_stop_and_a_rerun(spark, messy, tmp_path, stop_at):
+    with stop_at(3), pytest.raises(OSError, match="stopped"):
+        visit_history_upsert(spark, messy, str(tmp_path))
+    invalid = run_sql(messy, "FROM visit_updates WHERE visitors IS NULL OR visitors < 0")
+    for _ in range(2):
+        visit_history_upsert(spark, messy, str(tmp_path))
+        assert_same_table(VisitHistory(spark, str(tmp_path)).rejected(), invalid)
+
+
+def test_a_replaced_count_does_not_come_back_with_the_next_correction(spark, tmp_path):
+    counts = [("a", day(0), 500), ("a", day(7), 10), ("a", day(1), 3)]
+    profile = StoredProfile(spark, str(tmp_path))
+    profile.start(spark.createDataFrame(counts, SCHEMAS["air_visit_data"]))
+    profile.refresh(reports(spark, (0, 5, 1)))
+    profile.refresh(reports(spark, (7, 11, 2)))
+    assert sorted(profile.read().collect()) == [
+        ("a", 0, 5, 8, 8, 11, 2, True),
+        ("a", 1, 3, 3, 3, 3, 1, False),
+    ]
+
+
+def test_a_revised_run_is_published_under_its_old_label(spark, tmp_path):
+    published = PublishedForecasts(spark, str(tmp_path))
+    for run, values in [("a", [1.0, 1.0]), ("b", [2.0, 2.0]), ("b", [2.0, 3.0, 4.0])]:
+        rows = [("s", day(number), value) for number, value in enumerate(values)]
+        published.publish(run, spark.createDataFrame(rows, SCHEMAS["air_visit_data"].names))
+    assert sorted(published.read().collect()) == [
+        ("s", day(0), 2.0, "b", 1.0),
+        ("s", day(1), 3.0, "b", 2.0),
+        ("s", day(2), 4.0, "b", None),
+    ]
+
+
+def test_features_refreshed_in_parts_equal_those_computed_afresh(spark, supplied, tmp_path):
+    def sizes():
+        return [rows_stored_in(tmp_path / name) for name in ("features", "quarantine", "rejected")]
+
+    catalog = Catalog(spark, supplied)
+    features = StoredFeatures(catalog, str(tmp_path))
+    features.start()
+    for half in (1, 0, 0):
+        before = sizes()
+        features.refresh(
+            catalog["visit_updates"].where(f"pmod(hash(received_at), 2) = {half}"),
+            catalog["reserve_csv_lines"].where(f"line_no % 2 = {half}"),
+        )
+    assert sizes() == before
+    afresh = run_sql(supplied, sql_definitions()["feature_table_refresh"])
+    assert_same_table(features.read(), afresh)
+
+
 def test_a_file_sent_in_part_and_then_whole_is_stored_once(spark, messy, tmp_path):
     lines = Catalog(spark, messy)["reserve_csv_lines"].where("file_name = 'a.csv'")
     imports = BookingImports(spark, str(tmp_path))

@@ -1,5 +1,7 @@
 """Each streaming job ends with the batch result, whatever the batches, stops and crashes."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,7 +12,7 @@ from covercast.streaming.bookings import BookingTotalsJob
 from covercast.streaming.jobs import read_stream
 from covercast.streaming.updates import HistoryUpdateJob, OutlierScreenJob
 from covercast.streaming.visits import ForecastErrorJob, LatestCountsJob, WeekdayProfileJob
-from tests.comparison import ask, assert_same_table, run_sql
+from tests.comparison import ask, assert_same_table, rows_stored_in, run_sql
 from tests.sample_data import day, messy_tables, write_table
 
 PARTS = 4
@@ -110,6 +112,28 @@ def test_history_updates_and_their_quarantine(spark, messy, run_with_crash):
     assert_same_table(job.history.rejected(), expected(messy, invalid))
 
 
+@pytest.mark.parametrize(
+    "job_type, table, static",
+    [
+        (WeekdayProfileJob, "air_visit_data", None),
+        (LatestCountsJob, "air_visit_data", None),
+        (ForecastErrorJob, "air_visit_data", Catalog.forecasts),
+        (HistoryUpdateJob, "visit_updates", Catalog.observations),
+    ],
+)
+def test_a_batch_of_one_row_writes_only_a_few(
+    spark, messy, tmp_path, deliver, job_type, table, static
+):
+    def rows_stored_after(rows):
+        inputs = [static(Catalog(spark, messy))] if static else []
+        job_type(spark, f"{tmp_path}/job").start(deliver(table, rows), *inputs).awaitTermination()
+        return rows_stored_in(tmp_path / "job")
+
+    late_row = ("air_once", day(70), 9, datetime(2024, 4, 1))[: len(SCHEMAS[table])]
+    before = rows_stored_after(messy_tables()[table])
+    assert 1 <= rows_stored_after([late_row]) - before <= 4
+
+
 def test_screening_keeps_its_fences_and_every_report_across_a_restart(spark, tmp_path, deliver):
     def screen(history, reported):
         rows = [("a", day(number), guests) for number, guests in enumerate(history)]
