@@ -4,12 +4,12 @@ See Berglund, Martens and van der Merwe, "Constructing a BPE Tokenization DFA" (
 Cognetta and Okazaki, "Tokenization as Finite-State Transduction" (2024).
 """
 
-import math
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
 from operator import getitem
 
-START = 0
+_AFTER_ALL_SYMBOLS = "\U0010ffff"
 
 
 class TokenAutomaton:
@@ -18,109 +18,120 @@ class TokenAutomaton:
     It begins as one state with a loop for each of the ``letters``, the tokens of the symbols 0, 1
     and so on. Then one gadget is applied for each of the ``(left, right, merged)`` in turn.
 
-    All arcs of a token lead to the same state, and a state has almost every arc. So the tables
-    hold each token's target and the arcs that gadgets took away, and grow only with the merges.
+    All arcs of a token lead to the same state, so a state goes by the token before it, and the
+    start by ``None``. A state has almost every arc, so it lists those that it lacks: per first
+    symbol, a bit for each of the ``tokens`` that begin with that symbol, in order of spelling.
     """
 
-    def __init__(self, letters: Sequence[int], merges: Iterable[tuple[int, int, int]]):
+    def __init__(self, letters: Sequence[int], merges: Sequence[tuple[int, int, int]]):
         self.spelling = {token: chr(symbol) for symbol, token in enumerate(letters)}
-        self.target = dict.fromkeys(letters, START)
-        # Per state: the tokens whose gadgets shaped it, each with the last rank that did.
-        self._states: list[dict[int, int]] = [{}]
-        # Per token: those whose arcs it copied, itself included, each with the rank of the copy.
-        self._lineage = {token: ((token, math.inf),) for token in letters}
-        self._taken_at: dict[tuple[int, int], int] = {}
-        for rank, merge in enumerate(merges):
-            self._apply_gadget(rank, *merge)
-
-    def has_arc(self, state: int, token: int) -> bool:
-        """Whether ``token`` may come next in ``state``."""
-        for left, last_rank in self._states[state].items():
-            for right, copied_at in self._lineage[token]:
-                rank = self._taken_at.get((left, right))
-                if rank is not None and rank <= last_rank and rank <= copied_at:
-                    return False
-        return True
-
-    def accepts(self, tokens: Iterable[int]) -> bool:
+        for left, right, merged in merges:
+            self.spelling[merged] = self.spelling[left] + self.spelling[right]
+        self.tokens = sorted(self.spelling, key=self.spelling.get)
+        self._spellings = sorted(self.spelling.values())
+        self._places = {token: place for place, token in enumerate(self.tokens)}
+        self._in_use = dict.fromkeys(map(chr, range(len(letters))), 1)
+        self._lacks: dict[int | None, dict[str, int]] = dict.fromkeys([None, *letters], {})
+        for merge, heirs in zip(merges, self._heirs_of_right_parts(merges)):
+            self._apply_gadget(*merge, heirs)
+
+    def place(self, beginning: str) -> int:
+        """Where among the ``tokens`` those with this beginning start."""
+        return bisect_left(self._spellings, beginning)
+
+    def arcs(self, state: int | None, first_symbol: str) -> int:
+        """The bits of the tokens with this first symbol that may come next."""
+        return self._in_use[first_symbol] & ~self._lacks[state].get(first_symbol, 0)
+
+    def accepts(self, tokens: Sequence[int]) -> bool:
         """Whether the tokens are the encoding of the word that they spell."""
-        state = START
-        for token in tokens:
-            if token not in self.target or not self.has_arc(state, token):
-                return False
-            state = self.target[token]
-        return True
-
-    def _apply_gadget(self, rank: int, left: int, right: int, merged: int) -> None:
+        steps = zip((None, *tokens), tokens)
+        return all(self.arcs(state, self.spelling[to][0]) & self._bit(to) for state, to in steps)
+
+    def _bit(self, token: int) -> int:
+        return 1 << (self._places[token] - self.place(self.spelling[token][0]))
+
+    def _apply_gadget(self, left: int, right: int, merged: int, heirs: int) -> None:
         """Replace every path over ``left`` and ``right`` by one arc for ``merged``.
 
         The new arc leaves where ``left`` does and arrives where ``right`` does. ``left`` then leads
         to a copy of its old state that lacks ``right``. A merge with no such path never applies.
         """
-        if not self.accepts((left, right)):
-            return
-        self.spelling[merged] = self.spelling[left] + self.spelling[right]
-        self._lineage[merged] = ((merged, math.inf), (left, rank), *self._lineage[left][1:])
-        self.target[merged] = self.target[right]
-        self._states.append(self._states[self.target[left]] | {left: rank})
-        self.target[left] = len(self._states) - 1
-        self._taken_at[left, right] = rank
+        if self.accepts((left, right)):
+            self._in_use[self.spelling[merged][0]] |= self._bit(merged)
+            self._lacks[merged] = self._lacks[right]
+            old, symbol = self._lacks[left], self.spelling[right][0]
+            self._lacks[left] = old | {symbol: old.get(symbol, 0) | heirs}
+
+    def _heirs_of_right_parts(self, merges: Sequence[tuple[int, int, int]]) -> list[int]:
+        """Per merge, the bits of its right part and of all later arcs that leave where that does.
+
+        Taking these away together saves each later gadget from visiting every state.
+        """
+        heirs, found = {token: self._bit(token) for token in self.tokens}, []
+        for left, right, merged in reversed(merges):
+            heirs[left] |= heirs.pop(merged)
+            found.append(heirs[right])
+        return found[::-1]
 
 
 class TransitionTable:
     """The token automaton, made deterministic over symbols: one look-up per byte of a word.
 
-    A row stands for all the arcs that may be partly read, and knows the one token that can end
-    there. The whole table would be vast, so rows are added when first reached, and it starts
-    afresh beyond ``max_rows``.
+    A row knows the one token that can end there, and the arcs that are partly read. The whole
+    table would be vast, so rows are added when first reached, and it starts afresh beyond
+    ``max_rows``.
     """
 
-    def __init__(self, automaton: TokenAutomaton, max_rows: int = 80_000):
+    def __init__(self, automaton: TokenAutomaton, max_rows: int = 100_000):
         self._automaton = automaton
         self._max_rows = max_rows
-        spellings = automaton.spelling
-        # Every beginning of a token's spelling, with the token that it spells in full, if any.
-        self._beginnings = {text[:n]: None for text in spellings.values() for n in range(len(text))}
-        self._beginnings |= {text: token for token, text in spellings.items()}
         self._rows: dict[tuple, _Row] = {}
-        self._start = self._row(None, ((START, ""),))
+        self._start = self._row(None, ())
 
     def encode(self, symbols: Iterable[int]) -> list[int]:
         """The tokens of a word: walk through the table, then read the path back from its end."""
         path = list(accumulate(symbols, getitem, initial=self._start))
         tokens, at = [], len(path) - 1
         while at:
-            tokens.append(path[at].token)
-            at -= path[at].width
+            row = path[at]
+            tokens.append(row.token)
+            at -= row.width
         return tokens[::-1]
 
-    def follow(self, row: "_Row", symbol: int) -> "_Row":
+    def follow(self, row: "_Row", symbol: str) -> "_Row":
         """Work out an entry that the table lacks."""
-        extended = ((state, read + chr(symbol)) for state, read in row.partly_read)
-        partly_read = [arc for arc in extended if arc[1] in self._beginnings]
-        for state, read in partly_read:
-            token = self._beginnings[read]
-            if token is not None and self._automaton.has_arc(state, token):
-                return self._row(token, (*partly_read, (self._automaton.target[token], "")))
-        raise ValueError(f"the vocabulary has no token for symbol {symbol}")
-
-    def _row(self, token: int | None, partly_read: tuple) -> "_Row":
+        automaton, ended, unfinished = self._automaton, None, []
+        for before, arcs in (*row.partly_read, ("", automaton.arcs(row.token, symbol))):
+            read = before + symbol
+            first, stop = automaton.place(read), automaton.place(read + _AFTER_ALL_SYMBOLS)
+            arcs = (arcs >> (first - automaton.place(before or symbol))) % (1 << (stop - first))
+            if arcs:
+                lowest = arcs & -arcs
+                token = automaton.tokens[first + lowest.bit_length() - 1]
+                if automaton.spelling[token] == read:
+                    ended, arcs = token, arcs - lowest
+            if arcs:
+                unfinished.append((read, arcs))
+        return self._row(ended, tuple(unfinished))
+
+    def _row(self, token: int | None, partly_read: tuple[tuple[str, int], ...]) -> "_Row":
         if len(self._rows) >= self._max_rows:
             for row in (self._start, *self._rows.values()):
                 row.clear()
             self._rows.clear()
-        if partly_read not in self._rows:
-            row = self._rows[partly_read] = _Row()
-            row.table, row.partly_read, row.token = self, partly_read, token
+        if (token, partly_read) not in self._rows:
+            row = self._rows[token, partly_read] = _Row()
+            row.table, row.token, row.partly_read = self, token, partly_read
             row.width = len(self._automaton.spelling.get(token, ""))
-        return self._rows[partly_read]
+        return self._rows[token, partly_read]
 
 
 class _Row(dict):
     """Maps a symbol to the next row."""
 
-    __slots__ = ("table", "partly_read", "token", "width")
+    __slots__ = ("table", "token", "partly_read", "width")
 
     def __missing__(self, symbol: int) -> "_Row":
-        self[symbol] = following = self.table.follow(self, symbol)
+        self[symbol] = following = self.table.follow(self, chr(symbol))
         return following
