@@ -5,23 +5,21 @@ WITH texts AS MATERIALIZED (
         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ),
+placed AS (
+    SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
+),
 windows AS (
-    SELECT
-        row_no,
-        unnest(range(1, len(words) - 33)) AS start,
-        unnest([md5(array_to_string(words[n:n + 34], ' ')) FOR n IN range(1, len(words) - 33)])
-            AS passage
-    FROM texts
+    SELECT row_no, place, md5(string_agg(word, ' ') OVER ahead) AS passage
+    FROM placed
+    WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 35
 ),
 repeated AS (
-    SELECT row_no, start FROM windows QUALIFY count(*) OVER (PARTITION BY passage) > 1
+    SELECT row_no, place AS start FROM windows QUALIFY count(*) OVER (PARTITION BY passage) > 1
 ),
 removed AS (
     SELECT DISTINCT row_no, unnest(range(start, start + 35)) AS place FROM repeated
 ),
-placed AS (
-    SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
-),
 kept AS (
     SELECT row_no, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept_text
     FROM placed ANTI JOIN removed USING (row_no, place)
