@@ -90,7 +90,7 @@ class WarcWriter:
         one_in = max(rows.count() // self.dictionary_samples, 1)
         lot = F.xxhash64("page")
         drawn = rows.where((lot % one_in == 0) & (F.length("payload") <= _LARGEST_SAMPLE))
-        sample = drawn.orderBy(lot).limit(self.dictionary_samples).collect()
+        sample = drawn.distinct().orderBy(lot).limit(self.dictionary_samples).collect()
         records = [page_record(Capture(*row.page), bytes(row.payload), date) for row in sample]
         blank = page_record(Capture(None, None), b"", date)
         return warc_format.train_dictionary(records or [blank], self.dictionary_bytes)
