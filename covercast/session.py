@@ -31,7 +31,7 @@ def build_session(
 ) -> SparkSession:
     """Start a session, or return the running one. Under ``spark-submit`` leave ``master`` unset.
 
-    The library also works in any other session; it never changes the settings of one it is given.
+    The library also works in any other session; it leaves its settings as it found them.
     """
     builder = SparkSession.builder.appName("covercast")
     if master:
