@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from covercast.llm.tasks import slices, store, utf8
-from covercast.llm.tokenization import ID_BYTES, BpeTokenizer, Codec
+from covercast.llm.tokenization import ID_BYTES, BpeTokenizer, Codec, packed
 
 _PLACED = (
     "start long, length long, doc_tokens long, ids binary, sequence_id long, offset long,"
@@ -128,7 +128,7 @@ class Packer:
         tokens, offsets = F.col("n_tokens"), F.col("pieces.offset").alias("offsets")
         padded = F.when(F.bit_count(tokens) == 1, tokens).otherwise(self.capacity)
         joined = F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
-        ids = F.rpad(joined, (padded * ID_BYTES).cast("int"), F.lit(_packed(pad_id)))
+        ids = F.rpad(joined, (padded * ID_BYTES).cast("int"), F.lit(packed(pad_id)))
         return (
             pieces.groupBy("sequence_id")
             .agg(in_order, F.sum("length").alias("n_tokens"))
@@ -138,17 +138,13 @@ class Packer:
     def _pieces(self, codec: Codec, batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for rows in slices(batches):
             for doc_id, ids in zip(rows["id"].to_pylist(), codec.encode(rows["text"].to_pylist())):
-                ids += _packed(self.end_id)
+                ids += packed(self.end_id)
                 tokens = len(ids) // ID_BYTES
                 for start in range(0, tokens, self.capacity):
                     part = ids[start * ID_BYTES : (start + self.capacity) * ID_BYTES]
                     yield Piece(doc_id, start, len(part) // ID_BYTES, tokens, part)
 
 
-def _packed(token: int) -> bytes:
-    return token.to_bytes(ID_BYTES, "little")
-
-
 def _as_batches(
     windows: Iterator[tuple[list[Piece], bool]], source: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:

@@ -4,10 +4,11 @@ See Berglund, Martens and van der Merwe, "Constructing a BPE Tokenization DFA" (
 Cognetta and Okazaki, "Tokenization as Finite-State Transduction" (2024).
 """
 
+from array import array
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
-from itertools import accumulate
-from operator import getitem
+from collections.abc import Sequence
+
+import numpy as np
 
 _AFTER_ALL_SYMBOLS = "\U0010ffff"
 
@@ -86,23 +87,67 @@ class TransitionTable:
     def __init__(self, automaton: TokenAutomaton, max_rows: int = 100_000):
         self._automaton = automaton
         self._max_rows = max_rows
-        self._rows: dict[tuple, _Row] = {}
-        self._start = self._row(None, ())
-
-    def encode(self, symbols: Iterable[int]) -> list[int]:
-        """The tokens of a word: walk through the table, then read the path back from its end."""
-        path = list(accumulate(symbols, getitem, initial=self._start))
-        tokens, at = [], len(path) - 1
-        while at:
-            row = path[at]
-            tokens.append(row.token)
-            at -= row.width
-        return tokens[::-1]
-
-    def follow(self, row: "_Row", symbol: str) -> "_Row":
-        """Work out an entry that the table lacks."""
+        self._start_afresh()
+
+    def encode(
+        self, symbols: np.ndarray, is_first: np.ndarray, is_last: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all the words marked in ``symbols``, and the place where each token ends.
+
+        The words walk through the table side by side. Then their paths are read back from the end.
+        """
+        if len(self._rows) > self._max_rows:
+            self._start_afresh()
+        columns, path = self._columns_of(symbols), np.zeros(len(symbols), np.int32)
+        at = np.flatnonzero(is_first)
+        rows = np.zeros(len(at), np.int32)
+        while len(at):
+            path[at] = rows = self._step(rows, columns[at])
+            going_on = np.flatnonzero(~is_last[at])
+            at, rows = at[going_on] + 1, rows[going_on]
+
+        widths, ends_token = np.array(self._widths), np.zeros(len(symbols), bool)
+        at = np.flatnonzero(is_last)
+        while len(at):
+            ends_token[at] = True
+            at = at - widths[path[at]]
+            at = at[~is_first[at + 1]]
+        ends = np.flatnonzero(ends_token)
+        return np.array(self._tokens)[path[ends]], ends
+
+    def _start_afresh(self) -> None:
+        """Keep only row 0, the start. Nothing leads back to it, so 0 marks a missing entry."""
+        self._rows: list[tuple] = [(None, ())]
+        self._row_numbers: dict[tuple, int] = {}
+        self._tokens, self._widths = array("I", [0]), array("i", [0])
+        self._symbols = np.zeros(0, int)
+        self._next = np.zeros((1, 0), np.int32)
+
+    def _columns_of(self, symbols: np.ndarray) -> np.ndarray:
+        """Each symbol's column. A symbol gets one when it is first seen."""
+        new = np.setdiff1d(np.flatnonzero(np.bincount(symbols)), self._symbols)
+        if len(new):
+            self._symbols = np.append(self._symbols, new)
+            self._next = np.pad(self._next, [(0, 0), (0, len(new))])
+        column_of = np.zeros(self._symbols.max(initial=0) + 1, np.int32)
+        column_of[self._symbols] = np.arange(len(self._symbols))
+        return column_of.take(symbols)
+
+    def _step(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        cells = rows.astype(np.intp) * len(self._symbols) + columns
+        following = self._next.take(cells)
+        if following.all():
+            return following
+        for cell in np.unique(cells[following == 0]).tolist():
+            row, column = divmod(cell, len(self._symbols))
+            reached = self._follow(*self._rows[row], chr(self._symbols[column]))
+            self._next[row, column] = self._row_numbers.get(reached) or self._add_row(reached)
+        return self._next.take(cells)
+
+    def _follow(self, state: int | None, partly_read: tuple, symbol: str) -> tuple:
+        """The token that ends with the next symbol, and the arcs that are then partly read."""
         automaton, ended, unfinished = self._automaton, None, []
-        for before, arcs in (*row.partly_read, ("", automaton.arcs(row.token, symbol))):
+        for before, arcs in (*partly_read, ("", automaton.arcs(state, symbol))):
             read = before + symbol
             first, stop = automaton.place(read), automaton.place(read + _AFTER_ALL_SYMBOLS)
             arcs = (arcs >> (first - automaton.place(before or symbol))) % (1 << (stop - first))
@@ -113,25 +158,13 @@ class TransitionTable:
                     ended, arcs = token, arcs - lowest
             if arcs:
                 unfinished.append((read, arcs))
-        return self._row(ended, tuple(unfinished))
-
-    def _row(self, token: int | None, partly_read: tuple[tuple[str, int], ...]) -> "_Row":
-        if len(self._rows) >= self._max_rows:
-            for row in (self._start, *self._rows.values()):
-                row.clear()
-            self._rows.clear()
-        if (token, partly_read) not in self._rows:
-            row = self._rows[token, partly_read] = _Row()
-            row.table, row.token, row.partly_read = self, token, partly_read
-            row.width = len(self._automaton.spelling.get(token, ""))
-        return self._rows[token, partly_read]
-
-
-class _Row(dict):
-    """Maps a symbol to the next row."""
-
-    __slots__ = ("table", "token", "partly_read", "width")
-
-    def __missing__(self, symbol: int) -> "_Row":
-        self[symbol] = following = self.table.follow(self, chr(symbol))
-        return following
+        return ended, tuple(unfinished)
+
+    def _add_row(self, row: tuple) -> int:
+        number = self._row_numbers[row] = len(self._rows)
+        self._rows.append(row)
+        self._tokens.append(row[0])
+        self._widths.append(len(self._automaton.spelling[row[0]]))
+        if number == len(self._next):
+            self._next = np.pad(self._next, [(0, 1 + number // 2), (0, 0)])
+        return number

@@ -7,39 +7,32 @@ training code maps into memory, and Spark can hash and slice it without unpackin
 import json
 import os
 import re
-import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from covercast.llm.tasks import in_slices, share, utf8
 from covercast.llm.token_automaton import TokenAutomaton, TransitionTable
+from covercast.llm.word_splitter import BREAK, BYTE_OF, WordSplitter
 
 ID_BYTES = 4
 
-# Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on.
-_PRINTABLE = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
-_UNPRINTABLE = [byte for byte in range(0x100) if byte not in _PRINTABLE]
-_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE}
-_BYTE_OF |= {chr(0x100 + n): byte for n, byte in enumerate(_UNPRINTABLE)}
-# Below this, the Latin characters, nothing combines and all versions of Unicode agree.
-_END_OF_LATIN = 0x250
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 32
-
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
     """A tokenizer file in ``folder``, or else in the folder that ``TOKENIZER_DIR`` names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def packed(token: int) -> bytes:
+    """One id in the packed form."""
+    return token.to_bytes(ID_BYTES, "little")
+
+
 def token_count(ids: Column | str) -> Column:
     """How many ids a packed value holds."""
     return F.floor(F.length(ids) / ID_BYTES)
@@ -63,8 +56,8 @@ class BpeTokenizer:
 
     def decode(self, ids: Column | str) -> Column:
         """The text that ids stand for. Ids outside the vocabulary are passed over."""
-        codec, packed = self.codec, F.coalesce(ids, F.lit(b""))
-        return in_slices(lambda rows: codec.value.decode(rows), "string", packed)
+        codec, given = self.codec, F.coalesce(ids, F.lit(b""))
+        return in_slices(lambda rows: codec.value.decode(rows), "string", given)
 
     def round_trip(self, text: Column | str) -> Column:
         """A text's ``ids`` and what they are ``decoded`` to, in one trip to Python."""
@@ -86,28 +79,31 @@ class Codec:
         vocabulary, suffix = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix")
         # Where the vocabulary marks word ends, a word's last byte is a symbol of its own.
         self._word_end = 256 if suffix else 0
-        alphabet = sorted(_BYTE_OF, key=_BYTE_OF.get)
+        alphabet = sorted(BYTE_OF, key=BYTE_OF.get)
         letters = alphabet + [letter + suffix for letter in alphabet] if suffix else alphabet
         merges = _merges(spec["model"], letters)
         automaton = TokenAutomaton([vocabulary[letter] for letter in letters], merges)
         self._table = TransitionTable(automaton)
-        self._splitter = _WordSplitter(spec)
+        self._splitter = WordSplitter(spec)
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._remembered = _Memo(self._encode_stretch)
 
         labels = {number: token.encode() for token, number in (vocabulary | self._added).items()}
         if spec["decoder"]:
-            labels |= {n: bytes(map(_BYTE_OF.get, token)) for token, n in vocabulary.items()}
+            labels |= {n: bytes(map(BYTE_OF.get, token)) for token, n in vocabulary.items()}
         self._labels = pa.array([labels.get(number) for number in range(max(labels) + 2)])
         self._separator = b"" if spec["decoder"] else b" "
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The packed ids of each UTF-8 text."""
-        if not self._splitter.drops_white_space:
-            return list(map(self._encode_stretch, texts))
-        return [b"".join(map(self._remembered.__getitem__, text.split())) for text in texts]
+        cut = [self._added_pattern.split(text.decode(errors="replace")) for text in texts]
+        plain = iter(self._encode_plain([part for parts in cut for part in parts[::2]]))
+
+        def ids_of(part: str) -> bytes:
+            return packed(self._added[part]) if part in self._added else next(plain)
+
+        return [b"".join(map(ids_of, parts)) for parts in cut]
 
     def decode(self, rows: Sequence[bytes]) -> list[str]:
         """The labels of the arcs that each row of packed ids passes over, joined."""
@@ -119,70 +115,15 @@ class Codec:
         texts = pc.binary_join(by_row, self._separator)
         return [text.decode(errors="replace") for text in texts.to_pylist()]
 
-    def _encode_stretch(self, stretch: bytes) -> bytes:
-        ids = []
-        for part in self._added_pattern.split(stretch.decode(errors="replace")):
-            if part in self._added:
-                ids.append(self._added[part])
-                continue
-            for symbols in map(list, self._splitter.words(part)):
-                symbols[-1] += self._word_end
-                ids += self._table.encode(symbols)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-
-class _WordSplitter:
-    """Normalises and pre-splits text as a tokenizer file prescribes.
-
-    That is left to the ``tokenizers`` library, whose Unicode tables decide the result. Only Latin
-    text under a plain word pattern takes a short cut, which is ten times as fast.
-    """
-
-    def __init__(self, spec: dict):
-        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
-        self._rules = tokenizers.Tokenizer.from_str(json.dumps(spec | no_model))
-        self.drops_white_space = all(
-            self._by_library(f"{word}{space}{word}") == 2 * self._by_library(word)
-            for word in "a1."
-            for space in " \t\n\v\f\r"
-        )
-        self._latin = [self._normalise(chr(code)) for code in range(_END_OF_LATIN)]
-        self._word = None
-        match (spec["pre_tokenizer"] or {}).get("pretokenizers"):
-            case [
-                {"pattern": {"Regex": word}, "behavior": "Removed", "invert": True},
-                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-            ] if self.drops_white_space:
-                self._word = regex.compile(word)
-
-    def words(self, text: str) -> list[bytes]:
-        if self._word and text and ord(max(text)) < _END_OF_LATIN:
-            return list(map(str.encode, self._word.findall(text.translate(self._latin))))
-        return self._by_library(text)
-
-    def _normalise(self, text: str) -> str:
-        normalizer = self._rules.normalizer
-        return text if normalizer is None else normalizer.normalize_str(text)
-
-    def _by_library(self, text: str) -> list[bytes]:
-        words = self._rules.pre_tokenizer.pre_tokenize_str(self._normalise(text))
-        return [bytes(map(_BYTE_OF.get, word)) for word, _ in words]
-
-
-class _Memo(dict):
-    """Results by argument. When full it forgets the newest, as frequent words come early."""
-
-    def __init__(self, compute: Callable[[bytes], bytes]):
-        self._compute = compute
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= _REMEMBERED_WORDS:
-            for _ in range(_REMEMBERED_WORDS // 4):
-                self.popitem()
-        result = self._compute(word)
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = result
-        return result
+    def _encode_plain(self, texts: Sequence[str]) -> list[bytes]:
+        """The packed ids of texts that hold no added token."""
+        words = self._splitter.split(texts)
+        data = np.frombuffer(BREAK.join([b"", *words, b""]), np.uint8)
+        in_word = data != BREAK[0]
+        is_first, is_last = (in_word & ~np.roll(in_word, shift) for shift in (1, -1))
+        ids, ends = self._table.encode(data + is_last * self._word_end, is_first, is_last)
+        cuts = np.searchsorted(ends, np.cumsum([len(text) + 1 for text in words[:-1]]))
+        return [own.astype("<u4").tobytes() for own in np.split(ids, cuts)]
 
 
 def _merges(model: dict, letters: list[str]) -> list[tuple[int, int, int]]:

@@ -60,8 +60,11 @@ def test_the_automaton_accepts_and_finds_only_what_merging_gives(seed):
     automaton = TokenAutomaton([0, 1], merges)
     table = TransitionTable(automaton, max_rows=10 if seed % 2 else 10_000)
 
-    for word in (word for length in range(10) for word in product((0, 1), repeat=length)):
-        assert table.encode(word) == merged(word, merges)
+    for length in range(1, 11):
+        words = list(product((0, 1), repeat=length))
+        place = np.tile(np.arange(length), len(words))
+        found, _ = table.encode(np.ravel(words), place == 0, place == length - 1)
+        assert found.tolist() == [token for word in words for token in merged(word, merges)]
     for tokens in product(automaton.spelling, repeat=3):
         word = [ord(symbol) for token in tokens for symbol in automaton.spelling[token]]
         assert automaton.accepts(tokens) == (merged(word, merges) == list(tokens))
