@@ -29,10 +29,11 @@ def weekday_profile(
 ) -> DataFrame:
     """One row per entity and weekday that occurs. With a ``rank_error`` the median is estimated.
 
-    The few values of a group lie scattered over as many tasks, so partial medians would be larger
-    than the rows themselves. The rows are therefore brought together first.
+    The few values of a group lie scattered over as many tasks, so partial exact medians would be
+    larger than the rows themselves. For those, the rows are therefore brought together first.
     """
-    grouped = df.select(entity, F.weekday(date).alias(DOW), value).repartition(entity, DOW)
+    rows = df.select(entity, F.weekday(date).alias(DOW), value)
+    grouped = rows.repartition(entity, DOW) if rank_error is None else rows
     return grouped.groupBy(entity, DOW).agg(*named(_statistics(value, F.col(value), rank_error)))
 
 

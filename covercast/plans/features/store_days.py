@@ -99,5 +99,4 @@ def _finish(rows: DataFrame) -> DataFrame:
 
 
 def _requested_stores(catalog: Catalog) -> DataFrame:
-    requested = catalog.requests().select(STORE).distinct()
-    return requested.join(catalog["air_store_info"], STORE, "left")
+    return catalog.requested_stores.join(catalog["air_store_info"], STORE, "left")

@@ -1,19 +1,20 @@
 """The input tables of a folder, under their names and with their declared types."""
 
 from collections.abc import Collection, Mapping, Sequence
-from functools import partial
+from functools import cached_property, partial
 from operator import getitem
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from covercast.conventions import STORE_DAY
+from covercast.conventions import STORE, STORE_DAY
 from covercast.operators.unions import stack
 from covercast.session import concurrently
 from covercast.sources import forecasts, visits
 from covercast.sources.csv_files import read_csv
 from covercast.sources.filesystem import Location
 from covercast.sources.schemas import FORECAST_INPUTS, InputError, require_schema, schema_of
+from covercast.sources.scratch import materialize
 
 # Where tables are looked for, in this order: side by side, or sorted by source system.
 _SUB_FOLDERS = ("", "air/", "hpg/", "data/", "data/air/", "data/hpg/")
@@ -93,6 +94,11 @@ class Catalog:
         """The horizon: id, store and date of every well-formed forecast request."""
         return forecasts.well_formed(self["sample_submission"]).select("id", *STORE_DAY)
 
+    @cached_property
+    def requested_stores(self) -> DataFrame:
+        """The stores of the horizon. They are stored, so that the ids are parsed only once."""
+        return materialize(self.requests().select(STORE).distinct(), "stores")
+
     def malformed_requests(self) -> DataFrame:
         """The requests that are set aside because their id names no store and date."""
         return forecasts.malformed(self["sample_submission"])
