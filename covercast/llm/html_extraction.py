@@ -12,6 +12,7 @@ from covercast.llm.page_layout import PageLayout
 from covercast.llm.tasks import in_slices, store, utf8
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
+_BALLOT = "array<struct<path: string, detailed: boolean, chosen: boolean>>"
 
 
 def host_of(url: Column | str) -> Column:
@@ -26,24 +27,25 @@ def consensus_paths(
     min_votes: int = 2,
     min_share: float = 0.05,
 ) -> DataFrame:
-    """Per ``host``, the ``paths`` at which it keeps its articles, those with most votes first.
+    """Per ``host``, the ``paths`` at which it keeps its articles, in the order to try them.
 
-    A path wins if more than half of the pages that have it vote for it, and those are at least
-    ``min_votes`` and ``min_share`` of the host's pages. A host thus has at most ``1 / min_share``
-    paths. Of paths with equal votes the last in text order, usually the deeper one, comes first.
+    A page votes for its best container's path, both in detail and in outline. A path wins if more
+    than half of the pages that have it vote for it, and those are at least ``min_votes`` and
+    ``min_share`` of the host's pages. A host thus has at most ``2 / min_share`` paths. Detailed
+    ones come first, then those with more votes, then the later in text order.
     """
-    ballot = in_slices(_ballots, "array<struct<path: string, chosen: boolean>>", utf8(html))
+    ballot = in_slices(_ballots, _BALLOT, utf8(html))
     tallies = (
         pages.where(host_of(url).isNotNull())
         .select(host_of(url).alias("host"), F.inline(ballot))
-        .groupBy("host", "path")
+        .groupBy("host", "path", "detailed")
         .agg(F.count_if("chosen").alias("votes"), F.count("*").alias("pages"))
         .where("votes > 0")
     )
     tallies = store(tallies, "votes")
-    turnout = tallies.groupBy("host").agg(F.sum("votes").alias("turnout"))
+    turnout = tallies.where("NOT detailed").groupBy("host").agg(F.sum("votes").alias("turnout"))
     votes = F.col("votes")
-    ranked = F.sort_array(F.collect_list(F.struct(votes, "path")), asc=False)
+    ranked = F.sort_array(F.collect_list(F.struct("detailed", votes, "path")), asc=False)
     return (
         tallies.where((votes >= min_votes) & (2 * votes > F.col("pages")))
         .join(store(turnout, "votes"), "host")
@@ -83,14 +85,15 @@ def extract_main_text(
     )
 
 
-def _ballots(pages: list[bytes]) -> list[list[tuple[str, bool]]]:
+def _ballots(pages: list[bytes]) -> list[list[tuple[str, bool, bool]]]:
     """Per page, each of its paths and whether that is its choice. A page without prose abstains."""
     ballots = []
     for html in pages:
         layout = PageLayout(html.decode(errors="replace"))
-        best = layout.best_path()
-        paths = {container.path for container in layout.containers} if best else ()
-        ballots.append([(path, path == best) for path in paths])
+        best, is_detailed = layout.best_paths(), {}
+        for container in layout.containers if all(best) else ():
+            is_detailed.update(zip(container.paths, (True, False)))
+        ballots.append([(path, detailed, path in best) for path, detailed in is_detailed.items()])
     return ballots
 
 
@@ -98,8 +101,8 @@ def _extract(pages: list[bytes], winners: list[list[str] | None]) -> list[tuple]
     results = []
     for html, paths in zip(pages, winners):
         layout = PageLayout(html.decode(errors="replace"))
-        present = {container.path for container in layout.containers}
+        present = {path for container in layout.containers for path in container.paths}
         agreed = next((path for path in paths or () if path in present), None)
-        path = agreed or layout.best_path()
+        path = agreed or layout.best_paths()[0]
         results.append((layout.text_at(path), path, agreed is not None))
     return results

@@ -79,9 +79,13 @@ class Element:
             self.in_article = parent.in_article
 
     @property
-    def path(self) -> str:
-        """The tags and classes that lead here, without what differs from page to page."""
-        return " > ".join(self.steps)
+    def paths(self) -> tuple[str, ...]:
+        """The last tags and classes that lead here, in detail and in outline.
+
+        The detailed path has ids too, and leaves out only long numbers. The outline leaves out
+        every name with a digit, in case that differs from page to page.
+        """
+        return tuple(map(" > ".join, zip(*self.steps)))
 
     @property
     def score(self) -> float:
@@ -101,7 +105,7 @@ class PageLayout:
     def __init__(self, html: str):
         self._current = root = Element("body", None)
         root.block = root.container = root
-        root.steps = ("body",)
+        root.steps = (("body", "body"),)
         self.containers = [root]
         self._blocks: list[tuple[str, Element | None]] = []
         self._pending: list[str] = []
@@ -119,17 +123,17 @@ class PageLayout:
         self._end_block()
         self._close_through(root)
 
-    def best_path(self) -> str | None:
-        """The path of the container that looks most like the article; the first of equals."""
+    def best_paths(self) -> tuple[str | None, ...]:
+        """The paths of the container that looks most like the article; the first of equals."""
         best = max(self.containers, key=lambda container: container.score)
-        return best.path if best.score else None
+        return best.paths if best.score else (None, None)
 
     def text_at(self, path: str | None) -> str:
         """The blocks of the containers on a path, without the furniture inside them.
 
         Where several share the path, those with next to none of its prose are something else.
         """
-        on_path = [container for container in self.containers if container.path == path]
+        on_path = [container for container in self.containers if path in container.paths]
         least = _LEAST_SIBLING_SHARE * max((container.prose for container in on_path), default=0)
         lines, done = [], 0
         for container in on_path:
@@ -167,7 +171,7 @@ class PageLayout:
             return
         element = self._current = Element(tag, self._current)
         self._open[tag].append(element)
-        classes, words, hidden = _describe(attributes) if attributes else ("", frozenset(), False)
+        labels, words, hidden = _describe(attributes) if attributes else (("", ""), set(), False)
         page_header = not element.in_article and (tag == "header" or "header" in words)
         suspect = tag != "main" and not FURNITURE_WORDS.isdisjoint(words)
         is_furniture = page_header or tag in FURNITURE_TAGS or (suspect and not is_block)
@@ -183,7 +187,8 @@ class PageLayout:
                 element.fence = element
         if tag in CONTAINER_TAGS and not suspect:
             fenced = "!" if element.fence is not element.container.fence else ""
-            element.steps = (*element.container.steps, fenced + tag + classes)[-_PATH_STEPS:]
+            step = tuple(fenced + tag + label for label in labels)
+            element.steps = (*element.container.steps, step)[-_PATH_STEPS:]
             element.container, element.hinted = element, not ARTICLE_WORDS.isdisjoint(words)
             element.in_article |= tag == "article"
             self.containers.append(element)
@@ -232,21 +237,22 @@ def _is_menu(element: Element) -> bool:
     )
 
 
-def _describe(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's lasting classes, the words of its class and id, and whether it is hidden."""
+def _describe(attributes: str) -> tuple[tuple[str, str], set[str], bool]:
+    """An element's labels in both paths, the words of its class and id, and if it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    classes, words = set(), set()
-    for attribute in ("class", "id"):
-        for name in values.get(attribute, "").split():
+    names, words = [], set()
+    for attribute, mark in (("class", "."), ("id", "#")):
+        for name in sorted(values.get(attribute, "").split()):
             parts = [part.lower() for part in _WORD_OF_NAME.findall(name)]
             if parts and parts[0] not in MODIFIER_WORDS:
                 words.update(parts)
-                if attribute == "class" and not any(map(str.isdigit, name)):
-                    classes.add(name.lower())
+                names.append(mark + name)
+    detail = re.sub("[0-9]{3,}", "*", "".join(names))
+    outline = "".join(name for name in names if not re.search("^#|[0-9]", name))
     hidden = (
         "hidden" in values
         or values.get("aria-hidden") == "true"
         or values.get("role") in FURNITURE_ROLES
         or bool(_HIDDEN_STYLE.search(values.get("style", "")))
     )
-    return "".join(f".{name}" for name in sorted(classes)), words, hidden
+    return (detail, outline), words, hidden

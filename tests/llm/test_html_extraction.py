@@ -19,7 +19,7 @@ CHATTER = prose("chatter", 400)
 
 def main_text(html):
     layout = PageLayout(html)
-    return layout.text_at(layout.best_path())
+    return layout.text_at(layout.best_paths()[0])
 
 
 @pytest.mark.parametrize(
@@ -96,6 +96,19 @@ def test_the_host_outvotes_a_page_whose_comments_are_longer(spark):
     }
 
 
+def test_siblings_that_differ_only_in_a_number_or_an_id_are_told_apart(spark):
+    templates = {
+        "a.example": '<div class="col-8">{}</div><div class="col-4">{}</div>',
+        "b.example": '<div id="one">{}</div><div id="two">{}</div>',
+    }
+    rows = [
+        (n, f"http://{host}/{n}", template.format(FIRST, prose(n, 200 if n == 0 else 20)))
+        for host, template in templates.items()
+        for n in range(4)
+    ]
+    assert bag(extract_main_text(pages(spark, rows)), "text") == {(FIRST,): 8}
+
+
 def test_odd_rows_each_get_a_result(spark):
     cases = [
         (1, None, BODY, ARTICLE),
