@@ -1,18 +1,20 @@
 """Grouping near copies by banded DartMinHash signatures, with every link checked exactly.
 
 1. Identical texts become one node, which has one bucket per band of its signature.
-2. Every member of a bucket is compared with one of them, the pivot. That is linear work, and it
-   settles a group of close copies however large it is.
-3. Where a bucket still holds members that aren't known to belong together, they are compared in
+2. Every member of a bucket is compared with its most central one, the pivot. That is linear work,
+   and it settles a text with all its close copies, however many there are.
+3. Crowded buckets also arise from a passage that many different texts share. Members with too many
+   shingles of their own to be linked to anyone are ruled out, which is linear work too.
+4. Where a bucket still holds members that aren't known to belong together, they are compared in
    tiles of bounded size, so that no link is lost. A tile returns one link per member at most.
-4. The connected components of the links are the classes.
+5. The connected components of the links are the classes.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covercast.llm.bloom import BloomFilter
@@ -32,8 +34,9 @@ class NearDuplicates:
     """Texts are linked if the weighted Jaccard similarity of their shingles reaches ``threshold``.
 
     A shingle is ``shingle_words`` words in lower case, weighted by ``1 + ln(count)``. The default
-    bands miss a pair at 0.8 once in 20,000 times and a pair at 0.85 once in two million. A tile
-    is two blocks of about ``block_bytes`` of text.
+    bands miss a pair at 0.8 once in 20,000 times and a pair at 0.85 once in two million. A bucket
+    is crowded from ``crowd`` members, and a tile is two blocks of about ``block_bytes`` of text.
+    Neither setting changes the result.
 
     A text of fewer words is a single shingle, so null, empty and blank texts form one class.
     Texts are used whole. An empty table gives an empty result.
@@ -43,6 +46,7 @@ class NearDuplicates:
     shingle_words: int = 5
     bands: int = 25
     band_width: int = 5
+    crowd: int = 64
     block_bytes: int = 1 << 20
 
     def classes(self, docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -84,15 +88,17 @@ class NearDuplicates:
         nodes = store(self._nodes(rows), "nodes")
         seats = store(_shared_buckets(nodes), "buckets")
         texts = store(_candidate_texts(rows, nodes, seats), "candidates")
-        to_pivots = store(self._links_to_pivots(seats, texts), "links")
+        hubs = seats.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("hub"))
+        others = seats.join(store(hubs, "pivots"), "bucket").where("node != hub.node")
+        to_pivots = store(self._links_to_pivots(others, texts), "links")
         in_tiles = (
-            self._tiles(seats, to_pivots)
+            self._tiles(store(self._undecided(others, to_pivots, texts), "buckets"))
             .join(texts, "node")
             .select("bucket", F.explode("tiles").alias("tile"), "node", "text")
             .groupBy("bucket", "tile")
             .applyInArrow(lambda tile: self._spanning_links(tile), "node long, pivot long")
         )
-        roots = connected_components(to_pivots.union(in_tiles))
+        roots = connected_components(in_tiles.union(to_pivots.select("node", "hub.node")))
         members = nodes.join(roots, "node", "left").select(
             "digest", "id", "copies", F.coalesce("root", "node").alias("root")
         )
@@ -109,7 +115,7 @@ class NearDuplicates:
         return store(named, "classes")
 
     def _nodes(self, rows: DataFrame) -> DataFrame:
-        """The distinct texts. Numbered by digest, so that pivots owe nothing to the ids."""
+        """The distinct texts, each with a number that holds once they are stored."""
         buckets = in_slices(self._buckets, "array<long>", F.col("text"))
         return (
             rows.withColumns({"buckets": buckets, "size": F.length("text")})
@@ -123,28 +129,45 @@ class NearDuplicates:
             .withColumn("node", F.monotonically_increasing_id())
         )
 
-    def _links_to_pivots(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
-        pairs = seats.where("node != pivot").select("node", "pivot").distinct()
+    def _links_to_pivots(self, others: DataFrame, texts: DataFrame) -> DataFrame:
+        pairs = others.select("node", "hub", F.col("hub.node").alias("pivot")).distinct()
         linked = in_slices(self._are_linked, "boolean", F.col("text"), F.col("pivot_text"))
         return (
             pairs.join(texts, "node")
             .join(texts.toDF("pivot", "pivot_text"), "pivot")
             .where(linked)
-            .select("node", "pivot")
+            .select("node", "hub")
         )
 
-    def _tiles(self, seats: DataFrame, to_pivots: DataFrame) -> DataFrame:
-        """The ``tiles`` that each member of an unsettled bucket goes to.
-
-        Members linked to the same pivot form a party. The bucket's largest party is dealt over the
-        last blocks, which need not meet each other, and the rest over the first, which meet all.
-        """
-        parties = to_pivots.groupBy("node").agg(F.min("pivot").alias("party"))
-        members = (
-            seats.where("members > 2 AND node != pivot")
+    def _undecided(self, others: DataFrame, to_pivots: DataFrame, texts: DataFrame) -> DataFrame:
+        """The members that may be linked among themselves. Those of one ``party`` already are."""
+        parties = to_pivots.groupBy("node").agg(F.max("hub")["node"].alias("party"))
+        crowded = F.col("members") >= self.crowd
+        shares = in_slices(self._shares, "array<struct<shingle: long, share: double>>", texts.text)
+        unshared = (
+            texts.join(others.where(crowded), "node", "left_semi")
+            .select("node", F.inline(shares))
+            .groupBy("shingle")
+            .agg(*(F.min(name).alias(name) for name in ("node", "share")), F.count("*").alias("n"))
+            .where("n = 1")
+            .groupBy("node")
+            .agg(F.sum("share").alias("unshared"))
+        )
+        within_reach = 1 - F.zeroifnull("unshared") >= self.threshold - _ROUNDING
+        return (
+            others.where("members > 2")
+            .join(unshared, "node", "left")
+            .where(within_reach | ~crowded)
             .join(parties, "node", "left")
             .select("bucket", "node", "size", F.coalesce("party", "node").alias("party"))
         )
+
+    def _tiles(self, members: DataFrame) -> DataFrame:
+        """The ``tiles`` that each member of a bucket with several parties goes to.
+
+        The largest party is dealt over the last blocks, which need not meet each other, and the
+        rest over the first, which meet all.
+        """
         places = F.floor(F.col("size") / self.block_bytes * _BLOCK_PLACES) + 1
         load = F.least(places, F.lit(_BLOCK_PLACES))
         plans = (
@@ -178,6 +201,14 @@ class NearDuplicates:
         darts = mix(self._shingles(texts).signatures(coordinates), np.arange(coordinates))
         return list(darts.reshape(-1, self.bands, self.band_width).sum(axis=2).view(np.int64))
 
+    def _shares(self, texts: list[bytes]) -> pa.ListArray:
+        """Per text, each shingle with its share of the text's weight."""
+        found = self._shingles(texts)
+        fields = [found.hashes.view(np.int64), found.weights / found.totals[found.owner]]
+        bounds = np.searchsorted(found.owner, np.arange(len(texts) + 1))
+        entries = pa.StructArray.from_arrays(fields, ["shingle", "share"])
+        return pa.ListArray.from_arrays(bounds, entries)
+
     def _are_linked(self, texts: list[bytes], others: list[bytes]) -> np.ndarray:
         similarity = self._shingles(texts).similarity_to(self._shingles(others))
         return similarity >= self.threshold - _ROUNDING
@@ -201,20 +232,24 @@ def _digest(text: str) -> Column:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The members of all buckets that have several. Of buckets with the same members, one stays."""
+    """The members of all buckets that have several. Of buckets with the same members, one stays.
+
+    A node's ``reach`` is the size of all its buckets. An original reaches further than its copies.
+    """
     seats = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     buckets = (
         seats.groupBy("bucket")
         .agg(
             F.count("*").alias("members"),
-            F.min("node").alias("pivot"),
+            F.min("node").alias("first"),
             F.bit_xor(F.xxhash64("node")).alias("roster"),
         )
         .where("members > 1")
-        .groupBy("members", "pivot", "roster")
+        .groupBy("members", "first", "roster")
         .agg(F.min("bucket").alias("bucket"))
     )
-    return seats.join(store(buckets.drop("roster"), "buckets"), "bucket")
+    shared = seats.join(store(buckets.select("bucket", "members"), "buckets"), "bucket")
+    return shared.withColumn("reach", F.sum("members").over(Window.partitionBy("node")))
 
 
 def _candidate_texts(rows: DataFrame, nodes: DataFrame, seats: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def planted_rows():
 
 
 ROWS = planted_rows()
-SETTINGS = {"default": NearDuplicates(), "tiny tiles": NearDuplicates(block_bytes=6000)}
+SETTINGS = {"default": NearDuplicates(), "tiny tiles": NearDuplicates(crowd=3, block_bytes=6000)}
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +101,24 @@ def test_dropping_keeps_one_whole_row_per_class(results, expected):
     assert all(row[:2] in ROWS and (row.digest, row.id) == ("digest", "id") for row in kept)
 
 
+def test_neither_an_original_with_many_copies_nor_a_common_passage_needs_tiles(spark):
+    tiled = []
+
+    class Watched(NearDuplicates):
+        def _tiles(self, members):
+            tiled.append(super()._tiles(members).count())
+            return super()._tiles(members)
+
+    # Each copy is close to the original, but too far from most other copies.
+    chance, original = random.Random(5), prose("original", 150)
+    copies = [edited(original, *chance.sample(range(150), 2), mark=n) for n in range(600)]
+    sharing = [f"{prose(n, 30)} {prose('licence', 90)}" for n in range(600)]
+    classes = Watched(crowd=3).classes(documents(spark, enumerate([*copies, original, *sharing])))
+
+    assert bag(classes, "class_size") == {(601,): 601, (1,): 600}
+    assert tiled == [0]
+
+
 def test_no_rows_give_no_rows(results):
     assert results["no classes"].result() == results["nothing kept"].result() == []
 
