@@ -6,7 +6,7 @@ estimate is unbiased, but a model overfits by driving it below zero, so it is fl
 Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017). The prior is
 the best-bin estimate of Garg et al., "Mixture Proportion Estimation and PU Learning" (2021).
 
-Every sum runs over all rows in Spark. The driver sees only totals, whose size the features fix.
+Every sum runs over all rows in Spark. Only totals are collected, whose size the features fix.
 """
 
 import math

@@ -16,10 +16,14 @@ from covercast.sources.scratch import materialize
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 # Working on a text takes many times its size, so Arrow's batches are cut down to this.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 256 << 10
 SLICE_ROWS = 1024
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a step is stored. An Arrow batch is held several times over, outside the heap.
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def utf8(text: Column | str) -> Column:
@@ -72,10 +76,12 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     which lets adaptive execution split the hot keys of the other side.
     """
     settings = df.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
+    before = {name: settings.get(name) for name in _WHILE_STORING}
+    changed = [name for name, value in _WHILE_STORING.items() if before[name] != value]
+    for name in changed:
+        settings.set(name, _WHILE_STORING[name])
     try:
         return materialize(df, purpose)
     finally:
-        if before != "true":
-            settings.set(_FREE_SHUFFLE_FILES, before)
+        for name in changed:
+            settings.set(name, before[name])

@@ -32,6 +32,8 @@ class TokenAutomaton:
         self._spellings = sorted(self.spelling.values())
         self._places = {token: place for place, token in enumerate(self.tokens)}
         self._in_use = dict.fromkeys(map(chr, range(len(letters))), 1)
+        # States share most of their sets of bits, and name them by their place in this list.
+        self._bit_sets = [0]
         self._lacks: dict[int | None, dict[str, int]] = dict.fromkeys([None, *letters], {})
         for merge, heirs in zip(merges, self._heirs_of_right_parts(merges)):
             self._apply_gadget(*merge, heirs)
@@ -42,7 +44,7 @@ class TokenAutomaton:
 
     def arcs(self, state: int | None, first_symbol: str) -> int:
         """The bits of the tokens with this first symbol that may come next."""
-        return self._in_use[first_symbol] & ~self._lacks[state].get(first_symbol, 0)
+        return self._in_use[first_symbol] & ~self._bit_sets[self._lacks[state].get(first_symbol, 0)]
 
     def accepts(self, tokens: Sequence[int]) -> bool:
         """Whether the tokens are the encoding of the word that they spell."""
@@ -62,7 +64,8 @@ class TokenAutomaton:
             self._in_use[self.spelling[merged][0]] |= self._bit(merged)
             self._lacks[merged] = self._lacks[right]
             old, symbol = self._lacks[left], self.spelling[right][0]
-            self._lacks[left] = old | {symbol: old.get(symbol, 0) | heirs}
+            self._lacks[left] = old | {symbol: len(self._bit_sets)}
+            self._bit_sets.append(self._bit_sets[old.get(symbol, 0)] | heirs)
 
     def _heirs_of_right_parts(self, merges: Sequence[tuple[int, int, int]]) -> list[int]:
         """Per merge, the bits of its right part and of all later arcs that leave where that does.
