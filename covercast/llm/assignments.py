@@ -19,6 +19,7 @@ SENSITIVE_WORDS = {
     "credentials": 0.9,
     "token": 0.9,
     "pwd": 0.9,
+    "authorization": 0.7,
     "pass": 0.7,
     "auth": 0.6,
     "key": 0.6,
@@ -32,17 +33,22 @@ DESCRIPTIVE_WORDS = frozenset(
 # Values that stand in for a secret, point to one, or are a sentence.
 _NO_SECRET = re.compile(
     r"(.)\1*$|[<\[{%$].*[>\]})]$|(change_?me|example|dummy|placeholder|redacted|your[_ -])"
-    r"|\w+://[^@]*$|[.~]*/[\w./-]*$|\S+ \S+ ",
+    r"|\w+://[^@]*$|[.~]*/[\w./-]*$|(?!\s*-----BEGIN )\s*\S+ \S+ ",
     re.IGNORECASE,
 )
 
 _NAME = r"[A-Za-z_][\w.-]{0,127}"
+# Calls that take a setting's name and then its value, or the value to fall back on.
+_SETTER = r"(?:define|put|set|setdefault|(?:get|put|set)env|environ\.get|[gs]etProperty)"
+_IS = r"""["']?[ \t]*[=:][ \t]*"""
 _TARGET = re.compile(
     rf"""
-      \#define [ \t]+ ({_NAME}) [ \t]+            # C macro
-    | < ({_NAME}) >                               # XML element
-    | (?<![\w.]) ({_NAME}) ["']? \]?              # name, "name" or ["name"]
-      (?: [ \t]*:?[ \t]* &?\b(?:str|[Ss]tring|bytes|Final) (?=[ \t]*=) )?
+      (?: \#define | \bENV ) [ \t]+ ({_NAME}) [ \t]+ (?![ \t=])    # C macro, Dockerfile
+    | < ({_NAME}) >                                                # XML element
+    | \b{_SETTER} \( [ \t]* ["'] ({_NAME}) ["'] [ \t]* , \s*       # define("name", ...
+    | \b(?:key|name) {_IS} ["']? ({_NAME}) ["']? ,? \s* ["']? value {_IS}
+    | (?<![\w.]) ({_NAME}) (?: \[\d*\] | ["']? \]? )               # name[], "name" or ["name"]
+      (?: [ \t]* (?: :[ \t]* )? &?\b(?:str|[Ss]tring|bytes|Final) (?=[ \t]*=) )?
       [ \t]* (?: := | => | =(?!=) | :(?![:/]) ) [ \t]*
     """,
     re.VERBOSE | re.ASCII,
@@ -50,6 +56,7 @@ _TARGET = re.compile(
 _TERM = re.compile(
     r"""
     (?: (?P<wrap>["']?) \$\{? (?P<variable>[A-Za-z_][\w.]*) \}? (?P=wrap)
+      | [bfru]? (?P<fence>"{3}|'{3}) (?P<block>[\s\S]*?) (?P=fence)
       | [bfru]? (?P<quote>["'`]) (?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*) (?P=quote)
       | (?P<bare>[^\s"'`,;:&=<>(){}\[\]]+=*) (?P<call>[(\[])?
     ) (?P<joined>[ \t]*\+\s*)?
@@ -57,7 +64,7 @@ _TERM = re.compile(
     re.VERBOSE | re.ASCII,
 )
 _WORD_OF_NAME = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_MARKERS = ("=", ":", "</", "#define")
+_MARKERS = ("=", ":", "(", "</", "#define", "ENV")
 _SHORTEST_SECRET = 6
 # Names can double a value over and over, so only this much of one is copied into another.
 _FOLDED_LENGTH = 256
@@ -77,8 +84,9 @@ class Assignment:
 def lex_assignments(text: str) -> list[Assignment]:
     """The assignments of a text in order, with constants folded into their values.
 
-    It reads ``=``, ``:``, ``:=``, ``=>``, ``#define`` and XML elements. A value is literals and
-    names joined by ``+``; a name stands for what was last assigned to it.
+    It reads ``=``, ``:``, ``:=``, ``=>``, ``#define``, ``ENV``, XML elements, calls that set a
+    name, and a ``name`` or ``key`` entry with its ``value``. A value is literals and names joined
+    by ``+``; a name stands for what was last assigned to it.
     """
     found, latest = [], {}
     for target in _TARGET.finditer(text) if any(mark in text for mark in _MARKERS) else ():
@@ -89,10 +97,10 @@ def lex_assignments(text: str) -> list[Assignment]:
                 assignment.sources.append(source)
                 assignment.value += found[source].value[:_FOLDED_LENGTH]
                 assignment.quoted |= found[source].quoted
-            elif kind := next((kind for kind in ("quoted", "bare") if term[kind]), None):
+            elif kind := next(filter(term.group, ("quoted", "block", "bare")), None):
                 assignment.literals.append(term.span(kind))
                 assignment.value += term[kind]
-                assignment.quoted |= kind == "quoted"
+                assignment.quoted |= kind != "bare"
         latest[assignment.name] = len(found)
         found.append(assignment)
     return found
