@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from covercast.llm.page_layout import PageLayout
 from covercast.llm.tasks import in_slices, store, utf8
+from covercast.operators.joins import join_attributes
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _BALLOT = "array<struct<path: string, detailed: boolean, chosen: boolean>>"
@@ -67,7 +68,7 @@ def extract_main_text(
     The text is the article's blocks in page order, one per line, with character references decoded
     and white space collapsed. Menus, page headers and footers, sidebars, notices, adverts, forms,
     scripts and comments are left out. ``host_paths`` may hold the :func:`consensus_paths` of an
-    earlier crawl.
+    earlier crawl. If they are too many to broadcast, each host's pages are salted over many tasks.
 
     A page without a host, or without any winning path, is read at its own best container. Null or
     empty HTML gives an empty text, and a page of any length is read whole. Repeated rows each
@@ -79,7 +80,7 @@ def extract_main_text(
     result_type = "struct<text: string, path: string, by_consensus: boolean>"
     found = in_slices(_extract, result_type, F.col("html"), F.col("paths"))
     return (
-        rows.join(host_paths.select("host", "paths"), "host", "left")
+        join_attributes(rows, host_paths.select("host", "paths"), "host", "left")
         .select("id", "url", found.alias("found"))
         .select(F.col("id").alias(id_column), F.col("url").alias(url), "found.*")
     )

@@ -28,9 +28,13 @@ FURNITURE_ROLES = _words(
 # Words of a class or id that point to furniture, and those that point to the article.
 FURNITURE_WORDS = _words(
     "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs"
-    " comment comments consent cookie cookies copyright disqus footer gdpr masthead menu modal nav"
-    " navbar navigation newsletter notice pager pagination popup promo related replies reply share"
-    " sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
+    " comment commentlist comments consent cookie cookies copyright disqus footer gdpr masthead"
+    " menu modal nav navbar navigation newsletter notice pager pagination popup promo related"
+    " replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar"
+    " topbar widget"
+    # The same for adverts and comments in French, German and Spanish.
+    " publicite commentaire commentaires werbung kommentar kommentare publicidad comentario"
+    " comentarios"
 )
 ARTICLE_WORDS = _words("article content entry main post story")
 # First words of a class that describes an element's state or topic, as in has-sidebar.
@@ -66,7 +70,7 @@ class Element:
     """
 
     block = container = fence = None
-    muted = in_link = in_article = hinted = has_headline = False
+    muted = in_link = in_article = hinted = has_headline = is_menu = False
     steps = ()
     first_block = end_block = links = link_chars = chars = 0
     prose = 0.0
@@ -87,15 +91,24 @@ class Element:
         """
         return tuple(map(" > ".join, zip(*self.steps)))
 
+    @property
+    def marked(self) -> bool:
+        """Whether its tag, its names or a headline say that a container holds an article."""
+        return self.hinted or self.has_headline or self.tag in ("article", "main")
+
+    @property
+    def in_menu(self) -> bool:
+        """Whether a container is a mass of links, or an unmarked part of one."""
+        return self.is_menu or bool(self.fence and self.fence.is_menu and not self.marked)
+
     @property
     def score(self) -> float:
         """The prose in a container, with less credit for what is deeper and more for good signs."""
-        marked = self.hinted or self.has_headline or self.tag in ("article", "main")
-        if self.fence is self or (self.fence and self.fence.tag != "form" and not marked):
+        if self.fence is self or (self.fence and self.fence.tag != "form" and not self.marked):
             return 0.0
         if self.tag == "body":
             return self.prose
-        bonus = 1 + (self.tag == "article") + self.has_headline + 0.25 * marked
+        bonus = 1 + (self.tag == "article") + self.has_headline + 0.25 * self.marked
         return self.prose * bonus * (0.1 if self.fence else 1)
 
 
@@ -107,7 +120,8 @@ class PageLayout:
         root.block = root.container = root
         root.steps = (("body", "body"),)
         self.containers = [root]
-        self._blocks: list[tuple[str, Element | None]] = []
+        self._blocks: list[tuple[str, Element]] = []
+        self._block_elements: list[Element] = []
         self._pending: list[str] = []
         self._open: dict[str, list[Element]] = defaultdict(list)
 
@@ -122,6 +136,10 @@ class PageLayout:
                 self._add_text(text)
         self._end_block()
         self._close_through(root)
+        # A menu is known only at its end, so what lies inside learns of its fence afterwards.
+        for element in self._block_elements:
+            if element.fence is not element:
+                element.fence = element if element.is_menu else element.parent.block.fence
 
     def best_paths(self) -> tuple[str | None, ...]:
         """The paths of the container that looks most like the article; the first of equals."""
@@ -133,13 +151,13 @@ class PageLayout:
 
         Where several share the path, those with next to none of its prose are something else.
         """
-        on_path = [container for container in self.containers if path in container.paths]
+        on_path = [one for one in self.containers if path in one.paths and not one.in_menu]
         least = _LEAST_SIBLING_SHARE * max((container.prose for container in on_path), default=0)
         lines, done = [], 0
         for container in on_path:
             if container.first_block >= done and container.prose >= least:
                 blocks = self._blocks[container.first_block : container.end_block]
-                lines += [text for text, fence in blocks if fence is container.fence]
+                lines += [text for text, block in blocks if block.fence is container.fence]
                 done = container.end_block
         return "\n".join(lines)
 
@@ -157,7 +175,7 @@ class PageLayout:
     def _end_block(self) -> None:
         if self._pending:
             if text := " ".join("".join(self._pending).split()):
-                self._blocks.append((text, self._current.fence))
+                self._blocks.append((text, self._current.block))
             self._pending = []
 
     def _start_tag(self, tag: str, attributes: str) -> None:
@@ -173,7 +191,8 @@ class PageLayout:
         self._open[tag].append(element)
         labels, words, hidden = _describe(attributes) if attributes else (("", ""), set(), False)
         page_header = not element.in_article and (tag == "header" or "header" in words)
-        suspect = tag != "main" and not FURNITURE_WORDS.isdisjoint(words)
+        declared = tag == "main" or (tag == "article" and _is_named_article(labels[0]))
+        suspect = not FURNITURE_WORDS.isdisjoint(words) and (element.in_article or not declared)
         is_furniture = page_header or tag in FURNITURE_TAGS or (suspect and not is_block)
         element.muted |= hidden or is_furniture
         if element.muted:
@@ -183,6 +202,7 @@ class PageLayout:
             element.in_link, element.links = True, 1
         if is_block:
             element.block, element.first_block = element, len(self._blocks)
+            self._block_elements.append(element)
             if suspect or tag == "form":
                 element.fence = element
         if tag in CONTAINER_TAGS and not suspect:
@@ -208,9 +228,8 @@ class PageLayout:
             if parent:
                 self._open[element.tag].pop()
                 self._current = parent
-                if _is_menu(element):
-                    self._fence_off(element)
-                elif element.fence is parent.fence:
+                element.is_menu = _is_menu(element)
+                if element.fence is parent.fence and not element.is_menu:
                     parent.links += element.links
                     parent.link_chars += element.link_chars
                     parent.chars += element.chars
@@ -219,16 +238,17 @@ class PageLayout:
                         parent.container.has_headline |= element.tag == "h1" and element.chars > 0
             element.end_block = len(self._blocks)
 
-    def _fence_off(self, menu: Element) -> None:
-        blocks = self._blocks[menu.first_block :]
-        self._blocks[menu.first_block :] = [(text, menu) for text, _ in blocks]
-
 
 def _decode_references(text: str) -> str:
     """Decode character references, even those with more digits than ``int`` accepts."""
     return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
 
 
+def _is_named_article(label: str) -> bool:
+    """Whether a whole class or id is a word for an article, as in ``.comments-open.post``."""
+    return not ARTICLE_WORDS.isdisjoint(re.split("[.#]", label))
+
+
 def _is_menu(element: Element) -> bool:
     return (
         element.links >= _MENU_LINKS
@@ -240,7 +260,7 @@ def _is_menu(element: Element) -> bool:
 def _describe(attributes: str) -> tuple[tuple[str, str], set[str], bool]:
     """An element's labels in both paths, the words of its class and id, and if it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names, words = [], set()
+    names, words = [], {"comment"} & set(values.get("itemprop", "").split())
     for attribute, mark in (("class", "."), ("id", "#")):
         for name in sorted(values.get(attribute, "").split()):
             parts = [part.lower() for part in _WORD_OF_NAME.findall(name)]

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from covercast.llm.html_extraction import consensus_paths, extract_main_text
 from covercast.llm.page_layout import PageLayout
@@ -33,6 +34,10 @@ def main_text(html):
         f'<article><div class="ad-slot">Buy</div>{BODY}{LINKS}<form>Name<input></form></article>',
         f'<form><div class="has-sidebar"><div>{BODY}</div><aside>{CHATTER}</aside></div></form>',
         f'<div class="sidebar-layout"><article>{BODY}</article><p class=ad>Buy</div>',
+        f'<article class="post comments-open">{BODY}</article><div>All rights reserved</div>',
+        f'<article>{BODY}<p itemprop="comment">{CHATTER}<ol class="kommentare"><li>No</article>',
+        f"<div><p>{'<a href=/>A section of the site</a>' * 400}</p><article>{BODY}</article></div>",
+        f"<div><div>{LINKS}</div></div><div><div>{BODY}</div></div>",
         f"<table><tr><td>{LINKS}<td>{BODY}<td>Weather</table>",
         f"<article><header><h1>Title</h1></header><div><p>{FIRST}</div><div>{SECOND}</div>",
         f'<article>{BODY}<p hidden>No<p style="display: none">No<p><span class=share>No</article>',
@@ -67,6 +72,11 @@ def test_long_hostile_pages_take_linear_time(unit):
     assert main_text(f"<article>{BODY}</article>" + unit * 30_000 + "9" * 5000 * (unit == "&#9"))
 
 
+def test_menus_within_menus_take_linear_time():
+    menu = "<div>" + "<a href=/>Section</a>" * 3
+    assert main_text(f"<article>{BODY}{menu * 30_000}") == ARTICLE
+
+
 def shop_page(number, chatter_words):
     """A template in which nothing but its place tells the article from what readers wrote."""
     return (
@@ -109,6 +119,17 @@ def test_siblings_that_differ_only_in_a_number_or_an_id_are_told_apart(spark):
     assert bag(extract_main_text(pages(spark, rows)), "text") == {(FIRST,): 8}
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_hot_host_is_read_by_many_tasks(spark, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    rows = [(n, f"http://hot.example/{n}", f"<article>{BODY}</article>") for n in range(200)]
+    extracted = extract_main_text(pages(spark, rows)).withColumn("task", F.spark_partition_id())
+    by_task = bag(extracted, "text", "by_consensus", "task")
+
+    assert {row[:2] for row in by_task} == {(ARTICLE, True)}
+    assert by_task.total() == 200 and max(by_task.values()) < 100
+
+
 def test_odd_rows_each_get_a_result(spark):
     cases = [
         (1, None, BODY, ARTICLE),
