@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
+from itertools import chain, islice
 
 import pyarrow as pa
 import zstandard
@@ -18,13 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from covercast.llm import warc_format
+from covercast.llm.bloom import BloomFilter
 from covercast.llm.tasks import SLICE_BYTES, slices, store, utf8
 from covercast.llm.warc_format import Capture, Record, page_record
+from covercast.operators.joins import fits_in_broadcast, join_attributes
 from covercast.sources.filesystem import Location
 
 EXTENSION = ".warc.zst"
 
 _LARGEST_SAMPLE = 32 << 10
+# Spark starts a new file after this many rows, each of which is a run of records or is empty.
+_ROWS_PER_ARCHIVE = 4096
 _RECORDS = pa.schema(
     {
         "page_id": pa.int64(),
@@ -43,7 +48,7 @@ _RECORDS = pa.schema(
 
 @dataclass(frozen=True)
 class WarcWriter:
-    """Writes one archive per partition, with one record per page.
+    """Writes one record per page. An archive ends with its partition, or past ``archive_bytes``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is
     a response, and the others are revisits that refer to it. The dictionary has at most
@@ -54,6 +59,7 @@ class WarcWriter:
     dictionary_bytes: int = 110 << 10
     dictionary_samples: int = 1000
     level: int = 3
+    archive_bytes: int = 64 << 20
 
     def write(
         self,
@@ -78,9 +84,10 @@ class WarcWriter:
         compress = partial(self._compress, self._dictionary(rows, date), folder, date)
         # The text writer passes bytes through as they are, and its commit makes retried tasks safe
         # on any file system. It must put something after each row: a frame that readers skip.
-        self._with_originals(rows).mapInArrow(compress, "frames binary").select(
-            F.col("frames").cast("string")
-        ).write.text(folder, compression="none", lineSep=warc_format.EMPTY_FRAME.decode())
+        runs = self._with_originals(rows).mapInArrow(compress, "frames binary")
+        writer = runs.select(F.col("frames").cast("string")).write
+        writer = writer.option("maxRecordsPerFile", _ROWS_PER_ARCHIVE)
+        writer.text(folder, compression="none", lineSep=warc_format.EMPTY_FRAME.decode())
         for name in Location(pages.sparkSession, folder).children():
             if name.endswith(".txt"):
                 archive = f"{folder}/{name.removesuffix('.txt')}{EXTENSION}"
@@ -96,7 +103,11 @@ class WarcWriter:
         return warc_format.train_dictionary(records or [blank], self.dictionary_bytes)
 
     def _with_originals(self, rows: DataFrame) -> DataFrame:
-        """Add the ``original`` page to the rows that revisit one."""
+        """Add the ``original`` page to the rows that revisit one.
+
+        If the originals are too many to broadcast, a Bloom filter of them keeps nearly all pages
+        with a payload of their own out of the shuffle.
+        """
         hashed = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
         originals = (
             hashed.where(F.length("payload") >= self.min_revisit_bytes)
@@ -104,10 +115,17 @@ class WarcWriter:
             .agg(F.max("page").alias("original"), F.count("*").alias("copies"))
             .where("copies > 1")
         )
+        originals = store(originals.drop("copies"), "originals")
+        if fits_in_broadcast(originals):
+            joined = join_attributes(hashed, originals, "digest", "left")
+        else:
+            key = F.xxhash64("digest")
+            suspects, singles = BloomFilter.of(originals, key).split(hashed, key)
+            joined = join_attributes(suspects, originals, "digest", "left")
+            joined = joined.unionByName(singles, allowMissingColumns=True)
         revisits = ~F.col("page.id").eqNullSafe(F.col("original.id"))
-        return hashed.join(store(originals, "originals"), "digest", "left").select(
-            "page", "payload", F.when(revisits, F.col("original")).alias("original")
-        )
+        original = F.when(revisits, F.col("original"))
+        return joined.select("page", "payload", original.alias("original"))
 
     def _compress(
         self, dictionary: bytes, folder: str, date: str, batches: Iterator[pa.RecordBatch]
@@ -115,15 +133,26 @@ class WarcWriter:
         compress = zstandard.ZstdCompressor(
             self.level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True
         ).compress
-        info = warc_format.info_record(f"{folder} {TaskContext.get().partitionId()}", date)
-        frames = [warc_format.dictionary_frame(dictionary), compress(info)]
-        for rows in slices(batches):
-            for page, payload, original in zip(*rows.to_pydict().values()):
-                revisited = original and Capture(*original.values())
-                record = page_record(Capture(*page.values()), payload, date, revisited)
-                frames.append(compress(record))
-            yield pa.record_batch({"frames": [b"".join(frames)]})
-            frames = []
+
+        def frame(page: dict, payload: bytes, original: dict | None) -> bytes:
+            revisited = original and Capture(*original.values())
+            return compress(page_record(Capture(*page.values()), payload, date, revisited))
+
+        runs = (b"".join(map(frame, *rows.to_pydict().values())) for rows in slices(batches))
+        for number, first in enumerate(runs):
+            name = f"{folder} {TaskContext.get().partitionId()} {number}"
+            info = compress(warc_format.info_record(name, date))
+            yield from self._archive(warc_format.dictionary_frame(dictionary) + info + first, runs)
+
+    def _archive(self, opening: bytes, runs: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+        """The rows of one file. It takes runs until it is full, and then empty rows close it."""
+        size = 0
+        for rows, run in enumerate(islice(chain([opening], runs), _ROWS_PER_ARCHIVE), start=1):
+            yield pa.record_batch({"frames": [run]})
+            size += len(run)
+            if size >= self.archive_bytes and rows < _ROWS_PER_ARCHIVE:
+                yield pa.record_batch({"frames": [b""] * (_ROWS_PER_ARCHIVE - rows)})
+                return
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,24 @@ def test_every_page_comes_back_as_a_response_or_a_revisit(records):
     assert Counter((row.page_id, *row[2:7]) for row in records) == expected
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_originals_too_many_to_broadcast_give_the_same_records(spark, tmp_path, records):
+    WarcWriter().write(pages(spark, [case[:3] for case in CASES]), f"{tmp_path}/archives")
+    found = read_warc(spark, f"{tmp_path}/archives").collect()
+    assert Counter(row[:7] for row in found) == Counter(row[:7] for row in records)
+
+
+def test_a_large_partition_is_dealt_over_archives_of_bounded_size(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxRecordsPerFile", "1")
+    rows = [(n, None, prose(n, 5000)) for n in range(60)]
+    WarcWriter(archive_bytes=100_000).write(pages(spark, rows, 1), f"{tmp_path}/archives")
+    sizes = [file.stat().st_size for file in tmp_path.glob("archives/*.warc.zst")]
+    found = read_warc(spark, f"{tmp_path}/archives").collect()
+
+    assert len(sizes) > 2 and max(sizes) < 250_000
+    assert sorted((row.page_id, None, row.payload.decode()) for row in found) == rows
+
+
 def test_a_record_can_be_read_alone_but_only_with_the_dictionary(records):
     row = next(row for row in records if row.page_id == 7)
     archive = Path(urlparse(row.archive).path).read_bytes()
