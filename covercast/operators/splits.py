@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from covercast.conventions import SEED
 from covercast.operators.ordering import ONE_TASK_ROWS, POSITION, row_ordinal, shuffle_key
+from covercast.sources.scratch import materialize
 
 _HASH_BLOCK_BITS = 12
 _DAYS_PER_MASK = 64
@@ -35,19 +36,18 @@ class RowOrder:
 
     @classmethod
     def by_time(cls, df: DataFrame, date: str, entity: str) -> "RowOrder":
-        """The distinct entity-days of ``df`` by date, then entity.
-
-        To count them, the days of an entity travel as bit masks, 64 to a shuffled row.
-        """
-        day = F.unix_date(date)
-        bit = F.pmod(day, F.lit(_DAYS_PER_MASK))
-        masks = df.select(entity, (day - bit).alias("first"), bit.alias("bit"))
-        masks = masks.groupBy(entity, "first").agg(F.expr("bit_or(1L << bit)").alias("mask"))
-        bits = masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_MASK - 1))))
-        present = bits.where(F.getbit("mask", "bit") == 1)
-        counts = present.groupBy(F.date_from_unix_date(F.col("first") + F.col("bit"))).count()
+        """The distinct entity-days of ``df`` by date, then entity."""
+        counts = _days_in(_day_masks(df, date, entity)).groupBy("date").count()
         return cls(df, [F.col(date), F.col(entity)], F.col(date), counts)
 
+    @classmethod
+    def after_first_days(cls, df: DataFrame, date: str, entity: str) -> "RowOrder":
+        """The order of :meth:`by_time` without each entity's first day. Reads ``df`` once."""
+        opened = F.min("earliest").over(Window.partitionBy("entity"))
+        masks = materialize(_day_masks(df, date, entity).withColumn("opened", opened), "days")
+        days = _days_in(masks).where("date > opened").select("date", "entity").toDF(date, entity)
+        return cls(days, [F.col(date), F.col(entity)], F.col(date), days.groupBy(date).count())
+
     @classmethod
     def shuffled(cls, df: DataFrame, keys: Sequence[str], seed: int = SEED) -> "RowOrder":
         """The rows of ``df``, which has one per key, in the order of ``seeded_shuffle``."""
@@ -87,6 +87,25 @@ class RowOrder:
         return {wanted[block, rank]: key for block, *key, rank in found if (block, rank) in wanted}
 
 
+def _day_masks(df: DataFrame, date: str, entity: str) -> DataFrame:
+    """The days of each entity as bit masks, so that 64 of them travel in one shuffled row."""
+    day = F.unix_date("date")
+    bit = F.pmod(day, F.lit(_DAYS_PER_MASK))
+    return (
+        df.select(F.col(entity).alias("entity"), F.col(date).alias("date"))
+        .withColumns({"first": day - bit, "bit": bit})
+        .groupBy("entity", "first")
+        .agg(F.expr("bit_or(1L << bit)").alias("mask"), F.min("date").alias("earliest"))
+    )
+
+
+def _days_in(masks: DataFrame) -> DataFrame:
+    """Each mask's row once for every ``date`` in it."""
+    bits = masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_MASK - 1))))
+    date = F.date_from_unix_date(F.col("first") + F.col("bit"))
+    return bits.where(F.getbit("mask", "bit") == 1).withColumn("date", date)
+
+
 def _precedes(keys: Sequence[Column], values: Sequence[object]) -> Column:
     """Row-wise ``keys < values``, spelled out so that it can be pushed down to a scan."""
     smaller = keys[0] < F.lit(values[0])

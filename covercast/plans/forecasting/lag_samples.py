@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covercast.conventions import DATE, STORE, STORE_DAY, VISITORS
+from covercast.conventions import DATE, STORE, VISITORS
 from covercast.functions.numbers import log_target
 from covercast.operators.framing import next_step_frame
-from covercast.operators.splits import Split, ordered_split
+from covercast.operators.splits import RowOrder, Split, ordered_split, ordered_splits
 from covercast.plans.features.frames import STORE_SERIES
 from covercast.plans.features.sides import history_side
 from covercast.plans.features.store_days import (
@@ -20,7 +20,6 @@ from covercast.plans.features.store_days import (
 from covercast.plans.forecasting.shared import finite_features
 from covercast.session import concurrently
 from covercast.sources.catalog import Catalog
-from covercast.sources.scratch import materialize
 
 TARGET = "target"
 PREVIOUS_TARGET = f"prev_{TARGET}"
@@ -62,6 +61,5 @@ def multivariate_samples(catalog: Catalog, train_fraction: float) -> DataFrame:
 
 def _split_targets(catalog: Catalog, train_fraction: float) -> Split:
     """Split the samples in time. Every observation but a store's first is the target of one."""
-    first_days = catalog.valid_visits().groupBy(STORE).agg(F.min(DATE).alias(DATE))
-    later_days = catalog.observations().join(materialize(first_days, "openings"), STORE_DAY, "anti")
-    return ordered_split(later_days, DATE, STORE, train_fraction)
+    targets = RowOrder.after_first_days(catalog.valid_visits(), DATE, STORE)
+    return ordered_splits(targets, [train_fraction])[0]

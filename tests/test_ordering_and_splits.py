@@ -35,6 +35,27 @@ def test_every_cut_agrees_with_sorting(spark, keys):
         assert before == [ordered.index(tuple(key)) < cut for cut in cuts]
 
 
+def test_first_days_are_left_out_in_one_pass_over_the_rows(spark):
+    days = {"a": [-25_000, 0, 0, 1, 200], "b": list(range(0, 130, 9)), "c": [7], "d": [70, 70, 71]}
+    rows = [(day(number), store) for store, numbers in days.items() for number in numbers]
+    later = sorted({key for key in rows if key[0] > day(min(days[key[1]]))})
+    df = spark.createDataFrame(rows, "day date, store string")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    order = splits.RowOrder.after_first_days(df.mapInArrow(counted, df.schema), "day", "store")
+    cuts = range(len(later) + 1)
+    sides = df.withColumn("before", F.array(order.before(*cuts))).collect()
+
+    assert (order.size, read.value) == (len(later), len(rows))
+    before = {row[:2]: row.before for row in sides}
+    assert all(before[key] == [place < cut for cut in cuts] for place, key in enumerate(later))
+
+
 def test_one_busy_date_is_numbered_by_many_tasks(spark, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     df = spark.range(4000).withColumn("day", F.greatest(F.col("id") - 3000, F.lit(0)))
