@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the input folder
 that the stage before it kept. All but the last return the columns that they were given. A null
 text counts as empty, texts are used whole, and no rows in means no rows out.
 
+Two stages pass texts through Python while their result is written. To bound the memory that takes,
+they choose small Arrow batches for a session that has not chosen a size.
+
     python corpus_pipeline.py inputs/ sequences/
 """
 
@@ -20,11 +23,12 @@ from covercast.llm.packing import Packer
 from covercast.llm.quality_classifier import drop_low_quality
 from covercast.llm.reports import pack_documents, piece_report
 from covercast.llm.secret_scan import redact_secrets
-from covercast.llm.tasks import store
+from covercast.llm.tasks import prefer_small_batches, store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Without trusted ones, none go."""
+    prefer_small_batches(spark)
     return drop_low_quality(docs, trusted_ids(spark, sf_dir))
 
 
@@ -40,6 +44,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret and correct ``n_chars``. Rows without a secret pass unchanged."""
+    prefer_small_batches(spark)
     rows = docs.select(F.struct("*").alias("row"), redact_secrets("text").alias("masked"))
     row, masked = F.col("row"), F.col("masked")
     changed = row.withField("text", masked).withField("n_chars", F.length(masked).cast("long"))

@@ -19,10 +19,11 @@ Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 SLICE_BYTES = 256 << 10
 SLICE_ROWS = 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # In force while a step is stored. An Arrow batch is held several times over, outside the heap.
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    _BATCH_BYTES: "4m",
 }
 
 
@@ -53,6 +54,15 @@ def in_slices(function: Callable[..., Sequence], result_type: str, *columns: Col
     return apply(F.struct(*(column.alias(f"_{n}") for n, column in enumerate(columns))))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on, send texts to Python in small Arrow batches, unless the session names a size.
+
+    :func:`store` sees to that by itself. This is for a result that something else will write.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _WHILE_STORING[_BATCH_BYTES])
+
+
 class _WithCode:
     """Unpickles as the object that it holds, even where that object's class is not installed."""
 
@@ -76,7 +86,7 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     which lets adaptive execution split the hot keys of the other side.
     """
     settings = df.sparkSession.conf
-    before = {name: settings.get(name) for name in _WHILE_STORING}
+    before = {name: settings.get(name, None) for name in _WHILE_STORING}
     changed = [name for name, value in _WHILE_STORING.items() if before[name] != value]
     for name in changed:
         settings.set(name, _WHILE_STORING[name])
@@ -84,4 +94,7 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
         return materialize(df, purpose)
     finally:
         for name in changed:
-            settings.set(name, before[name])
+            if before[name] is None:
+                settings.unset(name)
+            else:
+                settings.set(name, before[name])

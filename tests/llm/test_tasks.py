@@ -2,7 +2,9 @@
 
 import pyarrow as pa
 
-from covercast.llm.tasks import SLICE_BYTES, slices, store
+from covercast.llm.tasks import SLICE_BYTES, prefer_small_batches, slices, store
+
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def test_slices_are_small_unless_one_row_is_not():
@@ -13,6 +15,17 @@ def test_slices_are_small_unless_one_row_is_not():
 
 
 def test_storing_restores_the_settings(spark, set_conf):
-    set_conf("spark.sql.execution.arrow.maxBytesPerBatch", "32m")
+    set_conf(BATCH_BYTES, "32m")
     assert store(spark.range(5).repartition(2), "numbers").count() == 5
-    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "32m"
+    assert spark.conf.get(BATCH_BYTES) == "32m"
+
+
+def test_small_batches_are_chosen_only_where_no_size_is_named(spark):
+    session = spark.newSession()
+    store(session.range(5), "numbers")
+    assert session.conf.get(BATCH_BYTES, None) is None
+    prefer_small_batches(session)
+    assert session.conf.get(BATCH_BYTES) == "4m"
+    session.conf.set(BATCH_BYTES, "32m")
+    prefer_small_batches(session)
+    assert session.conf.get(BATCH_BYTES) == "32m"
