@@ -6,9 +6,17 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The rows of one key are dealt over this many tasks. Adaptive execution can split them further.
+from covercast.sources.scratch import small_table
+
+# Without a sketch, the rows of every key are dealt over this many tasks.
 SALTS = 32
 
+# A hot key is cut into pieces, of which this many make one task's share of the rows.
+_PIECES_PER_TASK = 8
+_MOST_PIECES = 1 << 15
+# The keys are divided among this many sketches, so that no one task has to merge them all.
+_SKETCHES = 64
+
 
 def fits_in_broadcast(df: DataFrame) -> bool:
     """Whether the estimated size is within the session's ``autoBroadcastJoinThreshold``."""
@@ -17,19 +25,57 @@ def fits_in_broadcast(df: DataFrame) -> bool:
 
 
 def join_attributes(
-    facts: DataFrame, dimension: DataFrame, key: str, how: Literal["inner", "left"] = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    sketch: bool = True,
 ) -> DataFrame:
-    """Join facts, however skewed in ``key``, to a dimension that has one row per key.
+    """Join facts, however skewed in their key, to a dimension that has one row per key.
+
+    A small dimension is broadcast. Of a large one, each key is repeated once per salt, and each
+    fact meets one of the repeats. A first scan of just the facts' keys gives every key as many
+    salts as its frequency calls for, which for most is one. Without ``sketch`` nothing is read
+    beforehand, and every key gets :data:`SALTS`.
 
-    A small dimension is broadcast. A large one is repeated once per salt, and each fact meets one
-    of the repeats. Either way the facts are read once. A salt comes from the row's values and its
-    partition, so that copies of a row spread out and a retried task deals its rows as before.
+    A salt comes from the row's values and its partition, so that copies of a row spread out and a
+    retried task deals its rows as before.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     if fits_in_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, how)
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(SALTS))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return facts.withColumn("_salt", salt).join(repeated, [key, "_salt"], how).drop("_salt")
+        return facts.join(F.broadcast(dimension), keys, how)
+    hot = F.broadcast(hot_keys(facts, keys)) if sketch else None
+
+    def with_salts(df: DataFrame) -> DataFrame:
+        if hot is None:
+            return df.withColumn("_salts", F.lit(SALTS))
+        hashed = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+        found = df.withColumn("_hash", hashed).join(hot, "_hash", "left")
+        return found.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_hash")
+
+    one_salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), "_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    dealt = with_salts(facts).withColumn("_salt", one_salt).drop("_salts")
+    repeated = with_salts(dimension).withColumn("_salt", every_salt).drop("_salts")
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``_hash`` of each key that is too frequent for one task, and its number of ``_salts``.
+
+    Frequent-items sketches find them in one scan, and only the sketches are shuffled. Their size,
+    and the number of hot keys, follow from the number of shuffle partitions and not from the data.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = min(_PIECES_PER_TASK * tasks, _MOST_PIECES)
+    reported = 2 * pieces // _SKETCHES + 16
+    frequent = F.expr(f"approx_top_k(_hash, {reported}, {8 * reported})")
+    hashes = df.select(F.xxhash64(*keys).alias("_hash"))
+    sketches = hashes.groupBy(F.pmod("_hash", _SKETCHES)).agg(F.count("*"), frequent).collect()
+    rows = sum(count for _, count, _ in sketches)
+    salts = [(key, -(-count * pieces // rows)) for *_, top in sketches for key, count in top]
+    hot = [(key, count) for key, count in salts if count > 1]
+    return small_table(df.sparkSession, hot, "_hash bigint, _salts int")
 
 
 def remap_keys(df: DataFrame, relation: DataFrame, source: str, target: str) -> DataFrame:
