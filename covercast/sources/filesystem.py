@@ -39,6 +39,11 @@ class Location:
         self.make_folder()
         self._files.deleteOnExit(self._path)
 
+    def remove_temporary_folder(self) -> None:
+        """Remove this folder now, but only if :meth:`make_temporary_folder` made it."""
+        if self._files.cancelDeleteOnExit(self._path):
+            self._files.delete(self._path, True)
+
     def move_to(self, target: str) -> None:
         """Rename this file or folder."""
         if not self._files.rename(self._path, self._hadoop("fs.Path")(target)):

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from covercast.sources.filesystem import Location
 
+# The attribute in which a scan from :func:`materialize` remembers the folder made for it.
+_OWN_FOLDER = "_scratch_folder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -31,14 +34,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Compute the rows once, as a scratch Parquet table, and return a scan of it.
 
     Later passes read only the columns they need, and a lost executor costs no recomputation.
+    ``options`` are those of the Parquet writer, such as ``partitionBy``.
+    """
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(f"{folder}/rows", **options)
+    scan = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+    vars(scan)[_OWN_FOLDER] = folder
+    return scan
+
+
+def release(*scans: DataFrame) -> None:
+    """Free the disk behind results of :func:`materialize` that nothing will read again.
+
+    Any other frame is left alone, so only folders that this run has made can be removed.
     """
-    path = f"{scratch_folder(df.sparkSession, purpose)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    for scan in scans:
+        if folder := vars(scan).pop(_OWN_FOLDER, None):
+            Location(scan.sparkSession, folder).remove_temporary_folder()
 
 
 @contextmanager
