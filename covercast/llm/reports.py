@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covercast.llm import quality_classifier
+from covercast.llm.collocations import Collocations
 from covercast.llm.corpus import is_held_out, read_table, training_labels, trusted_ids
 from covercast.llm.exact_dedup import mark_exact_duplicates
 from covercast.llm.html_extraction import extract_main_text
@@ -17,12 +18,16 @@ from covercast.llm.near_dedup import NearDuplicates
 from covercast.llm.packing import Packer
 from covercast.llm.quality_rules import apply_quality_rules
 from covercast.llm.secret_scan import SHAPES, find_secrets
+from covercast.llm.source_divergence import SourceDivergence
 from covercast.llm.substring_dedup import RepeatedPassages
 from covercast.llm.tokenization import BpeTokenizer, token_count, vocabulary_file
+from covercast.llm.top_k_search import HistogramSearch, quantize
 from covercast.llm.warc import WarcWriter, read_warc
 from covercast.sources.scratch import scratch_folder
 
 VOCABULARY = "word_bpe_49k.json"
+# Neighbours are sought for the vectors whose id is a multiple of this.
+QUERY_SPACING = 50
 
 
 def sql_definition(report: str) -> str:
@@ -125,3 +130,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(docs, training_labels(spark, data_dir)).select(
         "doc_id", *counts, "base_failed", "kept", "rejected_by"
     )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: how far each other source is, and the ten terms that mark it."""
+    return SourceDivergence().audit(read_table(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that hold together most firmly."""
+    return Collocations().mine(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five of all others with the highest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding").alias("vector"))
+    return HistogramSearch().search(vectors.where(F.col("vec_id") % QUERY_SPACING == 0), vectors)
