@@ -45,36 +45,41 @@ def roll_forward(
     value: str,
     entity: str,
     order_by: Sequence[str],
+    n_in: int = 1,
 ) -> DataFrame:
-    """Replace each ``value`` after an entity's first by a prediction from the row before it.
+    """Fill each null ``value`` with a prediction from the ``n_in`` rows before it.
 
-    The model gets that row's ``features`` followed by its value, which is itself a prediction from
-    the second step on. An entity whose first value is null stays null throughout. The features are
-    not returned.
+    For each of those rows, oldest first, the model gets its ``features`` followed by its value,
+    which may itself be a prediction. Where an entity has fewer rows so far, its first one is
+    repeated. A value that follows one that stayed null, or follows none, stays null. The features
+    are not returned.
 
     One shuffle lines the rows up, however long the horizon is. They then stream through in Arrow
-    batches, where all entities take each step together; no entity is ever held whole.
+    batches, where all entities take each step together. Only a queue of the last ``n_in`` rows is
+    kept from one batch to the next, so no entity is ever held whole.
     """
+    if n_in < 1:
+        raise ValueError(f"n_in must be at least 1, not {n_in}")
     inputs = [*features, value]
 
     def predict_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, last_row = load_model(), np.full(len(inputs), np.nan)
+        model, queue = load_model(), np.full((n_in, len(inputs)), np.nan)
         for batch in batches:
             columns = [batch[name].to_numpy(zero_copy_only=False) for name in inputs]
-            # With the last row of the batch before on top, row i precedes the batch's row i.
-            rows = np.vstack([last_row, np.column_stack(columns)])
-            steps = batch["_step"].to_numpy()
-            for step in np.unique(steps[steps > 1]):
-                due = np.flatnonzero(steps == step)
-                rows[due + 1, -1] = np.nan
-                due = due[~np.isnan(rows[due, -1])]
+            rows = np.vstack([queue, np.column_stack(columns)])
+            earlier = batch["_earlier"].to_numpy()
+            is_open = np.isnan(rows[n_in:, -1]) & (earlier > 0)
+            for count in np.unique(earlier[is_open]):
+                due = n_in + np.flatnonzero(is_open & (earlier == count))
+                due = due[~np.isnan(rows[due - 1, -1])]
                 if due.size:
-                    rows[due + 1, -1] = np.ravel(model(rows[due, np.newaxis]))
-            last_row = rows[-1]
-            predicted = pa.array(rows[1:, -1], from_pandas=True)
-            yield batch.drop_columns([*inputs, "_step"]).append_column(value, predicted)
+                    back = np.minimum(np.arange(n_in, 0, -1), count)
+                    rows[due, -1] = np.ravel(model(rows[due[:, None] - back]))
+            queue = rows[-n_in:]
+            filled = pa.array(rows[n_in:, -1], from_pandas=True)
+            yield batch.drop_columns([*inputs, "_earlier"]).append_column(value, filled)
 
-    step = F.row_number().over(Window.partitionBy(entity).orderBy(*order_by))
-    lined_up = df.withColumn("_step", step).sortWithinPartitions(entity, *order_by)
+    earlier = F.row_number().over(Window.partitionBy(entity).orderBy(*order_by)) - 1
+    lined_up = df.withColumn("_earlier", earlier).sortWithinPartitions(entity, *order_by)
     schema = df.drop(*inputs).withColumn(value, F.lit(None).cast("double")).schema
     return lined_up.mapInArrow(predict_in_turn, schema)

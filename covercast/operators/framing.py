@@ -85,6 +85,31 @@ def next_step_frame(df: DataFrame, series: Series, columns: Sequence[str]) -> Da
     return _with_full_past(df, series, shifts, depth=1)
 
 
+def recent_steps_frame(
+    df: DataFrame, series: Series, columns: Sequence[str], n_in: int, pad: bool = False
+) -> DataFrame:
+    """Add the columns of the ``n_in`` previous rows, under their :func:`step_names`.
+
+    Rows with a shorter past are dropped. With ``pad`` only the first row of a series is, and it
+    stands in for the steps that the others lack.
+    """
+    if n_in < 1:
+        raise ValueError(f"n_in must be at least 1, not {n_in}")
+    pasts = [f"_past_{back}" for back in range(n_in, 0, -1)]
+    shifts = {name: (F.col("_step"), place - n_in) for place, name in enumerate(pasts)}
+    framed = shift_columns(df.withColumn("_step", F.struct(*columns)), series, shifts)
+    if pad:
+        framed = framed.withColumns({name: F.coalesce(*pasts[n:]) for n, name in enumerate(pasts)})
+    complete = framed.where(F.isnotnull(pasts[0]))
+    flat = complete.select(*df.columns, *(f"{name}.*" for name in pasts))
+    return flat.toDF(*df.columns, *step_names(columns, n_in))
+
+
+def step_names(columns: Sequence[str], n_in: int) -> list[str]:
+    """The names for ``n_in`` earlier steps, oldest first: ``prev2_<column>``, ``prev_<column>``."""
+    return [f"{_step_name(step)}_{name}" for step in range(-n_in, 0) for name in columns]
+
+
 def lookback_windows(
     df: DataFrame, series: Series, value: Column, output: str, look_back: int = 1
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How well a store's next count can be predicted from its previous observation."""
+"""How well a store's next count can be predicted from its previous observations."""
 
 from collections.abc import Sequence
 
@@ -9,13 +9,15 @@ from covercast.conventions import STORE_DAY, VISITORS
 from covercast.functions.metrics import rmse, rmsle
 from covercast.models.regression import PREDICTED, Learner, LeastSquares
 from covercast.models.scaled import ScaledLogModel
+from covercast.operators.framing import step_names
 from covercast.plans.features.frames import pooled_series_frame
 from covercast.plans.features.store_days import INPUTS_WITHOUT_HOLIDAYS
 from covercast.plans.forecasting.lag_samples import (
-    MULTIVARIATE_INPUTS,
+    MULTIVARIATE_STEP,
     PREVIOUS_COUNT,
     PREVIOUS_TARGET,
     TARGET,
+    UNIVARIATE_STEP,
     multivariate_samples,
     univariate_samples,
     with_log_counts,
@@ -48,10 +50,14 @@ def univariate_lag_backtest(
     data_dir: str,
     learner: Learner = LeastSquares(),
     train_fraction: float = 0.8,
+    look_back: int = 1,
 ) -> DataFrame:
-    """Predict the latest observations from their store's previous count alone; give the RMSLE."""
-    samples = univariate_samples(Catalog(spark, data_dir), train_fraction)
-    return _backtest(samples, [PREVIOUS_TARGET], learner)
+    """Predict the latest observations from their store's previous counts alone; give the RMSLE.
+
+    A sample has ``look_back`` counts, and never reaches across the split.
+    """
+    samples = univariate_samples(Catalog(spark, data_dir), train_fraction, look_back)
+    return _backtest(samples, step_names(UNIVARIATE_STEP, look_back), learner)
 
 
 def pooled_lag_backtest(
@@ -76,13 +82,15 @@ def multivariate_lag_backtest(
     data_dir: str,
     learner: Learner = LeastSquares(),
     train_fraction: float = 0.7,
+    n_in: int = 1,
 ) -> DataFrame:
-    """Predict the latest observations from the previous one's count and features; give the RMSLE.
+    """Predict the latest observations from ``n_in`` earlier ones with features; give the RMSLE.
 
     The weekday statistics, the scaling and the model are fitted without any tested count.
     """
     catalog = load_catalog(spark, data_dir, INPUTS_WITHOUT_HOLIDAYS)
-    return _backtest(multivariate_samples(catalog, train_fraction), MULTIVARIATE_INPUTS, learner)
+    samples = multivariate_samples(catalog, train_fraction, n_in)
+    return _backtest(samples, step_names(MULTIVARIATE_STEP, n_in), learner)
 
 
 def _backtest(samples: DataFrame, inputs: Sequence[str], learner: Learner) -> DataFrame:

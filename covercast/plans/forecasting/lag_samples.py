@@ -1,4 +1,4 @@
-"""Samples for the lag models: each observation, the target, paired with its store's previous."""
+"""Samples for the lag models: each observation, the target, with its store's previous ones."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from covercast.conventions import DATE, STORE, VISITORS
 from covercast.functions.numbers import log_target
-from covercast.operators.framing import next_step_frame
+from covercast.operators.framing import Series, recent_steps_frame, step_names
 from covercast.operators.splits import RowOrder, Split, ordered_split, ordered_splits
 from covercast.plans.features.frames import STORE_SERIES
 from covercast.plans.features.sides import history_side
@@ -24,7 +24,11 @@ from covercast.sources.catalog import Catalog
 TARGET = "target"
 PREVIOUS_TARGET = f"prev_{TARGET}"
 PREVIOUS_COUNT = f"prev_{VISITORS}"
-MULTIVARIATE_INPUTS = [*(f"prev_{name}" for name in FEATURES_WITHOUT_HOLIDAYS), PREVIOUS_TARGET]
+
+# What the models see of each earlier observation.
+UNIVARIATE_STEP = [TARGET]
+MULTIVARIATE_STEP = [*FEATURES_WITHOUT_HOLIDAYS, TARGET]
+MULTIVARIATE_INPUTS = step_names(MULTIVARIATE_STEP, 1)
 
 
 def with_log_counts(samples: DataFrame) -> DataFrame:
@@ -33,22 +37,34 @@ def with_log_counts(samples: DataFrame) -> DataFrame:
     return samples.withColumns(logs)
 
 
-def lag_samples(days: DataFrame, features: Sequence[str] = ()) -> DataFrame:
-    """Pair each day with the count and the given features of its store's previous day."""
-    return with_log_counts(next_step_frame(days, STORE_SERIES, [*features, VISITORS]))
+def lag_samples(
+    days: DataFrame, features: Sequence[str] = (), n_in: int = 1, series: Series = STORE_SERIES
+) -> DataFrame:
+    """Give each day its log count as ``target``, and what ``n_in`` previous days of its store had.
+
+    That is their count, their log count and the given features. Days with fewer are left out.
+    """
+    logged = days.withColumn(TARGET, log_target(VISITORS))
+    return recent_steps_frame(logged, series, [*features, VISITORS, TARGET], n_in)
 
 
-def univariate_samples(catalog: Catalog, train_fraction: float) -> DataFrame:
-    """Split the observations in time; keep the samples with both days on one side, ``is_train``."""
+def univariate_samples(catalog: Catalog, train_fraction: float, look_back: int = 1) -> DataFrame:
+    """Split the observations in time; keep the samples with all days on one side, ``is_train``."""
     split = ordered_split(catalog.valid_visits(), DATE, STORE, train_fraction)
+    return samples_within(catalog, split, look_back)
+
+
+def samples_within(catalog: Catalog, split: Split, look_back: int) -> DataFrame:
+    """Samples of ``look_back`` counts and the next. Each side of the split is its own series."""
     history = catalog.observations().withColumn("is_train", split.is_train)
-    return lag_samples(history, ["is_train"]).where(F.col("prev_is_train") == F.col("is_train"))
+    return lag_samples(history, n_in=look_back, series=Series([STORE, "is_train"], [DATE]))
 
 
-def multivariate_samples(catalog: Catalog, train_fraction: float) -> DataFrame:
-    """Samples with all features of the previous observation; the earliest are ``is_train``.
+def multivariate_samples(catalog: Catalog, train_fraction: float, n_in: int = 1) -> DataFrame:
+    """Samples with all features of ``n_in`` previous observations; the earliest are ``is_train``.
 
     The weekday statistics among the features contain no count that a later sample is tested on.
+    The cut lies where it does for one step, so that longer and shorter pasts can be compared.
     """
     steps = [lambda: _split_targets(catalog, train_fraction), lambda: fit_categories(catalog)]
     split, categories = concurrently(catalog.spark, steps)
@@ -56,7 +72,8 @@ def multivariate_samples(catalog: Catalog, train_fraction: float) -> DataFrame:
     # One shuffle by store serves both the weekday statistics and the lags.
     described = describe_days(history, catalog, categories, holidays=False).repartition(STORE)
     features = finite_features(with_fitted_profile(described, fit_on=split.is_train))
-    return lag_samples(features, FEATURES_WITHOUT_HOLIDAYS).withColumn("is_train", split.is_train)
+    samples = lag_samples(features, FEATURES_WITHOUT_HOLIDAYS, n_in)
+    return samples.withColumn("is_train", split.is_train)
 
 
 def _split_targets(catalog: Catalog, train_fraction: float) -> Split:
