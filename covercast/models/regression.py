@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
+import numpy as np
 from pyspark.ml import PredictionModel, Predictor
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -12,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covercast.functions.numbers import feature_array
+from covercast.models.batches import ModelLoader
 from covercast.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 PREDICTED = "predicted"
-WEIGHT = "_weight"
+_WEIGHT = "_weight"
 _VECTOR = "_features"
 
 
@@ -75,20 +77,34 @@ class MLlibLearner:
         regressor.setFeaturesCol(_VECTOR).setLabelCol(label).setPredictionCol(PREDICTED)
         rows = train.select(feature_array(features, "double").alias(_VECTOR), label)
         if self.merge_equal_rows:
-            regressor.setWeightCol(WEIGHT)
-            merged = [F.avg(label).alias(label), F.count("*").alias(WEIGHT)]
+            regressor.setWeightCol(_WEIGHT)
+            merged = [F.avg(label).alias(label), F.count("*").alias(_WEIGHT)]
             rows = materialize(rows.groupBy(_VECTOR).agg(*merged), "samples")
         fitted = regressor.fit(rows.withColumn(_VECTOR, array_to_vector(_VECTOR)))
         return MLlibModel(tuple(features), fitted)
 
 
+class LinearModel(MLlibModel):
+    """A fitted linear regression."""
+
+    def loader(self) -> ModelLoader:
+        """The model in the form that ``score_batches`` and ``roll_forward`` take."""
+        slopes, intercept = self.fitted.coefficients.toArray(), self.fitted.intercept
+
+        def predict(samples: np.ndarray) -> np.ndarray:
+            return samples.reshape(len(samples), -1) @ slopes + intercept
+
+        return lambda: predict
+
+
 @dataclass(frozen=True)
 class LeastSquares:
     """A learner of linear models, in one pass. ``penalty`` steadies features that move together."""
 
     penalty: float = 1e-6
 
-    def fit(self, train: DataFrame, features: Sequence[str], label: str) -> MLlibModel:
+    def fit(self, train: DataFrame, features: Sequence[str], label: str) -> LinearModel:
         """Learn ``label`` from ``features``."""
         regressor = LinearRegression(regParam=self.penalty, solver="normal")
-        return MLlibLearner(regressor).fit(train, features, label)
+        model = MLlibLearner(regressor).fit(train, features, label)
+        return LinearModel(model.features, model.fitted)

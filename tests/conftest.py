@@ -61,7 +61,7 @@ def stop_at(monkeypatch):
         attempts = count(1)
 
         def write_or_stop(location, text):
-            if next(attempts) == number:
+            if location.name == "_complete.json" and next(attempts) == number:
                 raise OSError("stopped by the test")
             write_text(location, text)
 

@@ -23,8 +23,8 @@ def test_a_model_is_trained_with_given_settings_and_used_later(spark, planted, t
     main(["train_and_save_model", planted, *model, *settings])
     main(["forecast_from_saved_model", planted, *model, "--output-dir", f"{tmp_path}/forecast"])
 
-    trees = Forecaster.load(spark, f"{tmp_path}/model").model.fitted.trees
-    assert [tree.depth for tree in trees] == [2, 2]
+    saved = Forecaster.load(spark, f"{tmp_path}/model").model
+    assert [len(saved.leaves(tree)) for tree in saved.trees] == [4, 4]
     assert read_forecast(spark, f"{tmp_path}/forecast").count() == 12 * 14
 
 

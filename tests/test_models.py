@@ -13,7 +13,6 @@ from covercast import InputError, load_catalog
 from covercast.models import memory_cell
 from covercast.models.batches import roll_forward, score_batches
 from covercast.models.boosting import BoostedTrees
-from covercast.models.leafwise import LeafwiseTrees
 from covercast.models.network import SMALL_NETWORK, RecurrentNetwork
 from covercast.models.regression import MLlibLearner
 from covercast.plans.features.store_days import FEATURES
@@ -21,6 +20,7 @@ from covercast.plans.forecasting import boosted, boosted_log, lag_backtests, net
 from covercast.plans.forecasting.horizon import METHODS, horizon_backtest
 from covercast.plans.forecasting.lag_forecasts import lag_model_forecast
 from covercast.plans.forecasting.reviewed import forecast_and_review
+from covercast.plans.forecasting.staged import continued_boosting
 from covercast.sources.forecasts import read_forecast, read_set_aside, write_forecast
 from covercast.sources.schemas import FORECAST
 from covercast.sources.versions import VersionedFolder
@@ -107,7 +107,7 @@ def test_trees_respect_the_leaf_limit_and_the_learning_rate(spark):
     stumps = BoostedTrees(2, learning_rate=0.3, max_leaves=3, row_share=1, feature_share=1)
     model = stumps.fit(rows, ["a", "b"], "y")
 
-    assert [tree.numNodes for tree in model.fitted.trees] == [3, 3]
+    assert [len(model.leaves(tree)) for tree in model.trees] == [2, 2]
     predicted = sorted(row.predicted for row in model.predict(rows.distinct()).collect())
     assert predicted == pytest.approx([5 - 0.3 * 5, 5 + 0.3 * 5, 105 - 0.3 * 5, 105 + 0.3 * 5])
 
@@ -171,7 +171,10 @@ FORECAST_JOBS = {
 ROWS_WITHOUT_HISTORY = {
     boosted.boosted_grid_search: 0,
     boosted.boosted_holdout_evaluation: 0,
+    boosted.boosted_leaf_limits: 40,
+    boosted.boosted_sample_redraws: 0,
     boosted_log.boosted_learning_curve: 10,
+    continued_boosting: 0,
     lag_backtests.multivariate_lag_backtest: 0,
     lag_backtests.univariate_lag_backtest: 0,
     networks.recurrent_network_training: 3,
@@ -308,18 +311,18 @@ def test_a_grid_may_span_several_settings(spark, planted):
 
 
 def test_a_grid_fits_each_distinct_model_once(spark, planted, monkeypatch):
-    fit, fitted = BoostedTrees.fit, []
-    monkeypatch.setattr(BoostedTrees, "fit", lambda *given: fitted.append(given[0]) or fit(*given))
-    grid = {"max_leaves": [20, 25, 30, 35]}
-    result = boosted.boosted_grid_search(spark, planted, grid, TWO_TREES, n_splits=1)
+    grow, grown = BoostedTrees.growth, []
+    monkeypatch.setattr(BoostedTrees, "growth", lambda *args: grown.append(args[0]) or grow(*args))
+    grid, trees = {"max_leaves": [12, 20, 25, 35]}, BoostedTrees(rounds=1, max_depth=4)
+    result = boosted.boosted_grid_search(spark, planted, grid, trees, n_splits=1)
 
-    assert sorted(trees.max_leaves for trees in fitted) == [16, 32]
+    assert sorted(trees.max_leaves for trees in grown) == [12, 16]
     used = dict(result.select("max_leaves", "leaves_used").collect())
-    assert used == {20: 16, 25: 16, 30: 16, 35: 32}
+    assert used == {12: 12, 20: 16, 25: 16, 35: 16}
 
 
 def test_leaves_divide_the_rows_and_add_up_to_the_reported_error(spark, planted):
-    trees = LeafwiseTrees(rounds=3)
+    trees = BoostedTrees(rounds=3, max_depth=7)
     leaves = boosted.boosted_leaf_limits(spark, planted, [5, 11], trees).toPandas()
     features, _, split = boosted.split_features(load_catalog(spark, planted))
     rows = features.where("side = 'history'").withColumn("trains", split.is_train).toPandas()
