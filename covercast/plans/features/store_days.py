@@ -1,5 +1,7 @@
 """The main feature table: calendar, weekday profile, store attributes and booking totals."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,21 +28,24 @@ INPUTS_WITHOUT_HOLIDAYS = [
 ]
 INPUTS = [*INPUTS_WITHOUT_HOLIDAYS, "date_info"]
 
+STORE_FEATURES = ["genre_code", "area_code", "latitude", "longitude"]
+BOOKING_FEATURES = ["air_lead_days", "air_reserved", "hpg_lead_days", "hpg_reserved"]
 FEATURES_WITHOUT_HOLIDAYS = [
     "dow",
     "year",
     "month",
     *statistic_names(VISITORS),
-    "genre_code",
-    "area_code",
-    "latitude",
-    "longitude",
-    "air_lead_days",
-    "air_reserved",
-    "hpg_lead_days",
-    "hpg_reserved",
+    *STORE_FEATURES,
+    *BOOKING_FEATURES,
 ]
 FEATURES = [*FEATURES_WITHOUT_HOLIDAYS, "holiday_flg"]
+# The same with their types, for the tables that store them.
+FEATURE_COLUMNS = (
+    "dow int, year int, month int, min_visitors bigint, mean_visitors double, "
+    "median_visitors double, max_visitors bigint, count_observations bigint, genre_code bigint, "
+    "area_code bigint, latitude double, longitude double, air_lead_days bigint, "
+    "air_reserved bigint, hpg_lead_days bigint, hpg_reserved bigint, holiday_flg int"
+)
 
 _CODES = {"air_genre_name": "genre_code", "air_area_name": "area_code"}
 
@@ -74,12 +79,17 @@ def describe_days(
 ) -> DataFrame:
     """Add the features that owe nothing to guest counts, and so are the same for any split."""
     stores = apply_dictionary(_requested_stores(catalog), categories, _CODES).drop(*_CODES)
-    described = (
-        attach_prefixed(days, BookingSystems.of(catalog).totals(), STORE_DAY)
+    described = describe_from(days, BookingSystems.of(catalog).totals(), stores)
+    return attach_holidays(described, catalog["date_info"], DATE) if holidays else described
+
+
+def describe_from(days: DataFrame, totals: Mapping[str, DataFrame], stores: DataFrame) -> DataFrame:
+    """Add the date's parts, each system's booking totals and the requested stores' features."""
+    return (
+        attach_prefixed(days, totals, STORE_DAY)
         .join(stores.withColumn("requested", F.lit(True)), STORE, "left")
         .withColumns(calendar_features(DATE))
     )
-    return attach_holidays(described, catalog["date_info"], DATE) if holidays else described
 
 
 def with_fitted_profile(described: DataFrame, fit_on: Column | None = None) -> DataFrame:

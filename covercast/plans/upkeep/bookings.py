@@ -5,31 +5,39 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covercast.conventions import DATE, HPG_STORE, VISIT_AT
+from covercast.conventions import DATE, HPG_STORE, STORE, STORE_DAY, VISIT_AT
 from covercast.operators.reservations import TOTALS, reservation_rollup
+from covercast.operators.unions import stack
+from covercast.plans.bookings.systems import BookingSystems
 from covercast.session import concurrently
 from covercast.sources.booking_lines import FIELDS, LINE_KEY, parse_booking_lines
 from covercast.sources.catalog import Catalog
 from covercast.sources.scratch import cached, scratch_folder
-from covercast.sources.tables import Load, StoredTable
+from covercast.sources.tables import BUCKETS, Load, StoredTable
 
 
 class BookingImports:
-    """The bookings read from export files, stored by month of visit, and the faulty lines."""
+    """The bookings read from export files, stored by month of visit, and the faulty lines.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``buckets``, they are stored in that many buckets of stores and of files instead.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 0):
         line = "file_name string, line_no bigint"
         booking = (
             "store_id string, visit_datetime timestamp_ntz, reserve_datetime timestamp_ntz, "
             "reserve_visitors bigint"
         )
         self._spark = spark
-        self.bookings = StoredTable(
-            spark, f"{folder}/bookings", f"{line}, {booking}", partition_by=VISIT_AT
-        )
-        self.quarantine = StoredTable(
-            spark, f"{folder}/quarantine", f"{line}, status string, line_text string"
-        )
+        self._stored_by = "store_id" if buckets else VISIT_AT
+
+        def table(name: str, columns: str, by: str | None) -> StoredTable:
+            root, columns = f"{folder}/{name}", f"{line}, {columns}"
+            return StoredTable(spark, root, columns, partition_by=by, buckets=buckets)
+
+        self.bookings = table("bookings", booking, self._stored_by)
+        by_file = "file_name" if buckets else None
+        self.quarantine = table("quarantine", "status string, line_text string", by_file)
 
     def ingest(self, lines: DataFrame) -> None:
         """Store the lines that are new. A file can be sent again, whole or in part, at no harm."""
@@ -37,10 +45,10 @@ class BookingImports:
         def add_new(table: StoredTable, rows: DataFrame, identity: Sequence[str]) -> None:
             table.add(rows.join(table.read(among=rows.select(*identity)), LINE_KEY, "anti"))
 
-        is_good = F.col("status") == "ok"
+        is_good, identity = F.col("status") == "ok", [*LINE_KEY, self._stored_by]
         with cached(parse_booking_lines(lines)) as parsed:
             steps = [
-                lambda: add_new(self.bookings, parsed.where(is_good), [*LINE_KEY, VISIT_AT]),
+                lambda: add_new(self.bookings, parsed.where(is_good), identity),
                 lambda: add_new(self.quarantine, parsed.where(~is_good), LINE_KEY),
             ]
             concurrently(self._spark, steps)
@@ -52,6 +60,48 @@ class BookingImports:
         return lines.select(*LINE_KEY, "status", *FIELDS)
 
 
+class StoreBookings:
+    """The booking totals of both systems, stored so that those of a few stores are cheap to get.
+
+    They are the totals of the booking tables at the start, plus all ``imports`` since then.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        self.imports = BookingImports(spark, folder, buckets)
+        sums = ", ".join(f"{name} bigint" for name in TOTALS)
+        columns = f"source string, {STORE} string, {DATE} date, {sums}"
+        self._first = StoredTable(spark, f"{folder}/booked", columns, (), None, STORE, buckets)
+
+    def start(self, catalog: Catalog, days: DataFrame | None = None) -> None:
+        """Write the totals of the catalog's bookings, for all or some days, unless they exist."""
+        if not self._first.exists():
+            totals = stack(BookingSystems.of(catalog).totals(), "source")
+            self._first.add(totals if days is None else totals.join(days, STORE_DAY, "semi"))
+
+    @staticmethod
+    def stores_named(lines: DataFrame, links: DataFrame) -> DataFrame:
+        """The air stores that some raw booking lines concern, themselves or through their link."""
+        named = parse_booking_lines(lines).select(F.col("store_id").alias(HPG_STORE)).distinct()
+        own = F.when(F.col(HPG_STORE).startswith("air"), F.col(HPG_STORE))
+        stores = named.join(links, HPG_STORE, "left").select(F.coalesce(own, STORE).alias(STORE))
+        return stores.dropna().distinct()
+
+    def totals(self, stores: DataFrame, links: DataFrame) -> dict[str, DataFrame]:
+        """Per system, the totals of each day of some air stores. Reads only their buckets."""
+        links = links.join(stores, STORE, "semi")
+        own_ids = stores.union(links.select(HPG_STORE)).toDF("store_id")
+        imported = self.imports.bookings.read(among=own_ids)
+
+        def of_system(system: str, store: str) -> DataFrame:
+            own = imported.where(F.col("store_id").startswith(system))
+            return own.withColumnRenamed("store_id", store)
+
+        later = BookingSystems(of_system("air", STORE), of_system("hpg", HPG_STORE), links).totals()
+        parts = self._first.read(among=stores).unionByName(stack(later, "source"))
+        totals = parts.groupBy("source", *STORE_DAY).agg(*(F.sum(n).alias(n) for n in TOTALS))
+        return {system: totals.where(F.col("source") == system).drop("source") for system in later}
+
+
 def booking_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,97 +1,97 @@
 """The stored feature table, kept current as corrections and booking exports arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from covercast.conventions import HPG_STORE, STORE, STORE_DAY, VISITORS
-from covercast.plans.features.sides import both_sides
+from covercast.conventions import DATE, STORE, STORE_DAY
+from covercast.operators.calendars import attach_holidays
+from covercast.plans.features.sides import both_sides, is_history
 from covercast.plans.features.store_days import (
+    FEATURE_COLUMNS,
     INPUTS,
+    STORE_FEATURES,
     describe_days,
+    describe_from,
     fit_categories,
     with_fitted_profile,
 )
-from covercast.plans.upkeep.bookings import BookingImports
+from covercast.plans.upkeep.bookings import StoreBookings
 from covercast.plans.upkeep.history import VisitHistory
 from covercast.session import concurrently
-from covercast.sources.booking_lines import FIELDS, parse_booking_lines
 from covercast.sources.catalog import Catalog, load_catalog
-from covercast.sources.scratch import materialize, scratch_folder
-from covercast.sources.tables import StoredTable
+from covercast.sources.scratch import materialize, release, scratch_folder
+from covercast.sources.tables import BUCKETS, StoredTable
+
+_COLUMNS = f"side string, air_store_id string, visit_date date, visitors bigint, {FEATURE_COLUMNS}"
 
 
 class StoredFeatures:
     """The main model's features, with the corrections and imported bookings that they reflect.
 
-    ``catalog`` holds the inputs that the table starts from, and must stay the same.
+    Features, counts and booking totals are all kept in ``buckets`` of stores. ``catalog`` holds the
+    inputs that they start from. After the start, only its calendar and its links are ever read.
     """
 
-    def __init__(self, catalog: Catalog, folder: str):
+    def __init__(self, catalog: Catalog, folder: str, buckets: int = BUCKETS):
+        spark, keys = catalog.spark, ["side", *STORE_DAY]
         self._catalog = catalog
-        self._categories = fit_categories(catalog)
-        self.history = VisitHistory(catalog.spark, folder)
-        self.imports = BookingImports(catalog.spark, folder)
-        self._initial = self._features(catalog, catalog.observations(), catalog.requests())
-        columns = ", ".join(f"{name} {data_type}" for name, data_type in self._initial.dtypes)
-        keys = ["side", *STORE_DAY]
-        self._table = StoredTable(catalog.spark, f"{folder}/features", columns, keys)
+        self.history = VisitHistory(spark, folder, buckets)
+        self.bookings = StoreBookings(spark, folder, buckets)
+        self._table = StoredTable(spark, f"{folder}/features", _COLUMNS, keys, None, STORE, buckets)
 
     def start(self) -> None:
-        """Write the uncorrected history and its features, unless they exist."""
-        self.history.start(self._catalog.observations())
-        if not self._table.exists():
-            self._table.add(self._initial)
+        """Write the uncorrected history, its booking totals and its features, unless they exist."""
+        catalog = self._catalog
+
+        def write_features() -> None:
+            if not self._table.exists():
+                days = both_sides(catalog.observations(), catalog.requests())
+                described = describe_days(days, catalog, fit_categories(catalog))
+                self._table.add(with_fitted_profile(described))
+
+        steps = [
+            write_features,
+            lambda: self.history.start(catalog.observations()),
+            lambda: self.bookings.start(catalog),
+        ]
+        concurrently(catalog.spark, steps)
 
     def refresh(self, updates: DataFrame, lines: DataFrame) -> None:
         """Take in reports and raw booking lines, and quarantine the faulty ones.
 
         No feature depends on another store's counts or bookings. So only the stores named here
-        are recomputed, and only their rows that come out different are written.
+        are recomputed, from just their buckets, and only their rows that come out different are
+        written.
         """
-        *_, stores = concurrently(
-            self._catalog.spark,
-            [
-                lambda: self.history.apply(updates),
-                lambda: self.imports.ingest(lines),
-                lambda: materialize(self._stores_named(updates, lines), "stores"),
-            ],
-        )
-        observations = self.history.read(stores).select(*STORE_DAY, VISITORS)
-        requests = self._catalog.requests().join(stores, STORE, "semi")
-        fresh = self._features(self._with_bookings_of(stores), observations, requests)
-        self._table.add(fresh.subtract(self._table.read(among=stores)))
+        links = self._catalog["store_id_relation"]
+        named = updates.select(STORE).union(self.bookings.stores_named(lines, links)).distinct()
+        steps = [
+            lambda: self.history.apply(updates),
+            lambda: self.bookings.imports.ingest(lines),
+            lambda: materialize(named, "stores"),
+        ]
+        *_, stores = concurrently(self._catalog.spark, steps)
+        reads = [
+            lambda: self._table.read(among=stores),
+            lambda: self.history.read(stores),
+            lambda: self.bookings.totals(stores, links),
+        ]
+        stored, observations, totals = concurrently(self._catalog.spark, reads)
+
+        # A requested store's codes and coordinates never change, and each of its requests has them.
+        requests = stored.where(~is_history())
+        attributes = requests.select(STORE, *STORE_FEATURES).distinct()
+        described = describe_from(both_sides(observations, requests), totals, attributes)
+        fresh = with_fitted_profile(attach_holidays(described, self._catalog["date_info"], DATE))
+        self._table.add(fresh.subtract(stored))
+        release(stores)
 
     def read(self) -> DataFrame:
         """The current features."""
         return self._table.read()
 
-    def _features(self, catalog: Catalog, history: DataFrame, requests: DataFrame) -> DataFrame:
-        days = both_sides(history, requests)
-        return with_fitted_profile(describe_days(days, catalog, self._categories))
-
-    def _stores_named(self, updates: DataFrame, lines: DataFrame) -> DataFrame:
-        booked = parse_booking_lines(lines).select(F.col("store_id").alias(HPG_STORE)).distinct()
-        linked = booked.join(self._catalog["store_id_relation"], HPG_STORE, "left")
-        under_air_ids = linked.select(F.coalesce(STORE, HPG_STORE))
-        return updates.select(STORE).union(under_air_ids).distinct()
-
-    def _with_bookings_of(self, stores: DataFrame) -> Catalog:
-        """The catalog with all bookings of these stores, the imported ones included."""
-
-        def bookings(system: str, store: str) -> DataFrame:
-            imported = self.imports.bookings.read().where(F.col("store_id").startswith(system))
-            imported = imported.select(FIELDS).withColumnRenamed("store_id", store)
-            return self._catalog[f"{system}_reserve"].unionByName(imported)
-
-        return self._catalog.replacing(
-            air_reserve=bookings("air", STORE).join(stores, STORE, "semi"),
-            hpg_reserve=bookings("hpg", HPG_STORE),
-            store_id_relation=self._catalog["store_id_relation"].join(stores, STORE, "semi"),
-        )
-
 
 def feature_table_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Store the main feature table, and carry corrections and new booking lines through to it.
 
@@ -99,7 +99,7 @@ def feature_table_refresh(
     keeps the changes of earlier ones, and a repeated run changes nothing.
     """
     catalog = load_catalog(spark, data_dir, [*INPUTS, "visit_updates", "reserve_csv_lines"])
-    features = StoredFeatures(catalog, output_dir or scratch_folder(spark, "features"))
+    features = StoredFeatures(catalog, output_dir or scratch_folder(spark, "features"), buckets)
     features.start()
     features.refresh(catalog["visit_updates"], catalog["reserve_csv_lines"])
     return features.read()

@@ -1,11 +1,10 @@
-"""Late reports and corrections, applied to the stored history and its weekday statistics."""
+"""Late reports and corrections, applied to the stored history."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covercast.conventions import DATE, STORE, STORE_DAY, VISITORS
 from covercast.operators.joins import greatest_per_key
-from covercast.operators.profiles import DOW, weekday_profile
 from covercast.session import concurrently
 from covercast.sources.catalog import Catalog
 from covercast.sources.schemas import SCHEMAS
@@ -13,11 +12,6 @@ from covercast.sources.scratch import scratch_folder
 from covercast.sources.tables import Load, StoredTable
 from covercast.sources.visits import has_valid_count
 
-PROFILE_COLUMNS = (
-    "air_store_id string, dow int, min_visitors bigint, mean_visitors double, "
-    "median_visitors double, max_visitors bigint, count_observations bigint"
-)
-
 _RECEIVED = "received_at"
 
 
@@ -27,13 +21,15 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 
 class VisitHistory:
-    """The current count of each store and day, stored by month, and the rejected reports.
+    """The current count of each store and day, and the rejected reports.
+
+    Counts are stored by month or, to be looked up by store, in that many ``buckets`` of stores.
 
     A row keeps the time of the report behind it. Reports can therefore be applied in any order and
     any number of times: an older one never displaces a newer one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 0):
         self._spark = spark
         self._counts = StoredTable(
             spark,
@@ -42,7 +38,8 @@ class VisitHistory:
             "report struct<received_at: timestamp_ntz, visitors: bigint>",
             keys=STORE_DAY,
             combine={name: F.max(name) for name in ("first_count", "report")},
-            partition_by=DATE,
+            partition_by=STORE if buckets else DATE,
+            buckets=buckets,
         )
         reports = SCHEMAS["visit_updates"].toDDL()
         self._rejected = StoredTable(spark, f"{folder}/rejected", reports, partition_by=DATE)
@@ -59,16 +56,32 @@ class VisitHistory:
         A named load is taken once and whole. Of an unnamed one, the quarantine takes only the
         reports that it lacks, so that offering it again changes nothing either.
         """
+        steps = [lambda: self.merge(updates, load), lambda: self.quarantine(updates, load)]
+        concurrently(self._spark, steps)
+
+    def merge(self, updates: DataFrame, load: Load | None = None) -> None:
+        """Store the valid reports."""
+        reported = {"first_count": F.lit(None), "report": F.struct(_RECEIVED, VISITORS)}
+        self._counts.add(winning_updates(updates).withColumns(reported), load)
+
+    def quarantine(self, updates: DataFrame, load: Load | None = None) -> None:
+        """Store the invalid reports."""
         rejected = updates.where(~has_valid_count()).select(SCHEMAS["visit_updates"].names)
         if load is None:
             rejected = rejected.exceptAll(self._rejected.read(among=rejected.select(STORE_DAY)))
-        reported = {"first_count": F.lit(None), "report": F.struct(_RECEIVED, VISITORS)}
-        winners = winning_updates(updates).withColumns(reported)
-        steps = [
-            lambda: self._counts.add(winners, load),
-            lambda: self._rejected.add(rejected, load),
-        ]
-        concurrently(self._spark, steps)
+        self._rejected.add(rejected, load)
+
+    def changes_by(self, updates: DataFrame) -> DataFrame:
+        """The winning reports, with their day's count ``before`` and ``after`` they are merged.
+
+        Only those days are read. A new day has no count before, and a report that is older than the
+        stored one leaves the count as it is.
+        """
+        winners = winning_updates(updates)
+        stored = self._counts.read(among=updates.where(has_valid_count()).select(STORE_DAY))
+        before = F.coalesce(F.col("report")[VISITORS], "first_count").alias("before")
+        after = F.greatest("report", F.struct(_RECEIVED, VISITORS))[VISITORS].alias("after")
+        return winners.join(stored, STORE_DAY, "left").select(*winners.columns, before, after)
 
     def read(self, stores: DataFrame | None = None) -> DataFrame:
         """The days of all or some stores, each ``inserted``, ``updated`` or ``unchanged``."""
@@ -90,40 +103,6 @@ class VisitHistory:
         return self._rejected.read()
 
 
-class StoredProfile:
-    """Guest statistics per store and weekday, with the corrected history that they follow."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._history = VisitHistory(spark, folder)
-        columns = f"{PROFILE_COLUMNS}, refreshed boolean"
-        self._table = StoredTable(spark, f"{folder}/profile", columns, keys=[STORE, DOW])
-
-    def start(self, observations: DataFrame) -> None:
-        """Write the uncorrected history and its statistics, unless they exist."""
-        self._history.start(observations)
-        if not self._table.exists():
-            profile = weekday_profile(self._history.read(), STORE, DATE, VISITORS)
-            self._table.add(profile.withColumn("refreshed", F.lit(False)))
-
-    def refresh(self, updates: DataFrame) -> None:
-        """Correct the history; recompute the store-weekdays touched and mark them ``refreshed``.
-
-        A minimum or median cannot be adjusted, so their counts are fetched from the history,
-        which holds the corrections of earlier refreshes too.
-        """
-        self._history.apply(updates)
-        valid = updates.where(has_valid_count())
-        touched = valid.select(STORE, F.weekday(DATE).alias(DOW)).distinct()
-        days = self._history.read(touched.select(STORE)).withColumn(DOW, F.weekday(DATE))
-        profile = weekday_profile(days.join(touched, [STORE, DOW], "semi"), STORE, DATE, VISITORS)
-        self._table.add(profile.withColumn("refreshed", F.lit(True)))
-
-    def read(self) -> DataFrame:
-        """The current statistics."""
-        return self._table.read()
-
-
 def visit_history_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, load_name: str | None = None
 ) -> DataFrame:
@@ -136,17 +115,3 @@ def visit_history_upsert(
     history.start(catalog.observations())
     history.apply(catalog["visit_updates"], Load(load_name) if load_name else None)
     return history.read()
-
-
-def weekday_profile_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store the weekday statistics and refresh those that the corrections touch.
-
-    A later run on the same folder adds its corrections to those of the earlier ones.
-    """
-    catalog = Catalog(spark, data_dir)
-    profile = StoredProfile(spark, output_dir or scratch_folder(spark, "weekday-profile"))
-    profile.start(catalog.observations())
-    profile.refresh(catalog["visit_updates"])
-    return profile.read()

@@ -1,22 +1,28 @@
 """Parquet tables that jobs keep up to date, one load after another."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import DateType, IntegralType, StringType, StructType
 
 from covercast.functions import named
 from covercast.functions.dates import month_key
+from covercast.operators.joins import fits_in_broadcast
 from covercast.sources.filesystem import Location
+from covercast.sources.schemas import InputError
 from covercast.sources.scratch import small_table
 from covercast.sources.versions import VersionedFolder
 
 # From this many segments on, the newest ones are combined.
 MAX_SEGMENTS = 8
+# The usual number of buckets of a table that is looked up by store. Choose more as it grows.
+BUCKETS = 8
 
+# A look-up of at most this many days or ids names them to the scan, which skips the pages between.
+_NAMED_VALUES = 100
 _PART = "part"
 _WRITTEN_IN = "_written_in"
 
@@ -37,6 +43,7 @@ class _Contents:
 
     segments: dict[str, int] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
+    buckets: int = 0
 
 
 class StoredTable:
@@ -48,7 +55,8 @@ class StoredTable:
 
     With ``keys``, a change has one row per key, and reading leaves one: the newest, or the result
     of the aggregates in ``combine``, which must not mind being applied in stages. Segments are
-    partitioned by the month of ``partition_by``, or by its value if it is a small number.
+    partitioned by the month of ``partition_by``, or by its value if it is a small number. With
+    ``buckets`` they are partitioned by its hash instead, and that number can't change later.
     """
 
     def __init__(
@@ -59,11 +67,12 @@ class StoredTable:
         keys: Sequence[str] = (),
         combine: Mapping[str, Column] | None = None,
         partition_by: str | None = None,
+        buckets: int = 0,
     ):
         self._spark = spark
         self._versions = VersionedFolder(spark, root)
         self._schema = StructType.fromDDL(columns)
-        self._keys, self._partition_by = list(keys), partition_by
+        self._keys, self._partition_by, self._buckets = list(keys), partition_by, buckets
         values = [name for name in self._schema.names if name not in keys]
         self._combine = combine or {name: F.max_by(name, _WRITTEN_IN) for name in values}
 
@@ -79,15 +88,19 @@ class StoredTable:
         """
         return self._read(list(self._contents().segments), among)
 
+    def holds(self, load: Load) -> bool:
+        """Whether a load has been stored."""
+        return self._contents().loads.get(load.name, -1) >= load.number
+
     def add(self, rows: DataFrame, load: Load | None = None) -> None:
         """Store a change, unless its load is already there."""
-        contents = self._contents()
-        if load and contents.loads.get(load.name, -1) >= load.number:
+        if load and self.holds(load):
             return
+        contents = self._contents()
         if len(contents.segments) >= MAX_SEGMENTS:
             contents = self._compact(contents)
         loads = contents.loads | ({load.name: load.number} if load else {})
-        self._publish(rows, _Contents(contents.segments, loads))
+        self._publish(rows, replace(contents, loads=loads))
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier versions that the table no longer uses.
@@ -100,7 +113,10 @@ class StoredTable:
 
     def _contents(self) -> _Contents:
         version = self._versions.latest()
-        return _Contents(**version.notes) if version else _Contents()
+        contents = _Contents(**version.notes) if version else _Contents(buckets=self._buckets)
+        if contents.buckets != self._buckets:
+            raise InputError(f"{version.path} has {contents.buckets} buckets, not {self._buckets}")
+        return contents
 
     def _compact(self, contents: _Contents) -> _Contents:
         """Combine the segments from the oldest one that those after it have outgrown.
@@ -112,44 +128,71 @@ class StoredTable:
         first = next(outgrown, None)
         if first is None:
             return contents
-        kept = _Contents(dict(zip(names[:first], sizes)), contents.loads)
+        kept = replace(contents, segments=dict(zip(names[:first], sizes)))
         return self._publish(self._read(names[first:]), kept)
 
     def _partition(self) -> Column:
         if self._partition_by is None:
             return F.lit(0)
+        if self._buckets:
+            return F.pmod(F.xxhash64(F.col(self._partition_by).cast("string")), self._buckets)
         is_number = isinstance(self._schema[self._partition_by].dataType, IntegralType)
         return F.zeroifnull(self._partition_by if is_number else month_key(self._partition_by))
 
     def _read(self, segments: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+        if not self._keys or len(segments) < 2:
+            return self._scan(segments, among).drop(_WRITTEN_IN)
+        if among is None and fits_in_broadcast(changes := self._scan(segments[1:])):
+            # While the changes are small, the rows that they leave alone are not shuffled.
+            bulk, changed = self._scan(segments[:1]), F.broadcast(changes.select(self._keys))
+            resolved = self._resolve(_agreeing(bulk, changed, "semi").union(changes))
+            return _agreeing(bulk, changed, "anti").drop(_WRITTEN_IN).union(resolved)
+        return self._resolve(self._scan(segments, among))
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self._keys).agg(*named(self._combine)).select(self._schema.names)
+
+    def _scan(self, segments: Sequence[str], among: DataFrame | None = None) -> DataFrame:
         roots = [f"{self._versions.root}/{segment}" for segment in segments]
         parts = [(root, name) for root in roots for name in Location(self._spark, root).children()]
-        wanted = {name for _, name in parts if name.startswith(f"{_PART}=")}
+        wanted, may_agree = {name for _, name in parts if name.startswith(f"{_PART}=")}, F.lit(True)
         if wanted and among is not None and self._partition_by in among.columns:
-            values = among.select(self._partition()).distinct().collect()
-            wanted = {f"{_PART}={value}" for (value,) in values}
+            wanted, may_agree = self._places_of(among)
+        columns = f"{self._schema.toDDL()}, {_WRITTEN_IN} int"
         paths = [f"{root}/{name}" for root, name in parts if name in wanted]
         if not paths:
-            return small_table(self._spark, [], self._schema.toDDL())
-        rows = self._spark.read.schema(f"{self._schema.toDDL()}, {_WRITTEN_IN} int").parquet(*paths)
-        if among is not None:
-            others = among.toDF(*(f"_{name}" for name in among.columns))
-            agree = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in among.columns]
-            rows = rows.join(others, agree, "left_semi")
-        if self._keys and len(segments) > 1:
-            rows = rows.groupBy(self._keys).agg(*named(self._combine))
-        return rows.select(self._schema.names)
+            return small_table(self._spark, [], columns)
+        rows = self._spark.read.schema(columns).parquet(*paths).where(may_agree)
+        return rows if among is None else _agreeing(rows, among, "semi")
+
+    def _places_of(self, among: DataFrame) -> tuple[set[str], Column]:
+        """The partitions that a look-up needs, and a filter that the scan can apply within them."""
+        column, may_agree = F.col(self._partition_by), F.lit(True)
+        places = among.select(self._partition().alias(_PART), column).distinct()
+        found = places.limit(_NAMED_VALUES + 1).collect()
+        if len(found) > _NAMED_VALUES:
+            found = places.select(_PART).distinct().collect()
+        elif isinstance(self._schema[self._partition_by].dataType, (DateType, StringType)):
+            values = [value for _, value in found]
+            may_agree = may_agree if None in values else column.isin(values)
+        return {f"{_PART}={row[0]}" for row in found}, may_agree
 
     def _publish(self, rows: DataFrame, kept: _Contents) -> _Contents:
         rows = rows.select([F.col(column.name).cast(column.dataType) for column in self._schema])
         rows = rows.withColumn(_PART, self._partition())
         if self._partition_by:
             # Few files per partition, while adaptive execution splits a large one over many tasks.
-            rows = rows.hint("rebalance", _PART)
+            rows = rows.hint("rebalance", _PART).sortWithinPartitions(_PART, self._partition_by)
         with self._versions.new_version() as version:
-            rows = rows.withColumn(_WRITTEN_IN, F.lit(int(version.name[1:])))
+            rows = rows.withColumn(_WRITTEN_IN, F.lit(version.number))
             rows.write.partitionBy(_PART).parquet(version.path)
             size = Location(self._spark, version.path).size()
-            contents = _Contents(kept.segments | {version.name: size}, kept.loads)
+            contents = replace(kept, segments=kept.segments | {version.name: size})
             version.notes.update(asdict(contents))
         return contents
+
+
+def _agreeing(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``others``, in which a null equals a null."""
+    agree = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in others.columns]
+    return rows.join(others.toDF(*(f"_{name}" for name in others.columns)), agree, how)

@@ -23,6 +23,11 @@ class Version:
     path: str
     notes: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def number(self) -> int:
+        """Its place among the folder's versions, from 1."""
+        return int(self.name[1:])
+
 
 class VersionedFolder:
     """A folder whose current content is its newest complete sub-folder.

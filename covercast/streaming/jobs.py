@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from covercast.sources.schemas import SCHEMAS
-from covercast.sources.tables import Load
+from covercast.sources.tables import BUCKETS, Load
 
 
 def read_stream(
@@ -23,12 +23,15 @@ class StreamingJob:
     """A job that keeps its tables and its checkpoint together in one shared folder.
 
     With an ``interval`` such as ``"1 minute"`` it runs until it is stopped. Without one it works
-    through what has arrived and then ends.
+    through what has arrived and then ends. Tables that it looks up by store have ``buckets``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, interval: str | None = None, buckets: int = BUCKETS
+    ):
         self.spark = spark
         self.folder = folder
+        self.buckets = buckets
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:

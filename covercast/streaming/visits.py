@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from covercast.conventions import DATE, STORE, STORE_DAY, VISITORS
 from covercast.functions import named
 from covercast.operators.calendars import within_span_of
-from covercast.operators.profiles import DOW, weekday_profile
 from covercast.plans.review.accuracy import ACTUAL, forecast_errors
-from covercast.plans.upkeep.history import PROFILE_COLUMNS
+from covercast.plans.upkeep.profiles import WeekdayHistograms, added
+from covercast.sources.scratch import materialize, release
 from covercast.sources.tables import Load, StoredTable
 from covercast.sources.visits import observations
 from covercast.streaming.jobs import StreamingJob
@@ -22,45 +22,48 @@ _OBSERVATION_COLUMNS = "air_store_id string, visit_date date, visitors bigint"
 class WeekdayProfileJob(StreamingJob):
     """Keeps the guest statistics of each store and weekday, with an exact median.
 
-    A batch stores its counts and the statistics of the store-weekdays that it touches. The median
-    needs their earlier counts, so those are kept by weekday: one day's batch reads a seventh.
+    A batch looks up only its own dates, to pass over the counts that came before. It adds the
+    others to the histograms of their stores and weekdays.
     """
 
     @cached_property
-    def _counts(self) -> StoredTable:
-        columns, keys = f"{_OBSERVATION_COLUMNS}, dow int", [STORE, DOW, DATE]
-        return StoredTable(self.spark, f"{self.folder}/counts", columns, keys, partition_by=DOW)
+    def _seen(self) -> StoredTable:
+        folder = f"{self.folder}/counts"
+        return StoredTable(self.spark, folder, _OBSERVATION_COLUMNS, partition_by=DATE)
 
     @cached_property
-    def _profile(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/profile", PROFILE_COLUMNS, [STORE, DOW])
+    def _histograms(self) -> WeekdayHistograms:
+        return WeekdayHistograms(self.spark, f"{self.folder}/profile", self.buckets)
 
     def start(self, visits: DataFrame) -> StreamingQuery:
         """Follow a stream of daily counts."""
 
         def add(batch: DataFrame, load: Load) -> None:
-            self._counts.add(observations(batch).withColumn(DOW, F.weekday(DATE)), load)
-            touched = batch.select(STORE, F.weekday(DATE).alias(DOW)).distinct()
-            counts = self._counts.read(among=touched)
-            self._profile.add(weekday_profile(counts, STORE, DATE, VISITORS), load)
+            seen = self._seen.read(among=batch.select(STORE_DAY))
+            new = materialize(observations(batch).join(seen, STORE_DAY, "anti"), "counts")
+            # In this order, a batch that is replayed after a stop finds the same counts new.
+            self._histograms.apply(added(new), load)
+            self._seen.add(new, load)
+            release(new)
 
         return self._start_loading(visits, add)
 
     def read(self) -> DataFrame:
         """The statistics so far."""
-        return self._profile.read()
+        return self._histograms.statistics().drop("refreshed")
 
 
 class LatestCountsJob(StreamingJob):
     """Keeps each store's most recent counts, ready as the input of its next lag forecast.
 
-    A batch writes one row for each store that it has news of.
+    A batch reads the buckets of the stores that it has news of, and writes one row for each.
     """
 
     @cached_property
     def _latest(self) -> StoredTable:
         columns = f"{STORE} string, days array<struct<visit_date: date, visitors: bigint>>"
-        return StoredTable(self.spark, f"{self.folder}/latest", columns, [STORE])
+        folder = f"{self.folder}/latest"
+        return StoredTable(self.spark, folder, columns, [STORE], None, STORE, self.buckets)
 
     def start(self, visits: DataFrame, look_back: int = 7) -> StreamingQuery:
         """Follow a stream of daily counts, keeping ``look_back`` of them per store."""

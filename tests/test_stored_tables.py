@@ -13,7 +13,8 @@ from covercast.plans.registry import jobs
 from covercast.plans.upkeep.bookings import BookingImports, apply_booking_loads
 from covercast.plans.upkeep.features import StoredFeatures
 from covercast.plans.upkeep.forecasts import PublishedForecasts
-from covercast.plans.upkeep.history import StoredProfile, VisitHistory, visit_history_upsert
+from covercast.plans.upkeep.history import VisitHistory, visit_history_upsert
+from covercast.plans.upkeep.profiles import StoredProfile
 from covercast.sources.schemas import SCHEMAS
 from covercast.sources.tables import MAX_SEGMENTS, Load, StoredTable
 from tests.comparison import assert_same_table, rows_stored_in, run_sql
