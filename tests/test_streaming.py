@@ -6,9 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from covercast import Catalog
-from covercast.plans.definitions import with_terms
+from covercast.models.boosting import BoostedTrees
+from covercast.plans.definitions import sql_definitions, with_terms
+from covercast.plans.forecasting.saved import Forecaster, train_and_save_model
 from covercast.sources.schemas import SCHEMAS
 from covercast.streaming.bookings import BookingTotalsJob
+from covercast.streaming.forecasts import ForecastRescoringJob
 from covercast.streaming.jobs import read_stream
 from covercast.streaming.updates import HistoryUpdateJob, OutlierScreenJob
 from covercast.streaming.visits import ForecastErrorJob, LatestCountsJob, WeekdayProfileJob
@@ -134,6 +137,54 @@ def test_a_batch_of_one_row_writes_only_a_few(
     assert 1 <= rows_stored_after([late_row]) - before <= 4
 
 
+def test_rescoring_ends_where_the_saved_model_would_with_all_bookings(
+    spark, tmp_path, folder_with, deliver, stop_at
+):
+    def booking(store, number, size):
+        due = datetime.combine(day(number), datetime.min.time())
+        return store, due, datetime(2023, 12, 1), size
+
+    air, other, hpg = "air_000000000000000a", "air_000000000000000b", "hpg_000000000000000a"
+    tables = {
+        "air_visit_data": [(s, day(n), 10 + 9 * (n % 5)) for s in (air, other) for n in range(90)],
+        "air_reserve": [booking(s, n, 9 * (n % 5)) for s in (air, other) for n in range(92)],
+        "store_id_relation": [(air, hpg)],
+        "sample_submission": [(f"{s}_{day(n)}", 0.0) for s in (air, other) for n in range(90, 95)],
+    }
+    new = [booking(air, 90, 15)] * 2 + [booking(air, 93, None), booking(air, 200, 4)]
+    new_hpg = [booking(hpg, 94, 3), booking("hpg_000000000000000f", 94, 8)]
+    texts = [",".join(str(field or "") for field in row) for row in new + new_hpg] + ["cut short"]
+    lines = [("late.csv", number, text) for number, text in enumerate(texts, start=2)]
+    folder, model_dir = folder_with(**tables, reserve_csv_lines=lines), f"{tmp_path}/model"
+    trees = BoostedTrees(rounds=1, feature_share=1)
+    first = dict(train_and_save_model(spark, folder, model_dir, trees).collect())
+    tables["air_reserve"] += new
+    with_all = folder_with(**tables, hpg_reserve=new_hpg)
+    last = dict(Forecaster.load(spark, model_dir).predict(Catalog(spark, with_all)).collect())
+
+    def follow(rows):
+        job = ForecastRescoringJob(spark, f"{tmp_path}/job")
+        stream = deliver("reserve_csv_lines", rows)
+        job.start(stream, Catalog(spark, folder), model_dir).awaitTermination()
+        return job
+
+    follow(lines[::3])
+    train_and_save_model(spark, folder_with(), model_dir, trees)
+    with stop_at(3), pytest.raises(StreamingQueryException, match="stopped"):
+        follow(lines[:5])
+    job = follow(lines[::-1])
+
+    result = job.read()
+    assert {row.id: row[-2:] for row in result.collect()} == {n: (first[n], last[n]) for n in first}
+    assert last[f"{air}_{day(90)}"] > first[f"{air}_{day(90)}"] + 20
+    totals = f"""
+        SELECT air_store_id || '_' || visit_date AS id, COLUMNS('lead_days|reserved')
+        FROM ({sql_definitions()["feature_table_refresh"]}) WHERE side = 'horizon'
+    """
+    assert_same_table(result.drop("first_visitors", "visitors"), run_sql(folder, totals))
+    assert [row.line_text for row in job.bookings.imports.quarantine.read().collect()] == texts[-1:]
+
+
 def test_screening_keeps_its_fences_and_every_report_across_a_restart(spark, tmp_path, deliver):
     def screen(history, reported):
         rows = [("a", day(number), guests) for number, guests in enumerate(history)]
