@@ -67,8 +67,8 @@ class Collocations:
 
     def _best(self, scored: DataFrame, *within: Column | str) -> DataFrame:
         order = Window.partitionBy(*within).orderBy(F.desc("score"), F.desc("a"), "phrase")
-        ranked = scored.withColumn("rank", F.row_number().over(order))
-        return ranked.where(F.col("rank") <= self.top).withColumn("rank", F.col("rank").cast("long"))
+        ranked = scored.withColumn("rank", F.row_number().over(order).cast("long"))
+        return ranked.where(F.col("rank") <= self.top)
 
 
 def _end_words(count: str) -> Column:
@@ -80,9 +80,10 @@ def _weakest_cuts(candidates: DataFrame, phrases: DataFrame) -> DataFrame:
     cuts = candidates.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("length") - 1)))
     for side, words in (("l", "cut"), ("r", "cut - length")):
         counts = phrases.select("lang", F.col("phrase").alias("part"), F.col("count").alias(side))
-        joined = join_attributes(cuts.withColumn("part", _end_words(words)), counts, ["lang", "part"])
-        cuts = store(joined.drop("part"), "cuts")
+        parts = cuts.withColumn("part", _end_words(words))
+        cuts = store(join_attributes(parts, counts, ["lang", "part"]).drop("part"), "cuts")
     a, left, right = (F.col(name).cast("decimal(19)") for name in "alr")
     score = F.call_function("div", a * a * _FULL_SCORE, left * right).alias("score")
     weakest = F.min(F.struct(score, "cut", "l", "r")).alias("weakest")
-    return cuts.groupBy("lang", "phrase", "a").agg(weakest).select("lang", "phrase", "a", "weakest.*")
+    candidate = ["lang", "phrase", "a"]
+    return cuts.groupBy(candidate).agg(weakest).select(*candidate, "weakest.*")

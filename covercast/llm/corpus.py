@@ -7,7 +7,7 @@ _FOLDS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``pages``, ``labels`` or ``embeddings``: a Parquet file or a folder of them."""
+    """A table such as ``documents`` or ``pages``: a Parquet file, or a folder of them."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -83,11 +83,12 @@ class SourceDivergence:
         totals = store(totals.agg(F.sum("count").alias("total")), "sources")
         tiles = F.ceil(F.count("*") / self.tile_sources).alias("tiles")
         languages = totals.groupBy("lang").agg(F.sum("total").alias("lang_total"), tiles)
-        spans = terms.groupBy("lang").agg(F.min("ordinal").alias("first"), F.count("*").alias("size"))
+        spans = terms.groupBy("lang").agg(F.min("ordinal"), F.count("*"))
+        spans = spans.toDF("lang", "first", "size")
         return join_attributes(totals, languages.join(spans, "lang", "left").fillna(0), "lang")
 
     def _blocks(self, counts: DataFrame, groups: DataFrame) -> DataFrame:
-        """A row for each group and each block of its language's ordinals, even without ``cells``."""
+        """A row for each group and block of its language's ordinals, even without ``cells``."""
         step = self.block_terms
         packed = counts.groupBy(*_GROUP, F.expr(f"ordinal div {step}").alias("block")).agg(
             F.collect_list(F.struct("ordinal", "count")).alias("cells")

@@ -163,8 +163,9 @@ class HistogramSearch:
             ties = np.flatnonzero(scores[query, place] == least[numbers[query]])
             _, earlier_ties = spread(np.bincount(query[ties]))
             query, place = np.delete([query, place], ties[earlier_ties >= self.k], axis=1)
-            found = [queries.value.ids[numbers[query]], ids[place], scores[query, place]]
-            yield pa.record_batch([numbers[query], *found], ["query", "query_id", "vec_id", "score"])
+            asking = numbers[query]
+            columns = [asking, queries.value.ids[asking], ids[place], scores[query, place]]
+            yield pa.record_batch(columns, ["query", "query_id", "vec_id", "score"])
 
     def _tiles(
         self, queries: _Queries, batches: Iterator[pa.RecordBatch]
