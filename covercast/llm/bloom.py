@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from covercast.llm.tasks import store
 from covercast.llm.words import run_starts
+from covercast.operators.joins import fits_in_broadcast, join_attributes
 
 MAX_BYTES = 128 << 20
 
@@ -67,6 +68,20 @@ class BloomFilter:
         return probed.where(found).select("row.*"), probed.where(~found).select("row.*")
 
 
+def join_sparse(rows: DataFrame, attributes: DataFrame, key: str) -> DataFrame:
+    """Left-join large rows to a table that has one row for only some of their keys.
+
+    If that table is too large to broadcast, a Bloom filter of it keeps nearly all the other rows
+    out of the shuffle.
+    """
+    if fits_in_broadcast(attributes):
+        return join_attributes(rows, attributes, key, "left")
+    hashed = F.xxhash64(key)
+    suspects, others = BloomFilter.of(attributes, hashed).split(rows, hashed)
+    joined = join_attributes(suspects, attributes, key, "left")
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
 def _word(words: int) -> Column:
     return F.shiftrightunsigned("key", 6 * _BITS_PER_HASH) % words
 

@@ -8,12 +8,21 @@ counted per host, and every page is then read again at the winning path.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covercast.llm.page_layout import PageLayout
+from covercast.llm.bloom import join_sparse
+from covercast.llm.page_layout import PageLayout, text_hash
 from covercast.llm.tasks import in_slices, store, utf8
-from covercast.operators.joins import join_attributes
+from covercast.operators.joins import fits_in_broadcast, join_attributes
+from covercast.sources.scratch import release
+
+MIN_VOTES = 2
+# A doubtful part of a page is furniture only if it comes with this many different articles.
+_MIN_ARTICLES = 3
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
-_BALLOT = "array<struct<path: string, detailed: boolean, chosen: boolean>>"
+_BALLOT = (
+    "struct<paths: array<struct<path: string, detailed: boolean, chosen: boolean>>,"
+    " choice: string, article: long, parts: array<long>>"
+)
 
 
 def host_of(url: Column | str) -> Column:
@@ -22,38 +31,16 @@ def host_of(url: Column | str) -> Column:
 
 
 def consensus_paths(
-    pages: DataFrame,
-    url: str = "url",
-    html: str = "html",
-    min_votes: int = 2,
-    min_share: float = 0.05,
+    pages: DataFrame, url: str = "url", html: str = "html", min_votes: int = MIN_VOTES
 ) -> DataFrame:
-    """Per ``host``, the ``paths`` at which it keeps its articles, in the order to try them.
+    """Each ``path`` at which a ``host`` keeps articles, whether it is ``detailed``, its ``votes``.
 
     A page votes for its best container's path, both in detail and in outline. A path wins if more
-    than half of the pages that have it vote for it, and those are at least ``min_votes`` and
-    ``min_share`` of the host's pages. A host thus has at most ``2 / min_share`` paths. Detailed
-    ones come first, then those with more votes, then the later in text order.
+    than half of the pages that have it vote for it, and those are at least ``min_votes``. A host
+    can have any number of winners, one for each of its templates, however rare.
     """
-    ballot = in_slices(_ballots, _BALLOT, utf8(html))
-    tallies = (
-        pages.where(host_of(url).isNotNull())
-        .select(host_of(url).alias("host"), F.inline(ballot))
-        .groupBy("host", "path", "detailed")
-        .agg(F.count_if("chosen").alias("votes"), F.count("*").alias("pages"))
-        .where("votes > 0")
-    )
-    tallies = store(tallies, "votes")
-    turnout = tallies.where("NOT detailed").groupBy("host").agg(F.sum("votes").alias("turnout"))
-    votes = F.col("votes")
-    ranked = F.sort_array(F.collect_list(F.struct("detailed", votes, "path")), asc=False)
-    return (
-        tallies.where((votes >= min_votes) & (2 * votes > F.col("pages")))
-        .join(store(turnout, "votes"), "host")
-        .where(votes >= min_share * F.col("turnout"))
-        .groupBy("host")
-        .agg(ranked["path"].alias("paths"))
-    )
+    rows = _with_hosts(pages.select(url, utf8(html)).toDF("url", "html"))
+    return _winners(_ballots(rows), min_votes)
 
 
 def extract_main_text(
@@ -62,48 +49,112 @@ def extract_main_text(
     url: str = "url",
     html: str = "html",
     host_paths: DataFrame | None = None,
+    min_votes: int = MIN_VOTES,
 ) -> DataFrame:
     """Per input row: its id and URL, the main ``text``, its ``path`` and ``by_consensus``.
 
     The text is the article's blocks in page order, one per line, with character references decoded
     and white space collapsed. Menus, page headers and footers, sidebars, notices, adverts, forms,
-    scripts and comments are left out. ``host_paths`` may hold the :func:`consensus_paths` of an
-    earlier crawl. If they are too many to broadcast, each host's pages are salted over many tasks.
+    scripts and comments are left out, and so are doubtful parts that most pages of the host repeat
+    word for word. ``host_paths`` may hold the :func:`consensus_paths` of an earlier crawl.
+
+    Of the winning paths that a page has, it is read at a detailed one first, then at that with the
+    most votes, then at the last in text order. The HTML is shuffled only for pages that the vote
+    overrules, and only if those are too many to broadcast.
 
     A page without a host, or without any winning path, is read at its own best container. Null or
     empty HTML gives an empty text, and a page of any length is read whole. Repeated rows each
     vote and are each returned. Other columns are ignored; an empty table gives an empty result.
     """
-    if host_paths is None:
-        host_paths = store(consensus_paths(pages, url, html), "paths")
-    rows = pages.select(id_column, url, host_of(url), utf8(html)).toDF("id", "url", "host", "html")
-    result_type = "struct<text: string, path: string, by_consensus: boolean>"
-    found = in_slices(_extract, result_type, F.col("html"), F.col("paths"))
+    rows = _with_hosts(pages.select(id_column, url, utf8(html)).toDF("id", "url", "html"))
+    ballots = store(_ballots(rows), "ballots")
+    winners = store(_winners(ballots, min_votes), "paths") if host_paths is None else host_paths
+    rulings = _overruled(ballots, winners).join(_with_repeated_parts(ballots), "page", "full")
+    rulings = store(rulings, "rulings")
+    release(ballots)
+
+    columns = map(F.col, ("html", "agreed", "repeated"))
+    found = in_slices(_extract, "struct<text: string, path: string>", *columns).alias("found")
+    texts = join_sparse(rows, rulings, "page").select("id", "url", "host", found)
+    texts = texts.select("id", "url", "host", "found.*")
+    won = winners.select("host", "path", "votes")
+    # A salted join reads its rows twice, which must not mean parsing them twice.
+    texts = texts if fits_in_broadcast(won) else store(texts, "texts")
     return (
-        join_attributes(rows, host_paths.select("host", "paths"), "host", "left")
-        .select("id", "url", found.alias("found"))
-        .select(F.col("id").alias(id_column), F.col("url").alias(url), "found.*")
+        join_attributes(texts, won, ["host", "path"], "left")
+        .select("id", "url", "text", "path", F.isnotnull("votes"))
+        .toDF(id_column, url, "text", "path", "by_consensus")
+    )
+
+
+def _with_hosts(rows: DataFrame) -> DataFrame:
+    """Add the ``host``, and a number for the ``page`` that its copies on that host share."""
+    return rows.withColumn("host", host_of("url")).withColumn("page", F.xxhash64("host", "html"))
+
+
+def _ballots(rows: DataFrame) -> DataFrame:
+    ballot = in_slices(_fill_in_ballots, _BALLOT, F.col("html")).alias("ballot")
+    voting = rows.where("host IS NOT NULL").select("host", "page", ballot)
+    return voting.select("host", "page", "ballot.*")
+
+
+def _winners(ballots: DataFrame, min_votes: int) -> DataFrame:
+    votes = F.col("votes")
+    return (
+        ballots.select("host", F.inline("paths"))
+        .groupBy("host", "path")
+        .agg(F.bool_or("detailed"), F.count_if("chosen"), F.count("*"))
+        .toDF("host", "path", "detailed", "votes", "pages")
+        .where((votes >= min_votes) & (2 * votes > F.col("pages")))
+        .drop("pages")
+    )
+
+
+def _overruled(ballots: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each ``page`` whose ``agreed`` path is not its own choice."""
+    present = ballots.select("host", "page", "choice", F.explode("paths.path").alias("path"))
+    present = present.withColumn("is_own", F.col("path") == F.col("choice")).drop("choice")
+    first = F.max(F.struct("detailed", "votes", "path", "is_own")).alias("first")
+    ranked = join_attributes(present, winners, ["host", "path"]).groupBy("page").agg(first)
+    return ranked.where("NOT first.is_own").select("page", F.col("first.path").alias("agreed"))
+
+
+def _with_repeated_parts(ballots: DataFrame) -> DataFrame:
+    """Each ``page`` with those of its doubtful parts that more than half of its host's have."""
+    parts = ballots.select("host", "page", "article", F.explode("parts").alias("part"))
+    spread = parts.groupBy("host", "part").agg(
+        F.count("*").alias("pages"), F.count_distinct("article").alias("articles")
     )
+    widespread = store(spread.where(F.col("articles") >= _MIN_ARTICLES), "parts")
+    turnout = ballots.groupBy("host").agg(F.count("choice").alias("turnout"))
+    repeated = join_attributes(widespread, turnout, "host").where("2 * pages > turnout")
+    repeated = store(repeated.select("host", "part"), "parts")
+    found = join_attributes(parts, repeated, ["host", "part"])
+    return found.groupBy("page").agg(F.collect_set("part").alias("repeated"))
 
 
-def _ballots(pages: list[bytes]) -> list[list[tuple[str, bool, bool]]]:
-    """Per page, each of its paths and whether that is its choice. A page without prose abstains."""
+def _fill_in_ballots(pages: list[bytes]) -> list[tuple | None]:
+    """Per page: its paths and its choice among them, its doubtful parts. Without prose, nothing."""
     ballots = []
     for html in pages:
         layout = PageLayout(html.decode(errors="replace"))
         best, is_detailed = layout.best_paths(), {}
-        for container in layout.containers if all(best) else ():
+        for container in layout.containers:
             is_detailed.update(zip(container.paths, (True, False)))
-        ballots.append([(path, detailed, path in best) for path, detailed in is_detailed.items()])
+        paths = [(path, detailed, path in best) for path, detailed in is_detailed.items()]
+        parts = list({part for part, _ in layout.doubtful_parts()})
+        article = text_hash(layout.text_at(best[0])) if parts else None
+        ballots.append((paths, best[0], article, parts) if all(best) else None)
     return ballots
 
 
-def _extract(pages: list[bytes], winners: list[list[str] | None]) -> list[tuple]:
+def _extract(
+    pages: list[bytes], agreed: list[str | None], repeated: list[list[int] | None]
+) -> list[tuple[str, str | None]]:
     results = []
-    for html, paths in zip(pages, winners):
+    for html, path, parts in zip(pages, agreed, repeated):
         layout = PageLayout(html.decode(errors="replace"))
-        present = {path for container in layout.containers for path in container.paths}
-        agreed = next((path for path in paths or () if path in present), None)
-        path = agreed or layout.best_paths()[0]
-        results.append((layout.text_at(path), path, agreed is not None))
+        if path is None or not any(path in container.paths for container in layout.containers):
+            path = layout.best_paths()[0]
+        results.append((layout.text_at(path, set(parts or ())), path))
     return results

@@ -1,44 +1,31 @@
-"""One web page as blocks of text inside scored containers. It accepts any broken markup."""
+"""One web page as blocks of text inside scored containers. It accepts any broken markup.
+
+A class or id never hides anything by itself. An element that it names as furniture becomes a
+fence: its text is no part of the containers around it, but the article can still be found inside,
+at a lower score. One whose name merely mentions furniture is judged by its links, and by whether
+its host repeats it. Words within a line of prose always stay.
+"""
 
 import re
 from collections import defaultdict
+from collections.abc import Collection
+from hashlib import blake2b
 from html import unescape
+from itertools import accumulate
 
+from covercast.llm.element_names import ARTICLE_WORDS, STORY_WORDS, Doubt, Names, names_in, word_set
 
-def _words(text: str) -> frozenset[str]:
-    return frozenset(text.split())
-
-
-# Elements that can hold an article; that start a new block of text; that have no content; and that
-# the next element of their kind closes.
-CONTAINER_TAGS = _words("article body div main section td")
-BLOCK_TAGS = CONTAINER_TAGS | _words(
+# Elements that can hold an article; that start a new block of text; that have no content; that
+# the next element of their kind closes; and that never hold the article.
+CONTAINER_TAGS = word_set("article body div main section td")
+BLOCK_TAGS = CONTAINER_TAGS | word_set(
     "address aside blockquote br caption center dd details dialog dl dt fieldset figcaption figure"
     " footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li menu nav ol p pre summary table tbody"
     " tfoot th thead tr ul"
 )
-VOID_TAGS = _words("area base br col embed hr img input link meta param source track wbr")
-ITEM_TAGS = _words("dd dt li td th tr")
-
-# Elements and roles that never hold the article.
-FURNITURE_TAGS = _words("aside audio button canvas dialog footer menu nav object select video")
-FURNITURE_ROLES = _words(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search"
-)
-# Words of a class or id that point to furniture, and those that point to the article.
-FURNITURE_WORDS = _words(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs"
-    " comment commentlist comments consent cookie cookies copyright disqus footer gdpr masthead"
-    " menu modal nav navbar navigation newsletter notice pager pagination popup promo related"
-    " replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar"
-    " topbar widget"
-    # The same for adverts and comments in French, German and Spanish.
-    " publicite commentaire commentaires werbung kommentar kommentare publicidad comentario"
-    " comentarios"
-)
-ARTICLE_WORDS = _words("article content entry main post story")
-# First words of a class that describes an element's state or topic, as in has-sidebar.
-MODIFIER_WORDS = _words("category has is no tag with without")
+VOID_TAGS = word_set("area base br col embed hr img input link meta param source track wbr")
+ITEM_TAGS = word_set("dd dt li td th tr")
+FURNITURE_TAGS = word_set("aside audio button canvas dialog footer menu nav object select video")
 
 _MARKUP = re.compile(
     r"""
@@ -50,14 +37,14 @@ _MARKUP = re.compile(
     )""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_WORD_OF_NAME = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_NO_NAMES = Names()
 
-# The share of a container's score that the container around it inherits.
-_INHERITED = 0.6
+# The share of a container's score that the container around it inherits, that is left where its
+# name mentions furniture, and that is left behind a fence.
+_INHERITED, _DOUBTED, _FENCED = 0.6, 0.5, 0.1
+# Behind a fence, an unmarked container counts for nothing unless it has this much prose.
+_PARAGRAPH_CHARS = 200
 _PATH_STEPS = 5
-_LEAST_SIBLING_SHARE = 0.1
 _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.8
 
@@ -70,17 +57,19 @@ class Element:
     """
 
     block = container = fence = None
-    muted = in_link = in_article = hinted = has_headline = is_menu = False
+    muted = in_link = in_article = in_story = in_code = in_label = False
+    hinted = doubted = has_headline = is_menu = False
     steps = ()
-    first_block = end_block = links = link_chars = chars = 0
+    first_block = end_block = links = link_chars = chars = cells = 0
     prose = 0.0
 
     def __init__(self, tag: str, parent: "Element | None"):
         self.tag, self.parent = tag, parent
         if parent:
             self.block, self.container, self.fence = parent.block, parent.container, parent.fence
-            self.muted, self.in_link = parent.muted, parent.in_link
-            self.in_article = parent.in_article
+            self.muted, self.in_link, self.in_label = parent.muted, parent.in_link, parent.in_label
+            self.in_article, self.in_story = parent.in_article, parent.in_story
+            self.in_code = parent.in_code or tag in ("code", "pre")
 
     @property
     def paths(self) -> tuple[str, ...]:
@@ -101,15 +90,19 @@ class Element:
         """Whether a container is a mass of links, or an unmarked part of one."""
         return self.is_menu or bool(self.fence and self.fence.is_menu and not self.marked)
 
-    @property
-    def score(self) -> float:
-        """The prose in a container, with less credit for what is deeper and more for good signs."""
+    def score(self, has_open_article: bool) -> float:
+        """The prose in a container, with less credit for what is deeper and more for good signs.
+
+        A fence, or what lies unmarked behind one, counts only on a page that shows no article
+        outside of all fences.
+        """
         if self.fence is self or (self.fence and self.fence.tag != "form" and not self.marked):
-            return 0.0
+            if has_open_article or self.in_menu or self.prose < _PARAGRAPH_CHARS:
+                return 0.0
         if self.tag == "body":
             return self.prose
         bonus = 1 + (self.tag == "article") + self.has_headline + 0.25 * self.marked
-        return self.prose * bonus * (0.1 if self.fence else 1)
+        return self.prose * bonus * (_FENCED if self.fence else _DOUBTED if self.doubted else 1)
 
 
 class PageLayout:
@@ -122,7 +115,10 @@ class PageLayout:
         self.containers = [root]
         self._blocks: list[tuple[str, Element]] = []
         self._block_elements: list[Element] = []
+        self._headers: list[Element] = []
         self._pending: list[str] = []
+        self._pending_is_prose = False
+        self._last_headline = -1
         self._open: dict[str, list[Element]] = defaultdict(list)
 
         parts = _MARKUP.split(html.removeprefix("\ufeff"))
@@ -136,29 +132,50 @@ class PageLayout:
                 self._add_text(text)
         self._end_block()
         self._close_through(root)
-        # A menu is known only at its end, so what lies inside learns of its fence afterwards.
-        for element in self._block_elements:
-            if element.fence is not element:
-                element.fence = element if element.is_menu else element.parent.block.fence
+        self._settle_fences()
 
     def best_paths(self) -> tuple[str | None, ...]:
         """The paths of the container that looks most like the article; the first of equals."""
-        best = max(self.containers, key=lambda container: container.score)
-        return best.paths if best.score else (None, None)
-
-    def text_at(self, path: str | None) -> str:
-        """The blocks of the containers on a path, without the furniture inside them.
-
-        Where several share the path, those with next to none of its prose are something else.
+        has_open_article = any(
+            not one.fence and (one.tag == "article" or (one.marked and one.prose))
+            for one in self.containers[1:]
+        )
+        best = max(self.containers, key=lambda container: container.score(has_open_article))
+        return best.paths if best.score(has_open_article) else (None, None)
+
+    def doubtful_parts(self) -> list[tuple[int, Element]]:
+        """The elements that are furniture if their host repeats them, with a hash of their text.
+
+        They are those whose name mentions furniture, and the lesser of the containers that share a
+        path only because they have no names at all.
         """
-        on_path = [one for one in self.containers if path in one.paths and not one.in_menu]
-        least = _LEAST_SIBLING_SHARE * max((container.prose for container in on_path), default=0)
+        nameless = defaultdict(list)
+        for container in self.containers[1:]:
+            if not re.search("[.#]", container.steps[-1][0]):
+                nameless[container.steps].append(container)
+        parts = [element for element in self._block_elements if element.doubted]
+        for sharing in nameless.values():
+            parts += sorted(sharing, key=lambda container: -container.prose)[1:]
+        texts = (text for text, _ in self._blocks) if parts else ()
+        sums = list(accumulate(map(text_hash, texts), initial=0))
+        spans = ((part.first_block, part.end_block, part) for part in parts)
+        return [((sums[end] - sums[at]) % 2**63, part) for at, end, part in spans if at < end]
+
+    def text_at(self, path: str | None, repeated: Collection[int] = ()) -> str:
+        """The blocks of all containers on a path, without furniture and ``repeated`` parts."""
+        depths = [0] * (len(self._blocks) + 1)
+        for part_hash, part in self.doubtful_parts() if repeated else ():
+            if part_hash in repeated:
+                depths[part.first_block] += 1
+                depths[part.end_block] -= 1
+        blocks = list(zip(self._blocks, accumulate(depths)))
         lines, done = [], 0
-        for container in on_path:
-            if container.first_block >= done and container.prose >= least:
-                blocks = self._blocks[container.first_block : container.end_block]
-                lines += [text for text, block in blocks if block.fence is container.fence]
+        for container in self.containers:
+            if container.first_block >= done and path in container.paths and not container.in_menu:
                 done = container.end_block
+                for (text, block), is_repeated in blocks[container.first_block : done]:
+                    if block.fence is container.fence and not is_repeated:
+                        lines.append(text)
         return "\n".join(lines)
 
     def _add_text(self, text: str) -> None:
@@ -166,17 +183,20 @@ class PageLayout:
         if not element.muted:
             self._pending.append(_decode_references(text) if "&" in text else text)
             chars = len(text.strip())
+            self._pending_is_prose |= chars > 0 and not element.in_label
             element.chars += chars
             if element.in_link:
                 element.link_chars += chars
-            elif element.fence is element.container.fence:
+            elif element.fence is element.container.fence and not element.in_label:
                 element.container.prose += chars
 
     def _end_block(self) -> None:
-        if self._pending:
-            if text := " ".join("".join(self._pending).split()):
-                self._blocks.append((text, self._current.block))
-            self._pending = []
+        """End a line of text. One that has nothing but runs named as furniture is dropped."""
+        if self._pending_is_prose and (text := " ".join("".join(self._pending).split())):
+            if self._current.block.tag == "h1":
+                self._last_headline = len(self._blocks)
+            self._blocks.append((text, self._current.block))
+        self._pending, self._pending_is_prose = [], False
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         is_block = tag in BLOCK_TAGS
@@ -189,27 +209,42 @@ class PageLayout:
             return
         element = self._current = Element(tag, self._current)
         self._open[tag].append(element)
-        labels, words, hidden = _describe(attributes) if attributes else (("", ""), set(), False)
-        page_header = not element.in_article and (tag == "header" or "header" in words)
-        declared = tag == "main" or (tag == "article" and _is_named_article(labels[0]))
-        suspect = not FURNITURE_WORDS.isdisjoint(words) and (element.in_article or not declared)
-        is_furniture = page_header or tag in FURNITURE_TAGS or (suspect and not is_block)
-        element.muted |= hidden or is_furniture
+        names = names_in(attributes) if attributes else _NO_NAMES
+        element.muted |= names.hidden or tag in FURNITURE_TAGS
+        if is_block:
+            element.block = element
         if element.muted:
-            element.block = element if is_block else element.block
             return
-        if tag == "a" and "href" in attributes.lower():
-            element.in_link, element.links = True, 1
         if is_block:
-            element.block, element.first_block = element, len(self._blocks)
-            self._block_elements.append(element)
-            if suspect or tag == "form":
-                element.fence = element
-        if tag in CONTAINER_TAGS and not suspect:
-            fenced = "!" if element.fence is not element.container.fence else ""
-            step = tuple(fenced + tag + label for label in labels)
-            element.steps = (*element.container.steps, step)[-_PATH_STEPS:]
-            element.container, element.hinted = element, not ARTICLE_WORDS.isdisjoint(words)
+            self._start_block(element, names)
+        else:
+            element.in_label |= names.doubt == Doubt.NAMED and not element.in_code
+            if tag == "a" and "href" in attributes.lower():
+                element.in_link, element.links = True, 1
+
+    def _start_block(self, element: Element, names: Names) -> None:
+        tag, around = element.tag, element.container
+        element.first_block = len(self._blocks)
+        self._block_elements.append(element)
+        is_declared = tag == "main" or (tag == "article" and names.is_article)
+        is_trusted = element.in_code or (is_declared and not element.in_article)
+        doubt = Doubt.NONE if is_trusted else names.doubt
+        element.doubted = doubt == Doubt.MENTIONED
+        element.in_story |= tag in ("article", "main") or not STORY_WORDS.isdisjoint(names.words)
+        if doubt == Doubt.NAMED or tag == "form":
+            element.fence = element
+        elif (tag == "header" or "header" in names.words) and not element.in_story:
+            element.fence = element
+            if around.parent:
+                self._headers.append(element)
+        if tag in CONTAINER_TAGS:
+            # The columns of a table are different places, even if their cells have no names.
+            element.parent.cells += tag == "td"
+            kind = f"td:{element.parent.cells}" if tag == "td" else tag
+            fenced = "!" if element.fence is not around.fence else ""
+            step = tuple(fenced + kind + label for label in names.labels)
+            element.steps = (*around.steps, step)[-_PATH_STEPS:]
+            element.container, element.hinted = element, not ARTICLE_WORDS.isdisjoint(names.words)
             element.in_article |= tag == "article"
             self.containers.append(element)
 
@@ -238,41 +273,35 @@ class PageLayout:
                         parent.container.has_headline |= element.tag == "h1" and element.chars > 0
             element.end_block = len(self._blocks)
 
+    def _settle_fences(self) -> None:
+        """Apply what is known only at the end: which elements are menus, and which header is whose.
+
+        A header within a container is the article's own if no later headline follows it.
+        """
+        for header in self._headers:
+            if header.first_block <= self._last_headline < header.end_block:
+                header.fence = None
+        for element in self._block_elements:
+            if element.fence is not element:
+                element.fence = element if element.is_menu else element.parent.block.fence
+
+
+def text_hash(text: str) -> int:
+    """A hash of a text that is the same in every process."""
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+
 
 def _decode_references(text: str) -> str:
     """Decode character references, even those with more digits than ``int`` accepts."""
     return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
 
 
-def _is_named_article(label: str) -> bool:
-    """Whether a whole class or id is a word for an article, as in ``.comments-open.post``."""
-    return not ARTICLE_WORDS.isdisjoint(re.split("[.#]", label))
-
-
 def _is_menu(element: Element) -> bool:
+    """Whether an element is mostly links. With a doubtful name, less is enough."""
+    if element.doubted:
+        return 2 * element.link_chars > element.chars
     return (
         element.links >= _MENU_LINKS
         and element.link_chars > _MENU_LINK_SHARE * element.chars
         and element.tag in ("div", "dl", "ol", "section", "td", "ul")
     )
-
-
-def _describe(attributes: str) -> tuple[tuple[str, str], set[str], bool]:
-    """An element's labels in both paths, the words of its class and id, and if it is hidden."""
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names, words = [], {"comment"} & set(values.get("itemprop", "").split())
-    for attribute, mark in (("class", "."), ("id", "#")):
-        for name in sorted(values.get(attribute, "").split()):
-            parts = [part.lower() for part in _WORD_OF_NAME.findall(name)]
-            if parts and parts[0] not in MODIFIER_WORDS:
-                words.update(parts)
-                names.append(mark + name)
-    detail = re.sub("[0-9]{3,}", "*", "".join(names))
-    outline = "".join(name for name in names if not re.search("^#|[0-9]", name))
-    hidden = (
-        "hidden" in values
-        or values.get("aria-hidden") == "true"
-        or values.get("role") in FURNITURE_ROLES
-        or bool(_HIDDEN_STYLE.search(values.get("style", "")))
-    )
-    return (detail, outline), words, hidden

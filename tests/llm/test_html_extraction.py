@@ -1,5 +1,6 @@
 """The article is found, and a host's pages correct each other. All pages here are made up."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -49,6 +50,40 @@ def test_only_the_article_is_left(html):
     assert main_text(html) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f'<div class="sticky-header"><main><article>{BODY}</article></main></div>',
+        f'<div class="content-sidebar-wrap"><div class="txt">{BODY}</div><p class=sidebar>No</div>',
+        f'<div class="modal"><div class="txt"><p>Title<p>{FIRST}<p>{SECOND}</div></div>',
+        f'<div class="post"><header><h1>Title</h1><p>{FIRST}</header><p>{SECOND}</div>',
+        f'<div class="x"><header><h1>Title</h1></header><p>{FIRST}<p>{SECOND}</div>',
+        f'<div class="x"><header><h1>Site</h1></header>{BODY}</div>',
+        f'<article><h1>Title</h1><p>{FIRST}<section id="social-impact"><p>{SECOND}</section>',
+        f'<article>{BODY}<div class="social-follow">See <a href=/>our feed</a></div></article>',
+        f'<article>{BODY}<div class="related-posts"><p>{CHATTER}</div></article>',
+    ],
+)
+def test_names_guide_the_search_but_never_cost_the_article(html):
+    assert main_text(html) == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "html, line",
+    [
+        ('<p>Closed at <span class="share-price">42</span> today', "Closed at 42 today"),
+        ('<p>See <a class="comments" href=#>the replies</a> below', "See the replies below"),
+        ('<pre><span class="hljs-comment"># adds one</span></pre>', "# adds one"),
+    ],
+)
+def test_words_within_prose_and_code_always_stay(html, line):
+    assert main_text(f"<article>{BODY}{html}</article>") == f"{ARTICLE}\n{line}"
+
+
+def test_an_empty_article_is_not_replaced_by_its_comments():
+    assert main_text(f"<article><p></article><div class=comments><div>{CHATTER}</div></div>") == ""
+
+
 def test_references_are_decoded_once_and_white_space_is_collapsed():
     html = "<p> a &amp;lt; b\n\t&lt;p&gt; caf&eacute;&nbsp;&#x1F35C; <a href=x>1 < 2</a> <p> <p>end"
     assert main_text(html) == "a &lt; b <p> café 🍜 1 < 2\nend"
@@ -94,8 +129,9 @@ def test_the_host_outvotes_a_page_whose_comments_are_longer(spark):
     extracted = extract_main_text(table).collect()
     found = {row.page_id: (row.text, row.by_consensus) for row in extracted}
 
-    assert consensus_paths(table).collect() == [
-        ("shop.example", ["body > div.frame > div.left", "body > article"])
+    assert sorted(consensus_paths(table).collect()) == [
+        ("shop.example", "body > article", False, 2),
+        ("shop.example", "body > div.frame > div.left", False, 7),
     ]
     assert FIRST not in main_text(shop_page(0, 900))
     assert found == {
@@ -119,6 +155,62 @@ def test_siblings_that_differ_only_in_a_number_or_an_id_are_told_apart(spark):
     assert bag(extract_main_text(pages(spark, rows)), "text") == {(FIRST,): 8}
 
 
+def test_a_short_last_paragraph_stays_but_what_every_page_repeats_goes(spark):
+    templates = {
+        "a.example": ('<div class="text">{}</div><div class="text">The end.</div>', "\nThe end."),
+        "b.example": ("<div>{}</div><div>All rights reserved</div>", ""),
+        "c.example": ('<article><p>{}<p class="share-appeal">Tell your friends.</article>', ""),
+    }
+    cases = [
+        (n, f"http://{host}/{n}", template.format(f"{n} {FIRST}"), f"{n} {FIRST}{ending}")
+        for host, (template, ending) in templates.items()
+        for n in range(10)
+    ]
+    for n in range(10):
+        own, copied = (f"<div>{FIRST}</div><div>Part {part}</div>" for part in (n, "one"))
+        cases += [(n, f"http://d.example/{n}", own, f"{FIRST}\nPart {n}")]
+        cases += [(n, f"http://e.example/{n}", copied, f"{FIRST}\nPart one")]
+    result = extract_main_text(pages(spark, [case[:3] for case in cases]))
+    assert bag(result, "url", "text") == Counter((url, text) for _, url, _, text in cases)
+
+
+def voted_by_hand(rows):
+    """Each page's path and whether it won, by the rules of the vote in plain Python."""
+    layouts = [(url.split("/")[2], PageLayout(html)) for _, url, html in rows]
+    having, votes, detailed = Counter(), Counter(), set()
+    for host, layout in layouts:
+        having.update({(host, path) for one in layout.containers for path in one.paths})
+        votes.update({(host, path) for path in layout.best_paths()})
+        detailed.update((host, one.paths[0]) for one in layout.containers if len({*one.paths}) > 1)
+    for host, layout in layouts:
+        own = {(host, path) for one in layout.containers for path in one.paths}
+        won = [key for key in own if votes[key] >= 2 and 2 * votes[key] > having[key]]
+        ranked = sorted((key in detailed, votes[key], key[1]) for key in won)
+        path = ranked[-1][2] if won else layout.best_paths()[0]
+        yield layout.text_at(path), path, bool(won)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_the_vote_is_that_of_plain_python_even_for_rare_templates(spark, set_conf, threshold):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", threshold)
+    chance = random.Random(1)
+
+    def page(number, host, template):
+        sizes = (30, 60) if chance.random() < 0.25 else (30, 5)
+        names = (f"{template} item-{chance.randrange(40)}", f"beside-{template}")
+        part = '<div class="frame"><div class="{}">{}</div></div>'.format
+        html = "".join(part(name, prose(number, size)) for name, size in zip(names, sizes))
+        return number, f"http://{host}/{number}", html
+
+    kinds = [("big", "usual")] * 300 + [("big", "rare")] * 7 + [("big", "once"), ("one", "usual")]
+    kinds += [(chance.choice("abc"), chance.choice(["usual", "rare", "odd"])) for _ in range(40)]
+    rows = [page(number, *kind) for number, kind in enumerate(kinds)]
+    found = [row[2:] for row in extract_main_text(pages(spark, rows)).orderBy("page_id").collect()]
+
+    assert found == list(voted_by_hand(rows))
+    assert all("div.rare" in path and won for _, path, won in found[300:307])
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_hot_host_is_read_by_many_tasks(spark, set_conf):
     set_conf("spark.sql.adaptive.enabled", "false")
