@@ -1,10 +1,10 @@
 """Finding the literals that source code and configuration assign to sensitive names."""
 
-import math
 import re
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from typing import NamedTuple
+
+from covercast.llm.literal_values import Value
 
 # Words of a name that point to a credential, with how surely they do.
 SENSITIVE_WORDS = {
@@ -30,14 +30,8 @@ DESCRIPTIVE_WORDS = frozenset(
     "count dir env field file header hint id label length message name path policy prompt size"
     " timeout type uri url user username".split()
 )
-# Values that stand in for a secret, point to one, or are a sentence.
-_NO_SECRET = re.compile(
-    r"(.)\1*$|[<\[{%$].*[>\]})]$|(change_?me|example|dummy|placeholder|redacted|your[_ -])"
-    r"|\w+://[^@]*$|[.~]*/[\w./-]*$|(?!\s*-----BEGIN )\s*\S+ \S+ ",
-    re.IGNORECASE,
-)
 
-_NAME = r"[A-Za-z_][\w.-]{0,127}"
+_NAME = r"[A-Za-z_][\w.-]*"
 # Calls that take a setting's name and then its value, or the value to fall back on.
 _SETTER = r"(?:define|put|set|setdefault|(?:get|put|set)env|environ\.get|[gs]etProperty)"
 _IS = r"""["']?[ \t]*[=:][ \t]*"""
@@ -47,7 +41,8 @@ _TARGET = re.compile(
     | < ({_NAME}) >                                                # XML element
     | \b{_SETTER} \( [ \t]* ["'] ({_NAME}) ["'] [ \t]* , \s*       # define("name", ...
     | \b(?:key|name) {_IS} ["']? ({_NAME}) ["']? ,? \s* ["']? value {_IS}
-    | (?<![\w.]) ({_NAME}) (?: \[\d*\] | ["']? \]? )               # name[], "name" or ["name"]
+    | (?<![\w.-]) [\d.-]* ({_NAME})                                # name, --name
+      (?: \[\d*\] | ["']? \]? )                                    # name[], "name" or ["name"]
       (?: [ \t]* (?: :[ \t]* )? &?\b(?:str|[Ss]tring|bytes|Final) (?=[ \t]*=) )?
       [ \t]* (?: := | => | =(?!=) | :(?![:/]) ) [ \t]*
     """,
@@ -65,44 +60,48 @@ _TERM = re.compile(
 )
 _WORD_OF_NAME = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _MARKERS = ("=", ":", "(", "</", "#define", "ENV")
-_SHORTEST_SECRET = 6
-# Names can double a value over and over, so only this much of one is copied into another.
-_FOLDED_LENGTH = 256
+_PARENTHESIS = re.compile(r"""\(\s*(?=[bfru]?["'])""")
+_NEXT_STRING = re.compile(r"""\s*(?=[bfru]?["'])""")
+# A YAML value that is the indented lines after a bar or an arrow.
+_BLOCK_START = re.compile(r"[|>][-+]?[ \t]*\r?\n([ \t]+)(?=\S)")
+_BLOCK_LINES = re.compile(r"([ \t]+)([^\r\n]*(?:\r?\n\1[^\r\n]*)*)")
+_INDENT = re.compile(r"[ \t]*")
+
+
+class Literal(NamedTuple):
+    """Where a literal lies in its text, and whether something marks it as a string."""
+
+    start: int
+    end: int
+    quoted: bool
 
 
-@dataclass
-class Assignment:
-    """A name, the spans of the literals assigned to it, and the assignments that it draws on."""
+class Assignment(NamedTuple):
+    """A name and the terms of its value: literals, and the numbers of earlier assignments."""
 
     name: str
-    value: str = ""
-    quoted: bool = False
-    literals: list[tuple[int, int]] = field(default_factory=list)
-    sources: list[int] = field(default_factory=list)
+    terms: list[Literal | int]
 
 
 def lex_assignments(text: str) -> list[Assignment]:
-    """The assignments of a text in order, with constants folded into their values.
+    """The assignments of a text in order. Names and values may have any length.
 
     It reads ``=``, ``:``, ``:=``, ``=>``, ``#define``, ``ENV``, XML elements, calls that set a
-    name, and a ``name`` or ``key`` entry with its ``value``. A value is literals and names joined
-    by ``+``; a name stands for what was last assigned to it.
+    name, and a ``name`` or ``key`` entry with its ``value``. A value is a YAML block, or literals
+    and names joined by ``+`` or side by side in parentheses. A name stands for what was last
+    assigned to it.
     """
     found, latest = [], {}
     for target in _TARGET.finditer(text) if any(mark in text for mark in _MARKERS) else ():
-        assignment = Assignment(target[target.lastindex])
-        for term in _terms(text, target.end()):
+        terms = _block_at(text, target.end())
+        for term in () if terms else _terms(text, target.end()):
             source = latest.get(term["variable"] or term["bare"])
             if source is not None:
-                assignment.sources.append(source)
-                assignment.value += found[source].value[:_FOLDED_LENGTH]
-                assignment.quoted |= found[source].quoted
+                terms.append(source)
             elif kind := next(filter(term.group, ("quoted", "block", "bare")), None):
-                assignment.literals.append(term.span(kind))
-                assignment.value += term[kind]
-                assignment.quoted |= kind != "bare"
-        latest[assignment.name] = len(found)
-        found.append(assignment)
+                terms.append(Literal(*term.span(kind), quoted=kind != "bare"))
+        latest[target[target.lastindex]] = len(found)
+        found.append(Assignment(target[target.lastindex], terms))
     return found
 
 
@@ -113,16 +112,17 @@ def sensitive_literals(text: str, threshold: float) -> list[tuple[str, int, int,
     sensitive name through others.
     """
     assignments = lex_assignments(text)
+    scores = _own_scores(text, assignments)
     inherited = [0.0] * len(assignments)
     spans = []
-    for number, assignment in reversed(list(enumerate(assignments))):
-        own = name_sensitivity(assignment.name) * _plausibility(assignment)
-        score = max(own, inherited[number])
-        for source in assignment.sources:
-            inherited[source] = max(inherited[source], score)
-        if score >= threshold:
-            kind = "literal" if own >= threshold else "propagated"
-            spans += [(kind, start, end, score) for start, end in assignment.literals]
+    for number in reversed(range(len(assignments))):
+        score = max(scores[number], inherited[number])
+        kind = "literal" if scores[number] >= threshold else "propagated"
+        for term in assignments[number].terms:
+            if isinstance(term, int):
+                inherited[term] = max(inherited[term], score)
+            elif score >= threshold:
+                spans.append((kind, term.start, term.end, score))
     return spans
 
 
@@ -135,20 +135,41 @@ def name_sensitivity(name: str) -> float:
     return max(SENSITIVE_WORDS.get(word, 0.0) for word in (*words, *compounds))
 
 
+def _block_at(text: str, position: int) -> list[Literal | int]:
+    """The YAML block that opens here, if its lines are indented further than this one."""
+    if opening := _BLOCK_START.match(text, position):
+        own_indent = _INDENT.match(text, text.rfind("\n", 0, position) + 1)[0]
+        if len(opening[1]) > len(own_indent):
+            return [Literal(*_BLOCK_LINES.match(text, opening.start(1)).span(2), quoted=True)]
+    return []
+
+
 def _terms(text: str, position: int) -> Iterator[re.Match]:
+    if parenthesis := _PARENTHESIS.match(text, position):
+        position = parenthesis.end()
     while (term := _TERM.match(text, position)) and not term["call"]:
         yield term
-        if not term["joined"]:
+        follows = term if term["joined"] else parenthesis and _NEXT_STRING.match(text, term.end())
+        if not follows:
             return
-        position = term.end()
-
-
-def _plausibility(assignment: Assignment) -> float:
-    """From 0 to 1, how much a value looks like a secret. A bare word alone is likely prose."""
-    value = assignment.value
-    if len(value) < _SHORTEST_SECRET or _NO_SECRET.match(value):
-        return 0.0
-    shares = [count / len(value) for count in Counter(value).values()]
-    entropy = -sum(share * math.log2(share) for share in shares)
-    mixed = any(map(str.isdigit, value)) and any(map(str.isalpha, value))
-    return (0.6 if assignment.quoted else 0.32) + 0.25 * mixed + 0.15 * (entropy >= 3.5)
+        position = follows.end()
+
+
+def _own_scores(text: str, assignments: list[Assignment]) -> list[float]:
+    """How surely each assignment gives a secret to its own name, with all constants folded in."""
+    sensitivities = [name_sensitivity(name) for name, _ in assignments]
+    if not any(sensitivities):
+        return sensitivities
+    values = []
+
+    def value_of(term: Literal | int) -> Value:
+        if isinstance(term, int):
+            return values[term]
+        return Value.of(text[term.start : term.end], term.quoted)
+
+    for _, terms in assignments:
+        values.append(sum(map(value_of, terms), Value()))
+    return [
+        sure and sure * value.plausibility(may_be_words=sure == 1)
+        for sure, value in zip(sensitivities, values)
+    ]
