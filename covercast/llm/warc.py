@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain, islice
+from itertools import accumulate, chain, islice
 
 import pyarrow as pa
 import zstandard
@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from covercast.llm import warc_format
-from covercast.llm.bloom import BloomFilter
+from covercast.llm.bloom import join_sparse
 from covercast.llm.tasks import SLICE_BYTES, slices, store, utf8
 from covercast.llm.warc_format import Capture, Record, page_record
-from covercast.operators.joins import fits_in_broadcast, join_attributes
 from covercast.sources.filesystem import Location
 
 EXTENSION = ".warc.zst"
 
-_LARGEST_SAMPLE = 32 << 10
+# However large the pages are, the dictionary's sample has room for this many.
+_LEAST_SAMPLED_PAGES = 8
 # Spark starts a new file after this many rows, each of which is a run of records or is empty.
 _ROWS_PER_ARCHIVE = 4096
 _RECORDS = pa.schema(
@@ -52,12 +52,14 @@ class WarcWriter:
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is
     a response, and the others are revisits that refer to it. The dictionary has at most
-    ``dictionary_bytes`` and is trained on at most ``dictionary_samples`` records of up to 32 KB.
+    ``dictionary_bytes``. It is trained on pages of any size, drawn by their hash until there are
+    ``dictionary_samples`` or they fill ``sample_bytes``, of which one page may take an eighth.
     """
 
     min_revisit_bytes: int = 1000
     dictionary_bytes: int = 110 << 10
     dictionary_samples: int = 1000
+    sample_bytes: int = 16 << 20
     level: int = 3
     archive_bytes: int = 64 << 20
 
@@ -94,20 +96,21 @@ class WarcWriter:
                 Location(pages.sparkSession, f"{folder}/{name}").move_to(archive)
 
     def _dictionary(self, rows: DataFrame, date: str) -> bytes:
-        one_in = max(rows.count() // self.dictionary_samples, 1)
-        lot = F.xxhash64("page")
-        drawn = rows.where((lot % one_in == 0) & (F.length("payload") <= _LARGEST_SAMPLE))
-        sample = drawn.distinct().orderBy(lot).limit(self.dictionary_samples).collect()
+        most = self.sample_bytes // _LEAST_SAMPLED_PAGES
+        lot, size = F.xxhash64("page", "payload"), F.least(F.length("payload"), F.lit(most))
+        lots = rows.select(lot.alias("lot"), size).distinct()
+        drawn = lots.orderBy("lot").limit(self.dictionary_samples).collect()
+        filled = accumulate(size for _, size in drawn)
+        taken = [row.lot for row, total in zip(drawn, filled) if total <= self.sample_bytes]
+        chosen = rows.withColumn("lot", lot).where(F.col("lot") <= max(taken, default=0))
+        chosen = chosen.withColumn("payload", F.substring("payload", 1, most))
+        sample = sorted(chosen.distinct().collect(), key=lambda row: row.lot)
         records = [page_record(Capture(*row.page), bytes(row.payload), date) for row in sample]
         blank = page_record(Capture(None, None), b"", date)
         return warc_format.train_dictionary(records or [blank], self.dictionary_bytes)
 
     def _with_originals(self, rows: DataFrame) -> DataFrame:
-        """Add the ``original`` page to the rows that revisit one.
-
-        If the originals are too many to broadcast, a Bloom filter of them keeps nearly all pages
-        with a payload of their own out of the shuffle.
-        """
+        """Add the ``original`` page to the rows that revisit one."""
         hashed = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
         originals = (
             hashed.where(F.length("payload") >= self.min_revisit_bytes)
@@ -115,14 +118,7 @@ class WarcWriter:
             .agg(F.max("page").alias("original"), F.count("*").alias("copies"))
             .where("copies > 1")
         )
-        originals = store(originals.drop("copies"), "originals")
-        if fits_in_broadcast(originals):
-            joined = join_attributes(hashed, originals, "digest", "left")
-        else:
-            key = F.xxhash64("digest")
-            suspects, singles = BloomFilter.of(originals, key).split(hashed, key)
-            joined = join_attributes(suspects, originals, "digest", "left")
-            joined = joined.unionByName(singles, allowMissingColumns=True)
+        joined = join_sparse(hashed, store(originals.drop("copies"), "originals"), "digest")
         revisits = ~F.col("page.id").eqNullSafe(F.col("original.id"))
         original = F.when(revisits, F.col("original"))
         return joined.select("page", "payload", original.alias("original"))

@@ -121,3 +121,18 @@ def test_an_existing_folder_is_never_written_over(spark, folder):
 def test_too_few_pages_to_train_on_are_still_archived(spark, tmp_path, rows):
     WarcWriter().write(pages(spark, rows), f"{tmp_path}/archives")
     assert read_warc(spark, f"{tmp_path}/archives").count() == len(rows)
+
+
+@pytest.mark.parametrize("template_words, sample_bytes", [(5000, 16 << 20), (45_000, 4 << 20)])
+def test_large_pages_get_a_dictionary_of_their_own_records(
+    spark, tmp_path, template_words, sample_bytes
+):
+    template = f"<nav>{prose('large menu', template_words)}</nav>"
+    rows = [(n, f"http://a.example/{n}", template + prose(n, 30)) for n in range(40)]
+    WarcWriter(sample_bytes=sample_bytes).write(pages(spark, rows, 1), f"{tmp_path}/archives")
+    records = read_warc(spark, f"{tmp_path}/archives").collect()
+    (archive,) = tmp_path.glob("archives/*.warc.zst")
+
+    assert min(row.payload_bytes for row in records) > 6.5 * template_words
+    assert len(dictionary_of(archive.read_bytes())) > 30_000
+    assert all(row.length < len(zstandard.compress(row.payload)) - 5000 for row in records)
