@@ -25,8 +25,8 @@ from pyspark.sql.types import StructType
 from covercast.llm.tasks import in_slices, slices, store, utf8
 from covercast.llm.words import Words, mix, run_starts
 
-# What identifies a document even if its id is null or is used twice.
-_DOCUMENT = ["id", "checksum"]
+# 128 bits of hash of a document's id and text, which identify it even if its id is null or shared.
+_DOCUMENT = ["high", "low"]
 _OCCURRENCE = "position int, key long, context long, repeats boolean, forks boolean"
 _RESULT = (
     "struct<text: string, n_words: long, n_removed: long,"
@@ -65,7 +65,8 @@ class RepeatedPassages:
         Repeated rows repeat each other's passages. Ids may be null or shared. Other columns are
         ignored, and an empty table gives an empty result.
         """
-        rows = docs.select(id_column, F.hash(utf8(text)), utf8(text)).toDF(*_DOCUMENT, "text")
+        identity = {half: F.xxhash64(F.lit(half), "id", "text") for half in _DOCUMENT}
+        rows = docs.select(id_column, utf8(text)).toDF("id", "text").withColumns(identity)
         anchors = _compare(rows, self._anchors, by=["key"])
         anchors = store(anchors.agg(_positions("repeats"), _positions("forks")), "anchors")
         forking = _attach(rows, anchors.where(F.size("forks") > 0).drop("repeats"), "inner")

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from covercast.llm.substring_dedup import RepeatedPassages
 from tests.llm.samples import bag, documents, edited, odd_documents, prose, words_of
@@ -76,3 +77,13 @@ def test_settings_that_could_miss_a_match_are_refused():
         RepeatedPassages(cover=(0, 1, 4, 14))
     with pytest.raises(ValueError, match="at least as long"):
         RepeatedPassages(window=20)
+
+
+def test_texts_without_ids_stay_apart_even_if_their_short_hashes_collide(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(40)), lambda n: F.concat_ws("x", "id", n))
+    texts = spark.range(400_000).select(F.array_join(words, " ").alias("text"))
+    sharing = texts.groupBy(F.hash(F.col("text").cast("binary"))).agg(F.collect_list("text"))
+    _, (copied, unique) = sharing.toDF("hash", "texts").where("size(texts) = 2").first()
+
+    cut = RepeatedPassages().remove(documents(spark, [(None, copied)] * 2 + [(None, unique)]))
+    assert bag(cut, "text", "n_removed") == {("", 40): 2, (unique, 0): 1}
