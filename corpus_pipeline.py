@@ -14,6 +14,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from covercast import build_session
 from covercast.llm.corpus import read_table, trusted_ids
@@ -43,11 +44,14 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and correct ``n_chars``. Rows without a secret pass unchanged."""
+    """Mask every secret, and correct any ``n_chars``. Rows without a secret pass unchanged."""
     prefer_small_batches(spark)
     rows = docs.select(F.struct("*").alias("row"), redact_secrets("text").alias("masked"))
     row, masked = F.col("row"), F.col("masked")
-    changed = row.withField("text", masked).withField("n_chars", F.length(masked).cast("long"))
+    changed = row.withField("text", masked)
+    if "n_chars" in docs.columns and isinstance(docs.schema["n_chars"].dataType, NumericType):
+        length = F.length(masked).cast(docs.schema["n_chars"].dataType)
+        changed = changed.withField("n_chars", length)
     result = F.when(masked != row.text, changed).otherwise(row)
     return rows.select(result.alias("row")).select("row.*")
 
