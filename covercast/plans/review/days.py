@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from covercast.conventions import DATE, STORE, STORE_DAY, VISITORS
 from covercast.operators import calendars, cross_section
-from covercast.sources.catalog import RUNS, Catalog
+from covercast.session import concurrently
+from covercast.sources.catalog import RUNS, Catalog, load_catalog, run_table
 from covercast.sources.forecasts import unusable
 from covercast.sources.reports import publish_report
 from covercast.sources.scratch import scratch_folder
@@ -20,15 +21,20 @@ def forecast_diagnostics(
 
     Malformed ids and missing values are set aside, and listed in ``report_dir``.
     """
-    catalog = Catalog(spark, data_dir)
+    catalog = load_catalog(spark, data_dir, [*map(run_table, runs), "date_info"])
     folder = report_dir or scratch_folder(spark, "report")
-    publish_report(unusable(catalog.forecast_rows(runs)), folder, "unusable forecasts")
-    forecasts = catalog.forecasts(runs)
-    days = cross_section.cross_section_stats(forecasts, ["run", DATE], STORE, VISITORS)
-    days = days.withColumnsRenamed(
-        {"entities": "stores", "top": "top_store", "bottom": "bottom_store"}
-    )
-    return calendars.with_day_kind(days, catalog["date_info"], DATE)
+
+    def daily_figures() -> DataFrame:
+        forecasts = catalog.forecasts(runs)
+        days = cross_section.cross_section_stats(forecasts, ["run", DATE], STORE, VISITORS)
+        names = {"entities": "stores", "top": "top_store", "bottom": "bottom_store"}
+        return calendars.with_day_kind(days.withColumnsRenamed(names), catalog["date_info"], DATE)
+
+    def set_aside() -> None:
+        publish_report(unusable(catalog.forecast_rows(runs)), folder, "unusable forecasts")
+
+    days, _ = concurrently(spark, [daily_figures, set_aside])
+    return days
 
 
 def compare_forecast_runs(

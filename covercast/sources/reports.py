@@ -2,18 +2,20 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from covercast.sources.csv_files import read_csv, write_csv
+from covercast.sources.csv_files import write_csv
 from covercast.sources.versions import VersionedFolder
 
 logger = logging.getLogger(__name__)
 
 
 def write_report(rows: DataFrame, path: str, subject: str) -> None:
-    """Write the rows as CSV to a new folder, and log how many there are."""
-    write_csv(rows, path)
-    if found := read_csv(rows.sparkSession, path, rows.schema).count():
+    """Write the rows as CSV to a new folder, and log how many the write counted."""
+    written = Observation()
+    write_csv(rows.observe(written, F.count("*").alias("rows")), path)
+    if found := written.get["rows"]:
         logger.warning("%s: %d, listed in %s", subject, found, path)
 
 
