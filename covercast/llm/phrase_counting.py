@@ -135,12 +135,14 @@ class DynamicCounting:
             yield 0, pa.array([b""]), np.zeros(1, np.int32), np.array([len(words)])
             yield 1, spellings, np.zeros(len(spellings), np.int32), np.bincount(words)
 
-        # Each run of words that has been activated: where it starts, its hash, and a number that
-        # only equal runs share.
+        # Each run of words that has been activated: where it starts, its hash, a number that only
+        # equal runs share, and its first step.
         word_hashes = _word_hashes(spellings)[words]
         starts, hashes, numbers = np.arange(len(words)), mix(word_hashes, _seed(language)), words
+        since = 0
         for length in range(2, self.max_words + 1):
-            ready = reached[hashes % np.uint64(len(reached))].astype(np.int32) + 1
+            # A shared cell may name a step at which the run itself had not even been activated.
+            ready = np.maximum(reached[hashes % len(reached)].astype(np.int32) + 1, since)
             since = np.maximum(ready[:-1], ready[1:])
             overlap = (np.diff(starts) == 1) & (np.diff(terms.lines[starts]) == 0)
             grown = np.flatnonzero(overlap & (since <= step))
