@@ -73,7 +73,7 @@ class PositiveUnlabelled:
     ``tolerance``. A known ``prior`` saves the first of them.
     """
 
-    penalty: float = 1e-4
+    penalty: float = 3e-4
     max_passes: int = 20
     tolerance: float = 1e-4
     prior: float | None = None

@@ -1,25 +1,32 @@
 """Scoring the quality of texts when only some good ones are known.
 
-The model sees nothing of a document but statistics of its whole text. A null text is scored as an
-empty one, and equal texts get equal scores. Trusted ids that are null, repeated or unknown change
-nothing. Without any trusted document every score is 0.5. An empty table gives an empty result.
+The model sees nothing of a document but its whole text: statistics of how it is written, and how
+rare its trigrams are in the corpus. A null text counts as empty, a text without words scores 0, and
+equal texts get equal scores. Trusted ids that are null, repeated or unknown change nothing. Without
+any trusted document every score is 0.5. An empty table gives an empty result.
 """
 
+from functools import partial
+
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covercast.llm.positive_unlabelled import LogisticModel, PositiveUnlabelled
-from covercast.llm.tasks import store
-from covercast.llm.text_statistics import rates, text_counts
+from covercast.llm.rare_trigrams import rare_share, trigram_rarity
+from covercast.llm.tasks import in_slices, share, store, utf8
+from covercast.llm.text_statistics import COUNTS_TYPE, count_texts, rates
 
 # Losing a good text is taken to be worse than keeping a bad one.
 THRESHOLD = 0.3
 _SMOOTHING = 5
 
 
-def quality_features(counts: Column) -> list[Column]:
+def quality_features(measures: Column) -> list[Column]:
     """The model's inputs. Roots keep a few extreme texts from deciding the weights."""
-    return [F.sqrt(rate) for rate in rates(counts, _SMOOTHING).values()]
+    shares = [*rates(measures["counts"], _SMOOTHING).values(), measures["rare_share"]]
+    return [F.sqrt(value) for value in shares]
 
 
 def score_quality(
@@ -34,10 +41,9 @@ def score_quality(
     ``trusted_ids`` names documents that are known to be good. All of ``docs`` is the unlabelled
     text that they are contrasted with.
     """
-    counted = store(_counted(docs, id_column, text), "counts")
-    model = _fit(counted, trusted_ids.select(id_column), learner)
-    score = model.score(quality_features(F.col("counts")))
-    return counted.select(F.col("id").alias(id_column), score.alias("score"))
+    measured = store(docs.select(id_column, _measures(docs, text)).toDF("id", "measures"), "counts")
+    model = _fit(measured, trusted_ids.select(id_column), learner)
+    return measured.select(F.col("id").alias(id_column), _score(model).alias("score"))
 
 
 def drop_low_quality(
@@ -50,18 +56,34 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that score at least ``threshold``, with all their columns unchanged.
 
-    The texts are read twice, to learn and to judge, so that they need not be shuffled.
+    The texts are read again to be judged, so that they need not be shuffled.
     """
-    model = _fit(_counted(docs, id_column, text), trusted_ids.select(id_column), learner)
-    rows = docs.select(F.struct("*"), text_counts(text)).toDF("row", "counts")
-    return rows.where(model.score(quality_features(F.col("counts"))) >= threshold).select("row.*")
+    measures = _measures(docs, text)
+    measured = docs.select(id_column, measures).toDF("id", "measures")
+    model = _fit(measured, trusted_ids.select(id_column), learner)
+    rows = docs.select(F.struct("*"), measures).toDF("row", "measures")
+    return rows.where(_score(model) >= threshold).select("row.*")
+
+
+def _measures(docs: DataFrame, text: str) -> Column:
+    rarity = share(docs.sparkSession, trigram_rarity(docs, text))
+    result_type = f"struct<counts: {COUNTS_TYPE}, rare_share: double>"
+    return in_slices(partial(_measure, rarity), result_type, utf8(text))
 
 
-def _counted(docs: DataFrame, id_column: str, text: str) -> DataFrame:
-    return docs.select(id_column, text_counts(text)).toDF("id", "counts")
+def _measure(rarity: Broadcast, texts: list[bytes]) -> pa.StructArray:
+    rare = pa.array([rare_share(rarity.value, text, _SMOOTHING) for text in texts])
+    return pa.StructArray.from_arrays([count_texts(texts), rare], ["counts", "rare_share"])
 
 
-def _fit(counted: DataFrame, trusted_ids: DataFrame, learner: PositiveUnlabelled) -> LogisticModel:
+def _fit(measured: DataFrame, trusted_ids: DataFrame, learner: PositiveUnlabelled) -> LogisticModel:
     trusted = trusted_ids.toDF("id").distinct().withColumn("trusted", F.lit(True))
-    rows = counted.join(store(trusted, "labels"), "id", "left")
-    return learner.fit(rows, quality_features(F.col("counts")), F.col("trusted"))
+    rows = measured.join(store(trusted, "labels"), "id", "left")
+    return learner.fit(rows, quality_features(F.col("measures")), F.col("trusted"))
+
+
+def _score(model: LogisticModel) -> Column:
+    """A text without words has none of the faults that the model knows, and still is no good."""
+    score = model.score(quality_features(F.col("measures")))
+    is_void = (F.col("measures.counts.n_words") == 0) & F.lit(model.prior is not None)
+    return F.when(is_void, 0.0).otherwise(score)

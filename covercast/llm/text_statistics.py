@@ -33,6 +33,7 @@ COUNTS = (
     "n_dup_lines",
     *_CHARACTERS,
 )
+COUNTS_TYPE = f"struct<{', '.join(f'{name}: long' for name in COUNTS)}>"
 
 # Each rate is the first count divided by the second.
 RATES = {
@@ -57,7 +58,7 @@ def text_counts(text: Column | str) -> Column:
     lie in three consecutive words that the text has more than once. Lines count if they have a
     word, and are duplicates if they equal an earlier line. ``word_chars`` counts code points.
     """
-    return in_slices(_count, f"struct<{', '.join(f'{name}: long' for name in COUNTS)}>", utf8(text))
+    return in_slices(count_texts, COUNTS_TYPE, utf8(text))
 
 
 def rates(counts: Column, smoothing: float = 0) -> dict[str, Column]:
@@ -71,7 +72,8 @@ def rates(counts: Column, smoothing: float = 0) -> dict[str, Column]:
     }
 
 
-def _count(texts: list[bytes]) -> pa.StructArray:
+def count_texts(texts: list[bytes]) -> pa.StructArray:
+    """What :func:`text_counts` computes inside a task."""
     words = Words(texts)
     pairs, triples = words.windows(2), words.windows(3)
     keys = mix(words.hash_runs(triples, triples + 3), words.owner[triples])

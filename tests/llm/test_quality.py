@@ -1,6 +1,9 @@
 """The text counts are exact, and both learners tell good texts from junk they have not seen."""
 
+import random
+import re
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -80,6 +83,27 @@ def test_covering_finds_a_conjunction_and_prunes_away_the_noise():
     assert {("a", True, 0.6), ("b", False, 0.5)} in shapes and {("c", True, 0.9)} in shapes
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_each_rule_is_the_best_of_all_cuts_of_what_earlier_rules_left(seed):
+    chance = np.random.default_rng(seed)
+    table = pd.DataFrame(chance.integers(0, 12, (300, 3)), columns=list("abc")).astype(float)
+    bad = ((table.a > 9) | (table.b <= 1) | (chance.random(300) < 0.03)).to_numpy()
+    rules = SequentialCovering(max_conditions=1).learn(table, bad).rules
+
+    def gain(covered):
+        """Judged on the rows for growing, which are two of every three of each class."""
+        growing = np.where(bad, np.cumsum(bad), np.cumsum(~bad)) % 3 > 0
+        caught = bad[growing & covered]
+        return caught.sum() * np.log2(caught.mean() / bad[growing].mean()) if caught.any() else 0
+
+    assert len(rules) >= 2
+    for (condition,) in rules:
+        cuts = [(table[name] > at) == up for name in table for at in range(12) for up in (0, 1)]
+        covered = condition.holds(table)
+        assert gain(covered) == pytest.approx(max(map(gain, cuts)))
+        table, bad = table[~covered], bad[~covered]
+
+
 def test_the_first_rule_that_holds_decides(spark):
     rules = ((Condition("x", True, 2.5),), (Condition("x", True, 0.5), Condition("x", False, 9)))
     verdict = DecisionList(rules).rejected_by({"x": F.col("id")})
@@ -123,6 +147,42 @@ def test_the_prior_and_the_classes_are_recovered(spark, prior):
     assert rows.agg(F.avg(right.cast("int"))).first()[0] > 0.96
 
 
+def test_the_weights_are_those_of_plain_descent_on_the_non_negative_risk(spark):
+    chance = np.random.default_rng(0)
+    is_positive = chance.random(3000) < 0.6
+    x = np.column_stack([chance.normal(2 * is_positive), chance.normal(size=3000), np.ones(3000)])
+    trusted = is_positive & (chance.random(3000) < 0.3)
+
+    def risk(weights):
+        as_negative, as_positive = np.logaddexp(0, x @ weights), np.logaddexp(0, -x @ weights)
+        of_negatives = max(as_negative.mean() - 0.6 * as_negative[trusted].mean(), 0)
+        return 0.6 * as_positive[trusted].mean() + of_negatives + 0.01 * sum(weights[:2] ** 2) / 2
+
+    best = np.zeros(3)
+    for _ in range(600):
+        best -= np.array([risk(best + by) - risk(best - by) for by in 1e-6 * np.eye(3)]) / 2e-6
+    rows = spark.createDataFrame(pd.DataFrame({"a": x[:, 0], "b": x[:, 1], "trusted": trusted}))
+    learner = PositiveUnlabelled(penalty=0.01, tolerance=1e-10, prior=0.6)
+    model = learner.fit(rows, [F.col("a"), F.col("b")], F.col("trusted"))
+
+    fitted = np.array([*model.weights, model.intercept])
+    np.testing.assert_allclose(fitted, best, atol=1e-4)
+    assert risk(fitted) == pytest.approx(risk(best))
+
+
+def test_random_letters_score_below_their_originals_and_no_words_score_zero(spark, labels):
+    chance, originals = random.Random(0), range(1, 13, 3)
+
+    def scrambled(text):
+        """Deliberately corrupted: every statistic of the text stays, but none of its words."""
+        return re.sub("[a-z]", lambda _: chance.choice(ascii_lowercase), text)
+
+    rows = ROWS + [(10_000 + n, scrambled(ROWS[n][1])) for n in originals]
+    scores = dict(score_quality(documents(spark, rows), labels.where("quality = 1")).collect())
+    assert all(scores[10_000 + n] < scores[n] - 0.2 for n in originals)
+    assert [scores[n] for n in (9001, 9002, 9003)] == [0, 0, 0]
+
+
 def test_without_labels_only_the_base_rules_apply_and_scores_are_even(spark, labels):
     docs, none = documents(spark, ROWS[495:505]), labels.limit(0)
     assert apply_quality_rules(docs, none).where("kept = base_failed").isEmpty()
