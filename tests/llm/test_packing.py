@@ -6,6 +6,8 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from covercast.llm.packing import Packer, Piece, best_fit
@@ -45,6 +47,31 @@ def test_a_piece_takes_the_tightest_window_and_the_fullest_makes_way():
     ]
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.integers(1, 10), max_size=40), st.integers(1, 4))
+def test_placement_is_that_of_trying_every_open_window(lengths, open_windows):
+    def filled(window):
+        return sum(piece.length for piece in window)
+
+    arrivals = [Piece(number, 0, length, length, b"") for number, length in enumerate(lengths)]
+    waiting, emitted = [], []
+    for piece in arrivals:
+        fitting = [window for window in waiting if filled(window) + piece.length <= 10]
+        chosen = max(fitting, key=filled, default=[])
+        waiting = [window for window in waiting if window is not chosen]
+        if filled([*chosen, piece]) == 10:
+            emitted.append([*chosen, piece])
+            continue
+        if len(waiting) == open_windows:
+            emitted.append(max(waiting, key=filled))
+            waiting.remove(emitted[-1])
+        waiting.append([*chosen, piece])
+
+    expected = [(window, False) for window in emitted]
+    expected += [(window, True) for window in sorted(waiting, key=filled, reverse=True)]
+    assert list(best_fit(arrivals, 10, open_windows)) == expected
+
+
 def test_every_token_lies_in_exactly_one_piece(pieces):
     library, expected = Tokenizer.from_file(str(vocabulary_file(VOCABULARY))), Counter()
     for doc_id, text in ROWS:
