@@ -25,6 +25,7 @@ from covercast.llm.quality_classifier import drop_low_quality
 from covercast.llm.reports import pack_documents, piece_report
 from covercast.llm.secret_scan import redact_secrets
 from covercast.llm.tasks import prefer_small_batches, store
+from covercast.sources.scratch import release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +75,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        given, docs = docs, store(stage(spark, docs, sf_dir), name)
+        release(given)
     return docs
 
 
