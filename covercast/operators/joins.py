@@ -45,11 +45,13 @@ def join_attributes(
     if fits_in_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     hot = F.broadcast(hot_keys(facts, keys)) if sketch else None
+    # Equal keys hash alike only if they have the same type.
+    types = facts.select(keys).schema.toNullable()
+    hashed = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in types))
 
     def with_salts(df: DataFrame) -> DataFrame:
         if hot is None:
             return df.withColumn("_salts", F.lit(SALTS))
-        hashed = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
         found = df.withColumn("_hash", hashed).join(hot, "_hash", "left")
         return found.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_hash")
 
