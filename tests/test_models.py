@@ -104,9 +104,11 @@ def test_predictions_feed_forward_across_batches_but_not_across_stores(
 def test_trees_respect_the_leaf_limit_and_the_learning_rate(spark):
     rows = spark.range(400).selectExpr("id % 2 AS a", "id div 2 % 2 AS b")
     rows = rows.withColumn("y", 100 * F.col("a") + 10 * F.col("b"))
-    stumps = BoostedTrees(2, learning_rate=0.3, max_leaves=3, row_share=1, feature_share=1)
-    model = stumps.fit(rows, ["a", "b"], "y")
+    limits = {"max_leaves": [2, 3]}
+    stumps = BoostedTrees(2, learning_rate=0.3, max_leaves=2, row_share=1, feature_share=1)
+    model, larger = (trees.fit(rows, ["a", "b"], "y") for trees in stumps.variants(limits))
 
+    assert [len(larger.leaves(tree)) for tree in larger.trees] == [3, 3]
     assert [len(model.leaves(tree)) for tree in model.trees] == [2, 2]
     predicted = sorted(row.predicted for row in model.predict(rows.distinct()).collect())
     assert predicted == pytest.approx([5 - 0.3 * 5, 5 + 0.3 * 5, 105 - 0.3 * 5, 105 + 0.3 * 5])
