@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covercast.llm.tasks import store
@@ -33,8 +33,8 @@ PIECE_ENDS = b".,;:!?\n\v\f\r"
 
 _FOLDING = folding(b"\t", PIECE_ENDS)
 _NEVER = 255
-_COUNTER = ["lang", "phrase", "length", "since"]
-_COUNTER_COLUMNS = "lang string, phrase binary, length int, since int, count long"
+_COUNTER = ["lang", "phrase", "since"]
+_COUNTER_COLUMNS = "lang string, phrase binary, since int, count long"
 
 
 @dataclass(frozen=True)
@@ -77,35 +77,31 @@ class DynamicCounting:
             found = texts.mapInArrow(partial(self._scan, table, step), _COUNTER_COLUMNS)
             earlier, counters = counters, store(self._add(counters, found, step), "phrase-counts")
             release(earlier)
-            if len(cells := self._newly_frequent(counters, len(reached))):
-                reached[cells] = np.minimum(reached[cells], step)
-                last_step = step + self.shards
+            cells = self._frequent_cells(counters, step, len(reached))
+            if len(fresh := cells[reached[cells] == _NEVER]):
+                reached[fresh], last_step = step, step + self.shards
                 table.destroy()
                 table = spark.sparkContext.broadcast(reached)
             step += 1
         table.destroy()
         release(corpus)
         frequent = counters.where(F.col("count") >= self.min_count)
-        return frequent.select("lang", "phrase", "length", "count")
+        return frequent.select("lang", "phrase", _length().alias("length"), "count")
 
     def _add(self, counters: DataFrame, found: DataFrame, step: int) -> DataFrame:
         """Add a shard's counts, and drop the phrases whose cycle ends below the threshold."""
-        so_far = counters.select(*_COUNTER, "count", F.col("count").alias("before"))
-        is_frequent = F.col("count") >= self.min_count
-        return (
-            so_far.unionByName(found.withColumn("before", F.lit(0)))
-            .groupBy(_COUNTER)
-            .agg(F.sum("count").alias("count"), F.sum("before").alias("before"))
-            .where(is_frequent | (F.col("since") + self.shards > step + 1))
-            .withColumn("is_new", is_frequent & (F.col("before") < self.min_count))
-            .drop("before")
-        )
+        totals = counters.union(found).groupBy(_COUNTER).agg(F.sum("count").alias("count"))
+        return totals.where((F.col("count") >= self.min_count) | self._is_counted_at(step + 1))
+
+    def _is_counted_at(self, step: int) -> Column:
+        return F.col("since") > step - self.shards
 
-    def _newly_frequent(self, counters: DataFrame, cells: int) -> np.ndarray:
-        """The cells of the subphrases that have just reached the threshold, sent as bit sets."""
-        fresh = counters.where(F.col("is_new") & F.col("length").between(1, self.max_words - 1))
+    def _frequent_cells(self, counters: DataFrame, step: int, cells: int) -> np.ndarray:
+        """The cells of this step's subphrases that are at the threshold, sent as bit sets."""
+        frequent = counters.where((F.col("count") >= self.min_count) & self._is_counted_at(step))
         sets = (
-            fresh.select("lang", "phrase")
+            frequent.where(_length().between(1, self.max_words - 1))
+            .select("lang", "phrase")
             .mapInArrow(partial(_cells_of, cells), "cell long")
             .groupBy(F.shiftright("cell", 6))
             .agg(F.expr("bit_or(shiftleft(1L, int(cell & 63)))"))
@@ -121,19 +117,18 @@ class DynamicCounting:
         """Per batch, the counts of the phrases whose cycle includes this step."""
         for language, docs in by_language(batches):
             terms = Terms(docs["text"].to_pylist(), _FOLDING)
-            for length, phrases, since, counts in self._active(table.value, step, language, terms):
-                lengths = np.full(len(counts), length, np.int32)
-                columns = [pa.repeat(language, len(counts)), phrases, lengths, since, counts]
+            for phrases, since, counts in self._active(table.value, step, language, terms):
+                columns = [pa.repeat(language, len(counts)), phrases, since, counts]
                 yield pa.record_batch(columns, [*_COUNTER, "count"])
 
     def _active(
         self, reached: np.ndarray, step: int, language: str, terms: Terms
-    ) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+    ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """Length by length: the distinct active phrases, their first steps and their counts."""
         words, spellings = terms.distinct()
         if step < self.shards:
-            yield 0, pa.array([b""]), np.zeros(1, np.int32), np.array([len(words)])
-            yield 1, spellings, np.zeros(len(spellings), np.int32), np.bincount(words)
+            yield pa.array([b""]), np.zeros(1, np.int32), np.array([len(words)])
+            yield spellings, np.zeros(len(spellings), np.int32), np.bincount(words)
 
         # Each run of words that has been activated: where it starts, its hash, a number that only
         # equal runs share, and its first step.
@@ -157,7 +152,11 @@ class DynamicCounting:
             is_open = since[example] + self.shards > step
             example = example[is_open]
             parts = [spellings.take(words[starts[example] + place]) for place in range(length)]
-            yield length, pc.binary_join_element_wise(*parts, b" "), since[example], counts[is_open]
+            yield pc.binary_join_element_wise(*parts, b" "), since[example], counts[is_open]
+
+
+def _length() -> Column:
+    return F.regexp_count(F.col("phrase").cast("string"), F.lit("[^ ]+"))
 
 
 def _seed(language: str) -> int:
