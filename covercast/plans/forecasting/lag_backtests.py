@@ -1,6 +1,7 @@
 """How well a store's next count can be predicted from its previous observations."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ from covercast.plans.forecasting.lag_samples import (
     with_log_counts,
 )
 from covercast.plans.forecasting.shared import with_overall
+from covercast.session import concurrently
 from covercast.sources.catalog import Catalog, load_catalog
-from covercast.sources.scratch import materialize
+from covercast.sources.scratch import materialize, small_table
 
 
 def linear_lag_model(spark: SparkSession, data_dir: str, train_fraction: float = 0.8) -> DataFrame:
@@ -60,6 +62,35 @@ def univariate_lag_backtest(
     return _backtest(samples, step_names(UNIVARIATE_STEP, look_back), learner)
 
 
+def lookback_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    learner: Learner = LeastSquares(),
+    train_fraction: float = 0.8,
+    look_backs: Sequence[int] = (1, 2, 3, 7, 14),
+) -> DataFrame:
+    """The test RMSLE of the one-variable model for several numbers of previous counts.
+
+    All learn from the same samples and are tested on the same, those with the longest past. Only
+    the length differs, so the one marked ``best``, the shortest of equals, is the one to use.
+    """
+    lengths = sorted(set(look_backs))
+    samples = univariate_samples(Catalog(spark, data_dir), train_fraction, lengths[-1])
+    needed = [*STORE_DAY, VISITORS, "is_train", *step_names(UNIVARIATE_STEP, lengths[-1]), TARGET]
+    samples = materialize(samples.select(needed), "samples")
+
+    def tested(look_back: int) -> tuple[int, int, float | None]:
+        inputs = step_names(UNIVARIATE_STEP, look_back)
+        model = ScaledLogModel.fit(learner, samples.where("is_train"), inputs, TARGET)
+        predicted = model.predict(samples.where(~F.col("is_train")))
+        return look_back, *predicted.agg(F.count("*"), rmsle(VISITORS, PREDICTED)).first()
+
+    rows = concurrently(spark, [partial(tested, length) for length in lengths])
+    best = min(rows, key=lambda row: row[-1] or 0.0)
+    columns = "look_back int, test_samples bigint, rmsle double, best boolean"
+    return small_table(spark, [(*row, row == best) for row in rows], columns)
+
+
 def pooled_lag_backtest(
     spark: SparkSession,
     data_dir: str,

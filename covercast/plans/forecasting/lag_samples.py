@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from covercast.conventions import DATE, STORE, VISITORS
 from covercast.functions.numbers import log_target

@@ -174,6 +174,27 @@ def test_a_week_of_steps_predicts_the_planted_counts_better_than_one(spark, plan
     assert all(errors[(*job, 7)].result() < errors[(*job, 1)].result() / 2 for job in jobs)
 
 
+def test_look_backs_are_compared_by_least_squares_on_the_same_samples(spark, messy):
+    windows = """
+        SELECT position < n * 4 // 5 AS is_train, list(ln(1 + visitors)) OVER (
+            PARTITION BY air_store_id, is_train ORDER BY visit_date ROWS 5 PRECEDING
+        ) AS logs
+        FROM timeline QUALIFY len(logs) = 6
+    """
+    trains, logs = map(np.array, zip(*ask(messy, windows)))
+    errors = {}
+    for length in (1, 5):
+        x, y = np.column_stack([logs[:, -length - 1 : -1], np.ones(len(logs))]), logs[:, -1]
+        predicted = np.maximum(x @ np.linalg.lstsq(x[trains], y[trains])[0], 0)
+        errors[length] = np.sqrt(np.mean((predicted - y)[~trains] ** 2))
+
+    result = lag_backtests.lookback_comparison(spark, messy, look_backs=[5, 1, 5])
+    assert result.collect() == [
+        (length, (~trains).sum(), pytest.approx(error, rel=1e-4), error == min(errors.values()))
+        for length, error in errors.items()
+    ]
+
+
 def test_constant_training_counts_predict_that_count(spark, folder_with):
     visits = [("air_a", day(n), 9 if n < 16 else 99) for n in range(20)]
     epochs = lookback_network_backtest(spark, folder_with(air_visit_data=visits), look_back=2)

@@ -177,6 +177,7 @@ ROWS_WITHOUT_HISTORY = {
     boosted.boosted_sample_redraws: 0,
     boosted_log.boosted_learning_curve: 10,
     continued_boosting: 0,
+    lag_backtests.lookback_comparison: 5,
     lag_backtests.multivariate_lag_backtest: 0,
     lag_backtests.univariate_lag_backtest: 0,
     networks.recurrent_network_training: 3,
