@@ -13,7 +13,7 @@ from covercast.session import concurrently
 from covercast.sources.booking_lines import FIELDS, LINE_KEY, parse_booking_lines
 from covercast.sources.catalog import Catalog
 from covercast.sources.scratch import cached, scratch_folder
-from covercast.sources.tables import BUCKETS, Load, StoredTable
+from covercast.sources.tables import BUCKETS, Load, StoredTable, table_by_store
 
 
 class BookingImports:
@@ -70,7 +70,7 @@ class StoreBookings:
         self.imports = BookingImports(spark, folder, buckets)
         sums = ", ".join(f"{name} bigint" for name in TOTALS)
         columns = f"source string, {STORE} string, {DATE} date, {sums}"
-        self._first = StoredTable(spark, f"{folder}/booked", columns, (), None, STORE, buckets)
+        self._first = table_by_store(spark, f"{folder}/booked", columns, buckets)
 
     def start(self, catalog: Catalog, days: DataFrame | None = None) -> None:
         """Write the totals of the catalog's bookings, for all or some days, unless they exist."""

@@ -19,7 +19,7 @@ from covercast.plans.upkeep.history import VisitHistory
 from covercast.session import concurrently
 from covercast.sources.catalog import Catalog, load_catalog
 from covercast.sources.scratch import materialize, release, scratch_folder
-from covercast.sources.tables import BUCKETS, StoredTable
+from covercast.sources.tables import BUCKETS, table_by_store
 
 _COLUMNS = f"side string, air_store_id string, visit_date date, visitors bigint, {FEATURE_COLUMNS}"
 
@@ -36,7 +36,7 @@ class StoredFeatures:
         self._catalog = catalog
         self.history = VisitHistory(spark, folder, buckets)
         self.bookings = StoreBookings(spark, folder, buckets)
-        self._table = StoredTable(spark, f"{folder}/features", _COLUMNS, keys, None, STORE, buckets)
+        self._table = table_by_store(spark, f"{folder}/features", _COLUMNS, buckets, keys)
 
     def start(self) -> None:
         """Write the uncorrected history, its booking totals and its features, unless they exist."""

@@ -16,7 +16,7 @@ from covercast.plans.upkeep.history import VisitHistory
 from covercast.session import concurrently
 from covercast.sources.catalog import Catalog
 from covercast.sources.scratch import scratch_folder
-from covercast.sources.tables import BUCKETS, Load, StoredTable
+from covercast.sources.tables import BUCKETS, Load, table_by_store
 from covercast.sources.versions import VersionedFolder
 
 _KEYS = [STORE, DOW]
@@ -28,7 +28,7 @@ class WeekdayHistograms:
     def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         histogram = f"{HISTOGRAM} array<struct<value: bigint, rows: bigint>>"
         columns = f"{STORE} string, {DOW} int, {histogram}, refreshed boolean"
-        self._table = StoredTable(spark, folder, columns, _KEYS, None, STORE, buckets)
+        self._table = table_by_store(spark, folder, columns, buckets, _KEYS)
 
     def start(self, observations: DataFrame) -> None:
         """Write the histograms of some observations, unless there already are any."""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, StructType
 
+from covercast.conventions import STORE
 from covercast.functions import named
 from covercast.functions.dates import month_key
 from covercast.operators.joins import fits_in_broadcast
@@ -163,7 +164,7 @@ class StoredTable:
         if not paths:
             return small_table(self._spark, [], columns)
         rows = self._spark.read.schema(columns).parquet(*paths).where(may_agree)
-        return rows if among is None else _agreeing(rows, among, "semi")
+        return rows if among is None else _agreeing(rows, among.distinct(), "semi")
 
     def _places_of(self, among: DataFrame) -> tuple[set[str], Column]:
         """The partitions that a look-up needs, and a filter that the scan can apply within them."""
@@ -192,6 +193,13 @@ class StoredTable:
         return contents
 
 
+def table_by_store(
+    spark: SparkSession, root: str, columns: str, buckets: int, keys: Sequence[str] = ()
+) -> StoredTable:
+    """A table in buckets of air stores, so that a look-up of a few stores opens only theirs."""
+    return StoredTable(spark, root, columns, keys, partition_by=STORE, buckets=buckets)
+
+
 def _agreeing(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on all columns of ``others``, in which a null equals a null."""
     agree = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in others.columns]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from covercast.conventions import MISSING, STORE, STORE_DAY, VISITORS
+from covercast.conventions import MISSING, STORE_DAY, VISITORS
 from covercast.models.regression import PREDICTED
 from covercast.models.trees import TreeSum
 from covercast.operators.joins import attach_prefixed
@@ -16,7 +16,7 @@ from covercast.plans.forecasting.shared import request_id
 from covercast.plans.upkeep.bookings import StoreBookings
 from covercast.sources.catalog import Catalog
 from covercast.sources.scratch import materialize, release
-from covercast.sources.tables import Load, StoredTable
+from covercast.sources.tables import Load, StoredTable, table_by_store
 from covercast.sources.versions import VersionedFolder
 from covercast.streaming.jobs import StreamingJob
 
@@ -41,7 +41,7 @@ class ForecastRescoringJob(StreamingJob):
         predictions = f"{_FIRST} double, {PREDICTED} double"
         columns = f"air_store_id string, visit_date date, {FEATURE_COLUMNS}, {predictions}"
         folder = f"{self.folder}/published"
-        return StoredTable(self.spark, folder, columns, STORE_DAY, None, STORE, self.buckets)
+        return table_by_store(self.spark, folder, columns, self.buckets, STORE_DAY)
 
     def start(self, lines: DataFrame, catalog: Catalog, model_dir: str) -> StreamingQuery:
         """Follow a stream of raw booking lines.

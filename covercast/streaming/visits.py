@@ -12,7 +12,7 @@ from covercast.operators.calendars import within_span_of
 from covercast.plans.review.accuracy import ACTUAL, forecast_errors
 from covercast.plans.upkeep.profiles import WeekdayHistograms, added
 from covercast.sources.scratch import materialize, release
-from covercast.sources.tables import Load, StoredTable
+from covercast.sources.tables import Load, StoredTable, table_by_store
 from covercast.sources.visits import observations
 from covercast.streaming.jobs import StreamingJob
 
@@ -62,8 +62,7 @@ class LatestCountsJob(StreamingJob):
     @cached_property
     def _latest(self) -> StoredTable:
         columns = f"{STORE} string, days array<struct<visit_date: date, visitors: bigint>>"
-        folder = f"{self.folder}/latest"
-        return StoredTable(self.spark, folder, columns, [STORE], None, STORE, self.buckets)
+        return table_by_store(self.spark, f"{self.folder}/latest", columns, self.buckets, [STORE])
 
     def start(self, visits: DataFrame, look_back: int = 7) -> StreamingQuery:
         """Follow a stream of daily counts, keeping ``look_back`` of them per store."""

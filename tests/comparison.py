@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -40,6 +42,30 @@ def ask(folder: str | Path, statement: str, **tables: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.columns)))
 
 
+def against_weekday_means(folder: str, forecast: pa.Table) -> tuple[float, float]:
+    """Correlation with well-founded weekday means, and RMSLE relative to the overall mean's."""
+    [(requested,)] = ask(folder, "SELECT list(id ORDER BY id) FROM requests")
+    assert sorted(forecast["id"].to_pylist()) == requested
+    assert np.isfinite(forecast["visitors"].to_numpy()).all()
+    statement = """
+        SELECT corr(visitors, mean_visitors),
+               sqrt(avg(pow(ln((1 + greatest(visitors, 0)) / (1 + mean_visitors)), 2))
+                    / avg(pow(ln((1 + overall) / (1 + mean_visitors)), 2)))
+        FROM (SELECT *, (SELECT avg(visitors) FROM observations) AS overall FROM result)
+        JOIN requests USING (id) JOIN weekday_statistics USING (air_store_id, dow)
+        WHERE count_observations >= 8
+    """
+    (scores,) = ask(folder, statement, result=forecast)
+    return scores
+
+
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as output:
+        df.explain(mode)
+    return output.getvalue()
+
+
 def rows_stored_in(folder: Path) -> int:
     """The rows of all Parquet files under a folder, whether or not they are still in use."""
     return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))

@@ -1,8 +1,6 @@
 """The plans have the shape that large data needs."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,16 +8,11 @@ from pyspark.sql import functions as F
 from covercast import Catalog
 from covercast.plans.inputs.stores import coded_tables
 from covercast.plans.registry import jobs
+from tests.comparison import plan_of
 
 JOBS = jobs()
 
 
-def plan_of(df, mode="simple"):
-    with redirect_stdout(StringIO()) as output:
-        df.explain(mode)
-    return output.getvalue()
-
-
 @pytest.fixture
 def at_scale(set_conf):
     """Plans as they are when no input table is small, and before any adaptive changes."""

@@ -21,9 +21,8 @@ from covercast.plans.upkeep.profiles import StoredProfile
 from covercast.sources.schemas import SCHEMAS
 from covercast.sources.scratch import small_table
 from covercast.sources.tables import StoredTable
-from tests.comparison import assert_same_table, rows_stored_in, run_sql
+from tests.comparison import assert_same_table, plan_of, rows_stored_in, run_sql
 from tests.sample_data import day
-from tests.test_physical_plans import plan_of
 
 
 @pytest.fixture
