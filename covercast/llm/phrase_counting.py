@@ -20,9 +20,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from covercast.llm.phrase_counters import BLOCK_COLUMNS, Counters, sum_by_bucket
 from covercast.llm.tasks import store
 from covercast.llm.terms import Terms, by_language, folding
 from covercast.llm.words import Words, mix
@@ -33,8 +34,9 @@ PIECE_ENDS = b".,;:!?\n\v\f\r"
 
 _FOLDING = folding(b"\t", PIECE_ENDS)
 _NEVER = 255
-_COUNTER = ["lang", "phrase", "since"]
-_COUNTER_COLUMNS = "lang string, phrase binary, since int, count long"
+_CELLS = "cells array<long>"
+# There is one bucket of counters for this much text, which bounds how many one can hold.
+_BUCKET_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -68,111 +70,147 @@ class DynamicCounting:
         corpus = materialize(rows, "shards", partitionBy="shard", compression="zstd")
         size = corpus.agg(F.sum("bytes")).first()[0] or 1
         reached = np.full(min(size, self.max_table_bytes), _NEVER, np.uint8)
+        buckets = -(-size // _BUCKET_BYTES)
 
-        counters = small_table(spark, [], _COUNTER_COLUMNS)
+        counters = small_table(spark, [], BLOCK_COLUMNS)
         step, last_step = 0, self.shards - 1
         table = spark.sparkContext.broadcast(reached[:1].copy())
         while step <= last_step:
             texts = corpus.where(F.col("shard") == step % self.shards).select("lang", "text")
-            found = texts.mapInArrow(partial(self._scan, table, step), _COUNTER_COLUMNS)
-            earlier, counters = counters, store(self._add(counters, found, step), "phrase-counts")
+            summed = (
+                texts.mapInArrow(partial(self._scan, table, step, buckets), BLOCK_COLUMNS)
+                .union(counters.drop("cells"))
+                .repartition("bucket")
+                .sortWithinPartitions("bucket", "lang")
+                .mapInArrow(partial(self._add, step, len(reached)), f"{BLOCK_COLUMNS}, {_CELLS}")
+            )
+            earlier, counters = counters, store(summed, "phrase-counts")
             release(earlier)
-            cells = self._frequent_cells(counters, step, len(reached))
+            cells = _distinct_cells(counters)
             if len(fresh := cells[reached[cells] == _NEVER]):
                 reached[fresh], last_step = step, step + self.shards
                 table.destroy()
                 table = spark.sparkContext.broadcast(reached)
             step += 1
         table.destroy()
-        release(corpus)
-        frequent = counters.where(F.col("count") >= self.min_count)
-        return frequent.select("lang", "phrase", _length().alias("length"), "count")
-
-    def _add(self, counters: DataFrame, found: DataFrame, step: int) -> DataFrame:
-        """Add a shard's counts, and drop the phrases whose cycle ends below the threshold."""
-        totals = counters.union(found).groupBy(_COUNTER).agg(F.sum("count").alias("count"))
-        return totals.where((F.col("count") >= self.min_count) | self._is_counted_at(step + 1))
-
-    def _is_counted_at(self, step: int) -> Column:
-        return F.col("since") > step - self.shards
-
-    def _frequent_cells(self, counters: DataFrame, step: int, cells: int) -> np.ndarray:
-        """The cells of this step's subphrases that are at the threshold, sent as bit sets."""
-        frequent = counters.where((F.col("count") >= self.min_count) & self._is_counted_at(step))
-        sets = (
-            frequent.where(_length().between(1, self.max_words - 1))
-            .select("lang", "phrase")
-            .mapInArrow(partial(_cells_of, cells), "cell long")
-            .groupBy(F.shiftright("cell", 6))
-            .agg(F.expr("bit_or(shiftleft(1L, int(cell & 63)))"))
-            .toArrow()
-        )
-        numbers, bits = (column.to_numpy() for column in sets.columns)
-        members = np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little"))
-        return numbers[members >> 6] << 6 | members & 63
+        columns = "lang string, phrase binary, length long, count long"
+        frequent = store(counters.mapInArrow(_unpack, columns), "phrases")
+        release(corpus, counters)
+        return frequent
 
     def _scan(
-        self, table: Broadcast, step: int, batches: Iterator[pa.RecordBatch]
+        self, table: Broadcast, step: int, buckets: int, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        """Per batch, the counts of the phrases whose cycle includes this step."""
+        """Per batch and length, the blocks of counters for the phrases that this step counts."""
         for language, docs in by_language(batches):
             terms = Terms(docs["text"].to_pylist(), _FOLDING)
-            for phrases, since, counts in self._active(table.value, step, language, terms):
-                columns = [pa.repeat(language, len(counts)), phrases, since, counts]
-                yield pa.record_batch(columns, [*_COUNTER, "count"])
+            words, spellings = terms.distinct()
+            if step < self.shards:
+                all_words = Counters(pa.array([b"\n"]), np.zeros(1), np.array([len(words)]))
+                yield all_words.blocks(language, 0)
+            word_hashes = Words([b" ".join(spellings.to_numpy(zero_copy_only=False))]).hashes
+            active = self._active(table.value, step, language, word_hashes[words], terms.lines)
+            for length, (starts, hashes, since) in enumerate(active, start=1):
+                counted = np.flatnonzero(since > step - self.shards)
+                examples, counts = _distinct_runs(words, starts[counted], length)
+                chosen = counted[examples]
+                bucket = (hashes[chosen] % buckets).astype(np.min_scalar_type(buckets))
+                order = np.argsort(bucket, kind="stable")
+                chosen, counts, bucket = chosen[order], counts[order], bucket[order]
+                phrases = _spelled(spellings, words, starts[chosen], length)
+                yield Counters(phrases, since[chosen], counts).blocks(language, bucket)
 
     def _active(
-        self, reached: np.ndarray, step: int, language: str, terms: Terms
-    ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """Length by length: the distinct active phrases, their first steps and their counts."""
-        words, spellings = terms.distinct()
-        if step < self.shards:
-            yield pa.array([b""]), np.zeros(1, np.int32), np.array([len(words)])
-            yield spellings, np.zeros(len(spellings), np.int32), np.bincount(words)
-
-        # Each run of words that has been activated: where it starts, its hash, a number that only
-        # equal runs share, and its first step.
-        word_hashes = _word_hashes(spellings)[words]
-        starts, hashes, numbers = np.arange(len(words)), mix(word_hashes, _seed(language)), words
-        since = 0
+        self,
+        reached: np.ndarray,
+        step: int,
+        language: str,
+        word_hashes: np.ndarray,
+        pieces: np.ndarray,
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Length by length, the activated runs of words: their starts, hashes and first steps."""
+        starts, hashes = np.arange(len(pieces)), mix(word_hashes, _seed(language))
+        since = np.zeros(len(starts), np.int16)
+        goes_on = np.append(np.diff(pieces) == 0, False)
+        yield starts, hashes, since
         for length in range(2, self.max_words + 1):
             # A shared cell may name a step at which the run itself had not even been activated.
-            ready = np.maximum(reached[hashes % len(reached)].astype(np.int32) + 1, since)
+            ready = np.maximum(reached[_cells(hashes, len(reached))] + np.int16(1), since)
             since = np.maximum(ready[:-1], ready[1:])
-            overlap = (np.diff(starts) == 1) & (np.diff(terms.lines[starts]) == 0)
-            grown = np.flatnonzero(overlap & (since <= step))
+            grown = np.flatnonzero((np.diff(starts) == 1) & goes_on[starts[:-1]] & (since <= step))
             starts, since = starts[grown], since[grown]
             hashes = mix(word_hashes[starts + length - 1], hashes[grown])
-            runs = numbers[grown] * len(spellings) + words[starts + length - 1]
-            numbers = pa.array(runs).dictionary_encode().indices.to_numpy().astype(np.int64)
-
-            counts = np.bincount(numbers)
-            example = np.empty(len(counts), np.int64)
-            example[numbers] = np.arange(len(numbers))
-            is_open = since[example] + self.shards > step
-            example = example[is_open]
-            parts = [spellings.take(words[starts[example] + place]) for place in range(length)]
-            yield pc.binary_join_element_wise(*parts, b" "), since[example], counts[is_open]
+            yield starts, hashes, since
 
+    def _add(
+        self, step: int, table_size: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Add up counters, and drop those whose cycle ends below the threshold.
 
-def _length() -> Column:
-    return F.regexp_count(F.col("phrase").cast("string"), F.lit("[^ ]+"))
+        With each block come the ``cells`` of its subphrases that are at the threshold in this step.
+        """
+        for bucket, language, counters in sum_by_bucket(batches):
+            is_frequent = counters.counts >= self.min_count
+            kept = counters.where(is_frequent | (counters.since > step + 1 - self.shards))
+            if len(kept.counts):
+                news = counters.phrases.filter(is_frequent & (counters.since > step - self.shards))
+                lengths, hashes = _lengths_and_hashes(news, language)
+                cells = _cells(hashes[(lengths > 0) & (lengths < self.max_words)], table_size)
+                as_list = pa.ListArray.from_arrays([0, len(cells)], cells)
+                yield kept.blocks(language, bucket).append_column("cells", as_list)
 
 
 def _seed(language: str) -> int:
     return crc32(language.encode())
 
 
-def _word_hashes(spellings: pa.Array) -> np.ndarray:
-    return Words([b" ".join(spellings.to_numpy(zero_copy_only=False))]).hashes
-
-
-def _cells_of(cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The cell of each ``phrase``, hashed word by word as a scan does."""
-    for language, rows in by_language(batches):
-        words = Words(rows["phrase"].to_pylist())
-        hashes = np.full(len(rows), _seed(language), np.uint64)
-        for place in range(words.counts.max()):
-            longer = np.flatnonzero(words.counts > place)
-            hashes[longer] = mix(words.hashes[words.bounds[longer] + place], hashes[longer])
-        yield pa.record_batch({"cell": (hashes % np.uint64(cells)).astype(np.int64)})
+def _cells(hashes: np.ndarray, table_size: int) -> np.ndarray:
+    return ((hashes >> 32) * table_size >> 32).view(np.int64)
+
+
+def _lengths_and_hashes(phrases: pa.Array, language: str) -> tuple[np.ndarray, np.ndarray]:
+    """The words in each phrase, and its hash, built word by word as in a scan."""
+    words = Words(phrases.to_numpy(zero_copy_only=False))
+    hashes = np.full(len(phrases), _seed(language), np.uint64)
+    for place in range(words.counts.max(initial=0)):
+        longer = np.flatnonzero(words.counts > place)
+        hashes[longer] = mix(words.hashes[words.bounds[longer] + place], hashes[longer])
+    return words.counts, hashes
+
+
+def _distinct_runs(
+    words: np.ndarray, starts: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct run of words, the number of one of its ``starts``, and how many it has."""
+    numbers = words[starts]
+    for place in range(1, length):
+        pairs = pa.array(numbers * len(words) + words[starts + place])
+        numbers = pairs.dictionary_encode().indices.to_numpy().astype(np.int64)
+    counts = np.bincount(numbers)
+    examples = np.empty(len(counts), np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return examples[counts > 0], counts[counts > 0]
+
+
+def _spelled(spellings: pa.Array, words: np.ndarray, starts: np.ndarray, length: int) -> pa.Array:
+    """Each run's words, with spaces between them and a line feed after the last."""
+    parts = [part for n in range(length) for part in (spellings.take(words[starts + n]), b" ")]
+    return pc.binary_join_element_wise(*parts[:-1], b"\n", b"")
+
+
+def _distinct_cells(counters: DataFrame) -> np.ndarray:
+    """All ``cells`` that the blocks name. They reach the driver as bit sets."""
+    cells = counters.select(F.explode("cells").alias("cell")).groupBy(F.shiftright("cell", 6))
+    sets = cells.agg(F.expr("bit_or(shiftleft(1L, int(cell & 63)))")).toArrow()
+    numbers, bits = (column.to_numpy() for column in sets.columns)
+    members = np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little"))
+    return numbers[members >> 6] << 6 | members & 63
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for language, blocks in by_language(batches):
+        lines, _, counts = Counters.sum_of([blocks])
+        phrases = pc.replace_substring(lines, "\n", "")
+        lengths = Words(phrases.to_numpy(zero_copy_only=False)).counts
+        columns = [pa.repeat(language, len(counts)), phrases, lengths, counts]
+        yield pa.record_batch(columns, ["lang", "phrase", "length", "count"])
