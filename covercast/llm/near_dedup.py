@@ -10,6 +10,7 @@
 5. The connected components of the links are the classes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from covercast.llm.bloom import BloomFilter
 from covercast.llm.components import connected_components
 from covercast.llm.dart_minhash import Shingles
-from covercast.llm.tasks import in_slices, store, utf8
+from covercast.llm.tasks import in_slices, slices, store, utf8
 from covercast.llm.words import mix
+from covercast.sources.scratch import release
 
 # Lets a similarity that equals the threshold pass, whatever the order of its sums.
 _ROUNDING = 1e-9
@@ -112,7 +114,9 @@ class NearDuplicates:
             "class_size",
             (F.col("digest") == F.col("leader.digest")).alias("leads"),
         )
-        return store(named, "classes")
+        named = store(named, "classes")
+        release(nodes, seats, texts, to_pivots)
+        return named
 
     def _nodes(self, rows: DataFrame) -> DataFrame:
         """The distinct texts, each with a number that holds once they are stored."""
@@ -143,12 +147,11 @@ class NearDuplicates:
         """The members that may be linked among themselves. Those of one ``party`` already are."""
         parties = to_pivots.groupBy("node").agg(F.max("hub")["node"].alias("party"))
         crowded = F.col("members") >= self.crowd
-        shares = in_slices(self._shares, "array<struct<shingle: long, share: double>>", texts.text)
         unshared = (
             texts.join(others.where(crowded), "node", "left_semi")
-            .select("node", F.inline(shares))
+            .mapInArrow(self._holders, "shingle long, node long, share double, n long")
             .groupBy("shingle")
-            .agg(*(F.min(name).alias(name) for name in ("node", "share")), F.count("*").alias("n"))
+            .agg(*(F.min(name).alias(name) for name in ("node", "share")), F.sum("n").alias("n"))
             .where("n = 1")
             .groupBy("node")
             .agg(F.sum("share").alias("unshared"))
@@ -201,13 +204,18 @@ class NearDuplicates:
         darts = mix(self._shingles(texts).signatures(coordinates), np.arange(coordinates))
         return list(darts.reshape(-1, self.bands, self.band_width).sum(axis=2).view(np.int64))
 
-    def _shares(self, texts: list[bytes]) -> pa.ListArray:
-        """Per text, each shingle with its share of the text's weight."""
-        found = self._shingles(texts)
-        fields = [found.hashes.view(np.int64), found.weights / found.totals[found.owner]]
-        bounds = np.searchsorted(found.owner, np.arange(len(texts) + 1))
-        entries = pa.StructArray.from_arrays(fields, ["shingle", "share"])
-        return pa.ListArray.from_arrays(bounds, entries)
+    def _holders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per slice and distinct shingle: one node that has it, its share there, and how many do.
+
+        The members of a crowd have most of their shingles in common, so few rows are left.
+        """
+        for rows in slices(batches):
+            found = self._shingles(rows["text"].to_pylist())
+            hashes, first, counts = np.unique(found.hashes, return_index=True, return_counts=True)
+            owner = found.owner[first]
+            shares = found.weights[first] / found.totals[owner]
+            columns = [hashes.view(np.int64), rows["node"].take(owner), shares, counts]
+            yield pa.record_batch(columns, ["shingle", "node", "share", "n"])
 
     def _are_linked(self, texts: list[bytes], others: list[bytes]) -> np.ndarray:
         similarity = self._shingles(texts).similarity_to(self._shingles(others))
