@@ -31,7 +31,8 @@ def build_session(
 ) -> SparkSession:
     """Start a session, or return the running one. Under ``spark-submit`` leave ``master`` unset.
 
-    The library also works in any other session; it leaves its settings as it found them.
+    The library also works in any other session. It leaves the settings as it found them, except
+    that the corpus pipeline chooses a size for Arrow batches where none is set.
     """
     builder = SparkSession.builder.appName("covercast")
     if master:
