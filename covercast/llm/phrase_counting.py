@@ -37,6 +37,8 @@ _NEVER = 255
 _CELLS = "cells array<long>"
 # There is one bucket of counters for this much text, which bounds how many one can hold.
 _BUCKET_BYTES = 4 << 20
+# The size of Spark's bitmaps.
+_SET_BITS = 32_768
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,7 @@ class DynamicCounting:
         size = corpus.agg(F.sum("bytes")).first()[0] or 1
         reached = np.full(min(size, self.max_table_bytes), _NEVER, np.uint8)
         buckets = -(-size // _BUCKET_BYTES)
+        tasks = min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
         counters = small_table(spark, [], BLOCK_COLUMNS)
         step, last_step = 0, self.shards - 1
@@ -80,7 +83,7 @@ class DynamicCounting:
             summed = (
                 texts.mapInArrow(partial(self._scan, table, step, buckets), BLOCK_COLUMNS)
                 .union(counters.drop("cells"))
-                .repartition("bucket")
+                .repartitionById(tasks, F.col("bucket").cast("int"))
                 .sortWithinPartitions("bucket", "lang")
                 .mapInArrow(partial(self._add, step, len(reached)), f"{BLOCK_COLUMNS}, {_CELLS}")
             )
@@ -200,11 +203,17 @@ def _spelled(spellings: pa.Array, words: np.ndarray, starts: np.ndarray, length:
 
 def _distinct_cells(counters: DataFrame) -> np.ndarray:
     """All ``cells`` that the blocks name. They reach the driver as bit sets."""
-    cells = counters.select(F.explode("cells").alias("cell")).groupBy(F.shiftright("cell", 6))
-    sets = cells.agg(F.expr("bit_or(shiftleft(1L, int(cell & 63)))")).toArrow()
-    numbers, bits = (column.to_numpy() for column in sets.columns)
-    members = np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little"))
-    return numbers[members >> 6] << 6 | members & 63
+    sets = (
+        counters.select(F.explode("cells").alias("cell"))
+        .groupBy(F.expr(f"cell div {_SET_BITS}"))
+        .agg(F.bitmap_construct_agg(F.col("cell") % _SET_BITS))
+        .collect()
+    )
+    members = [
+        number * _SET_BITS + np.flatnonzero(np.unpackbits(bytearray(bits), bitorder="little"))
+        for number, bits in sets
+    ]
+    return np.concatenate([np.empty(0, np.int64), *members])
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
