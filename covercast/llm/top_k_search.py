@@ -2,8 +2,8 @@
 
 Every query is scored against every candidate, but no score is stored or shuffled. A round counts
 the scores in equal bins, and the counts of all tasks show which bin holds a query's k-th highest
-score. The next round divides that bin again, until a bin is one integer wide. A last scan keeps
-what reaches that score.
+score. If that is the highest or the lowest score of its bin, the query is settled. For the others
+the next round divides what lies between these two. A last scan keeps what reaches the k-th score.
 """
 
 import math
@@ -18,9 +18,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from covercast.functions import named
 from covercast.functions.numbers import is_finite
 from covercast.llm.tasks import share
-from covercast.llm.words import spread
+from covercast.llm.words import run_starts, spread
 from covercast.operators.ordering import POSITION, row_ordinal
 from covercast.sources.scratch import materialize, release, scratch_folder
 
@@ -29,6 +30,7 @@ _TILE = 1 << 20
 # Sums of integers below this are exact in floating point, which multiplies much faster.
 _EXACT_AS_FLOAT = 2**52
 _LARGEST_SCORE = 9.2e18
+_BIN_COLUMNS = "query long, rank long, bin long, count long, low long, high long"
 _MATCH_COLUMNS = "query long, query_id long, vec_id long, score long"
 
 
@@ -46,6 +48,25 @@ class _Queries(NamedTuple):
     bound: int
 
 
+class _Ranges(NamedTuple):
+    """Each query's k-th score has this ``rank`` among its scores from ``high`` down to ``low``."""
+
+    low: np.ndarray
+    high: np.ndarray
+    rank: np.ndarray
+
+    def open(self) -> np.ndarray:
+        """The numbers of the queries whose k-th score is not yet known."""
+        return np.flatnonzero(self.low < self.high)
+
+    def narrow(self, numbers: np.ndarray, *bins: np.ndarray) -> None:
+        """Go on within each query's bin: its lowest and highest score, the rank and the count."""
+        low, high, rank, count = bins
+        self.low[numbers] = np.where(rank == 1, high, low)
+        self.high[numbers] = np.where(rank >= count, low, high)
+        self.rank[numbers] = rank
+
+
 @dataclass(frozen=True)
 class HistogramSearch:
     """Finds each query's ``k`` best candidates, with ``2 ** bin_bits`` bins in each round.
@@ -105,48 +126,60 @@ class HistogramSearch:
         return reader.option("recursiveFileLookup", True).parquet(folder)
 
     def _kth_scores(self, rows: DataFrame, queries: Broadcast, size: int, bound: int) -> np.ndarray:
-        """Each query's k-th highest score, or its lowest if it has fewer.
-
-        A bin holds the scores that agree above bit ``shift``, and ``first`` is those bits for a
-        query's lowest bin.
-        """
-        rounds = math.ceil((bound.bit_length() + 1) / self.bin_bits)
-        first = np.full(size, -(1 << self.bin_bits - 1))
+        """Each query's k-th highest score, or its lowest if it has fewer."""
+        ranges = _Ranges(*(np.full(size, start) for start in (-bound, bound, self.k)))
+        while len(numbers := ranges.open()):
+            bins = self._chosen_bins(rows, queries, ranges)
+            # A query without a candidate has no bin, and is thereby settled.
+            ranges.high[numbers] = ranges.low[numbers]
+            ranges.narrow(*(column.to_numpy() for column in bins.columns))
+        return ranges.low
+
+    def _chosen_bins(self, rows: DataFrame, queries: Broadcast, ranges: _Ranges) -> pa.Table:
+        """One round: the bin with each open query's k-th score, and the rank of that within it."""
         from_top = Window.partitionBy("query").orderBy(F.desc("bin"))
-        for shift in reversed(range(0, rounds * self.bin_bits, self.bin_bits)):
-            count = partial(self._histograms, queries, first, shift)
-            chosen = (
-                rows.mapInArrow(count, "query long, bin long, count long")
-                .groupBy("query", "bin")
-                .agg(F.sum("count").alias("count"))
-                .withColumn("higher", F.sum("count").over(from_top) - F.col("count"))
-                .where(F.col("higher") < self.k)
-                .groupBy("query")
-                .agg(F.min("bin"))
-                .toArrow()
-            )
-            first[chosen[0].to_numpy()] += chosen[1].to_numpy()
-            first = first << self.bin_bits if shift else first
-        return first
+        higher = F.sum("count").over(from_top) - F.col("count")
+        return (
+            rows.mapInArrow(partial(self._histograms, queries, ranges), _BIN_COLUMNS)
+            .groupBy("query", "rank", "bin")
+            .agg(*named({"count": F.sum("count"), "low": F.min("low"), "high": F.max("high")}))
+            .withColumn("rank", F.col("rank") - higher)
+            .where("rank > 0")
+            .groupBy("query")
+            .agg(F.min(F.struct("low", "high", "rank", "count")).alias("bin"))
+            .select("query", "bin.*")
+            .toArrow()
+        )
 
     def _histograms(
-        self, queries: Broadcast, first: np.ndarray, shift: int, batches: Iterator[pa.RecordBatch]
+        self, queries: Broadcast, ranges: _Ranges, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        """The counts per query and bin. One more bin at the top holds all scores above the range.
+        """Per open query and bin of its range: the count, and the lowest and highest score.
 
-        A bin that has k scores above it here can't hold the k-th anywhere, and is not sent.
+        A bin holds the scores that agree above bit ``shift``. One with enough scores above it here
+        can't hold the k-th anywhere, so it is neither sent nor counted in the task's later tiles.
         """
-        bins = 1 << self.bin_bits
-        for numbers, _, scores, is_own in self._tiles(queries.value, batches):
-            lowest = first[numbers, None]
-            places = lowest + bins - np.clip(scores >> shift, lowest - 1, lowest + bins)
-            places[is_own] = bins + 1
-            places += (bins + 2) * np.arange(len(numbers))[:, None]
-            counts = np.bincount(places.ravel(), minlength=len(numbers) * (bins + 2))
-            from_top = counts.reshape(-1, bins + 2)[:, :-1]
-            query, place = np.nonzero((from_top > 0) & (from_top.cumsum(1) - from_top < self.k))
-            columns = [numbers[query], bins - place, from_top[query, place]]
-            yield pa.record_batch(columns, ["query", "bin", "count"])
+        spans = (high - low for low, high in zip(ranges.low.tolist(), ranges.high.tolist()))
+        shifts = np.array([max(0, span.bit_length() - self.bin_bits) for span in spans])
+        top_bins, floors, bins = ranges.high >> shifts, ranges.low.copy(), (1 << self.bin_bits) + 1
+        for numbers, _, scores, is_own in self._tiles(queries.value, ranges.open(), batches):
+            in_range = (scores >= floors[numbers, None]) & (scores <= ranges.high[numbers, None])
+            counted = np.flatnonzero(in_range & ~is_own)
+            row, values = counted // scores.shape[1], scores.ravel()[counted]
+            cells = row * bins + top_bins[numbers][row] - (values >> shifts[numbers][row])
+            counts = np.bincount(cells, minlength=len(numbers) * bins).reshape(-1, bins)
+            missing = ranges.rank[numbers, None] - counts.cumsum(axis=1)
+            is_sent = (missing + counts > 0).ravel()[cells]
+            order = np.lexsort((values[is_sent], cells[is_sent]))
+            cells, values = cells[is_sent][order], values[is_sent][order]
+
+            starts = np.flatnonzero(run_starts(cells))
+            query, count = numbers[cells[starts] // bins], counts.ravel()[cells[starts]]
+            low, high, shift = values[starts], values[starts + count - 1], shifts[query]
+            is_last = missing.ravel()[cells[starts]] <= 0
+            np.maximum.at(floors, query[is_last], (low >> shift << shift)[is_last])
+            columns = [query, ranges.rank[query], low >> shift, count, low, high]
+            yield pa.record_batch(columns, ["query", "rank", "bin", "count", "low", "high"])
 
     def _matches(self, rows: DataFrame, queries: Broadcast, least: np.ndarray) -> DataFrame:
         kept = rows.mapInArrow(partial(self._reaching, queries, least), _MATCH_COLUMNS)
@@ -158,7 +191,8 @@ class HistogramSearch:
         self, queries: Broadcast, least: np.ndarray, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         """The scores above each query's k-th, and of those equal to it the k smallest ids."""
-        for numbers, ids, scores, is_own in self._tiles(queries.value, batches):
+        everyone = np.arange(len(least))
+        for numbers, ids, scores, is_own in self._tiles(queries.value, everyone, batches):
             query, place = np.nonzero((scores >= least[numbers, None]) & ~is_own)
             ties = np.flatnonzero(scores[query, place] == least[numbers[query]])
             _, earlier_ties = spread(np.bincount(query[ties]))
@@ -168,17 +202,17 @@ class HistogramSearch:
             yield pa.record_batch(columns, ["query", "query_id", "vec_id", "score"])
 
     def _tiles(
-        self, queries: _Queries, batches: Iterator[pa.RecordBatch]
+        self, queries: _Queries, chosen: np.ndarray, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[tuple[np.ndarray, ...]]:
-        """Some queries' numbers, some rising ids, their scores, and which of those don't count."""
+        """Some ``chosen`` queries, some rising ids, their scores, and which don't count."""
         width = queries.vectors.shape[1]
         for batch in batches:
             for rows in pa.table(batch).sort_by("id").to_batches(_TILE // (width + 1) + 1):
                 ids, candidates = rows["id"].to_numpy(), _matrix(rows["vector"], width).T
                 as_floats = candidates.astype(float)
                 at_once = _TILE // max(len(ids), 1 << self.bin_bits) + 1
-                for start in range(0, len(queries.ids), at_once):
-                    numbers = np.arange(start, min(start + at_once, len(queries.ids)))
+                for start in range(0, len(chosen), at_once):
+                    numbers = chosen[start : start + at_once]
                     is_own = queries.ids[numbers, None] == ids
                     scores = queries.vectors[numbers].astype(float) @ as_floats
                     if queries.bound >= _EXACT_AS_FLOAT:

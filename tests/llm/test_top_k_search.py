@@ -49,8 +49,9 @@ def vectors(size):
         (HistogramSearch(k=7, bin_bits=2), 2),
         (HistogramSearch(k=1, block_bytes=100_000), 256),
         (HistogramSearch(k=3, bin_bits=16), 1_200_000_000),
+        (HistogramSearch(k=150, bin_bits=1), 1_200_000_000),
     ],
-    ids=["usual", "few bins and many ties", "several blocks", "beyond floating point"],
+    ids=["usual", "few bins and many ties", "several blocks", "beyond floating point", "halving"],
 )
 def test_the_best_candidates_are_found(spark, set_conf, search, size):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "30")
@@ -60,6 +61,21 @@ def test_the_best_candidates_are_found(spark, set_conf, search, size):
     assert bag(found) == Counter(by_brute_force(queries, rows, search.k))
 
 
+def test_a_settled_query_is_not_scored_again(spark, monkeypatch):
+    chosen_bins, open_queries = HistogramSearch._chosen_bins, []
+
+    def counting(search, rows, queries, ranges):
+        open_queries.append(len(ranges.open()))
+        return chosen_bins(search, rows, queries, ranges)
+
+    monkeypatch.setattr(HistogramSearch, "_chosen_bins", counting)
+    apart, tied, crowded = (100, [1, 0, 0]), (101, [0, 1, 0]), (102, [0, 0, 1])
+    rows = [(n, [n << 36, 1 << 40, (1 << 40) + n]) for n in range(12)]
+    found = HistogramSearch().search(table(spark, [apart, tied, crowded]), table(spark, rows))
+    assert bag(found) == Counter(by_brute_force([apart, tied, crowded], rows, 5))
+    assert open_queries == [3, 1]
+
+
 def test_scores_that_floating_point_cannot_tell_apart_are_ranked_exactly(spark):
     rows = [(0, [2**31, 1]), *((n, [2**30, n % 4]) for n in range(1, 9))]
     found = HistogramSearch(k=2).search(table(spark, rows[:1]), table(spark, rows))
