@@ -20,10 +20,13 @@ from covercast.llm.tasks import in_slices, share, store
 from covercast.llm.terms import Terms, by_language, folding
 from covercast.llm.transducer import Transducer
 from covercast.llm.words import run_starts
+from covercast.operators.joins import join_attributes
 from covercast.operators.ordering import POSITION, row_ordinal
+from covercast.sources.scratch import release
 
 SHARD_TERMS = 1 << 18
 MAX_BROADCAST_BYTES = 32 << 20
+PART_LOOKUPS = 1 << 20
 
 # A shard ends early once its terms have this many bytes, which bounds the memory for building it.
 _SHARD_BYTES = 4 << 20
@@ -66,16 +69,31 @@ class Vocabulary:
         )
         return cls(terms, store(shards, "transducers"))
 
-    def recount(self, docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    def recount(
+        self,
+        docs: DataFrame,
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+        part_lookups: int = PART_LOOKUPS,
+    ) -> DataFrame:
         """The ``count`` of each ``ordinal`` that occurs in the texts of a ``lang`` and ``source``.
 
         Transducers within ``max_broadcast_bytes`` go to the texts, which stream through them where
-        they lie. Larger ones stay where they are, and each batch of texts sends them its terms.
+        they lie. Larger ones are sent each term once per source. A shard is then repeated for every
+        ``part_lookups`` of its terms, so that one which many sources use is spread over many tasks.
         """
         size = self.shards.agg(F.sum("bytes")).first()[0] or 0
-        counts = self._in_place(docs) if size <= max_broadcast_bytes else self._at_shards(docs)
-        totals = counts.groupBy("lang", "source", "ordinal").agg(F.sum("count").alias("count"))
-        return store(totals, "term-counts")
+        if size <= max_broadcast_bytes:
+            return store(_summed(self._in_place(docs)), "term-counts")
+        lookups = self._lookups(docs)
+        counts = (
+            self._dealt(lookups, part_lookups)
+            .repartition("first_ordinal", "part")
+            .sortWithinPartitions("first_ordinal", F.isnull("arcs"))
+            .mapInArrow(_stream_terms, _COUNT_COLUMNS)
+        )
+        counts = store(counts, "term-counts")
+        release(lookups)
+        return counts
 
     def _in_place(self, docs: DataFrame) -> DataFrame:
         shards = defaultdict(list)
@@ -85,20 +103,29 @@ class Vocabulary:
         stream = partial(_stream_texts, share(docs.sparkSession, dict(shards)))
         return docs.select("lang", "source", "text").mapInArrow(stream, _COUNT_COLUMNS)
 
-    def _at_shards(self, docs: DataFrame) -> DataFrame:
+    def _lookups(self, docs: DataFrame) -> DataFrame:
+        """Each term of each source once, with its count and the only shard that could hold it."""
         bounds = self.shards.select("first_ordinal", "lang", "first_term").collect()
         starts = {(lang, bytes(term)): ordinal for ordinal, lang, term in sorted(bounds)}
         shard = in_slices(partial(_shards_of, starts), "long", F.col("lang"), F.col("term"))
         columns = "lang string, source string, term binary, count long"
-        sent = docs.select("lang", "source", "text").mapInArrow(_term_counts, columns)
-        return (
-            sent.withColumn("first_ordinal", shard)
-            .where("first_ordinal IS NOT NULL")
-            .unionByName(self.shards, allowMissingColumns=True)
-            .repartition("first_ordinal")
-            .sortWithinPartitions("first_ordinal", F.isnull("arcs"))
-            .mapInArrow(_stream_terms, _COUNT_COLUMNS)
-        )
+        counts = _summed(docs.select("lang", "source", "text").mapInArrow(_term_counts, columns))
+        return store(counts.withColumn("first_ordinal", shard), "lookups")
+
+    def _dealt(self, lookups: DataFrame, part_lookups: int) -> DataFrame:
+        """Each lookup with a ``part`` of its shard, and a row with that shard for every part."""
+        lookups = lookups.where("first_ordinal IS NOT NULL")
+        needed = F.ceil(F.count("*") / part_lookups).alias("parts")
+        parts = store(lookups.groupBy("first_ordinal").agg(needed), "parts")
+        one_part = F.pmod(F.xxhash64("source", "term"), "parts")
+        every_part = F.explode(F.expr("sequence(0, parts - 1)"))
+        sent = join_attributes(lookups, parts, "first_ordinal").withColumn("part", one_part)
+        repeated = self.shards.join(parts, "first_ordinal").withColumn("part", every_part)
+        return sent.unionByName(repeated, allowMissingColumns=True)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(counts.drop("count").columns).agg(F.sum("count").alias("count"))
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,14 +197,14 @@ def _shards_of(
 
 
 def _stream_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Look up rows of terms, which come right after the row of their shard."""
+    """Look up rows of terms, which come right after one or more rows with their shard."""
     for batch in batches:
         cuts = np.flatnonzero(run_starts(batch["first_ordinal"].to_numpy()))
         for start, stop in zip(cuts, [*cuts[1:], len(batch)]):
             rows = batch[start:stop]
             if rows["arcs"][0].is_valid:
                 transducer = Transducer(rows["arcs"][0].as_py(), rows["finals"][0].as_py())
-                rows = rows[1:]
+                rows = rows[len(rows) - rows["arcs"].null_count :]
             terms = Terms(rows["term"].to_pylist(), _LETTERS_ONLY)
             found = transducer.ordinals(terms.codes, terms.starts, terms.stops)
             ordinals = pa.array(rows["first_ordinal"].to_numpy() + found)

@@ -123,6 +123,22 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_result(spark, set_co
     assert bag(audit.audit(table(spark, corpus()))) == Counter(by_brute_force(corpus(), 2))
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_shard_that_every_source_uses_is_looked_up_in_parts(spark, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    words = " ".join(a + b for a in "abcde" for b in "abcd")
+    rows = [(words, "en", f"source {n % 50}") for n in range(150)] + [("rare", "fr", "x")]
+    docs = table(spark, rows).withColumn("text", F.col("text").cast("binary"))
+    vocabulary = Vocabulary.of(docs, min_documents=2)
+
+    dealt = vocabulary._dealt(vocabulary._lookups(docs), part_lookups=100)
+    parts = dealt.groupBy("part").agg(F.count("term"), F.count("arcs")).collect()
+    assert sum(terms for _, terms, _ in parts) == 50 * 20
+    assert all(terms < 150 and shards == 1 for _, terms, shards in parts)
+    counts = vocabulary.recount(docs, max_broadcast_bytes=0, part_lookups=100)
+    assert bag(counts) == {("en", f"source {n}", o, 3): 1 for n in range(50) for o in range(20)}
+
+
 def test_shards_are_bounded_in_terms_and_in_bytes(spark, monkeypatch):
     monkeypatch.setattr("covercast.llm.vocabulary._SHARD_BYTES", 1000)
     words = [a + b for a in "abcdef" for b in "abcde"] + ["z" * 600 + end for end in "abcd"]
