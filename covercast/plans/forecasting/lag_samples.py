@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from covercast.conventions import DATE, STORE, VISITORS
 from covercast.functions.numbers import log_target
 from covercast.operators.framing import Series, recent_steps_frame, step_names
 from covercast.operators.splits import RowOrder, Split, ordered_split, ordered_splits
 from covercast.plans.features.frames import STORE_SERIES
-from covercast.plans.features.sides import history_side
+from covercast.plans.features.sides import both_sides, history_side
 from covercast.plans.features.store_days import (
     FEATURES_WITHOUT_HOLIDAYS,
     describe_days,
@@ -19,10 +20,12 @@ from covercast.plans.features.store_days import (
 from covercast.plans.forecasting.shared import finite_features
 from covercast.session import concurrently
 from covercast.sources.catalog import Catalog
+from covercast.sources.scratch import materialize
 
 TARGET = "target"
 PREVIOUS_TARGET = f"prev_{TARGET}"
 PREVIOUS_COUNT = f"prev_{VISITORS}"
+NEXT_COUNT = f"next_{VISITORS}"
 
 # What the models see of each earlier observation.
 UNIVARIATE_STEP = [TARGET]
@@ -75,6 +78,16 @@ def multivariate_samples(catalog: Catalog, train_fraction: float, n_in: int = 1)
     return samples.withColumn("is_train", split.is_train)
 
 
+def stored_steps(catalog: Catalog) -> DataFrame:
+    """Every observation and request with its features, and the count of the next observation."""
+    days = both_sides(catalog.observations(), catalog.requests())
+    described = describe_days(days, catalog, fit_categories(catalog), holidays=False)
+    # One shuffle by store serves both the weekday statistics and the look ahead.
+    features = finite_features(with_fitted_profile(described.repartition(STORE)))
+    following = F.lead(VISITORS).over(Window.partitionBy(STORE, "side").orderBy(DATE))
+    return materialize(features.withColumn(NEXT_COUNT, following), "samples")
+
+
 def _split_targets(catalog: Catalog, train_fraction: float) -> Split:
     """Split the samples in time. Every observation but a store's first is the target of one."""
     targets = RowOrder.after_first_days(catalog.valid_visits(), DATE, STORE)

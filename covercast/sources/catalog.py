@@ -1,8 +1,9 @@
 """The input tables of a folder, under their names and with their declared types."""
 
-from collections.abc import Collection, Mapping, Sequence
-from functools import cached_property, partial
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 from operator import getitem
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -59,6 +60,9 @@ class Catalog:
         self.spark = spark
         self.folder = folder if isinstance(folder, InputFolder) else InputFolder(folder)
         self._tables: dict[str, DataFrame] = {}
+        self._history: DataFrame | None = None
+        self._derived: dict[Callable, DataFrame] = {}
+        self._building: dict[Callable, Lock] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -77,6 +81,21 @@ class Catalog:
         other._tables = self._tables | tables
         return other
 
+    def once(self, build: Callable[["Catalog"], DataFrame]) -> DataFrame:
+        """What ``build`` stores for this catalog. Jobs that run side by side share one result."""
+        with self._building.setdefault(build, Lock()):
+            if build not in self._derived:
+                self._derived[build] = build(self)
+        return self._derived[build]
+
+    def with_stored_history(self) -> "Catalog":
+        """A catalog whose observations are stored, so that no reader combines copies again."""
+        if self._history is not None:
+            return self
+        other = self.replacing()
+        other._history = materialize(self.observations(), "history")
+        return other
+
     def create_views(self, names: Sequence[str] = FORECAST_INPUTS) -> None:
         """Make the tables available to ``spark.sql`` under their names."""
         for name in names:
@@ -88,16 +107,18 @@ class Catalog:
 
     def observations(self) -> DataFrame:
         """The history: one valid count per store and day."""
+        if self._history is not None:
+            return self._history
         return visits.observations(self["air_visit_data"])
 
     def requests(self) -> DataFrame:
         """The horizon: id, store and date of every well-formed forecast request."""
         return forecasts.well_formed(self["sample_submission"]).select("id", *STORE_DAY)
 
-    @cached_property
+    @property
     def requested_stores(self) -> DataFrame:
         """The stores of the horizon. They are stored, so that the ids are parsed only once."""
-        return materialize(self.requests().select(STORE).distinct(), "stores")
+        return self.once(_requested_stores)
 
     def malformed_requests(self) -> DataFrame:
         """The requests that are set aside because their id names no store and date."""
@@ -139,6 +160,10 @@ def load_catalog(
     return catalog
 
 
+def _requested_stores(catalog: Catalog) -> DataFrame:
+    return materialize(catalog.requests().select(STORE).distinct(), "stores")
+
+
 def _read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     stored = spark.read.parquet(path)
     require_schema(path, stored.schema, declared)

@@ -8,12 +8,17 @@ from covercast import Catalog, load_catalog
 from covercast.models import sequence_cell
 from covercast.models.batches import roll_forward
 from covercast.models.boosting import BoostedTrees
+from covercast.models.forecaster import RIDGE
 from covercast.models.lookback_network import LookbackNetwork, batch_sums
 from covercast.operators.framing import Series, recent_steps_frame
 from covercast.plans.features.store_days import FEATURES_WITHOUT_HOLIDAYS, store_day_features
 from covercast.plans.forecasting import lag_backtests
 from covercast.plans.forecasting.lag_samples import univariate_samples
-from covercast.plans.forecasting.multi_lag import RIDGE, by_recent_steps, multi_lag_forecast
+from covercast.plans.forecasting.multi_lag import (
+    GUEST_STATISTICS,
+    by_recent_steps,
+    multi_lag_forecast,
+)
 from covercast.plans.forecasting.networks import lookback_network_backtest
 from covercast.sources.forecasts import read_forecast, read_set_aside
 from tests.comparison import ask, run_together
@@ -120,6 +125,9 @@ def test_the_forecast_is_that_of_a_plain_loop_over_each_store(spark, messy, tmp_
     days = days.sort_values(["side", "visit_date"]).assign(level=lambda d: np.log1p(d.visitors))
     history, inputs = days[days.side == "history"], [*FEATURES_WITHOUT_HOLIDAYS, "level"]
     low, span = history[inputs].min(), np.ptp(history[inputs], axis=0).replace(0, 1)
+    days[GUEST_STATISTICS] = np.log1p(days[GUEST_STATISTICS].replace(-1, np.nan))
+    days["dow"] = ((days.dow + 1) % 7).map(history.groupby("dow")["level"].mean())
+    low[["dow", *GUEST_STATISTICS]], span[["dow", *GUEST_STATISTICS]] = low.level, span.level
     predict = learner.model.loader()()
 
     assert learner.samples == len(history) - history.air_store_id.nunique()
@@ -128,6 +136,7 @@ def test_the_forecast_is_that_of_a_plain_loop_over_each_store(spark, messy, tmp_
         steps, guests = np.array((own[inputs] - low) / span), np.array(own.visitors)
         for at in np.flatnonzero(own.side == "horizon"):
             window = steps[np.maximum(np.arange(at - 7, at), 0)]
+            window = np.where(np.isnan(window), window[:, -1:], window)
             steps[at, -1] = np.clip(predict(window[None])[0], 0, 1)
             guests[at] = np.expm1(steps[at, -1] * span.level + low.level)
             guests[at] = guests[at] if own.visitors.count() else history.visitors.mean()
