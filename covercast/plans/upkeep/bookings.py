@@ -1,6 +1,7 @@
 """Booking exports loaded into typed tables, and daily totals kept current load by load."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,35 +61,59 @@ class BookingImports:
         return lines.select(*LINE_KEY, "status", *FIELDS)
 
 
+class StoreLinks:
+    """The links between the two systems' ids, stored twice so that either can be looked up."""
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        self._spark, columns = spark, f"{STORE} string, {HPG_STORE} string"
+        self._tables = {
+            key: StoredTable(spark, f"{folder}/{name}", columns, partition_by=key, buckets=buckets)
+            for name, key in (("links_by_air", STORE), ("links_by_hpg", HPG_STORE))
+        }
+
+    def start(self, links: DataFrame) -> None:
+        """Write the links, unless they exist."""
+        missing = [table for table in self._tables.values() if not table.exists()]
+        concurrently(self._spark, [partial(table.add, links) for table in missing])
+
+    def of(self, ids: DataFrame) -> DataFrame:
+        """The links of one column of air or hpg ids. Reads only their buckets."""
+        (key,) = ids.columns
+        return self._tables[key].read(among=ids)
+
+
 class StoreBookings:
     """The booking totals of both systems, stored so that those of a few stores are cheap to get.
 
-    They are the totals of the booking tables at the start, plus all ``imports`` since then.
+    They are the totals of the booking tables at the start, plus all ``imports`` since then. Both
+    go by the links as they were at the start.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         self.imports = BookingImports(spark, folder, buckets)
+        self._links = StoreLinks(spark, folder, buckets)
         sums = ", ".join(f"{name} bigint" for name in TOTALS)
         columns = f"source string, {STORE} string, {DATE} date, {sums}"
         self._first = table_by_store(spark, f"{folder}/booked", columns, buckets)
 
     def start(self, catalog: Catalog, days: DataFrame | None = None) -> None:
         """Write the totals of the catalog's bookings, for all or some days, unless they exist."""
+        self._links.start(catalog["store_id_relation"])
         if not self._first.exists():
             totals = stack(BookingSystems.of(catalog).totals(), "source")
             self._first.add(totals if days is None else totals.join(days, STORE_DAY, "semi"))
 
-    @staticmethod
-    def stores_named(lines: DataFrame, links: DataFrame) -> DataFrame:
+    def stores_named(self, lines: DataFrame) -> DataFrame:
         """The air stores that some raw booking lines concern, themselves or through their link."""
         named = parse_booking_lines(lines).select(F.col("store_id").alias(HPG_STORE)).distinct()
         own = F.when(F.col(HPG_STORE).startswith("air"), F.col(HPG_STORE))
+        links = self._links.of(named.where(own.isNull() & F.isnotnull(HPG_STORE)))
         stores = named.join(links, HPG_STORE, "left").select(F.coalesce(own, STORE).alias(STORE))
         return stores.dropna().distinct()
 
-    def totals(self, stores: DataFrame, links: DataFrame) -> dict[str, DataFrame]:
+    def totals(self, stores: DataFrame) -> dict[str, DataFrame]:
         """Per system, the totals of each day of some air stores. Reads only their buckets."""
-        links = links.join(stores, STORE, "semi")
+        links = self._links.of(stores)
         own_ids = stores.union(links.select(HPG_STORE)).toDF("store_id")
         imported = self.imports.bookings.read(among=own_ids)
 

@@ -27,8 +27,8 @@ _COLUMNS = f"side string, air_store_id string, visit_date date, visitors bigint,
 class StoredFeatures:
     """The main model's features, with the corrections and imported bookings that they reflect.
 
-    Features, counts and booking totals are all kept in ``buckets`` of stores. ``catalog`` holds the
-    inputs that they start from. After the start, only its calendar and its links are ever read.
+    Features, counts, booking totals and links are all kept in ``buckets`` of stores. ``catalog``
+    holds the inputs that they start from. After the start, only its calendar is ever read.
     """
 
     def __init__(self, catalog: Catalog, folder: str, buckets: int = BUCKETS):
@@ -62,8 +62,7 @@ class StoredFeatures:
         are recomputed, from just their buckets, and only their rows that come out different are
         written.
         """
-        links = self._catalog["store_id_relation"]
-        named = updates.select(STORE).union(self.bookings.stores_named(lines, links)).distinct()
+        named = updates.select(STORE).union(self.bookings.stores_named(lines)).distinct()
         steps = [
             lambda: self.history.apply(updates),
             lambda: self.bookings.imports.ingest(lines),
@@ -73,7 +72,7 @@ class StoredFeatures:
         reads = [
             lambda: self._table.read(among=stores),
             lambda: self.history.read(stores),
-            lambda: self.bookings.totals(stores, links),
+            lambda: self.bookings.totals(stores),
         ]
         stored, observations, totals = concurrently(self._catalog.spark, reads)
 

@@ -50,14 +50,14 @@ class ForecastRescoringJob(StreamingJob):
         bookings in ``catalog``, and keeps a copy of its trees. Restarts use that copy, so that a
         newer model never meets features that were made for this one.
         """
-        model, links = self._publish_first(catalog, model_dir), catalog["store_id_relation"]
+        model = self._publish_first(catalog, model_dir)
 
         def rescore(batch: DataFrame, load: Load) -> None:
             self.bookings.imports.ingest(batch)
-            stores = materialize(self.bookings.stores_named(batch, links), "stores")
+            stores = materialize(self.bookings.stores_named(batch), "stores")
             stored = self._published.read(among=stores)
             before = stored.withColumn("before", F.array(BOOKING_FEATURES)).drop(*BOOKING_FEATURES)
-            booked = attach_prefixed(before, self.bookings.totals(stores, links), STORE_DAY)
+            booked = attach_prefixed(before, self.bookings.totals(stores), STORE_DAY)
             booked = booked.fillna(MISSING, BOOKING_FEATURES)
             changed = booked.where(F.col("before") != F.array(BOOKING_FEATURES))
             self._published.add(model.predict(changed), load)
@@ -76,7 +76,7 @@ class ForecastRescoringJob(StreamingJob):
             forecaster = Forecaster.load(self.spark, model_dir)
             with copies.new_version() as version:
                 save_trees(self.spark, version, forecaster.model)
-            self.bookings.start(catalog, days=catalog.requests())
             scored = forecaster.model.predict(forecaster.features(catalog))
             self._published.add(scored.withColumn(_FIRST, F.col(PREDICTED)))
+        self.bookings.start(catalog, days=catalog.requests())
         return load_trees(self.spark, copies.latest())

@@ -116,22 +116,25 @@ def test_a_correction_reads_only_its_month_and_its_bucket_of_histograms(
     ]
 
 
-def test_refreshing_one_store_reads_only_its_buckets(spark, supplied, tmp_path, opened):
+@pytest.mark.parametrize("booked_as", ["air_store_id", "hpg_store_id"])
+def test_refreshing_one_store_reads_only_its_buckets(spark, supplied, tmp_path, opened, booked_as):
     catalog = Catalog(spark, supplied)
     StoredFeatures(catalog, str(tmp_path)).start()
     linked = catalog.requests().join(catalog["store_id_relation"], "air_store_id")
-    store, date = linked.select("air_store_id", "visit_date").orderBy("id").first()
+    store, date, name = linked.select("air_store_id", "visit_date", booked_as).orderBy("id").first()
     updates = frame(spark, "visit_updates", [(store, day(30), 77, datetime(2025, 5, 1))])
-    line = f"{store},{date} 19:00:00,2025-04-01 10:00:00,6"
+    line = f"{name},{date} 19:00:00,2025-04-01 10:00:00,6"
     lines = frame(spark, "reserve_csv_lines", [("new.csv", 2, line)])
 
     large = ["air_visit_data", "air_reserve", "hpg_reserve", "sample_submission", "air_store_info"]
+    large += ["store_id_relation"]
     unreadable = {name: catalog[name].where(F.raise_error("read again").isNull()) for name in large}
     features = StoredFeatures(catalog.replacing(**unreadable), str(tmp_path))
     features.start()
     features.refresh(updates, lines)
 
-    for table in ("features", "history", "booked"):
+    by_hpg = ["links_by_hpg"] if name != store else []
+    for table in ("features", "history", "booked", "links_by_air", *by_hpg):
         assert len({file.parent.name for file in opened[table]}) == 1
         assert rows_in(opened[table]) < rows_stored_in(tmp_path / table) / 4
     changes = {"visit_updates": updates.toArrow(), "reserve_csv_lines": lines.toArrow()}
