@@ -37,6 +37,11 @@ class MinMaxBounds:
         """Scale every fitted column in place."""
         return df.withColumns({name: self.scale(name) for name in self.ranges})
 
+    def clipped(self, name: str) -> Column:
+        """As :meth:`scale`, with a value beyond the bounds taken as the nearer of them."""
+        (low, high), value = self.ranges[name], F.col(name)
+        return self.scale(name, F.when(value < low, low).when(value > high, high).otherwise(value))
+
     def inverse(self, df: DataFrame) -> DataFrame:
         """Unscale, in place, those fitted columns that ``df`` has."""
         present = [name for name in self.ranges if name in df.columns]

@@ -62,18 +62,20 @@ def test_the_forecast_from_counts_is_least_squares_fed_back_in_a_loop(spark, mes
     for store, level in ask(messy, in_order):
         levels[store].append(level)
 
-    def inputs(past):
-        return [*([past[0]] * 7 + past)[-7:], 1]
+    means = {store: np.mean(own) for store, own in levels.items()}
 
-    samples = [(inputs(own[:n]), own[n]) for own in levels.values() for n in range(1, len(own))]
+    def inputs(store, steps):
+        return [*(levels[store][:1] * 7 + levels[store][:steps])[-7:], means[store], 1]
+
+    samples = [(inputs(s, n), own[n]) for s, own in levels.items() for n in range(1, len(own))]
     weights = np.linalg.lstsq(*map(np.array, zip(*samples)))[0]
     known, expected = np.concatenate(list(levels.values())), {}
     for name, store in ask(messy, "SELECT id, air_store_id FROM requests ORDER BY visit_date"):
         if own := levels[store]:
-            own.append(np.clip(inputs(own) @ weights, known.min(), known.max()))
+            own.append(np.clip(inputs(store, len(own)) @ weights, known.min(), known.max()))
         expected[name] = np.expm1(own[-1]) if own else np.expm1(known).mean()
 
-    found = lookback_forecast(spark, messy, str(tmp_path), LeastSquares(penalty=0)).collect()
+    found = lookback_forecast(spark, messy, str(tmp_path), LeastSquares(penalty=1e-9)).collect()
     assert {row.id: row.visitors for row in found} == pytest.approx(expected)
     assert dict(read_forecast(spark, str(tmp_path)).collect()) == pytest.approx(expected)
     assert read_set_aside(spark, str(tmp_path)).count() == len(MALFORMED_IDS)
@@ -97,7 +99,7 @@ def test_the_reported_weights_give_the_reported_errors(spark, planted):
     values = samples[[*step_names(MULTIVARIATE_STEP, 7), "target"]].to_numpy(float)
     trains = samples.is_train.to_numpy()
     low, span = values[trains].min(axis=0), np.ptp(values[trains], axis=0)
-    scaled = (values - low) / np.where(span > 0, span, 1)
+    scaled = np.clip(values - low, 0, span) / np.where(span > 0, span, 1)
     outputs = sequence_cell.predict(np.array(last.weights), 4, scaled[:, :-1].reshape(-1, 7, 17))
     squares = (outputs * span[-1] + low[-1] - values[:, -1]) ** 2
 
