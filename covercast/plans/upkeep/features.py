@@ -1,9 +1,11 @@
 """The stored feature table, kept current as corrections and booking exports arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from covercast.conventions import DATE, STORE, STORE_DAY
 from covercast.operators.calendars import attach_holidays
+from covercast.operators.partitions import spread, tasks_by_size
 from covercast.plans.features.sides import both_sides, is_history
 from covercast.plans.features.store_days import (
     FEATURE_COLUMNS,
@@ -44,15 +46,15 @@ class StoredFeatures:
 
         def write_features() -> None:
             if not self._table.exists():
-                days = both_sides(catalog.observations(), catalog.requests())
+                days = both_sides(catalog.observations_by_store(), catalog.requests())
                 described = describe_days(days, catalog, fit_categories(catalog))
-                self._table.add(with_fitted_profile(described))
+                self._table.add(with_fitted_profile(described), balanced=catalog.tasks() > 0)
 
-        steps = [
-            write_features,
-            lambda: self.history.start(catalog.observations()),
-            lambda: self.bookings.start(catalog),
-        ]
+        def write_history() -> None:
+            if not self.history.exists():
+                self.history.start(catalog.observations_by_store())
+
+        steps = [write_features, write_history, lambda: self.bookings.start(catalog)]
         concurrently(catalog.spark, steps)
 
     def refresh(self, updates: DataFrame, lines: DataFrame) -> None:
@@ -79,9 +81,10 @@ class StoredFeatures:
         # A requested store's codes and coordinates never change, and each of its requests has them.
         requests = stored.where(~is_history())
         attributes = requests.select(STORE, *STORE_FEATURES).distinct()
-        described = describe_from(both_sides(observations, requests), totals, attributes)
+        tasks = tasks_by_size(stored)
+        described = describe_from(both_sides(observations, requests), totals, attributes, tasks)
         fresh = with_fitted_profile(attach_holidays(described, self._catalog["date_info"], DATE))
-        self._table.add(fresh.subtract(stored))
+        self._table.add(_changed_rows(fresh, stored, tasks))
         release(stores)
 
     def read(self) -> DataFrame:
@@ -89,6 +92,17 @@ class StoredFeatures:
         return self._table.read()
 
 
+def _changed_rows(fresh: DataFrame, stored: DataFrame, tasks: int) -> DataFrame:
+    """The distinct fresh rows that are not stored as they are.
+
+    They are compared store by store. A store's rows share most of their values and compress well
+    together, whereas a shuffle by all columns would scatter them.
+    """
+    new, old = (rows.withColumn("_stored", F.lit(rows is stored)) for rows in (fresh, stored))
+    compared = spread(new.union(old), STORE, tasks).groupBy(fresh.columns)
+    return compared.agg(F.max("_stored").alias("_stored")).where("NOT _stored").drop("_stored")
+
+
 def feature_table_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:

@@ -44,9 +44,13 @@ class VisitHistory:
         reports = SCHEMAS["visit_updates"].toDDL()
         self._rejected = StoredTable(spark, f"{folder}/rejected", reports, partition_by=DATE)
 
+    def exists(self) -> bool:
+        """Whether a history has been written."""
+        return self._counts.exists()
+
     def start(self, observations: DataFrame) -> None:
         """Write the history that reports are applied to. Does nothing if there already is one."""
-        if not self._counts.exists():
+        if not self.exists():
             unreported = {"first_count": F.col(VISITORS), "report": F.lit(None)}
             self._counts.add(observations.withColumns(unreported))
 

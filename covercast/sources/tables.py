@@ -12,6 +12,7 @@ from covercast.conventions import STORE
 from covercast.functions import named
 from covercast.functions.dates import month_key
 from covercast.operators.joins import fits_in_broadcast
+from covercast.operators.partitions import spread, tasks_by_size
 from covercast.sources.filesystem import Location
 from covercast.sources.schemas import InputError
 from covercast.sources.scratch import small_table
@@ -93,15 +94,18 @@ class StoredTable:
         """Whether a load has been stored."""
         return self._contents().loads.get(load.name, -1) >= load.number
 
-    def add(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Store a change, unless its load is already there."""
+    def add(self, rows: DataFrame, load: Load | None = None, balanced: bool = False) -> None:
+        """Store a change, unless its load is already there.
+
+        Rows that are ``balanced`` over well-filled tasks already are written without a shuffle.
+        """
         if load and self.holds(load):
             return
         contents = self._contents()
         if len(contents.segments) >= MAX_SEGMENTS:
             contents = self._compact(contents)
         loads = contents.loads | ({load.name: load.number} if load else {})
-        self._publish(rows, replace(contents, loads=loads))
+        self._publish(rows, replace(contents, loads=loads), balanced)
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier versions that the table no longer uses.
@@ -151,6 +155,9 @@ class StoredTable:
         return self._resolve(self._scan(segments, among))
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
+        if self._buckets and self._partition_by in self._keys:
+            # Neighbours in a file are much alike. Kept together, they compress well in the shuffle.
+            rows = spread(rows, self._partition_by, tasks_by_size(rows))
         return rows.groupBy(self._keys).agg(*named(self._combine)).select(self._schema.names)
 
     def _scan(self, segments: Sequence[str], among: DataFrame | None = None) -> DataFrame:
@@ -178,12 +185,13 @@ class StoredTable:
             may_agree = may_agree if None in values else column.isin(values)
         return {f"{_PART}={row[0]}" for row in found}, may_agree
 
-    def _publish(self, rows: DataFrame, kept: _Contents) -> _Contents:
+    def _publish(self, rows: DataFrame, kept: _Contents, balanced: bool = False) -> _Contents:
         rows = rows.select([F.col(column.name).cast(column.dataType) for column in self._schema])
         rows = rows.withColumn(_PART, self._partition())
         if self._partition_by:
             # Few files per partition, while adaptive execution splits a large one over many tasks.
-            rows = rows.hint("rebalance", _PART).sortWithinPartitions(_PART, self._partition_by)
+            rows = rows if balanced else rows.hint("rebalance", _PART)
+            rows = rows.sortWithinPartitions(_PART, self._partition_by)
         with self._versions.new_version() as version:
             rows = rows.withColumn(_WRITTEN_IN, F.lit(version.number))
             rows.write.partitionBy(_PART).parquet(version.path)

@@ -51,6 +51,18 @@ def nothing_is_small(set_conf, monkeypatch):
         monkeypatch.setattr(f"covercast.operators.{module}.ONE_TASK_ROWS", 0)
 
 
+@pytest.fixture
+def twelve_tasks(spark, monkeypatch):
+    """Lowers the rows per task until the given table needs twelve, more than the session has."""
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+
+    def lower(table):
+        rows = table.count()
+        monkeypatch.setattr("covercast.operators.partitions.ROWS_PER_TASK", -(-rows // 12))
+
+    return lower
+
+
 @pytest.fixture
 def stop_at(monkeypatch):
     """Within the block, the n-th version to be written fails just before it is marked complete."""
