@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from covercast.conventions import DATE, STORE, STORE_DAY, VISITORS
 from covercast.functions import named
 from covercast.operators.calendars import within_span_of
+from covercast.operators.partitions import spread, tasks_by_rows
 from covercast.plans.review.accuracy import ACTUAL, forecast_errors
 from covercast.plans.upkeep.profiles import WeekdayHistograms, added
 from covercast.sources.scratch import materialize, release
 from covercast.sources.tables import Load, StoredTable, table_by_store
-from covercast.sources.visits import observations
+from covercast.sources.visits import has_valid_count, observations
 from covercast.streaming.jobs import StreamingJob
 
 _OBSERVATION_COLUMNS = "air_store_id string, visit_date date, visitors bigint"
@@ -39,8 +40,8 @@ class WeekdayProfileJob(StreamingJob):
         """Follow a stream of daily counts."""
 
         def add(batch: DataFrame, load: Load) -> None:
-            seen = self._seen.read(among=batch.select(STORE_DAY))
-            new = materialize(observations(batch).join(seen, STORE_DAY, "anti"), "counts")
+            seen = self._seen.read(among=F.broadcast(batch.select(DATE).distinct()))
+            new = materialize(_unseen(batch, seen), "counts")
             # In this order, a batch that is replayed after a stop finds the same counts new.
             self._histograms.apply(added(new), load)
             self._seen.add(new, load)
@@ -53,6 +54,23 @@ class WeekdayProfileJob(StreamingJob):
         return self._histograms.statistics().drop("refreshed")
 
 
+def _unseen(reports: DataFrame, seen: DataFrame) -> DataFrame:
+    """The observations among ``reports`` whose day has not been ``seen``, store by store.
+
+    One shuffle by store serves for the look-up and for combining copies. In that order, the rows
+    also compress well in all the shuffles and files that follow.
+    """
+    new, old = (
+        rows.select(*STORE_DAY, VISITORS, F.lit(rows is seen).alias("_seen"))
+        for rows in (reports.where(has_valid_count()), seen)
+    )
+    both = new.union(old)
+    tasks = tasks_by_rows(both)
+    by_store = spread(both, STORE, tasks) if tasks else both.repartition(STORE)
+    marked = by_store.withColumn("_seen", F.max("_seen").over(Window.partitionBy(STORE_DAY)))
+    return observations(marked.where("NOT _seen")).sortWithinPartitions(STORE_DAY)
+
+
 class LatestCountsJob(StreamingJob):
     """Keeps each store's most recent counts, ready as the input of its next lag forecast.
 
