@@ -12,7 +12,7 @@ from covercast.sources.scratch import small_table
 from tests.comparison import assert_same_table, run_sql
 
 
-@pytest.mark.parametrize("name", ["booking_features"])
+@pytest.mark.parametrize("name", ["store_day_features", "booking_features"])
 def test_the_number_of_tasks_follows_the_rows(spark, messy, twelve_tasks, set_conf, name):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.shuffle.partitions", "16")
