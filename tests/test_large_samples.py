@@ -1,9 +1,11 @@
 """Lag samples of a long history are framed in many tasks."""
 
+import re
 from collections import Counter
 
 from covercast import Catalog
 from covercast.plans.forecasting.lag_samples import multivariate_samples
+from tests.comparison import plan_of
 
 
 def test_samples_are_the_same_in_as_many_tasks_as_their_rows_need(spark, messy, twelve_tasks):
@@ -12,3 +14,10 @@ def test_samples_are_the_same_in_as_many_tasks_as_their_rows_need(spark, messy,
     samples = multivariate_samples(Catalog(spark, messy), 0.7)
     assert Counter(samples.collect()) == expected
     assert samples.rdd.getNumPartitions() == 12
+
+
+def test_bookings_and_weekday_statistics_share_a_sort(spark, messy, twelve_tasks, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    twelve_tasks(Catalog(spark, messy)["air_visit_data"])
+    plan = plan_of(multivariate_samples(Catalog(spark, messy), 0.7))
+    assert len(re.findall(r"Sort \[air_store_id#\d+ ASC NULLS FIRST, ", plan)) == 2
