@@ -100,7 +100,8 @@ class StoreBookings:
         """Write the totals of the catalog's bookings, for all or some days, unless they exist."""
         self._links.start(catalog["store_id_relation"])
         if not self._first.exists():
-            totals = stack(BookingSystems.of(catalog).totals(), "source")
+            bookings = BookingSystems.of(catalog)
+            totals = stack((bookings if days is None else bookings.during(days)).totals(), "source")
             self._first.add(totals if days is None else totals.join(days, STORE_DAY, "semi"))
 
     def stores_named(self, lines: DataFrame) -> DataFrame:

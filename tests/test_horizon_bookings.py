@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from covercast import Catalog
 from covercast.operators.profiles import weekday_profile
+from covercast.plans.bookings.systems import BookingSystems
 from covercast.plans.features.store_days import fit_categories, store_day_features
 from covercast.plans.forecasting.saved import Forecaster
+from covercast.plans.upkeep.bookings import StoreBookings
 
 
 @pytest.fixture
@@ -25,3 +27,12 @@ def test_a_saved_model_totals_only_the_bookings_of_the_horizon(spark, messy, cat
     expected = store_day_features(spark, messy).where("side = 'horizon'")
     columns = ["air_store_id", "visit_date", "air_reserved", "hpg_reserved"]
     assert sorted(features.select(columns).collect()) == sorted(expected.select(columns).collect())
+
+
+def test_stored_totals_of_the_horizon_need_no_other_bookings(spark, messy, catalog, tmp_path):
+    stored, days = StoreBookings(spark, str(tmp_path), buckets=2), catalog.requests()
+    stored.start(catalog, days)
+    found = stored.totals(catalog.requested_stores)
+    for system, totals in BookingSystems.of(Catalog(spark, messy)).totals().items():
+        expected = totals.join(days, ["air_store_id", "visit_date"], "semi")
+        assert sorted(found[system].collect()) == sorted(expected.collect())
